@@ -13,14 +13,13 @@ from funnelcast.functions.times import as_utc
 from funnelcast.jobs.drift import DriftCheck, check_sessions, require_no_drift
 from funnelcast.jobs.materialize import materialize, store_contents
 from funnelcast.jobs.stages import Stages
-from funnelcast.jobs.train import REFERENCE_FILE, TrainingOptions, read_metrics, train
+from funnelcast.jobs.train import TrainingOptions, read_metrics, train
 from funnelcast.jobs.warehouse import refresh_marts, retrieve_training_set
 from funnelcast.jobs.workspace import Workspace
 from funnelcast.model import gate
 from funnelcast.monitoring.drift import DRIFT_SHARE
 from funnelcast.monitoring.drift_methods import DEFAULT_METHOD
 from funnelcast.schemas import BOOLEAN, DOUBLE, INT, LONG, struct_of
-from funnelcast.sources import files
 from funnelcast.sources.scratch import checkpoint, scratch_scope
 
 DAILY_SUMMARY = struct_of(
@@ -71,8 +70,7 @@ def daily_retrain(workspace: Workspace, end: datetime, options: DailyOptions = D
         return {"n_online_rows": store_contents(workspace.store).count()}
 
     def check_drift() -> dict[str, Any]:
-        reference = files.join(workspace.model_folder, REFERENCE_FILE)
-        return check_sessions(sessions(drift_limit), "warehouse", reference, check).summary
+        return check_sessions(sessions(drift_limit), "warehouse", workspace.drift_reference, check).summary
 
     def retrain() -> dict[str, Any]:
         train(sessions(options.max_train_sessions), "warehouse", workspace.model_folder, options.training)

@@ -23,8 +23,8 @@ from funnelcast.sources.tables import overwrite
 from funnelcast.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
 
-def load_raw(warehouse: Warehouse, recipe: SessionRecipe, session_path: str, *, rebuild: bool = False) -> None:
-    """Replace the rows of the five raw tables with the exports of ``recipe`` and the session file.
+def load_raw(warehouse: Warehouse, recipe: SessionRecipe, session_path: str, *, rebuild: bool = False) -> list[str]:
+    """Replace the rows of the five raw tables with the exports of ``recipe`` and the session file. Returns their names.
 
     The session file is built first if need be. No table is touched until all inputs have been checked.
     """
@@ -36,6 +36,7 @@ def load_raw(warehouse: Warehouse, recipe: SessionRecipe, session_path: str, *,
     declared = {column.name: F.col(column.name).cast(column.dataType) for column in SCHEMAS[SESSIONS]}
     tables[SESSIONS] = tables[SESSIONS].withColumns(declared)
     in_parallel(spark, *(partial(warehouse.replace, RAW, name, with_raw_types(rows)) for name, rows in tables.items()))
+    return [warehouse.name(RAW, name) for name in tables]
 
 
 def staging_view(warehouse: Warehouse, raw_table: str) -> DataFrame:
@@ -44,8 +45,8 @@ def staging_view(warehouse: Warehouse, raw_table: str) -> DataFrame:
     return warehouse.define_view(STAGING, model.name, model.view_sql(raw, warehouse.name(RAW, raw_table)))
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
-    """Refresh the five staging views, then rebuild the four marts side by side."""
+def refresh_marts(warehouse: Warehouse) -> list[str]:
+    """Refresh the five staging views, then rebuild the four marts side by side. Returns their names."""
     if missing := [warehouse.name(RAW, table) for table in STAGING_MODELS if not warehouse.has(RAW, table)]:
         raise MissingInput(f"Raw tables not found: {', '.join(missing)}")
     staged = {table: staging_view(warehouse, table) for table in STAGING_MODELS}
@@ -55,6 +56,7 @@ def refresh_marts(warehouse: Warehouse) -> None:
             warehouse.replace(MARTS, mart.name, mart.build(staged))
 
     in_parallel(warehouse.spark, *(partial(rebuild, mart) for mart in FEATURE_MARTS))
+    return [warehouse.name(MARTS, mart.name) for mart in FEATURE_MARTS]
 
 
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from funnelcast.jobs.train import REFERENCE_FILE
 from funnelcast.sources import files
 from funnelcast.sources.online_store import OnlineStore
 from funnelcast.sources.warehouse import Warehouse
@@ -19,6 +20,8 @@ class Workspace:
         self.warehouse = Warehouse(spark, self.path("warehouse"), schema_prefix)
         self.store = OnlineStore(spark, self.path("online_store"))
         self.model_folder = self.path("model")
+        self.drift_reference = files.join(self.model_folder, REFERENCE_FILE)
+        self.score_requests = self.path("score_requests")
         self.drift_report = self.path("drift_report.json")
 
     def path(self, *names: str) -> str:
