@@ -25,25 +25,24 @@ def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.shiftrightunsigned(random_bits(seed, purpose, *key), 11) / float(2**53)
 
 
-def categorical(draw: Column, chances: Mapping[str | int, float]) -> Column:
-    """One of the outcomes, chosen by a uniform draw. The last takes whatever chance is left."""
+def categorical(draw: str, chances: Mapping[str | int, float]) -> Column:
+    """One of the outcomes, chosen by the uniform column ``draw``. The last takes whatever chance is left."""
     *outcomes, last = chances
-    chosen = F.when(F.lit(False), last)
-    for outcome, bound in zip(outcomes, accumulate(chances.values())):
-        chosen = chosen.when(draw < bound, outcome)
-    return chosen.otherwise(last)
+    bounds = accumulate(chances.values())
+    cases = " ".join(f"WHEN `{draw}` < {bound}D THEN {outcome!r}" for outcome, bound in zip(outcomes, bounds))
+    return F.expr(f"CASE {cases} ELSE {last!r} END")
 
 
-def poisson(draw: Column, mean: float) -> Column:
-    """A Poisson count with a small mean, from a uniform draw."""
+def poisson(draw: str, mean: float) -> Column:
+    """A Poisson count with a small mean, from the uniform column ``draw``."""
     chances = [math.exp(-mean)]
     while len(chances) <= mean or chances[-1] > 2**-53:
         chances.append(chances[-1] * mean / len(chances))
     return categorical(draw, dict(enumerate(chances)))
 
 
-def exponential(draw: Column, mean: float) -> Column:
-    return -mean * F.log1p(-draw)
+def exponential(draw: str, mean: float) -> Column:
+    return -mean * F.log1p(-F.col(draw))
 
 
 def whole_number(draw: Column, low: int, high: int) -> Column:

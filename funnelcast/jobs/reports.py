@@ -10,8 +10,9 @@ from funnelcast.errors import InvalidInput
 from funnelcast.model.gate import MIN_ROC_AUC
 from funnelcast.monitoring import served, service
 from funnelcast.plans.events import fail_on_rejects, parse_messages, rejected
-from funnelcast.schemas import MESSAGES, REQUEST_LOG, SCHEMAS
+from funnelcast.schemas import REQUEST_LOG, SCHEMAS
 from funnelcast.sources.tables import overwrite, read_declared, read_parquet
+from funnelcast.sources.topics import FolderTopic
 
 
 def write_dashboard(spark: SparkSession, log_path: str, output: str, step: timedelta = service.REFRESH_STEP) -> DataFrame:
@@ -24,7 +25,7 @@ def write_dashboard(spark: SparkSession, log_path: str, output: str, step: timed
 
 def quarantine_rejects(spark: SparkSession, message_path: str, output: str, *, strict: bool = False) -> DataFrame:
     """Replace ``output`` with the stored messages that a consumer would reject. With ``strict``, any is a failure."""
-    messages = read_declared(spark, message_path, "Message log", SCHEMAS[MESSAGES])
+    messages = FolderTopic(message_path).read(spark)
     rejects = overwrite(rejected(parse_messages(messages)), output)
     if strict:
         fail_on_rejects(rejects)

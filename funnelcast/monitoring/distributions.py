@@ -27,8 +27,9 @@ QUANTILE_ACCURACY = 10_000
 
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per usable value, as ``feature`` and ``value``. Works on streams too."""
-    pairs = [F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in features]
-    return rows.select(*keep, F.inline(F.array(*pairs))).where(finite(F.col("value")).isNotNull())
+    wide = rows.select(*keep, *(F.expr(f"CAST(`{name}` AS DOUBLE)") for name in features))
+    values = wide.unpivot(wide.columns[: len(keep)], list(features), "feature", "value")
+    return values.where(finite(F.col("value")).isNotNull())
 
 
 def equal_width_bin(value: Column) -> Column:

@@ -25,7 +25,7 @@ def _on_one_timeline(
 
     def placed(rows: DataFrame, turn: int) -> DataFrame:
         # Rows of one side and moment may come in any order; the hash lets a cut fall between them.
-        return rows.withColumns({"_turn": F.lit(turn), "_spread": F.xxhash64(*rows.columns)})
+        return rows.withColumns({"_turn": F.lit(turn), "_spread": F.hash(*rows.columns)})
 
     timeline = placed(left, left_turn).unionByName(
         placed(right.dropna(subset=[*keys, "_at"]), 1), allowMissingColumns=True
@@ -41,7 +41,7 @@ def asof_join(
     left_time: str,
     right_time: str,
     *,
-    prefer: Sequence[Column | str] = (),
+    prefer: Sequence[str] = (),
     strict: bool = False,
     forward: bool = False,
     within: timedelta | None = None,
@@ -50,12 +50,12 @@ def asof_join(
 
     The match is the latest row at or before the left time or, with ``forward``, the earliest at or after
     it. ``strict`` rules out the same instant and ``within`` limits the distance, boundary included. Among
-    rows of one instant, the one with the smallest ``prefer`` values wins. A match is taken whole, nulls
-    included. Both sides are scanned several times, so they should come from tables or checkpoints.
+    rows of one instant, the one with the smallest ``prefer`` values wins. All its other columns are taken,
+    nulls included. Both sides are scanned several times, so they should come from tables or checkpoints.
     """
     direction = -1 if forward else 1
     right_at = direction * F.unix_micros(right_time)
-    row = F.struct(*(name for name in right.columns if name not in keys))
+    row = F.struct(*(name for name in right.columns if name not in (*keys, *prefer)))
     candidate = F.struct((-right_at).alias("distance"), *prefer, row.alias("row"))
     joined = _on_one_timeline(
         left.withColumn("_at", direction * F.unix_micros(left_time)),

@@ -6,11 +6,13 @@ import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
+from funnelcast.operators.projection import computed_once
 from funnelcast.operators.running import PIECE, Pieces, cut_into_pieces, position_of
+from funnelcast.schemas import TIME
 from funnelcast.sources.scratch import checkpoint
 
 # Spark's top-k ends in one task, so it is used only up to this many rows.
@@ -41,12 +43,20 @@ def _is_within_rank(pieces: Pieces, n: int) -> Column:
             break
         n -= size
     position = position_of(pieces.rows, pieces.order)
-    ranked = pieces.rows.where(F.col(PIECE) == piece).select(
+    in_piece = computed_once(pieces.rows, _wanted=F.col(PIECE) == piece).where("_wanted")
+    ranked = in_piece.select(
         position.alias("position"),
-        F.row_number().over(Window.partitionBy(PIECE).orderBy(*pieces.order)).alias("rank"),
+        F.row_number().over(pieces.window).alias("rank"),
     )
     (boundary,) = ranked.where(F.col("rank") == n).select(F.to_json("position")).first()
-    return position <= F.from_json(F.lit(boundary), ranked.schema["position"].dataType)
+    last = F.from_json(F.lit(boundary), ranked.schema["position"].dataType)
+
+    # Spelling out the leading column lets Parquet skip whole row groups on either side of the boundary.
+    name = pieces.order[0]
+    leading = F.col(name)
+    limit = F.timestamp_micros(last[name]) if pieces.rows.schema[name].dataType == TIME else last[name]
+    earlier = leading.isNotNull() & limit.isNotNull() & (leading < limit)
+    return earlier | ((leading.isNull() | leading.eqNullSafe(limit)) & (position <= last))
 
 
 def is_among_first(rows: DataFrame, order: Sequence[str], n: int) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
@@ -95,10 +95,13 @@ class Pieces:
     n_rows: int
     is_cut: Column | None
 
+    @property
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(PIECE, *self.keys).orderBy(*self.order)
+
     def running(self, **measures: Measure) -> Pieces:
         """Add one column per measure. Further calls on the result reuse its shuffle and its sort."""
-        window = Window.partitionBy(*self.keys, PIECE).orderBy(*self.order)
-        within = {n: m.accumulate(m.value).over(_so_far(window, m.inclusive)) for n, m in measures.items()}
+        within = {n: m.accumulate(m.value).over(_so_far(self.window, m.inclusive)) for n, m in measures.items()}
         rows = self.rows.withColumns(within)
         carried = {name: f"_carried_{name}" for name in measures}
         if self.is_cut is None:
@@ -145,41 +148,43 @@ def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     other. ``rows`` are scanned several times, so they should come from a table or a checkpoint.
     """
     n_rows = rows.count()
-    piece_size = _piece_size(rows, n_rows)
+    # A key's first piece is numbered by its hash, halved to leave room for counting on. Sorting by that number
+    # is much faster than by ids that all begin alike. Keys that share it merely share their cuts.
+    first_piece = F.shiftright(F.xxhash64(F.lit(0), *keys), 1)
+    placed = rows.withColumns({PIECE: first_piece, "_position": position_of(rows, order)})
+    cut_keys = _choose_cuts(placed, keys, _piece_size(rows, n_rows))
+    is_cut = first_piece.isin([key[PIECE] for key in cut_keys]) if cut_keys else None
+    if cut_keys:
+        placed = _count_cuts_passed(placed, is_cut, cut_keys)
+    return Pieces(placed.select(*rows.columns, PIECE), tuple(keys), tuple(order), n_rows, is_cut)
+
+
+def _choose_cuts(placed: DataFrame, keys: Sequence[str], piece_size: int) -> list[Row]:
+    """For each large key, every so-manyth position of a sample, as JSON."""
     stride = max(1, piece_size // SAMPLES_PER_PIECE)
-    samples_per_cut = piece_size // stride
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    position = position_of(rows, [*keys, *order])
-
-    sample = rows.where(F.pmod(F.xxhash64(position), F.lit(stride)) == 0).select(
-        key_hash.alias("key_hash"), position.alias("position")
-    )
-    spaced = F.filter(F.sort_array(F.collect_set("position")), lambda _, i: (i + 1) % samples_per_cut == 0)
-    cut_keys = (
-        sample.groupBy("key_hash")
-        .agg(spaced.alias("cuts"))
-        .where(F.size("cuts") > 0)
-        .select("key_hash", F.to_json("cuts").alias("cuts"))
+    sample = placed.where(F.xxhash64(*keys, "_position") % stride == 0)
+    ordered = f"sort_array(collect_set(struct({PIECE}, _position)))"
+    return (
+        sample.groupBy(PIECE)
+        .agg(F.expr(f"filter({ordered}, (cut, i) -> (i + 1) % {piece_size // stride} = 0) AS cuts"))
+        .where("size(cuts) > 0")
+        .selectExpr(PIECE, "size(cuts) AS n_cuts", "to_json(cuts) AS cuts")
         .collect()
     )
-    if not cut_keys:
-        return Pieces(rows.withColumn(PIECE, F.lit(0)), tuple(keys), tuple(order), n_rows, None)
-
-    cuts_type = ArrayType(ArrayType(sample.schema["position"].dataType))
-    cuts = F.from_json(F.lit(f"[{','.join(key.cuts for key in cut_keys)}]"), cuts_type)
-    is_cut = key_hash.isin([key.key_hash for key in cut_keys])
-    piece = F.when(is_cut, _cuts_passed(F.sort_array(F.flatten(cuts)), position)).otherwise(0)
-    return Pieces(rows.withColumn(PIECE, piece), tuple(keys), tuple(order), n_rows, is_cut)
-
-
-def _cuts_passed(cuts: Column, position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(MAX_PIECES.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
+
+
+def _count_cuts_passed(placed: DataFrame, is_cut: Column, cut_keys: Sequence[Row]) -> DataFrame:
+    """Raise the ``PIECE`` of a cut key's rows by the number of cuts at or before them.
+
+    The binary search is unrolled into one projection per step, which keeps it inside generated code.
+    """
+    searching = placed.withColumns({"_sought": F.struct(PIECE, "_position"), "_passed": F.when(is_cut, 0)})
+    per_key = ArrayType(ArrayType(searching.schema["_sought"].dataType))
+    cuts = F.sort_array(F.flatten(F.from_json(F.lit(f"[{','.join(key.cuts for key in cut_keys)}]"), per_key)))
+    for bit in reversed(range(sum(key.n_cuts for key in cut_keys).bit_length())):
+        reached = F.get(cuts, F.expr(f"_passed + {2**bit - 1}")) <= F.expr("_sought")
+        searching = searching.withColumn("_passed", F.coalesce(F.when(reached, F.expr(f"_passed + {2**bit}")), "_passed"))
+    return searching.withColumn(PIECE, F.expr(f"{PIECE} + coalesce(_passed, 0)"))
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

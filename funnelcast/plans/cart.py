@@ -10,7 +10,6 @@ from __future__ import annotations
 import sys
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +99,19 @@ def exit_carts(pieces: Pieces) -> DataFrame:
     group = [*pieces.keys, PIECE]
     group_fields = pieces.rows.select(*group).schema
     summary = struct_of(added=DOUBLE, lows=ArrayType(DOUBLE), outcomes=ArrayType(DOUBLE))
+    order = pieces.order
+
+    def summarise(steps: pa.Table) -> pa.Table:
+        return _summarise_piece(group, order, steps)
+
+    def chain(summaries: pa.Table) -> pa.Table:
+        return _chain_pieces(group, summaries)
+
     return (
         pieces.rows.where(pieces.is_cut & (F.col("_action") != KEEP))
-        .select(*group, *pieces.order, "_action", "price")
+        .select(*group, *order, "_action", "price")
         .groupBy(*group)
-        .applyInArrow(partial(_summarise_piece, group, pieces.order), StructType([*group_fields, *summary]))
+        .applyInArrow(summarise, StructType([*group_fields, *summary]))
         .groupBy(*pieces.keys)
-        .applyInArrow(partial(_chain_pieces, group), StructType([*group_fields, *struct_of(_exit=DOUBLE)]))
+        .applyInArrow(chain, StructType([*group_fields, *struct_of(_exit=DOUBLE)]))
     )

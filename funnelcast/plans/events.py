@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
 from funnelcast.functions.times import zoned_time
 from funnelcast.functions.values import decimal_number
+from funnelcast.operators.projection import computed_once
 from funnelcast.schemas import IDS, MESSAGES, SCHEMAS
 
 # The funnel's events, in the order in which a purchase goes through them.
@@ -22,32 +23,28 @@ OPTIONAL_MEMBERS = ("seller_id", "price")
 
 EVENT_COLUMNS = ("log_offset", "received_at", *IDS, "event_type", "event_timestamp", "price")
 
+_JSON_SPACE = " \t\r\n"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator: the optimizer would copy a plain projection into every later filter."""
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
-
-
 def _with_json_object(messages: DataFrame) -> DataFrame:
     """Add ``_object``: the payload's members as text, or null unless the payload is exactly one JSON object.
 
-    Spark's parser stops after the first value and overlooks what follows. So the payload is parsed as the
-    first item of a list, and accepted only if the next item is a seal that the payload cannot have forged.
+    Spark's parser stops after the first value and overlooks what follows. So a seal, the payload's own hash, is
+    put before the last brace; the parser finds it only if that brace closes the first object.
     """
     seal = F.xxhash64("payload").cast("string")
-    members = ", ".join(f"{name} string" for name in (*REQUIRED_MEMBERS, *OPTIONAL_MEMBERS, "seal"))
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":'), seal, F.lit("}]}"))
-    parsed = F.from_json(sealed, f"items array<struct<{members}>>, corrupt string", _STRICT_JSON)
-    items = F.col("_parsed.items")
-    intact = F.col("_parsed.corrupt").isNull() & (F.get(items, 1)["seal"] == seal)
-    return _computed_once(messages.withColumn("_parsed", parsed), _object=F.when(intact, F.get(items, 0)))
+    text = F.rtrim("payload", F.lit(_JSON_SPACE))
+    sealed = F.concat(F.left(text, F.length(text) - 1), F.lit(',"_seal":'), seal, F.lit("}"))
+    members = ", ".join(f"{name} string" for name in (*REQUIRED_MEMBERS, *OPTIONAL_MEMBERS, "_seal", "_corrupt"))
+    parsed = messages.withColumn("_parsed", F.from_json(F.when(text.endswith("}"), sealed), members, _STRICT_JSON))
+    intact = F.col("_parsed._corrupt").isNull() & (F.col("_parsed._seal") == seal)
+    memberless = F.translate("payload", _JSON_SPACE, "") == "{}"
+    return computed_once(parsed, _object=F.when(intact | memberless, F.col("_parsed")))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -57,7 +54,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     member = F.col("_object")
     priceless = F.coalesce(member["price"], F.lit("")) == ""
-    typed = _computed_once(
+    typed = computed_once(
         _with_json_object(messages),
         event_timestamp=zoned_time(member["event_ts"]),
         price=F.when(priceless, 0.0).otherwise(decimal_number(member["price"])),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,10 +53,13 @@ class FeatureView:
         tie = F.col(self.tie_break) if self.tie_break else F.lit(0)
         return mart.where(F.col(self.key).isNotNull()).select(*typed, tie.alias(self.tie_column))
 
+    def newest_first(self) -> list[Column | str]:
+        """The order in which :meth:`rows` are preferred."""
+        return [-F.unix_micros(ROW_TIME), self.tie_column]
+
     def latest_rows(self, mart: DataFrame) -> DataFrame:
         """Each key's newest row."""
-        newest_first = [-F.unix_micros(ROW_TIME), self.tie_column]
-        return first_per_key(self.rows(mart), [self.key], newest_first).select(*self.schema.names)
+        return first_per_key(self.rows(mart), [self.key], self.newest_first()).select(*self.schema.names)
 
     def mismatches(self, mart: DataFrame) -> list[str]:
         """Every column that the mart lacks, or holds in a type that does not widen to the declared one."""

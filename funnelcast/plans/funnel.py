@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.times import MINUTE, elapsed
@@ -91,11 +91,10 @@ def funnel_history(
         _entry=R.previous("_exit"),
     )
 
-    in_piece = Window.partitionBy(key, R.PIECE).orderBy(*pieces.order)
     idle = F.greatest(elapsed("_previous_time", "event_timestamp", MINUTE), F.lit(0.0))
     without_cart = (
-        so_far.rows.withColumn("_opens", F.row_number().over(in_piece) == 1)
-        .sortWithinPartitions(key, R.PIECE, *pieces.order)
+        so_far.rows.withColumn("_opens", F.row_number().over(pieces.window) == 1)
+        .sortWithinPartitions(R.PIECE, key, *pieces.order)
         .select(
             *(name for name in columns if name not in PARENT_IDS),
             "_ids.*",

@@ -95,7 +95,7 @@ def with_funnel_snapshot(sessions: DataFrame, seed: int = DEFAULT_SEED) -> DataF
         return F.coalesce(*(F.when(F.col("stage") == name, value(stage)) for name, stage in STAGES.items()))
 
     purposes = {"_stage_draw": "stage", "_views_draw": "views", "_idle_draw": "idle"}
-    stage_draw, views_draw, idle_draw = map(F.col, purposes)
+    stage_draw, views_draw, idle_draw = purposes
     if_converting = draws.categorical(stage_draw, {n: s.converting_share for n, s in STAGES.items()})
     if_abandoned = draws.categorical(stage_draw, {n: s.abandoned_share for n, s in STAGES.items()})
     views = by_stage(lambda stage: stage.least_views + draws.poisson(views_draw, stage.mean_further_views))

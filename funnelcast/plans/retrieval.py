@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,9 @@ from pyspark.sql import functions as F
 from funnelcast.functions.times import micros
 from funnelcast.functions.values import empty_to_null
 from funnelcast.operators.asof import asof_join
+from funnelcast.operators.lookup import lookup_join
+from funnelcast.operators.projection import stacked
+from funnelcast.operators.ranks import first_per_key
 from funnelcast.plans.feature_views import FEATURE_VIEWS, ROW_TIME, FeatureView, check_views
 from funnelcast.plans.sessions import entity_spine
 from funnelcast.schemas import FEATURES, IDS, LABEL
@@ -51,13 +53,9 @@ def match_views(
         )
         for view in views
     ]
-    history = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (_history(view, marts[view.mart], features) for view in views),
-    )
     matched = asof_join(
         spine.select(row_id, time, F.inline(F.array(*probes))),
-        history,
+        stacked(_history(view, marts[view.mart], features) for view in views),
         ["feature_view", "entity_key"],
         time,
         ROW_TIME,
@@ -67,6 +65,16 @@ def match_views(
     return matched.withColumn("is_fresh", age <= F.col("_time_to_live")).drop("_time_to_live")
 
 
+def _latest_own_row(spine: DataFrame, time: str, view: FeatureView, mart: DataFrame) -> DataFrame:
+    """Where the spine holds each of the view's keys once, a plain join repeats no mart row and needs no timeline."""
+    age = F.unix_micros("_as_of") - F.unix_micros(ROW_TIME)
+    candidates = lookup_join(view.rows(mart), spine.select(view.key, F.col(time).alias("_as_of")), view.key, "inner")
+    fresh = candidates.where(age.between(0, micros(view.time_to_live))).select(
+        view.key, ROW_TIME, view.tie_column, *_features_of(view)
+    )
+    return first_per_key(fresh, [view.key], view.newest_first()).withColumn("feature_view", F.lit(view.name))
+
+
 def point_in_time(
     spine: DataFrame,
     row_id: str,
@@ -79,20 +87,17 @@ def point_in_time(
     ``row_id`` must be unique, and ``spine`` should come from a table or a checkpoint. No row is dropped:
     without a fresh match the view's columns are null.
     """
+    fresh = [_latest_own_row(spine, time, view, marts[view.mart]) for view in views if view.key == row_id]
+    if shared := [view for view in views if view.key != row_id]:
+        matches = match_views(spine, row_id, time, marts, shared)
+        fresh.append(matches.where("is_fresh").select(row_id, "feature_view", "match.*"))
 
-    def of_view(view: FeatureView, name: str) -> Column:
-        return F.max(F.when(F.col("feature_view") == view.name, F.col("match")[name]))
+    def of_view(view: FeatureView, name: str, alias: str) -> Column:
+        return F.expr(f"max({name}) FILTER (WHERE feature_view = '{view.name}') AS {alias}")
 
-    features = (
-        match_views(spine, row_id, time, marts, views)
-        .where("is_fresh")
-        .groupBy(row_id)
-        .agg(
-            *(of_view(view, ROW_TIME).alias(f"{view.entity}_row_time") for view in views),
-            *(of_view(view, name).alias(name) for view in views for name in _features_of(view)),
-        )
-    )
-    return spine.join(features, row_id, "left")
+    times = [of_view(view, ROW_TIME, f"{view.entity}_row_time") for view in views]
+    features = [of_view(view, name, name) for view in views for name in _features_of(view)]
+    return spine.join(stacked(fresh).groupBy(row_id).agg(*times, *features), row_id, "left")
 
 
 def training_set(sessions: DataFrame, marts: Mapping[str, DataFrame], max_sessions: int | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from funnelcast.jobs.reports import quarantine_rejects
 from funnelcast.monitoring import consistency, traffic
 from funnelcast.plans import funnel
 from funnelcast.plans.feature_views import SESSION_VIEW
-from funnelcast.queries.inputs import empty_workspace, staged, stored_events
+from funnelcast.queries.inputs import empty_workspace, staged, stored_events, stored_messages
 from funnelcast.schemas import MESSAGES, SESSIONS
 from funnelcast.sources.scratch import checkpoint, scratch_path
-from funnelcast.sources.tables import read_table, table_path
+from funnelcast.sources.tables import table_path
 from funnelcast.sources.topics import FolderTopic
 from funnelcast.streaming.consumer import ConsumerRun
 from funnelcast.streaming.sessions import track_sessions
@@ -41,7 +41,7 @@ def session_state_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how many events arrive out of order or twice, and how late."""
-    return traffic.event_lateness(read_table(spark, data_dir, MESSAGES))
+    return traffic.event_lateness(stored_messages(spark, data_dir))
 
 
 def approx_active_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from funnelcast.plans.staging import STAGING_MODELS
 from funnelcast.schemas import MESSAGES, SCHEMAS
 from funnelcast.sources.scratch import scratch_path
 from funnelcast.sources.tables import read_table, table_path
+from funnelcast.sources.topics import FolderTopic
 from funnelcast.sources.warehouse import RAW
 
 # The sale that the standard tables' messages and requests cover.
@@ -33,8 +34,16 @@ def all_staged(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFra
     return [staged(spark, data_dir, table) for table in tables]
 
 
+def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FolderTopic(table_path(data_dir, MESSAGES)).read(spark)
+
+
+def live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FolderTopic(table_path(data_dir, MESSAGES)).stream(spark)
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_events(read_table(spark, data_dir, MESSAGES))
+    return decode_events(stored_messages(spark, data_dir))
 
 
 def empty_workspace(spark: SparkSession) -> Workspace:

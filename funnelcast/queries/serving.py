@@ -18,14 +18,15 @@ from funnelcast.queries.inputs import (
     SALE_END,
     SALE_START,
     empty_workspace,
+    live_messages,
     staged,
     workspace_with_marts,
     workspace_with_raw_tables,
 )
-from funnelcast.schemas import MESSAGES, SCORE_REQUESTS, SESSIONS, STORE_REPLIES
+from funnelcast.schemas import SCORE_REQUESTS, SESSIONS, STORE_REPLIES
 from funnelcast.session import in_parallel
 from funnelcast.sources.scratch import checkpoint
-from funnelcast.sources.tables import read_parquet, read_table, stream_table, table_path
+from funnelcast.sources.tables import read_parquet, read_table, table_path
 from funnelcast.streaming.consumer import ConsumerRun, read_appended
 from funnelcast.streaming.sessions import LIVE_SCORE, score_live, track_sessions
 
@@ -34,7 +35,7 @@ def _fill_session_table(workspace: Workspace, data_dir: str) -> DataFrame:
     """Every batch snapshot, overwritten by the live stream."""
     spark, store = workspace.spark, workspace.store
     store.backfill(SESSION_VIEW, marts.session_features(staged(spark, data_dir, SESSIONS)))
-    track_sessions(stream_table(spark, data_dir, MESSAGES), ConsumerRun(workspace.path("consumer")), store)
+    track_sessions(live_messages(spark, data_dir), ConsumerRun(workspace.path("consumer")), store)
     return store.read(SESSION_VIEW)
 
 
@@ -99,7 +100,7 @@ def stream_live_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = workspace_with_marts(spark, data_dir)
     in_parallel(spark, lambda: _save_model(workspace), lambda: _fill_parent_tables(workspace, SALE_START))
     run, output = ConsumerRun(workspace.path("consumer")), workspace.path("live_scores")
-    score_live(stream_table(spark, data_dir, MESSAGES), run, workspace.model_folder, workspace.store, output)
+    score_live(live_messages(spark, data_dir), run, workspace.model_folder, workspace.store, output)
     return read_appended(spark, output, LIVE_SCORE)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.plans.feature_views import SESSION_VIEW
 from funnelcast.plans.funnel import STATE_COLUMNS
-from funnelcast.schemas import DRIFT_BASELINE, MESSAGES, REQUEST_LOG, STORE_REPLIES
+from funnelcast.queries.inputs import live_messages
+from funnelcast.schemas import DRIFT_BASELINE, REQUEST_LOG, STORE_REPLIES
 from funnelcast.sources.online_store import OnlineStore
 from funnelcast.sources.scratch import scratch_path
 from funnelcast.sources.tables import stream_table, table_path
@@ -23,40 +24,40 @@ def stream_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online session table after all live events."""
     run, output = _first_run(spark)
     store = OnlineStore(spark, output)
-    sessions.track_sessions(stream_table(spark, data_dir, MESSAGES), run, store)
+    sessions.track_sessions(live_messages(spark, data_dir), run, store)
     return store.read(SESSION_VIEW).select(*STATE_COLUMNS)
 
 
 def stream_session_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session's features after every live event, in arrival order."""
     run, output = _first_run(spark)
-    sessions.track_sessions(stream_table(spark, data_dir, MESSAGES), run, outputs={output: sessions.change_log})
+    sessions.track_sessions(live_messages(spark, data_dir), run, outputs={output: sessions.change_log})
     return read_appended(spark, output, sessions.UPDATE)
 
 
 def stream_session_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final state of every run of a session; six idle hours end a run."""
-    return expiry.track_runs(stream_table(spark, data_dir, MESSAGES), *_first_run(spark))
+    return expiry.track_runs(live_messages(spark, data_dir), *_first_run(spark))
 
 
 def stream_consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events pushed and sessions held, every fifty events and at the end."""
-    return progress.track_progress(stream_table(spark, data_dir, MESSAGES), *_first_run(spark))
+    return progress.track_progress(live_messages(spark, data_dir), *_first_run(spark))
 
 
 def stream_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's events per hour of event time."""
-    return windows.count_product_events(stream_table(spark, data_dir, MESSAGES), *_first_run(spark))
+    return windows.count_product_events(live_messages(spark, data_dir), *_first_run(spark))
 
 
 def stream_shopper_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's visits; more than thirty idle minutes end a visit."""
-    return visits.track_visits(stream_table(spark, data_dir, MESSAGES), *_first_run(spark))
+    return visits.track_visits(live_messages(spark, data_dir), *_first_run(spark))
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served prediction, and whether a purchase followed within six hours."""
-    log, messages = stream_table(spark, data_dir, REQUEST_LOG), stream_table(spark, data_dir, MESSAGES)
+    log, messages = stream_table(spark, data_dir, REQUEST_LOG), live_messages(spark, data_dir)
     return outcomes.track_outcomes(log, messages, *_first_run(spark))
 
 

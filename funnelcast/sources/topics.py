@@ -14,6 +14,7 @@ from funnelcast.sources import files
 from funnelcast.sources.tables import stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
+SMALL_LOG_BYTES_PER_CORE = 2 * 2**20
 
 
 class Topic(Protocol):
@@ -45,10 +46,19 @@ class FolderTopic:
         messages.sortWithinPartitions("log_offset").write.mode("append").parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, SCHEMAS[MESSAGES], self.files_per_batch)
+        return self._on_all_cores(stream_parquet(spark, self.path, SCHEMAS[MESSAGES], self.files_per_batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SCHEMAS[MESSAGES]).parquet(self.path)
+        """The messages published so far."""
+        files.require(spark, "Message log", self.path)
+        return self._on_all_cores(spark.read.schema(SCHEMAS[MESSAGES]).parquet(self.path))
+
+    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
+        """JSON compresses so well that a log too small for Spark to split still takes one core long to parse."""
+        spark = messages.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        is_small = files.size_in_bytes(spark, self.path) < cores * SMALL_LOG_BYTES_PER_CORE
+        return messages.repartition(cores, "log_offset") if is_small else messages
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
