@@ -105,7 +105,11 @@ def count_requests(workspace: Workspace, args: Namespace) -> Summaries:
 
 
 @commands(
-    *STREAM, option("--replies", required=True, help="Parquet store replies"), shared.REFERENCE, shared.OUTPUT, MAX_DELAY
+    *STREAM,
+    option("--replies", required=True, help="Parquet store replies"),
+    shared.REFERENCE,
+    shared.OUTPUT,
+    MAX_DELAY,
 )
 def watch_drift(workspace: Workspace, args: Namespace) -> Summaries:
     """Score the served features for drift, hour by hour."""

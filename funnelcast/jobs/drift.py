@@ -58,7 +58,9 @@ class DriftReport:
         return self.scores.select("feature", F.col("score").alias(self.summary["method"]), "drifted", *repeated)
 
 
-def save_reference(sessions: DataFrame, path: str, max_rows: int = REFERENCE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
+def save_reference(
+    sessions: DataFrame, path: str, max_rows: int = REFERENCE_ROWS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Overwrite ``path`` with the nine features of a sample of ``sessions``. Returns the sample, with its ids."""
     sample = checkpoint(reference_sample(sessions, max_rows, seed))
     overwrite(sample.select(*FEATURES), path)
@@ -116,7 +118,9 @@ def check_sessions(sessions: DataFrame, source: str, reference_path: str | None,
     """Check ``sessions`` against the saved reference. Without one, check their newest part against the rest."""
     spark = sessions.sparkSession
     if reference_path and files.holds_finished_output(spark, reference_path):
-        return compare(read_parquet(spark, reference_path, "Drift reference"), sessions, f"{source}_vs_reference", check)
+        return compare(
+            read_parquet(spark, reference_path, "Drift reference"), sessions, f"{source}_vs_reference", check
+        )
     return compare(*older_and_newer(sessions, check.current_fraction), f"{source}_time_split", check)
 
 

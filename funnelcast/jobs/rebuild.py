@@ -30,7 +30,9 @@ REBUILD_SUMMARY = struct_of(
 )
 
 
-def rebuild(workspace: Workspace, recipe: SessionRecipe, options: TrainingOptions = TrainingOptions()) -> dict[str, Any]:
+def rebuild(
+    workspace: Workspace, recipe: SessionRecipe, options: TrainingOptions = TrainingOptions()
+) -> dict[str, Any]:
     """Build sessions, raw tables, marts, feature views and model, in that order.
 
     Returns ``REBUILD_SUMMARY``, and under ``stages_run`` the stages that were not up to date.
@@ -39,7 +41,9 @@ def rebuild(workspace: Workspace, recipe: SessionRecipe, options: TrainingOption
     files.require(spark, "CSV export", *recipe.exports.paths.values())
 
     def session_files() -> str | None:
-        return files.fingerprint(spark, [workspace.session_file]) if files.exists(spark, workspace.session_file) else None
+        return files.fingerprint(
+            spark, [workspace.session_file]
+        ) if files.exists(spark, workspace.session_file) else None
 
     def text_of(path: str) -> str | None:
         return files.read_text(spark, path) if files.exists(spark, path) else None

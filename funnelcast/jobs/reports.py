@@ -15,7 +15,9 @@ from funnelcast.sources.tables import overwrite, read_declared, read_parquet
 from funnelcast.sources.topics import FolderTopic
 
 
-def write_dashboard(spark: SparkSession, log_path: str, output: str, step: timedelta = service.REFRESH_STEP) -> DataFrame:
+def write_dashboard(
+    spark: SparkSession, log_path: str, output: str, step: timedelta = service.REFRESH_STEP
+) -> DataFrame:
     """Replace ``output`` with the service's headline figures at every ``step``, and return them."""
     if step <= timedelta(0):
         raise InvalidInput(f"The refresh step must be positive, not {step}")

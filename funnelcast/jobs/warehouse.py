@@ -98,7 +98,9 @@ def describe_raw_tables(warehouse: Warehouse) -> DataFrame:
                     *_time_range(value if field.dataType == TIME else None),
                 )
             )
-        return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+        return rows.agg(F.array(*columns).alias("columns")).select(
+            F.lit(table).alias("table_name"), F.inline("columns")
+        )
 
     return reduce(DataFrame.unionByName, map(describe, STAGING_MODELS))
 

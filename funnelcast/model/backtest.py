@@ -33,7 +33,12 @@ def backtest(
     quarter, start = F.trunc(utc_day("session_ts"), "quarter"), F.col("quarter_start")
     per_quarter = sessions.groupBy(quarter.alias("quarter")).agg(F.count("*").alias("n"), F.sum(LABEL).alias("buyers"))
     before, inside = F.col("quarter") < start, F.col("quarter") == start
-    totals = {"n_train": (before, "n"), "train_buyers": (before, "buyers"), "n_test": (inside, "n"), "test_buyers": (inside, "buyers")}
+    totals = {
+        "n_train": (before, "n"),
+        "train_buyers": (before, "buyers"),
+        "n_test": (inside, "n"),
+        "test_buyers": (inside, "buyers"),
+    }
     # An empty row keeps every quarter in the result even if there are no sessions at all.
     sizes = checkpoint(
         per_quarter.unionByName(sessions.sparkSession.range(1), allowMissingColumns=True)
@@ -45,7 +50,9 @@ def backtest(
 
     def scored_quarter(first_day: date) -> DataFrame:
         model = fit(sessions.where(quarter < first_day), settings).model
-        return model.score(sessions.where(quarter == first_day)).select(quarter.alias("quarter_start"), PROBABILITY, LABEL)
+        return model.score(sessions.where(quarter == first_day)).select(
+            quarter.alias("quarter_start"), PROBABILITY, LABEL
+        )
 
     fits = [partial(scored_quarter, row.quarter_start) for row in judgeable.collect()]
     if scored := in_parallel(sessions.sparkSession, *fits):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.operators.ranks import is_in_head
+from funnelcast.operators.ranks import Boundary, split_off_tail
 from funnelcast.plans.sessions import SESSION_ORDER, with_session_time
 from funnelcast.schemas import LABEL, require_columns
 
@@ -13,10 +13,9 @@ TEST_FRACTION = 0.2
 TRAIN, TEST = "train", "test"
 
 
-def older_and_newer(sessions: DataFrame, newer_fraction: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
-    """The two sides of :func:`with_split`."""
-    split = with_split(sessions, newer_fraction)
-    return tuple(split.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
+def _split_by_time(sessions: DataFrame, newer_fraction: float) -> tuple[DataFrame, Boundary]:
+    sessions = require_columns(with_session_time(sessions), SESSION_ORDER, "the sessions")
+    return sessions, split_off_tail(sessions, SESSION_ORDER, newer_fraction)
 
 
 def with_split(sessions: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
@@ -24,9 +23,14 @@ def with_split(sessions: DataFrame, test_fraction: float = TEST_FRACTION) -> Dat
 
     Only the boundary is searched for; the rows themselves are not sorted. Fails if a side would be empty.
     """
-    sessions = require_columns(with_session_time(sessions), SESSION_ORDER, "the sessions")
-    is_older = is_in_head(sessions, SESSION_ORDER, test_fraction)
-    return sessions.withColumn("split", F.when(is_older, TRAIN).otherwise(TEST))
+    sessions, boundary = _split_by_time(sessions, test_fraction)
+    return sessions.withColumn("split", F.when(boundary.head, TRAIN).otherwise(TEST))
+
+
+def older_and_newer(sessions: DataFrame, newer_fraction: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
+    """The two sides of :func:`with_split`."""
+    sessions, boundary = _split_by_time(sessions, newer_fraction)
+    return sessions.where(boundary.head), sessions.where(boundary.tail)
 
 
 def balanced_weight(n_rows: int, n_positive: int) -> Column:

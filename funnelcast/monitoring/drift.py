@@ -63,7 +63,9 @@ def drift_scores(
         results.append(
             summary(reference, current, features)
             .select("*", F.inline(F.array(*statistics)))
-            .select("method", "feature", "statistic", F.coalesce(*p_values, F.lit(None).cast("double")).alias("p_value"))
+            .select(
+                "method", "feature", "statistic", F.coalesce(*p_values, F.lit(None).cast("double")).alias("p_value")
+            )
         )
     verdicts = [F.when(F.col("method") == name, method.verdict(threshold)) for name, method in chosen.items()]
     expected = reference.sparkSession.range(1).select(_each("method", methods)).select("*", _each("feature", features))

@@ -148,7 +148,9 @@ def latency_quantiles(log: DataFrame, step: timedelta = MINUTE) -> DataFrame:
 
 def probability_quantiles(log: DataFrame, step: timedelta = MINUTE) -> DataFrame:
     """Trailing p50 and p90 of the predicted probability, interpolated from the histogram's buckets."""
-    return _trailing_quantiles(predictions(log, "ts"), "probability", PROBABILITY_BUCKETS, {"p50": 0.5, "p90": 0.9}, step)
+    return _trailing_quantiles(
+        predictions(log, "ts"), "probability", PROBABILITY_BUCKETS, {"p50": 0.5, "p90": 0.9}, step
+    )
 
 
 def latency_percentiles(log: DataFrame) -> DataFrame:

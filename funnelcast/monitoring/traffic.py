@@ -77,20 +77,14 @@ def hot_keys(events: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
 
     One pass builds frequent-items sketches, which are merged in two steps. No ids are shuffled.
     """
-    partial = events.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
-        F.count("*").alias("n"),
-        *(F.expr(f"approx_top_k_accumulate({id_}, {TRACKED_KEYS})").alias(id_) for id_ in ENTITY_IDS.values()),
-    )
-    merged = partial.agg(
-        F.sum("n").alias("total_events"),
-        *(F.expr(f"approx_top_k_combine({id_}, {TRACKED_KEYS})").alias(id_) for id_ in ENTITY_IDS.values()),
-    )
-    tops = [
-        F.struct(F.lit(entity).alias("entity"), F.expr(f"approx_top_k_estimate({id_}, {TRACKED_KEYS})").alias("top"))
-        for entity, id_ in ENTITY_IDS.items()
-    ]
+    keys = events.select(*(F.col(name).alias(entity) for entity, name in ENTITY_IDS.items()))
     return (
-        merged.select("total_events", F.inline(F.array(*tops)))
+        keys.unpivot([], list(ENTITY_IDS), "entity", "key")
+        .groupBy("entity", F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS}) AS sketch"))
+        .groupBy("entity")
+        .agg(F.sum("n").alias("total_events"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {TRACKED_KEYS})"))
         .select("entity", F.inline("top").alias("entity_key", "n_events"), "total_events")
         .where((F.col("entity_key") != "") & (F.col("n_events") >= share * F.col("total_events")))
     )

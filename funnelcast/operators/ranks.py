@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
-from funnelcast.operators.projection import computed_once
 from funnelcast.operators.running import PIECE, Pieces, cut_into_pieces, position_of
 from funnelcast.schemas import TIME
 from funnelcast.sources.scratch import checkpoint
@@ -36,44 +36,51 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _is_within_rank(pieces: Pieces, n: int) -> Column:
-    """A test for the first ``n`` rows. Only the piece that holds the n-th row is shuffled and sorted."""
+class Boundary(NamedTuple):
+    """Tests for the rows up to a place in an order, and for those beyond it."""
+
+    head: Column
+    tail: Column
+
+
+def _boundary(pieces: Pieces, n: int) -> Boundary:
+    """The boundary after the n-th row. Only the piece that holds that row is shuffled and sorted."""
     for piece, size in sorted(pieces.rows.groupBy(PIECE).count().collect()):
         if n <= size:
             break
         n -= size
     position = position_of(pieces.rows, pieces.order)
-    in_piece = computed_once(pieces.rows, _wanted=F.col(PIECE) == piece).where("_wanted")
-    ranked = in_piece.select(
-        position.alias("position"),
-        F.row_number().over(pieces.window).alias("rank"),
+    ranked = pieces.rows.where(F.col(PIECE) == piece).select(
+        position.alias("position"), F.row_number().over(pieces.window).alias("rank")
     )
-    (boundary,) = ranked.where(F.col("rank") == n).select(F.to_json("position")).first()
-    last = F.from_json(F.lit(boundary), ranked.schema["position"].dataType)
+    ((text,),) = ranked.where(F.col("rank") == n).select(F.to_json("position")).collect()
+    last = F.from_json(F.lit(text), ranked.schema["position"].dataType)
 
-    # Spelling out the leading column lets Parquet skip whole row groups on either side of the boundary.
+    # Spelling out the leading column lets Parquet skip whole row groups on either side.
     name = pieces.order[0]
     leading = F.col(name)
     limit = F.timestamp_micros(last[name]) if pieces.rows.schema[name].dataType == TIME else last[name]
-    earlier = leading.isNotNull() & limit.isNotNull() & (leading < limit)
-    return earlier | ((leading.isNull() | leading.eqNullSafe(limit)) & (position <= last))
+    return Boundary(
+        head=(leading.isNull() | (leading <= limit)) & (position <= last),
+        tail=(limit.isNull() | (leading >= limit)) & (position > last),
+    )
 
 
-def is_among_first(rows: DataFrame, order: Sequence[str], n: int) -> Column:
-    """A test for lying at or before the n-th of ``rows`` by a unique ``order``. There must be that many."""
-    return _is_within_rank(cut_into_pieces(rows.select(*order), [], order), n)
+def split_after(rows: DataFrame, order: Sequence[str], n: int) -> Boundary:
+    """The boundary after the n-th of ``rows`` by a unique ``order``. There must be that many."""
+    return _boundary(cut_into_pieces(rows.select(*order), [], order), n)
 
 
-def is_in_head(rows: DataFrame, order: Sequence[str], tail_fraction: float) -> Column:
-    """A test for the rows that remain when the last ``tail_fraction`` of them, rounded up, is split off.
+def split_off_tail(rows: DataFrame, order: Sequence[str], fraction: float) -> Boundary:
+    """The boundary before the last ``fraction`` of ``rows``, rounded up, by a unique ``order``.
 
-    ``order`` must be unique. Fails if either side would be empty.
+    Fails if either side would be empty.
     """
     pieces = cut_into_pieces(rows.select(*order), [], order)
-    n_head = math.floor(pieces.n_rows * (1 - Fraction(str(tail_fraction))))
+    n_head = math.floor(pieces.n_rows * (1 - Fraction(str(fraction))))
     if not 0 < n_head < pieces.n_rows:
-        raise InvalidInput(f"Splitting {tail_fraction} off {pieces.n_rows} rows leaves one side empty")
-    return _is_within_rank(pieces, n_head)
+        raise InvalidInput(f"Splitting {fraction} off {pieces.n_rows} rows leaves one side empty")
+    return _boundary(pieces, n_head)
 
 
 def last_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
@@ -84,4 +91,4 @@ def last_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
         return rows.orderBy(*map(F.desc, order)).limit(n)
     rows = checkpoint(rows)
     pieces = cut_into_pieces(rows.select(*order), [], order)
-    return rows if pieces.n_rows <= n else rows.where(~_is_within_rank(pieces, pieces.n_rows - n))
+    return rows if pieces.n_rows <= n else rows.where(_boundary(pieces, pieces.n_rows - n).tail)

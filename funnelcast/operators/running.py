@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from funnelcast.operators.projection import computed_once
+
 PIECE = "_piece"
 
 # MAX_PIECES bounds everything that is sampled, collected or broadcast here, whatever the size of the data.
@@ -176,15 +178,18 @@ def _choose_cuts(placed: DataFrame, keys: Sequence[str], piece_size: int) -> lis
 def _count_cuts_passed(placed: DataFrame, is_cut: Column, cut_keys: Sequence[Row]) -> DataFrame:
     """Raise the ``PIECE`` of a cut key's rows by the number of cuts at or before them.
 
-    The binary search is unrolled into one projection per step, which keeps it inside generated code.
+    The binary search is unrolled into one projection per step, which keeps it inside generated code. Each step
+    uses the last one several times, so the optimizer must be kept from inlining them into one another.
     """
     searching = placed.withColumns({"_sought": F.struct(PIECE, "_position"), "_passed": F.when(is_cut, 0)})
     per_key = ArrayType(ArrayType(searching.schema["_sought"].dataType))
     cuts = F.sort_array(F.flatten(F.from_json(F.lit(f"[{','.join(key.cuts for key in cut_keys)}]"), per_key)))
     for bit in reversed(range(sum(key.n_cuts for key in cut_keys).bit_length())):
         reached = F.get(cuts, F.expr(f"_passed + {2**bit - 1}")) <= F.expr("_sought")
-        searching = searching.withColumn("_passed", F.coalesce(F.when(reached, F.expr(f"_passed + {2**bit}")), "_passed"))
-    return searching.withColumn(PIECE, F.expr(f"{PIECE} + coalesce(_passed, 0)"))
+        further = F.when(reached, F.expr(f"_passed + {2**bit}"))
+        searching = searching.withColumn("_passed", F.coalesce(further, "_passed"))
+    found = computed_once(searching, _found=F.expr(f"{PIECE} + coalesce(_passed, 0)"))
+    return found.withColumn(PIECE, F.col("_found"))
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -71,6 +71,11 @@ def drift_other_tests(spark: SparkSession, data_dir: str, tests: Sequence[str] =
     return drift.drift_scores(*_baseline_and_sessions(spark, data_dir), tests)
 
 
+def drift_other_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session file against the saved reference: each feature's score and verdict under every distance."""
+    return drift.drift_scores(*_baseline_and_sessions(spark, data_dir), drift_methods.DISTANCES).drop("p_value")
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's deciles in the saved reference and in the session file."""
     return distributions.deciles(*_baseline_and_sessions(spark, data_dir))

@@ -1,7 +1,8 @@
 -- uses: last_snapshots
 WITH expected AS (
-    SELECT *, greatest(session_page_views, 1)::BIGINT AS views, greatest(session_cart_value, 0) AS cart,
+    SELECT *, greatest(session_page_views, 1)::BIGINT AS views,
         greatest(checkout_started, purchased_within_session)::BIGINT AS checkout,
+        if(checkout = 1, coalesce(session_cart_value, 0), greatest(session_cart_value, 0)) AS cart,
         views + (cart > 0)::INT + checkout_started + purchased_within_session AS n_events,
         views = session_page_views AND cart = coalesce(session_cart_value, 0) AND checkout = checkout_started
             AS matches_snapshot

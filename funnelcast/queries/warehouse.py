@@ -30,6 +30,21 @@ def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(spark, data_dir, REVIEWS)
 
 
+def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with a missing price as null, and without freight."""
+    return staged(spark, data_dir, ORDER_ITEMS)
+
+
+def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopper behind each order's customer id."""
+    return staged(spark, data_dir, CUSTOMERS)
+
+
+def stg_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All labelled session snapshots, with missing readings as null."""
+    return staged(spark, data_dir, SESSIONS)
+
+
 def unparsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable order and review times on which a strict build would fail."""
     return staging.unparsed_times({table: read_table(spark, data_dir, table) for table in (ORDERS, REVIEWS)})
@@ -80,7 +95,9 @@ def fct_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions there are and how many convert."""
-    counts = checkpoint(sessions.conversion_profile(sessions.last_snapshots(staged(spark, data_dir, SESSIONS), [LABEL])))
+    counts = checkpoint(
+        sessions.conversion_profile(sessions.last_snapshots(staged(spark, data_dir, SESSIONS), [LABEL]))
+    )
     files.write_json(spark, empty_workspace(spark).path("profile.json"), describe_sessions(counts, SESSIONS))
     return counts
 

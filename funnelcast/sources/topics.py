@@ -88,7 +88,9 @@ class KafkaTopic:
 def to_kafka_records(events: DataFrame) -> DataFrame:
     """Kafka keeps order only per producer, so each session is sent by one task."""
     ordered = events.repartition("session_id").sortWithinPartitions("position")
-    return ordered.select(F.col("session_id").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))
+    return ordered.select(
+        F.col("session_id").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value")
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelcast.operators.ranks import is_among_first
+from funnelcast.operators.ranks import split_after
 from funnelcast.plans.events import accepted, fail_on_rejects, parse_messages, rejected
 from funnelcast.sources import files
 from funnelcast.sources.scratch import checkpoint
@@ -86,8 +86,7 @@ def consume(messages: DataFrame, run: ConsumerRun, state: VersionedTable, apply:
         rows = checkpoint(rows, spark)
         n_events, n_rejects, last_offset = _sizes(rows)
         if stop_at and n_earlier + n_events > stop_at:
-            allowed = is_among_first(accepted(rows), ["log_offset"], stop_at - n_earlier)
-            rows = rows.where(allowed)
+            rows = rows.where(split_after(accepted(rows), ["log_offset"], stop_at - n_earlier).head)
             n_events, n_rejects, last_offset = _sizes(rows)
 
         step = Step(

@@ -59,7 +59,9 @@ def track_outcomes(
         new_purchases = rows.where(F.col("call_id").isNull()).select(*PURCHASE_COLUMNS)
         reopened = _near(outcomes.read().select(*CALL_COLUMNS), "ts", new_purchases, "purchased_at", horizon)
         calls, _ = in_parallel(
-            spark, lambda: checkpoint(new_calls.unionByName(reopened).distinct()), lambda: purchases.upsert(new_purchases)
+            spark,
+            lambda: checkpoint(new_calls.unionByName(reopened).distinct()),
+            lambda: purchases.upsert(new_purchases),
         )
         candidates = checkpoint(_near(purchases.read(), "purchased_at", calls, "ts", horizon))
         outcomes.upsert(with_outcome(calls, candidates, horizon))

@@ -32,7 +32,9 @@ def track_progress(messages: DataFrame, run: ConsumerRun, output: str, every: in
             opened.select("log_offset", F.lit(False).alias("is_event"))
         )
         is_event = F.col("is_event")
-        counted = R.running(marks, [], ["log_offset", "is_event"], events=R.count(is_event), sessions=R.count(~is_event))
+        counted = R.running(
+            marks, [], ["log_offset", "is_event"], events=R.count(is_event), sessions=R.count(~is_event)
+        )
         pushed = F.col("events") + step.n_earlier_events
         reports.upsert(
             counted.where(is_event & ((pushed % every == 0) | (pushed == step.bookmark["n_events"]))).select(

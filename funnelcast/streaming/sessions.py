@@ -100,7 +100,12 @@ def score_updates(
 
 
 def score_live(
-    messages: DataFrame, run: ConsumerRun, model_folder: str, store: OnlineStore, output: str, threshold: float = THRESHOLD
+    messages: DataFrame,
+    run: ConsumerRun,
+    model_folder: str,
+    store: OnlineStore,
+    output: str,
+    threshold: float = THRESHOLD,
 ) -> ConsumerReport:
     """:func:`track_sessions`, with a score appended to ``output`` after every event."""
     model = ConversionModel.load(messages.sparkSession, model_folder)

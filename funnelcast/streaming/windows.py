@@ -67,7 +67,14 @@ def count_requests(log: DataFrame, run: StreamRun, output: str, max_delay: timed
             F.sum("latency_seconds").alias("latency_sum"),
             F.max("latency_seconds").alias("latency_max"),
         )
-        .select(F.col("window.start").alias("window_start"), *labels, "n_calls", request_rate(), "latency_sum", "latency_max")
+        .select(
+            F.col("window.start").alias("window_start"),
+            *labels,
+            "n_calls",
+            request_rate(),
+            "latency_sum",
+            "latency_max",
+        )
     )
     return _keep_table(windows, run, output, ["window_start", *labels])
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,7 +47,9 @@ def write_table(folder: Path, name: str, rows: Iterable[dict | tuple]) -> str:
     return str(folder / f"{name}.parquet")
 
 
-def message(offset: int, session: str, kind: str, time: datetime, received: datetime | None = None, **members: Any) -> dict:
+def message(
+    offset: int, session: str, kind: str, time: datetime, received: datetime | None = None, **members: Any
+) -> dict:
     payload = {
         "session_id": session,
         "customer_id": "u1",
@@ -52,7 +58,12 @@ def message(offset: int, session: str, kind: str, time: datetime, received: date
         "event_ts": time.replace(tzinfo=UTC).isoformat(),
         **members,
     }
-    return {"log_offset": offset, "received_at": received or time, "session_key": session, "payload": json.dumps(payload)}
+    return {
+        "log_offset": offset,
+        "received_at": received or time,
+        "session_key": session,
+        "payload": json.dumps(payload),
+    }
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
@@ -103,3 +114,45 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
 def stated_result(data_dir: str | Path, name: str) -> pa.Table:
     """What the library's SQL statement of that name gives."""
     return run_sql(data_dir, sql.statement(name))
+
+
+@contextmanager
+def settings(spark: SparkSession, **values: Any) -> Iterator[None]:
+    """Set ``spark.sql.*`` options for the block; a double underscore stands for a dot."""
+    named = {"spark.sql." + name.replace("__", "."): value for name, value in values.items()}
+    before = {name: spark.conf.get(name) for name in named}
+    try:
+        for name, value in named.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def read_plan_field(rows: DataFrame, name: str) -> list[str]:
+    return [line.removeprefix(f"{name}: ") for line in plan_of(rows).splitlines() if line.startswith(f"{name}: ")]
+
+
+class Crash(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def crashing(owner: Any, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to be cut short by a call of ``owner.name`` whose positional arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def unreliable(*args: Any, **kwargs: Any) -> Any:
+        if when(*args):
+            raise Crash(name)
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, unreliable), pytest.raises(Crash):
+        yield
