@@ -13,9 +13,8 @@ TEST_FRACTION = 0.2
 TRAIN, TEST = "train", "test"
 
 
-def _split_by_time(sessions: DataFrame, newer_fraction: float) -> tuple[DataFrame, Boundary]:
-    sessions = require_columns(with_session_time(sessions), SESSION_ORDER, "the sessions")
-    return sessions, split_off_tail(sessions, SESSION_ORDER, newer_fraction)
+def _timed(sessions: DataFrame) -> DataFrame:
+    return require_columns(with_session_time(sessions), SESSION_ORDER, "the sessions")
 
 
 def with_split(sessions: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
@@ -23,13 +22,15 @@ def with_split(sessions: DataFrame, test_fraction: float = TEST_FRACTION) -> Dat
 
     Only the boundary is searched for; the rows themselves are not sorted. Fails if a side would be empty.
     """
-    sessions, boundary = _split_by_time(sessions, test_fraction)
+    sessions = _timed(sessions)
+    boundary = split_off_tail(sessions, SESSION_ORDER, test_fraction)
     return sessions.withColumn("split", F.when(boundary.head, TRAIN).otherwise(TEST))
 
 
 def older_and_newer(sessions: DataFrame, newer_fraction: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
-    """The two sides of :func:`with_split`."""
-    sessions, boundary = _split_by_time(sessions, newer_fraction)
+    """The two sides of :func:`with_split`, either of which may be empty."""
+    sessions = _timed(sessions)
+    boundary = split_off_tail(sessions, SESSION_ORDER, newer_fraction, allow_empty=True)
     return sessions.where(boundary.head), sessions.where(boundary.tail)
 
 

@@ -71,16 +71,18 @@ def split_after(rows: DataFrame, order: Sequence[str], n: int) -> Boundary:
     return _boundary(cut_into_pieces(rows.select(*order), [], order), n)
 
 
-def split_off_tail(rows: DataFrame, order: Sequence[str], fraction: float) -> Boundary:
+def split_off_tail(rows: DataFrame, order: Sequence[str], fraction: float, *, allow_empty: bool = False) -> Boundary:
     """The boundary before the last ``fraction`` of ``rows``, rounded up, by a unique ``order``.
 
-    Fails if either side would be empty.
+    Fails if either side would be empty, unless that is allowed.
     """
     pieces = cut_into_pieces(rows.select(*order), [], order)
     n_head = math.floor(pieces.n_rows * (1 - Fraction(str(fraction))))
-    if not 0 < n_head < pieces.n_rows:
+    if 0 < n_head < pieces.n_rows:
+        return _boundary(pieces, n_head)
+    if not allow_empty:
         raise InvalidInput(f"Splitting {fraction} off {pieces.n_rows} rows leaves one side empty")
-    return _boundary(pieces, n_head)
+    return Boundary(head=F.lit(n_head > 0), tail=F.lit(n_head <= 0))
 
 
 def last_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:

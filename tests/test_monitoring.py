@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from funnelcast.errors import GateFailed, InvalidInput, MissingInput
 from funnelcast.functions.times import SECOND
 from funnelcast.jobs.drift import DriftCheck, check_file_pair, check_sessions, compare, save_reference
+from funnelcast.model.split import older_and_newer
 from funnelcast.monitoring import served, service, traffic
-from funnelcast.monitoring.drift import drift_scores
+from funnelcast.monitoring.drift import drift_bins, drift_distances, drift_scores
 from funnelcast.monitoring.drift_methods import DISTANCES, METHODS, TESTS
 from funnelcast.queries.drift import approx_feature_quantiles
 from funnelcast.queries.service import approx_latency_percentiles
@@ -96,6 +97,12 @@ def test_a_drift_check_refuses_unusable_input(spark, tmp_path):
         check_file_pair(spark, str(tmp_path / "absent"), str(tmp_path), check)
 
 
+def test_a_single_session_leaves_nothing_to_compare(spark):
+    sides = older_and_newer(normal_features(spark, 1, seed=1, n=1))
+    assert drift_bins(*sides).count() == 0
+    assert_rows(drift_distances(*sides), [(feature, 0, 1, None, None) for feature in FEATURES])
+
+
 def assert_near_quantile(values, estimate, share):
     values = sorted(values)
     first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), 0.001 * len(values) + 1
