@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.jobs.warehouse import read_marts
+from funnelcast.operators.projection import stacked
 from funnelcast.plans.feature_views import FEATURE_VIEWS, ROW_TIME
 from funnelcast.schemas import FEATURES, PARENT_IDS
 from funnelcast.session import in_parallel
@@ -33,5 +34,4 @@ def store_contents(store: OnlineStore) -> DataFrame:
         store.read(view).withColumnRenamed(view.key, "entity_key").withColumn("feature_view", F.lit(view.name))
         for view in FEATURE_VIEWS
     )
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    return together.select("feature_view", "entity_key", ROW_TIME, *PARENT_IDS, *FEATURES, "run_end")
+    return stacked(tables).select("feature_view", "entity_key", ROW_TIME, *PARENT_IDS, *FEATURES, "run_end")

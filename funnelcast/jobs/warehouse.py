@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.errors import MissingInput
 from funnelcast.jobs.session_file import SessionRecipe, describe_sessions, open_session_file, profile_path
+from funnelcast.operators.projection import stacked
 from funnelcast.plans.feature_views import FEATURE_VIEWS, ROW_TIME
 from funnelcast.plans.marts import FEATURE_MARTS, Mart
 from funnelcast.plans.retrieval import training_set
@@ -102,7 +103,7 @@ def describe_raw_tables(warehouse: Warehouse) -> DataFrame:
             F.lit(table).alias("table_name"), F.inline("columns")
         )
 
-    return reduce(DataFrame.unionByName, map(describe, STAGING_MODELS))
+    return stacked(map(describe, STAGING_MODELS))
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:
@@ -119,4 +120,4 @@ def describe_models(warehouse: Warehouse) -> DataFrame:
 
     views = [describe(STAGING, model.name, model.entity_id, model.time) for model in STAGING_MODELS.values()]
     marts = [describe(MARTS, view.mart, view.key, ROW_TIME) for view in FEATURE_VIEWS]
-    return reduce(DataFrame.unionByName, views + marts)
+    return stacked(views + marts)

@@ -3,68 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-from functools import partial, reduce
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.times import utc_day
+from funnelcast.model import gate
 from funnelcast.model.boosting import BoostingSettings, fit
 from funnelcast.model.classifier import PROBABILITY
-from funnelcast.model.gate import MIN_ROC_AUC, verdict
 from funnelcast.model.metrics import classifier_metrics
-from funnelcast.schemas import LABEL
+from funnelcast.operators.projection import single_row, stacked
+from funnelcast.plans.sessions import conversion_profile
+from funnelcast.schemas import BOOLEAN, DATE, DOUBLE, LONG, struct_of
 from funnelcast.session import in_parallel
-from funnelcast.sources.scratch import checkpoint
+from funnelcast.sources.scratch import scratch_scope
+
+QUARTER_RESULT = struct_of(
+    quarter_start=DATE, n_train=LONG, n_test=LONG, base_rate=DOUBLE, roc_auc=DOUBLE, passed=BOOLEAN
+)
 
 
 def quarters_of(year: int) -> list[date]:
     return [date(year, month, 1) for month in (1, 4, 7, 10)]
 
 
+def _test_quarter(sessions: DataFrame, first_day: date, settings: BoostingSettings, min_roc_auc: float) -> DataFrame:
+    years_on, month = divmod(first_day.month + 2, 12)
+    start = datetime(first_day.year, first_day.month, 1, tzinfo=UTC)
+    end = datetime(first_day.year + years_on, month + 1, 1, tzinfo=UTC)
+    time = F.col("session_ts")
+    train, test = sessions.where(time < start), sessions.where((time >= start) & (time < end))
+    before, inside = (conversion_profile(side).first() for side in (train, test))
+
+    roc_auc = None
+    if all(0 < side.n_converters < side.n_sessions for side in (before, inside)):
+        with scratch_scope():
+            roc_auc = classifier_metrics(fit(train, settings).model.score(test), PROBABILITY).first().roc_auc
+    figures = {
+        "quarter_start": first_day,
+        "n_train": before.n_sessions,
+        "n_test": inside.n_sessions,
+        "base_rate": inside.conversion_rate,
+        "roc_auc": roc_auc,
+        "passed": gate.passes(roc_auc, min_roc_auc),
+    }
+    return single_row(sessions.sparkSession, figures, QUARTER_RESULT)
+
+
 def backtest(
     sessions: DataFrame,
     quarters: Sequence[date],
     settings: BoostingSettings = BoostingSettings(),
-    min_roc_auc: float = MIN_ROC_AUC,
+    min_roc_auc: float = gate.MIN_ROC_AUC,
 ) -> DataFrame:
-    """For each quarter, given by its first day: train on all earlier sessions, and gate on the quarter's own."""
-    quarter, start = F.trunc(utc_day("session_ts"), "quarter"), F.col("quarter_start")
-    per_quarter = sessions.groupBy(quarter.alias("quarter")).agg(F.count("*").alias("n"), F.sum(LABEL).alias("buyers"))
-    before, inside = F.col("quarter") < start, F.col("quarter") == start
-    totals = {
-        "n_train": (before, "n"),
-        "train_buyers": (before, "buyers"),
-        "n_test": (inside, "n"),
-        "test_buyers": (inside, "buyers"),
-    }
-    # An empty row keeps every quarter in the result even if there are no sessions at all.
-    sizes = checkpoint(
-        per_quarter.unionByName(sessions.sparkSession.range(1), allowMissingColumns=True)
-        .withColumn("quarter_start", F.explode(F.lit(list(quarters))))
-        .groupBy("quarter_start")
-        .agg(*(F.sum(F.when(side, F.col(value)).otherwise(0)).alias(name) for name, (side, value) in totals.items()))
-    )
-    judgeable = sizes.where("train_buyers BETWEEN 1 AND n_train - 1 AND test_buyers BETWEEN 1 AND n_test - 1")
-
-    def scored_quarter(first_day: date) -> DataFrame:
-        model = fit(sessions.where(quarter < first_day), settings).model
-        return model.score(sessions.where(quarter == first_day)).select(
-            quarter.alias("quarter_start"), PROBABILITY, LABEL
-        )
+    """For each quarter, given by its first day: train on all earlier sessions, and gate on the quarter's own.
 
-    fits = [partial(scored_quarter, row.quarter_start) for row in judgeable.collect()]
-    if scored := in_parallel(sessions.sparkSession, *fits):
-        metrics = classifier_metrics(reduce(DataFrame.unionByName, scored), PROBABILITY, ["quarter_start"])
-        judged = sizes.join(metrics.select("quarter_start", "roc_auc"), "quarter_start", "left")
-    else:
-        judged = sizes.withColumn("roc_auc", F.lit(None).cast("double"))
-    return judged.select(
-        "quarter_start",
-        "n_train",
-        "n_test",
-        F.try_divide("test_buyers", "n_test").alias("base_rate"),
-        "roc_auc",
-        (verdict(F.col("roc_auc"), min_roc_auc) == "passed").alias("passed"),
-    )
+    A quarter is judged only if both sides have both labels. The models are fitted side by side.
+    """
+    tests = [partial(_test_quarter, sessions, first_day, settings, min_roc_auc) for first_day in quarters]
+    return stacked(in_parallel(sessions.sparkSession, *tests))

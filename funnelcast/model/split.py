@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.operators.ranks import Boundary, split_off_tail
+from funnelcast.operators.ranks import split_off_tail
 from funnelcast.plans.sessions import SESSION_ORDER, with_session_time
 from funnelcast.schemas import LABEL, require_columns
 

@@ -6,7 +6,6 @@ Both sides are scanned more than once, so they should come from tables or checkp
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from funnelcast.functions.times import utc_month
 from funnelcast.functions.values import nan_to_null
 from funnelcast.monitoring.distributions import histograms, monthly_histograms, value_statistics
 from funnelcast.monitoring.drift_methods import DEFAULT_METHOD, DISTANCE_THRESHOLD, method_named
+from funnelcast.operators.projection import stacked
 from funnelcast.operators.sampling import sample_exactly
 from funnelcast.plans.replies import numeric_features
 from funnelcast.schemas import FEATURES
@@ -69,7 +69,7 @@ def drift_scores(
         )
     verdicts = [F.when(F.col("method") == name, method.verdict(threshold)) for name, method in chosen.items()]
     expected = reference.sparkSession.range(1).select(_each("method", methods)).select("*", _each("feature", features))
-    return expected.join(reduce(DataFrame.unionByName, results), ["method", "feature"], "left").withColumn(
+    return expected.join(stacked(results), ["method", "feature"], "left").withColumn(
         "drifted", F.coalesce(*verdicts, F.lit(False))
     )
 

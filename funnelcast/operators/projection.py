@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
@@ -14,6 +16,12 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def single_row(spark: SparkSession, figures: Mapping[str, Any], schema: StructType) -> DataFrame:
+    """A job's summary figures as a DataFrame."""
+    values = [F.lit(figures[column.name]).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1, numPartitions=1).select(*values)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a generator: the optimizer would copy a plain projection into every later filter."""
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))

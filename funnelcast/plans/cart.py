@@ -1,8 +1,8 @@
 """The running cart value.
 
-Adding raises the cart by the price. A checkout sets the cart to the price, but only if the cart is at most
-0. Prices can be negative, so whether a checkout takes effect depends on all those before it, which no
-window function expresses. It is the one computation of the library that runs in Python.
+Adding raises the cart by the price. A checkout sets the cart to the price, but only if the cart is at most 0.
+Prices can be negative, so whether a checkout takes effect depends on all those before it, which no window
+function expresses. It is the one computation of the library that runs in Python.
 """
 
 from __future__ import annotations
@@ -10,108 +10,128 @@ from __future__ import annotations
 import sys
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from funnelcast.operators.running import PIECE, Pieces
-from funnelcast.schemas import DOUBLE, struct_of
+from funnelcast.schemas import DOUBLE, INT, struct_of
 
 # Tasks carry these few functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEEP, ADD, CHECK_OUT = 0, 1, 2
 
+# Up to this many cart steps, a piece is handed on as it is, so that even its rounding is that of a plain loop.
+VERBATIM_STEPS = 512
+
+_FOLD_INPUTS = ["_opens", "_entry", "_action", "price"]
+
+
+def _after_step(cart: float, action: int, price: float) -> float:
+    if action == ADD:
+        return cart + price
+    return price if action == CHECK_OUT and cart <= 0 else cart
+
 
 def _fill_carts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cart = 0.0
+    carts = [0.0]
     for batch in batches:
-        inputs = [batch[name].to_numpy(zero_copy_only=False) for name in ("_opens", "_entry", "_action", "price")]
-        changes = inputs[0] | (inputs[2] != KEEP)
-        carts = [cart]
-        for opens, entry, action, price in zip(*(column[changes].tolist() for column in inputs)):
-            if opens:
-                cart = entry
-            if action == ADD:
-                cart += price
-            elif action == CHECK_OUT and cart <= 0:
-                cart = price
-            carts.append(cart)
-        rest = batch.drop_columns(["_opens", "_entry", "_action", "price"])
-        yield rest.append_column("session_cart_value", pa.array(np.array(carts)[np.cumsum(changes)]))
+        inputs = {name: batch[name].to_numpy(zero_copy_only=False) for name in _FOLD_INPUTS}
+        changes = inputs["_opens"] | (inputs["_action"] != KEEP)
+        carts = carts[-1:]
+        for opens, entry, action, price in zip(*(column[changes].tolist() for column in inputs.values())):
+            carts.append(_after_step(entry if opens else carts[-1], action, price))
+        filled = pa.array(np.array(carts)[np.cumsum(changes)])
+        yield batch.drop_columns(_FOLD_INPUTS).append_column("session_cart_value", filled)
 
 
 def with_cart_value(steps: DataFrame) -> DataFrame:
     """Replace ``_opens``, ``_entry``, ``_action`` and ``price`` by ``session_cart_value``.
 
-    Within a partition, each piece's steps must lie together and in order, the first marked by ``_opens``
-    and holding the cart so far in ``_entry``. Rows stream through in batches; no session is held in memory.
+    Within a partition, each piece's steps must lie together and in order, the first marked by ``_opens`` and
+    holding the cart so far in ``_entry``. Rows stream through in batches; no session is held in memory.
     """
-    rest = steps.drop("_opens", "_entry", "_action", "price").schema
+    rest = steps.drop(*_FOLD_INPUTS).schema
     return steps.mapInArrow(_fill_carts, StructType([*rest, *struct_of(session_cart_value=DOUBLE)]))
 
 
-def _cart_after(entry: float, added: float, lows: Sequence[float], outcomes: Sequence[float]) -> float:
-    """Apply a piece's summary: the first checkout that finds the cart at most 0 decides the outcome."""
-    reached = bisect_right(lows, -entry)
-    return outcomes[reached - 1] if reached else entry + added
-
+class Effect(NamedTuple):
+    """What a piece of a session does to any cart that enters it.
 
-def _summarise_piece(group: Sequence[str], order: Sequence[str], steps: pa.Table) -> pa.Table:
-    """Reduce a piece to what it does to any cart that enters it.
-
-    Only a checkout at which the sum of the piece's adds hits a new low can be the first to take effect,
-    and from there on the entering cart no longer matters. Going backwards finds each such low's outcome.
+    A short piece lists its ``actions`` and ``prices``. In a long one, only a checkout at which the sum of the
+    piece's adds hits a new low can be the first to take effect, and from there on the entering cart no longer
+    matters. So it lists those ``lows``, ascending, with their ``outcomes``, and the sum ``added`` if none is hit.
     """
-    steps = steps.sort_by([(name, "ascending") for name in order])
-    adds, prices = steps["_action"].to_numpy() == ADD, steps["price"].to_numpy()
-    sums = np.cumsum(np.where(adds, prices, 0.0))
-    added, lows, outcomes = float(sums[-1]), [], []
-    for low, price in zip(sums[~adds][::-1].tolist(), prices[~adds][::-1].tolist()):
-        outcome = _cart_after(price - low, added, lows, outcomes)
+
+    actions: Sequence[int] = ()
+    prices: Sequence[float] = ()
+    added: float = 0.0
+    lows: Sequence[float] = ()
+    outcomes: Sequence[float] = ()
+
+    def on(self, cart: float) -> float:
+        for action, price in zip(self.actions, self.prices):
+            cart = _after_step(cart, action, price)
+        hit = bisect_right(self.lows, -cart)
+        return self.outcomes[hit - 1] if hit else cart + self.added
+
+
+_EFFECT = struct_of(
+    actions=ArrayType(INT), prices=ArrayType(DOUBLE), added=DOUBLE, lows=ArrayType(DOUBLE), outcomes=ArrayType(DOUBLE)
+)
+
+
+def effect_of(actions: np.ndarray, prices: np.ndarray) -> Effect:
+    """The effect of cart steps that are given in order."""
+    if len(actions) <= VERBATIM_STEPS:
+        return Effect(actions.tolist(), prices.tolist())
+    sums, checkouts = np.cumsum(np.where(actions == ADD, prices, 0.0)), actions == CHECK_OUT
+    lows, outcomes = [], []
+    effect = Effect(added=float(sums[-1]), lows=lows, outcomes=outcomes)
+    # Going backwards, the effect so far tells what becomes of the cart that each checkout would set.
+    for low, price in zip(sums[checkouts][::-1].tolist(), prices[checkouts][::-1].tolist()):
+        outcome = effect.on(price - low)
         while lows and lows[-1] >= low:
             del lows[-1], outcomes[-1]
         if outcomes[-1:] != [outcome]:
             lows.append(low)
             outcomes.append(outcome)
-    doubles = pa.list_(pa.float64())
-    summary = {"added": [added], "lows": pa.array([lows], doubles), "outcomes": pa.array([outcomes], doubles)}
-    return pa.table({**{name: steps[name][:1] for name in group}, **summary})
-
-
-def _chain_pieces(group: Sequence[str], summaries: pa.Table) -> pa.Table:
-    summaries = summaries.sort_by(group[-1])
-    carts = [0.0]
-    for summary in summaries.select(["added", "lows", "outcomes"]).to_pylist():
-        carts.append(_cart_after(carts[-1], **summary))
-    return summaries.select(group).append_column("_exit", pa.array(carts[1:]))
+    return effect
 
 
 def exit_carts(pieces: Pieces) -> DataFrame:
     """For sessions cut into pieces, the cart ``_exit`` after each piece that touches it.
 
-    The pieces are summarised in parallel; only their summaries are then read in sequence.
+    The pieces are reduced to their effects in parallel; only those are then applied in sequence.
     """
-    group = [*pieces.keys, PIECE]
+    group, order = [*pieces.keys, PIECE], pieces.order
     group_fields = pieces.rows.select(*group).schema
-    summary = struct_of(added=DOUBLE, lows=ArrayType(DOUBLE), outcomes=ArrayType(DOUBLE))
-    order = pieces.order
+    effect_schema = StructType([*group_fields, *_EFFECT])
+    arrow_schema = to_arrow_schema(effect_schema)
 
     def summarise(steps: pa.Table) -> pa.Table:
-        return _summarise_piece(group, order, steps)
+        steps = steps.sort_by([(name, "ascending") for name in order])
+        effect = effect_of(steps["_action"].to_numpy(), steps["price"].to_numpy())
+        return pa.Table.from_pylist([{name: steps[name][0].as_py() for name in group} | effect._asdict()], arrow_schema)
 
-    def chain(summaries: pa.Table) -> pa.Table:
-        return _chain_pieces(group, summaries)
+    def chain(effects: pa.Table) -> pa.Table:
+        effects, carts = effects.sort_by(PIECE), [0.0]
+        for one in effects.drop_columns(group).to_batches(max_chunksize=1):
+            carts.append(Effect(**one.to_pylist()[0]).on(carts[-1]))
+        return effects.select(group).append_column("_exit", pa.array(carts[1:]))
 
     return (
         pieces.rows.where(pieces.is_cut & (F.col("_action") != KEEP))
         .select(*group, *order, "_action", "price")
         .groupBy(*group)
-        .applyInArrow(summarise, StructType([*group_fields, *summary]))
+        .applyInArrow(summarise, effect_schema)
         .groupBy(*pieces.keys)
         .applyInArrow(chain, StructType([*group_fields, *struct_of(_exit=DOUBLE)]))
     )

@@ -68,7 +68,7 @@ def funnel_history(
 
     ``resume_from`` holds at most one earlier output row per key, to continue from. Both inputs are scanned
     several times, so they should come from tables or checkpoints. A very long session is spread over many
-    tasks; its cart may then differ from a strictly sequential sum by floating-point rounding.
+    tasks. Only if it has hundreds of cart events can its cart be rounded differently than by a plain loop.
     """
     columns = list(dict.fromkeys([key, "log_offset", *IDS, "event_timestamp", *keep]))
     steps = _event_steps(events, columns)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from funnelcast.errors import InvalidInput
 from funnelcast.functions.times import export_time, export_time_sql
+from funnelcast.operators.projection import stacked
 from funnelcast.schemas import (
     CUSTOMERS,
     DOUBLE,
@@ -98,7 +98,7 @@ def unparsed_times(raw: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("bad_text")
         )
 
-    both = reduce(DataFrame.unionByName, map(offenders, (ORDERS, REVIEWS)))
+    both = stacked(map(offenders, (ORDERS, REVIEWS)))
     return both.groupBy(*both.columns).agg(F.count("*").alias("n_rows"))
 
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from funnelcast.jobs.warehouse import refresh_marts
 from funnelcast.jobs.workspace import Workspace
@@ -62,7 +58,3 @@ def workspace_with_marts(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = workspace_with_raw_tables(spark, data_dir)
     refresh_marts(workspace.warehouse)
     return workspace
-
-
-def summary_row(spark: SparkSession, figures: Mapping[str, Any], schema: StructType) -> DataFrame:
-    return spark.range(1).select(*(F.lit(figures[c.name]).cast(c.dataType).alias(c.name) for c in schema))

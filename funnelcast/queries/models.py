@@ -9,13 +9,8 @@ from funnelcast.jobs import daily, train
 from funnelcast.jobs.reports import gate_served_model
 from funnelcast.model import backtest, boosting, metrics, split
 from funnelcast.monitoring import served
-from funnelcast.queries.inputs import (
-    SALE_END,
-    empty_workspace,
-    summary_row,
-    workspace_with_marts,
-    workspace_with_raw_tables,
-)
+from funnelcast.operators.projection import single_row
+from funnelcast.queries.inputs import SALE_END, empty_workspace, workspace_with_marts, workspace_with_raw_tables
 from funnelcast.schemas import FEATURE_ROWS, LABEL, REQUEST_LOG, SESSIONS
 from funnelcast.sources import files
 from funnelcast.sources.scratch import scratch_path
@@ -42,7 +37,7 @@ def train_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures and the gate's verdict of a first daily run at the end of the sale."""
     figures = daily.daily_retrain(workspace_with_raw_tables(spark, data_dir), SALE_END)
-    return summary_row(spark, figures, daily.DAILY_SUMMARY)
+    return single_row(spark, figures, daily.DAILY_SUMMARY)
 
 
 def train_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

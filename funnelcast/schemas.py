@@ -14,6 +14,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+DATE = T.DateType()
 TIME = T.TimestampType()
 
 

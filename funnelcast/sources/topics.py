@@ -78,7 +78,9 @@ class KafkaTopic:
         to_kafka_records(events).write.format("kafka").options(**self._options(topic=self.name)).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        # A crawler fills one Kafka partition; with minPartitions, several tasks share it.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        options = self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:

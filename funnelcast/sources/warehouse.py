@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,9 @@ class Warehouse:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.prefix = prefix
+        self._schemas: set[str] = set()
+        self._published: dict[str, int] = {}
+        self._catalog_lock = Lock()
 
     def name(self, layer: str, table: str) -> str:
         return f"{self.prefix}{layer}.{table}"
@@ -80,12 +85,18 @@ class Warehouse:
         return VersionedTable(self.spark, files.join(self.root, layer, table))
 
     def _publish(self, layer: str, table: str, stored: VersionedTable) -> None:
-        version = stored.current()
-        self.attach(layer, table, files.join(stored.path, *version.folders), StructType.fromJson(version.schema))
+        with self._catalog_lock:
+            version = stored.current()
+            if self._published.get(stored.path) != version.number:
+                (folder,) = version.folders
+                self.attach(layer, table, files.join(stored.path, folder), StructType.fromJson(version.schema))
+                self._published[stored.path] = version.number
 
     def _create_schema(self, layer: str) -> None:
-        location = _quoted(files.join(self.root, layer))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+        if layer not in self._schemas:
+            location = _quoted(files.join(self.root, layer))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            self._schemas.add(layer)
 
 
 def _quoted(text: str) -> str:

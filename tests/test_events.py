@@ -5,12 +5,13 @@ import random
 from collections import defaultdict
 from datetime import UTC, timedelta
 
+import numpy as np
 import pytest
 
 from funnelcast.errors import InvalidInput, MissingInput
 from funnelcast.jobs.replay import publish_session
 from funnelcast.jobs.reports import quarantine_rejects
-from funnelcast.plans import events, funnel
+from funnelcast.plans import cart, events, funnel
 from funnelcast.queries import events as queries
 from funnelcast.schemas import IDS, IN_SESSION_FEATURES, LABEL, MESSAGES, PARENT_IDS, SCHEMAS, SESSIONS
 from funnelcast.sources.scratch import checkpoint
@@ -106,29 +107,47 @@ def test_a_plain_visit_goes_through_the_funnel(spark):
 
 
 @pytest.mark.parametrize(
-    ("prices", "view_share"),
-    [([-8, -2.5, 0, 1, 9.5], 0.2), ([-3, -1, 0.5], 0.2), ([-1, 0, 4], 0.995), ([5], 1.0)],
-    ids=["mixed prices", "falling cart", "pieces without cart events", "views only"],
+    ("prices", "view_share", "n_events"),
+    [
+        pytest.param([-8, -2.5, 0, 1, 9.5], 0.2, 12_000, id="mixed prices"),
+        pytest.param([-3, -1, 0.5], 0.2, 12_000, id="falling cart"),
+        pytest.param([-0.3, 0.1, 0.2], 0.2, 1_000, id="sums that round to either side of zero"),
+        pytest.param([-1, 0, 4], 0.995, 3_000, id="pieces without cart events"),
+        pytest.param([5], 1.0, 3_000, id="views only"),
+    ],
 )
-def test_long_sessions_cut_into_pieces_equal_a_sequential_fold(spark, prices, view_share):
+def test_long_sessions_cut_into_pieces_equal_a_sequential_fold(spark, prices, view_share, n_events):
     rng = random.Random(2)
     messages, expected, states = [], [], {}
-    for offset in range(3_000):
+    for offset in range(n_events):
         session = rng.choice(["crawler", "crawler", "bot", f"s{rng.randrange(150)}"])
         kind = "page_view" if rng.random() < view_share else rng.choice(events.EVENT_TYPES[1:])
         time, price = at(seconds=offset + rng.randint(-5, 5)), rng.choice(prices)
         messages.append(message(offset, session, kind, time, price=price, product_id=f"p{offset}"))
 
-        product, views, cart, checkout, before = states.get(session, (f"p{offset}", 0, 0.0, 0, time))
+        product, views, value, checkout, before = states.get(session, (f"p{offset}", 0, 0.0, 0, time))
         views = {"page_view": views + 1, "add_to_cart": views or 1}.get(kind, views)
-        cart = {"page_view": cart, "add_to_cart": cart + price}.get(kind, cart if cart > 0 else float(price))
+        value = {"page_view": value, "add_to_cart": value + price}.get(kind, value if value > 0 else float(price))
         checkout |= kind in ("checkout_start", "purchase")
-        states[session] = product, views, cart, checkout, time
-        expected.append((offset, product, views, cart, max((time - before) / timedelta(minutes=1), 0.0), checkout))
+        states[session] = product, views, value, checkout, time
+        expected.append((offset, product, views, value, max((time - before) / timedelta(minutes=1), 0.0), checkout))
     rng.shuffle(messages)
     assert_rows(history_of(spark, messages, funnel.ARRIVAL_ORDER), expected)
 
 
+@pytest.mark.parametrize("prices", [[-4, -1, 0, 2, 3], [-3, -1, 1], [0, 1]])
+def test_a_long_piece_is_reduced_to_a_short_effect_that_holds_for_any_entering_cart(prices):
+    rng = np.random.default_rng(3)
+    actions, amounts = rng.choice([cart.ADD, cart.CHECK_OUT], 2_000), rng.choice(prices, 2_000).astype(float)
+    effect = cart.effect_of(actions, amounts)
+    assert not effect.actions and len(effect.lows) < 100
+    for entry in range(-60, 1_200, 7):
+        value = entry
+        for action, amount in zip(actions.tolist(), amounts.tolist()):
+            value = value + amount if action == cart.ADD else value if value > 0 else amount
+        assert effect.on(entry) == value
+
+
 def events_by_session(result):
     found = defaultdict(list)
     for row in sorted(records(result), key=lambda row: row["event_no"]):
