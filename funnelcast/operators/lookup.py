@@ -1,10 +1,13 @@
-"""Looking up rows by a key that may be hot."""
+"""Looking up rows by key, where one key may be hot or one side far larger than the other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The size of a key filter, in 64-bit words. With 20 million keys in it, under 2% of all others pass.
+FILTER_WORDS = 2**22
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which one text key may dominate, to a ``table`` with few rows per key.
@@ -15,3 +18,23 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     """
     table = table.withColumn("_key", F.col(key).cast("binary")).drop(key)
     return rows.join(table, F.col(key).cast("binary") == F.col("_key"), how).drop("_key")
+
+
+def _filter_word(key: str) -> Column:
+    return F.expr(f"xxhash64({key}) & {FILTER_WORDS - 1}")
+
+
+def _filter_bits(key: str) -> Column:
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Those of very many ``rows`` whose text ``key`` occurs in ``wanted``.
+
+    A Bloom filter of fixed size is broadcast first, so little more than the matching rows is shuffled however
+    many keys are wanted.
+    """
+    words = wanted.groupBy(_filter_word(key).alias("_word")).agg(F.bit_or(_filter_bits(key)).alias("_bits"))
+    passes = F.col("_bits").bitwiseAND(_filter_bits(key)) == _filter_bits(key)
+    likely = rows.join(F.broadcast(words), [_filter_word(key) == F.col("_word"), passes], "left_semi")
+    return lookup_join(likely, wanted.select(key).distinct(), key, "left_semi")

@@ -127,7 +127,10 @@ class Pieces:
             .groupBy(*self.keys, PIECE)
             .agg(*(measure.summary(position).alias(names[name]) for name, measure in measures.items()))
         )
-        earlier = _so_far(Window.partitionBy(*self.keys).orderBy(PIECE), inclusive=False)
+        # Without keys, all summaries are one group. They are few, so it is named by something that they have in
+        # common, which spares users Spark's warning about moving all data to one task.
+        group = self.keys or [F.signum(PIECE)]
+        earlier = _so_far(Window.partitionBy(*group).orderBy(PIECE), inclusive=False)
         return summaries.withColumns(
             {names[name]: measure.accumulate(names[name]).over(earlier) for name, measure in measures.items()}
         )

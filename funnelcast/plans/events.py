@@ -38,7 +38,7 @@ def _with_json_object(messages: DataFrame) -> DataFrame:
     put before the last brace; the parser finds it only if that brace closes the first object.
     """
     seal = F.xxhash64("payload").cast("string")
-    text = F.rtrim("payload", F.lit(_JSON_SPACE))
+    text = F.btrim("payload", F.lit(_JSON_SPACE))
     sealed = F.concat(F.left(text, F.length(text) - 1), F.lit(',"_seal":'), seal, F.lit("}"))
     members = ", ".join(f"{name} string" for name in (*REQUIRED_MEMBERS, *OPTIONAL_MEMBERS, "_seal", "_corrupt"))
     parsed = messages.withColumn("_parsed", F.from_json(F.when(text.endswith("}"), sealed), members, _STRICT_JSON))

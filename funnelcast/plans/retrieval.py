@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.times import micros
+from funnelcast.functions.times import micros, shifted
 from funnelcast.functions.values import empty_to_null
 from funnelcast.operators.asof import asof_join
 from funnelcast.operators.lookup import lookup_join
@@ -75,6 +75,20 @@ def _latest_own_row(spine: DataFrame, time: str, view: FeatureView, mart: DataFr
     return first_per_key(fresh, [view.key], view.newest_first()).withColumn("feature_view", F.lit(view.name))
 
 
+def _within_reach(
+    spine: DataFrame, time: str, marts: Mapping[str, DataFrame], views: Sequence[FeatureView]
+) -> dict[str, DataFrame]:
+    """The marts without the rows that are too new or too old for every spine row. The filter reaches the scan."""
+    first, last = spine.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(moment).cast("long")) for moment in (first, last))
+    return {
+        view.mart: marts[view.mart].where(
+            F.col(ROW_TIME).between(shifted(earliest, F.lit(-1), view.time_to_live), latest)
+        )
+        for view in views
+    }
+
+
 def point_in_time(
     spine: DataFrame,
     row_id: str,
@@ -87,6 +101,7 @@ def point_in_time(
     ``row_id`` must be unique, and ``spine`` should come from a table or a checkpoint. No row is dropped:
     without a fresh match the view's columns are null.
     """
+    marts = _within_reach(spine, time, marts, views)
     fresh = [_latest_own_row(spine, time, view, marts[view.mart]) for view in views if view.key == row_id]
     if shared := [view for view in views if view.key != row_id]:
         matches = match_views(spine, row_id, time, marts, shared)

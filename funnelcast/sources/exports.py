@@ -6,12 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.functions.times import export_time
 from funnelcast.functions.values import empty_to_null, nan_to_null
-from funnelcast.schemas import DOUBLE, ORDER_TABLES, SCHEMAS, TEXT, struct_of
+from funnelcast.schemas import DOUBLE, INT, ORDER_TABLES, SCHEMAS, TEXT, struct_of
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
 
@@ -54,8 +54,15 @@ def _read_export(spark: SparkSession, table: str, path: str) -> DataFrame:
     options = {**CSV_DIALECT, "multiLine": True}
     declared = {column.name: column.dataType for column in SCHEMAS[table]}
     types = {name: declared.get(name, TEXT) for name in spark.read.csv(path, **options).columns}
-    rows = spark.read.csv(path, schema=struct_of(**types), enforceSchema=False, **options)
-    return rows.withColumns({name: empty_to_null(F.col(f"`{name}`")) for name in types if types[name] == TEXT})
+    # Many tools write a whole number as 4.0 once its column has gaps, which Spark would read as null.
+    written = struct_of(**{name: DOUBLE if kind == INT else kind for name, kind in types.items()})
+    rows = spark.read.csv(path, schema=written, enforceSchema=False, **options)
+
+    def typed(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return empty_to_null(value) if types[name] == TEXT else value.try_cast(types[name])
+
+    return rows.withColumns({name: typed(name) for name in types})
 
 
 def with_raw_types(rows: DataFrame) -> DataFrame:

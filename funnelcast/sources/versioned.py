@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelcast.errors import MissingInput
+from funnelcast.operators.projection import stacked
 from funnelcast.sources import files
 
 MAX_FOLDERS = 8
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -69,11 +71,12 @@ class VersionedTable:
     def notes(self) -> dict[str, Any]:
         return self.current().notes
 
-    def read(self, version: Version | None = None) -> DataFrame:
+    def read(self, version: Version | None = None, keeping: RowFilter | None = None) -> DataFrame:
+        """The table's rows. ``keeping`` is applied before they are merged, so must judge a key's rows all alike."""
         version = version or self.current()
         if version.schema is None:
             raise MissingInput(f"Table not found: {self.path}")
-        return self._merged(version, version.folders)
+        return self._merged(version, version.folders, keeping)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         self._remove_superseded()
@@ -87,19 +90,18 @@ class VersionedTable:
         if len(version.folders) > MAX_FOLDERS:
             self._compact(version)
 
-    def _merged(self, version: Version, folders: Sequence[str]) -> DataFrame:
+    def _merged(self, version: Version, folders: Sequence[str], keeping: RowFilter | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         base, *layers = (self.spark.read.schema(schema).parquet(files.join(self.path, f)) for f in folders)
+        keeping = keeping or (lambda rows: rows)
         if not layers:
-            return base
-        changes = reduce(
-            DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
-        )
+            return keeping(base)
+        changes = keeping(stacked(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
         newest = changes.withColumn("_newest", F.max("_layer").over(Window.partitionBy(*version.key)))
         # The base, usually far larger than the changes, is only filtered and never ranked.
-        unchanged = base.join(changes, version.key, "left_anti").select(*schema.names)
+        unchanged = keeping(base).join(changes, version.key, "left_anti").select(*schema.names)
         return unchanged.unionByName(newest.where("_layer = _newest").select(*schema.names))
 
     def _compact(self, version: Version) -> None:

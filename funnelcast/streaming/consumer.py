@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelcast.operators.lookup import having_key
 from funnelcast.operators.ranks import split_after
 from funnelcast.plans.events import accepted, fail_on_rejects, parse_messages, rejected
 from funnelcast.sources import files
@@ -31,6 +32,7 @@ class ConsumerRun(StreamRun):
     """Rejected messages go to ``quarantine``, by default beside the checkpoint; with ``strict`` they fail the run.
 
     The run stops after exactly ``max_events`` accepted events, unless that is 0. The next run continues there.
+    Spark logs such a stop as an error, because it is the only way to leave a micro-batch unfinished.
     """
 
     quarantine: str | None = None
@@ -54,6 +56,10 @@ class Step:
     name: str
     bookmark: dict[str, Any]
 
+    def touched(self, states: DataFrame) -> DataFrame:
+        """The states of the sessions that have an event in this step."""
+        return having_key(states, self.events, "session_id")
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a Parquet table, in a partition that a repeat of this step overwrites."""
         rows.write.mode("overwrite").parquet(files.join(table, f"step={self.name}"))

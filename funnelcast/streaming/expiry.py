@@ -17,7 +17,6 @@ from funnelcast.schemas import IDS, IN_SESSION_FEATURES, LONG, TIME, struct_of
 from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming.consumer import ConsumerRun, Step, consume
-from funnelcast.streaming.sessions import of_sessions
 
 RUN_COLUMNS = ("first_offset", *IDS, "n_events", "event_timestamp", *IN_SESSION_FEATURES)
 
@@ -60,11 +59,10 @@ def track_runs(
     def apply(step: Step) -> None:
         notes, received = state.notes, F.unix_micros("received_at")
         earliest, latest = step.events.agg(F.min(received), F.max(received)).first()
-        known = state.read()
+        known = state.read(keeping=step.touched)
         if earliest < notes.get("clock", earliest):
-            published = runs.read(runs.version(notes["output_version"]))
-            known = known.unionByName(of_sessions(published, step.events.where(received < notes["clock"])))
-        open_runs = checkpoint(last_per_key(of_sessions(known, step.events), ["session_id"], ["first_offset"]))
+            known = known.unionByName(runs.read(runs.version(notes["output_version"]), keeping=step.touched))
+        open_runs = checkpoint(last_per_key(known, ["session_id"], ["first_offset"]))
 
         events = checkpoint(_with_first_offset(step.events, open_runs, idle_limit))
         updates = funnel_history(events, ARRIVAL_ORDER, key="first_offset", resume_from=open_runs, keep=["received_at"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.times import period_number
 from funnelcast.monitoring.service import answered
 from funnelcast.operators.asof import asof_join
-from funnelcast.operators.lookup import lookup_join
+from funnelcast.operators.lookup import having_key
 from funnelcast.plans.events import PURCHASE, decode_events
 from funnelcast.plans.feature_views import SESSION_VIEW
 from funnelcast.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, struct_of
@@ -36,9 +36,9 @@ def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, horizo
     """The ``rows`` whose session has one of ``others`` in the same or a neighbouring stretch of time."""
     stretch = period_number(other_time, horizon)
     wanted = others.select("session_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
-    slots = wanted.select(F.concat_ws(":", "stretch", "session_id").alias("_slot")).distinct()
+    slots = wanted.select(F.concat_ws(":", "stretch", "session_id").alias("_slot"))
     slotted = rows.withColumn("_slot", F.concat_ws(":", period_number(time, horizon), "session_id"))
-    return lookup_join(slotted, slots, "_slot", "left_semi").drop("_slot")
+    return having_key(slotted, slots, "_slot").drop("_slot")
 
 
 def track_outcomes(
@@ -57,14 +57,14 @@ def track_outcomes(
         rows = checkpoint(rows.distinct(), spark)
         new_calls = rows.where(F.col("call_id").isNotNull()).select(*CALL_COLUMNS)
         new_purchases = rows.where(F.col("call_id").isNull()).select(*PURCHASE_COLUMNS)
-        reopened = _near(outcomes.read().select(*CALL_COLUMNS), "ts", new_purchases, "purchased_at", horizon)
+        reopened = outcomes.read(keeping=lambda stored: _near(stored, "ts", new_purchases, "purchased_at", horizon))
         calls, _ = in_parallel(
             spark,
-            lambda: checkpoint(new_calls.unionByName(reopened).distinct()),
+            lambda: checkpoint(new_calls.unionByName(reopened.select(*CALL_COLUMNS)).distinct()),
             lambda: purchases.upsert(new_purchases),
         )
-        candidates = checkpoint(_near(purchases.read(), "purchased_at", calls, "ts", horizon))
-        outcomes.upsert(with_outcome(calls, candidates, horizon))
+        candidates = purchases.read(keeping=lambda stored: _near(stored, "purchased_at", calls, "ts", horizon))
+        outcomes.upsert(with_outcome(calls, checkpoint(candidates), horizon))
 
     bought = decode_events(messages).where(F.col("event_type") == PURCHASE)
     both = answered(log).select(*CALL_COLUMNS).dropna(subset="session_id").unionByName(

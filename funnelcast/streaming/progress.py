@@ -27,7 +27,7 @@ def track_progress(messages: DataFrame, run: ConsumerRun, output: str, every: in
     def apply(step: Step) -> None:
         n_earlier_sessions = seen.notes.get("n_sessions", 0)
         firsts = step.events.groupBy("session_id").agg(F.min("log_offset").alias("log_offset"))
-        opened = checkpoint(firsts.join(seen.read(), "session_id", "left_anti"))
+        opened = checkpoint(firsts.join(seen.read(keeping=step.touched), "session_id", "left_anti"))
         marks = step.events.select("log_offset", F.lit(True).alias("is_event")).unionByName(
             opened.select("log_offset", F.lit(False).alias("is_event"))
         )

@@ -44,11 +44,6 @@ def change_log(updates: DataFrame) -> DataFrame:
     return updates.select(*UPDATE_COLUMNS)
 
 
-def of_sessions(states: DataFrame, events: DataFrame) -> DataFrame:
-    """The states of the sessions that have one of ``events``."""
-    return states.join(events.select("session_id").distinct(), "session_id", "left_semi")
-
-
 def track_sessions(
     messages: DataFrame,
     run: ConsumerRun,
@@ -64,7 +59,7 @@ def track_sessions(
     state = VersionedTable(spark, run.path("sessions"), ["session_id"])
 
     def apply(step: Step) -> None:
-        earlier = checkpoint(of_sessions(state.read(), step.events)) if state.exists() else None
+        earlier = checkpoint(state.read(keeping=step.touched)) if state.exists() else None
         updates = funnel_history(step.events, ARRIVAL_ORDER, resume_from=earlier)
         if outputs:
             updates = checkpoint(updates)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.times import micros, period_number
+from funnelcast.operators.lookup import having_key
 from funnelcast.plans.events import PAGE_VIEW, PURCHASE, decode_events
 from funnelcast.schemas import BOOLEAN, LONG, TEXT, TIME, struct_of
 from funnelcast.sources.scratch import checkpoint
@@ -73,7 +74,7 @@ def track_visits(messages: DataFrame, run: StreamRun, output: str, gap: timedelt
         if visits.notes.get("batch") == batch:
             return
         parts = checkpoint(visit_parts(events, gap), spark)
-        earlier = visits.read().join(parts, "customer_id", "left_semi")
+        earlier = visits.read(keeping=lambda stored: having_key(stored, parts, "customer_id"))
         visits.upsert(unite_visits(earlier.unionByName(parts), gap), {"batch": batch})
 
     run_stream(decode_events(messages).select("customer_id", "event_timestamp", "event_type"), run, on_batch)

@@ -1,5 +1,7 @@
 """Every ready-made query that has a SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from funnelcast.queries import sql
@@ -9,10 +11,23 @@ from tests.support import assert_same, plan_of, stated_result
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in sql.names()}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_data):
+    """The selected queries' rows and plans. On so little data one query leaves most cores idle, so several run."""
+
+    def run(name):
+        result = QUERIES[name](spark, awkward_data)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, awkward_data, name):
-    result = QUERIES[name](spark, awkward_data)
+def test_query_matches_its_sql(outcomes, awkward_data, name):
     expected = stated_result(awkward_data, name)
+    rows, plan = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same(result, expected)
-    assert not any(operator in plan_of(result) for operator in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert_same(rows, expected)
+    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "BatchEvalPython"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
 from funnelcast.model.split import older_and_newer
-from funnelcast.operators import expand
+from funnelcast.operators import expand, lookup
 from funnelcast.operators import running as R
-from funnelcast.operators.lookup import lookup_join
 from funnelcast.queries import events, service, warehouse
 from funnelcast.schemas import FEATURE_ROWS
 from funnelcast.sources import files, scratch
@@ -59,11 +58,19 @@ def test_a_hot_key_is_split_in_a_lookup_against_an_aggregate(spark, skewed):
         adaptive__skewJoin__skewedPartitionFactor=2,
         adaptive__advisoryPartitionSizeInBytes="100k",
     ):
-        joined = lookup_join(skewed.select("id", "key"), skewed.groupBy("key").count(), "key")
+        joined = lookup.lookup_join(skewed.select("id", "key"), skewed.groupBy("key").count(), "key")
         assert joined.toArrow().num_rows == N_ROWS
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_key_filter_loses_no_match_even_when_it_is_overfull(spark, skewed, monkeypatch):
+    wanted = spark.range(0, 9_000, 10).select(F.col("id").cast("string").alias("key"))
+    expected = skewed.join(wanted, "key").count()
+    assert lookup.having_key(skewed, wanted, "key").count() == expected
+    monkeypatch.setattr(lookup, "FILTER_WORDS", 4)
+    assert lookup.having_key(skewed, wanted, "key").count() == expected
+
+
 def test_one_row_with_very_many_copies_is_repeated_by_many_tasks(spark):
     repeated = expand.repeat_rows(spark.range(1).select(F.lit(N_ROWS).alias("n")), "n", "copy")
     assert largest_group(repeated, F.spark_partition_id()) < N_ROWS / 3

@@ -95,7 +95,7 @@ def test_exports_are_read_by_header_with_their_text_unchanged(spark, tmp_path):
         'o1,r1,x," a ""b"", c\\\nd 😀 ",2024-01-02 03:04:05\n'
         '#o2,r2,"", \\n ,2024-13-01 00:00:00\n'
     )
-    (tmp_path / "lines.csv").write_text("order_id,order_item_id,price\r\no1,1,NaN\r\no1,2,2.5\r\n")
+    (tmp_path / "lines.csv").write_text("order_id,order_item_id,price\r\no1,1,NaN\r\no1,2.0,2.5\r\n")
     (tmp_path / "shop_orders.csv").write_text("order_id\n")
     exports = Exports(str(tmp_path), {ORDER_ITEMS: "lines.csv"})
     with pytest.raises(MissingInput, match="shop_customers.csv"):
