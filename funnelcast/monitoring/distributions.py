@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.functions.divergences import array_sum
 from funnelcast.functions.times import utc_month
 from funnelcast.functions.values import clamp, finite
 from funnelcast.operators import running as R
+from funnelcast.operators.projection import stacked
 from funnelcast.schemas import FEATURES
 from funnelcast.sources.scratch import checkpoint
 
@@ -53,42 +55,49 @@ def _sturges_bins(n: Column) -> Column:
     return F.length(F.bin(n - 1)) + 1
 
 
-def _count_bins(sides: dict[str, DataFrame], ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count each side's ``times``-fold values in the bins that ``ranges`` lays out, a row per ``keys``."""
+def _count_cells(sides: dict[str, DataFrame], ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``ranges`` with the array ``cells``: each side's count per value if there are ``few``, else per bin.
+
+    ``ranges`` has a row per feature, or per feature and calendar month, which bounds its broadcast.
+    """
     cell = F.when(F.col("few"), F.col("value")).otherwise(equal_width_bin(F.col("value")))
-    layout = [*keys, "low", "high", "n_bins", "few"]
-    located = None
-    for side, values in sides.items():
-        placed = values.join(F.broadcast(ranges), [key for key in keys if key in values.columns]).select(
-            *layout, cell.alias("cell"), F.col("times").alias(side)
-        )
-        located = placed if located is None else located.unionByName(placed, allowMissingColumns=True)
-    cells = (
-        located.groupBy(*layout, "cell")
+
+    def located(side: str, values: DataFrame) -> DataFrame:
+        with_range = values.join(F.broadcast(ranges), [key for key in keys if key in values.columns])
+        return with_range.select(*ranges.columns, cell.alias("cell"), F.col("times").alias(side))
+
+    return (
+        stacked(located(side, values) for side, values in sides.items())
+        .groupBy(*ranges.columns, "cell")
         .agg(*(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides))
-        .groupBy(*layout)
+        .groupBy(*ranges.columns)
         .agg(F.sort_array(F.collect_list(F.struct("cell", *sides))).alias("cells"))
     )
 
-    by_value = F.col("few") & (F.size("cells") <= MAX_CATEGORIES)
 
-    def counts(side: str) -> Column:
-        def in_bin(number: Column) -> Column:
-            def add(total: Column, item: Column) -> Column:
-                own_bin = F.when(F.col("few"), equal_width_bin(item["cell"])).otherwise(item["cell"])
-                return total + F.when(own_bin == number, item[side]).otherwise(0)
+def _equal_width_counts(side: str) -> Column:
+    """One side's ``cells`` as a count for each of the ``n_bins``, empty ones included."""
+
+    def bin_of(item: Column) -> Column:
+        return F.when(F.col("few"), equal_width_bin(item["cell"])).otherwise(item["cell"])
 
-            return F.aggregate("cells", F.lit(0).cast("long"), add)
+    def count(number: Column) -> Column:
+        return array_sum(F.filter("cells", lambda item: bin_of(item) == number)[side]).cast("long")
 
-        binned = F.transform(F.sequence(F.lit(0), F.col("n_bins") - 1), in_bin)
-        return F.when(by_value, F.col("cells")[side]).otherwise(binned).alias(side)
+    return F.transform(F.sequence(F.lit(0), F.col("n_bins") - 1), count)
 
+
+def _count_bins(sides: dict[str, DataFrame], ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, an array of counts for each side, whose values each count ``times`` over."""
+    by_value = F.col("few") & (F.size("cells") <= MAX_CATEGORIES)
     categories = F.when(by_value, F.col("cells.cell")).alias("categories")
-    return cells.select(*keys, "low", "high", "n_bins", categories, *map(counts, sides))
+    counts = [F.when(by_value, F.col("cells")[side]).otherwise(_equal_width_counts(side)).alias(side) for side in sides]
+    return _count_cells(sides, ranges, keys).select(*keys, "low", "high", "n_bins", categories, *counts)
 
 
 def _paired_histograms(reference: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ranges = _extent(current, keys, "c").join(F.broadcast(_extent(reference, ["feature"], "r")), "feature").select(
+    extents = _extent(current, keys, "c").join(F.broadcast(_extent(reference, ["feature"], "r")), "feature")
+    ranges = extents.select(
         *keys,
         F.least("r.low", "c.low").alias("low"),
         F.greatest("r.high", "c.high").alias("high"),

@@ -11,6 +11,7 @@ from funnelcast.functions.times import period_number
 from funnelcast.monitoring.service import answered
 from funnelcast.operators.asof import asof_join
 from funnelcast.operators.lookup import having_key
+from funnelcast.operators.projection import stacked
 from funnelcast.plans.events import PURCHASE, decode_events
 from funnelcast.plans.feature_views import SESSION_VIEW
 from funnelcast.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, struct_of
@@ -67,8 +68,7 @@ def track_outcomes(
         outcomes.upsert(with_outcome(calls, checkpoint(candidates), horizon))
 
     bought = decode_events(messages).where(F.col("event_type") == PURCHASE)
-    both = answered(log).select(*CALL_COLUMNS).dropna(subset="session_id").unionByName(
-        bought.select("session_id", F.col("event_timestamp").alias("purchased_at")), allowMissingColumns=True
-    )
+    predicted = answered(log).select(*CALL_COLUMNS).dropna(subset="session_id")
+    both = stacked([predicted, bought.select("session_id", F.col("event_timestamp").alias("purchased_at"))])
     run_stream(both, run, on_batch)
     return outcomes.read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.sources import files
 from funnelcast.sources.scratch import scratch_scope
+from funnelcast.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -56,3 +57,19 @@ def run_stream(stream: DataFrame, run: StreamRun, handle: Callable[[DataFrame, i
         raise
     finally:
         query.stop()
+
+
+def accumulate(
+    stream: DataFrame, run: StreamRun, table: VersionedTable, changed_rows: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Upsert the ``changed_rows`` of each micro-batch exactly once, so that they may build on the table's own."""
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        batch = run.batch_name(table.spark, batch_id)
+        if table.notes.get("batch") != batch:
+            table.upsert(changed_rows(rows), {"batch": batch})
+        else:
+            # The rows are in already, but Spark saves a batch's own state only when it is read to the end.
+            rows.write.format("noop").mode("append").save()
+
+    run_stream(stream, run, on_batch)

@@ -13,7 +13,7 @@ from funnelcast.plans.events import PAGE_VIEW, PURCHASE, decode_events
 from funnelcast.schemas import BOOLEAN, LONG, TEXT, TIME, struct_of
 from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.versioned import VersionedTable
-from funnelcast.streaming.runner import StreamRun, run_stream
+from funnelcast.streaming.runner import StreamRun, accumulate
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -69,13 +69,10 @@ def track_visits(messages: DataFrame, run: StreamRun, output: str, gap: timedelt
     spark = messages.sparkSession
     visits = VersionedTable(spark, output, ["customer_id"], VISIT)
 
-    def on_batch(events: DataFrame, batch_id: int) -> None:
-        batch = run.batch_name(spark, batch_id)
-        if visits.notes.get("batch") == batch:
-            return
+    def add(events: DataFrame) -> DataFrame:
         parts = checkpoint(visit_parts(events, gap), spark)
         earlier = visits.read(keeping=lambda stored: having_key(stored, parts, "customer_id"))
-        visits.upsert(unite_visits(earlier.unionByName(parts), gap), {"batch": batch})
+        return unite_visits(earlier.unionByName(parts), gap)
 
-    run_stream(decode_events(messages).select("customer_id", "event_timestamp", "event_type"), run, on_batch)
+    accumulate(decode_events(messages).select("customer_id", "event_timestamp", "event_type"), run, visits, add)
     return visits.read()

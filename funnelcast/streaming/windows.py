@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions import divergences
-from funnelcast.functions.times import HOUR, micros
+from funnelcast.functions.times import HOUR, micros, period_start
 from funnelcast.monitoring.distributions import equal_width_bin, feature_values, reference_histograms
 from funnelcast.monitoring.drift_methods import DISTANCE_THRESHOLD
 from funnelcast.monitoring.service import RATE_WINDOW, request_rate
 from funnelcast.plans.events import ADD_TO_CART, CHECKOUT_START, PAGE_VIEW, PURCHASE, decode_events
 from funnelcast.plans.replies import numeric_features, reply_features
 from funnelcast.schemas import FEATURES
+from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.tables import read_parquet
 from funnelcast.sources.versioned import VersionedTable
-from funnelcast.streaming.runner import StreamRun, run_stream
+from funnelcast.streaming.runner import StreamRun, accumulate, run_stream
 
 EVENT_COUNTS = {"page_views": PAGE_VIEW, "cart_adds": ADD_TO_CART, "checkouts": CHECKOUT_START, "purchases": PURCHASE}
+CALL_LABELS = ("status", "source", "error")
 
 
 def _interval(span: timedelta) -> str:
@@ -55,28 +57,47 @@ def count_product_events(
     return _keep_table(hours, run, output, ["hour_start", "product_id"])
 
 
+def _new_calls(log: DataFrame, max_delay: timedelta | None) -> DataFrame:
+    """Each call, in the micro-batch in which it is first seen.
+
+    ``dropDuplicates`` would send all copies of a call to one task, whereas an aggregation combines them map-side.
+    """
+    calls = _allowing(log.select("call_id", "ts", *CALL_LABELS, "latency_seconds"), "ts", max_delay)
+    return (
+        calls.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*calls.columns)
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where("first_seen = last_seen")
+    )
+
+
 def count_requests(log: DataFrame, run: StreamRun, output: str, max_delay: timedelta | None = None) -> DataFrame:
     """Keep a table of calls and latency totals per five minutes and outcome, and return its rows."""
-    labels = ["status", "source", "error"]
-    windows = (
-        _allowing(log.select("call_id", "ts", *labels, "latency_seconds"), "ts", max_delay)
-        .dropDuplicates(["call_id", "ts"])
-        .groupBy(F.window("ts", _interval(RATE_WINDOW)), *labels)
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.sum("latency_seconds").alias("latency_sum"),
-            F.max("latency_seconds").alias("latency_max"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            *labels,
-            "n_calls",
-            request_rate(),
-            "latency_sum",
-            "latency_max",
+    spark, key = log.sparkSession, ["window_start", *CALL_LABELS]
+
+    def totalled(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*key).agg(
+            F.sum("n_calls").alias("n_calls"),
+            F.sum("latency_sum").alias("latency_sum"),
+            F.max("latency_max").alias("latency_max"),
         )
+        return totals.select(*key, "n_calls", request_rate(), "latency_sum", "latency_max")
+
+    calls = _new_calls(log, max_delay).select(
+        period_start("ts", RATE_WINDOW).alias("window_start"),
+        *CALL_LABELS,
+        F.lit(1).alias("n_calls"),
+        F.col("latency_seconds").alias("latency_sum"),
+        F.col("latency_seconds").alias("latency_max"),
     )
-    return _keep_table(windows, run, output, ["window_start", *labels])
+    table = VersionedTable(spark, output, key, totalled(calls).schema)
+
+    def add(rows: DataFrame) -> DataFrame:
+        added = checkpoint(totalled(rows), spark)
+        return totalled(table.read().join(added, key, "left_semi").unionByName(added))
+
+    accumulate(calls, run, table, add)
+    return table.read()
 
 
 def watch_drift(
