@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
@@ -157,41 +157,40 @@ def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     # is much faster than by ids that all begin alike. Keys that share it merely share their cuts.
     first_piece = F.shiftright(F.xxhash64(F.lit(0), *keys), 1)
     placed = rows.withColumns({PIECE: first_piece, "_position": position_of(rows, order)})
-    cut_keys = _choose_cuts(placed, keys, _piece_size(rows, n_rows))
-    is_cut = first_piece.isin([key[PIECE] for key in cut_keys]) if cut_keys else None
-    if cut_keys:
-        placed = _count_cuts_passed(placed, is_cut, cut_keys)
+    is_cut = None
+    if cuts := _choose_cuts(placed, keys, _piece_size(rows, n_rows)):
+        is_cut = first_piece.isin(list(cuts))
+        placed = _count_cuts_passed(placed, is_cut, [cut for key in sorted(cuts) for cut in cuts[key]])
     return Pieces(placed.select(*rows.columns, PIECE), tuple(keys), tuple(order), n_rows, is_cut)
 
 
-def _choose_cuts(placed: DataFrame, keys: Sequence[str], piece_size: int) -> list[Row]:
-    """For each large key, every so-manyth position of a sample, as JSON."""
+def _choose_cuts(placed: DataFrame, keys: Sequence[str], piece_size: int) -> dict[int, list[str]]:
+    """For the first piece of each large key, evenly spaced positions from a sample of its rows, as JSON."""
     stride = max(1, piece_size // SAMPLES_PER_PIECE)
     sample = placed.where(F.xxhash64(*keys, "_position") % stride == 0)
     ordered = f"sort_array(collect_set(struct({PIECE}, _position)))"
-    return (
+    return dict(
         sample.groupBy(PIECE)
         .agg(F.expr(f"filter({ordered}, (cut, i) -> (i + 1) % {piece_size // stride} = 0) AS cuts"))
         .where("size(cuts) > 0")
-        .selectExpr(PIECE, "size(cuts) AS n_cuts", "to_json(cuts) AS cuts")
+        .selectExpr(PIECE, "transform(cuts, cut -> to_json(cut))")
         .collect()
     )
 
 
-def _count_cuts_passed(placed: DataFrame, is_cut: Column, cut_keys: Sequence[Row]) -> DataFrame:
-    """Raise the ``PIECE`` of a cut key's rows by the number of cuts at or before them.
+def _count_cuts_passed(placed: DataFrame, is_cut: Column, cuts: Sequence[str]) -> DataFrame:
+    """Raise the ``PIECE`` of a cut key's rows by the number of sorted ``cuts`` at or before them.
 
-    The binary search is unrolled into one projection per step, which keeps it inside generated code. Each step
-    uses the last one several times, so the optimizer must be kept from inlining them into one another.
+    The binary search is unrolled into one projection per level of its tree, which keeps it inside generated code.
+    Each level uses the result of the last twice, so the optimizer must be kept from inlining them into one another.
     """
-    searching = placed.withColumns({"_sought": F.struct(PIECE, "_position"), "_passed": F.when(is_cut, 0)})
-    per_key = ArrayType(ArrayType(searching.schema["_sought"].dataType))
-    cuts = F.sort_array(F.flatten(F.from_json(F.lit(f"[{','.join(key.cuts for key in cut_keys)}]"), per_key)))
-    for bit in reversed(range(sum(key.n_cuts for key in cut_keys).bit_length())):
-        reached = F.get(cuts, F.expr(f"_passed + {2**bit - 1}")) <= F.expr("_sought")
-        further = F.when(reached, F.expr(f"_passed + {2**bit}"))
-        searching = searching.withColumn("_passed", F.coalesce(further, "_passed"))
-    found = computed_once(searching, _found=F.expr(f"{PIECE} + coalesce(_passed, 0)"))
+    searching = placed.withColumns({"_sought": F.struct(PIECE, "_position"), "_node": F.when(is_cut, 0)})
+    level_type = ArrayType(searching.schema["_sought"].dataType)
+    for height in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(f"[{','.join(cuts[2**height - 1 :: 2 ** (height + 1)])}]"), level_type)
+        goes_right = F.when(F.get(level, F.col("_node")) <= F.col("_sought"), 1).otherwise(0)
+        searching = searching.withColumn("_node", F.expr("2 * _node") + goes_right)
+    found = computed_once(searching, _found=F.expr(f"{PIECE} + coalesce(_node, 0)"))
     return found.withColumn(PIECE, F.col("_found"))
 
 

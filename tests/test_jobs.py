@@ -4,6 +4,7 @@ import csv
 import json
 import os
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.csv
@@ -22,7 +23,8 @@ from funnelcast.model.boosting import BoostingSettings
 from funnelcast.model.classifier import PROBABILITY, ConversionModel
 from funnelcast.plans.feature_views import PARENT_VIEWS, SESSION_VIEW
 from funnelcast.queries.inputs import workspace_with_raw_tables
-from funnelcast.schemas import FEATURE_ROWS, FEATURES, IDS, MESSAGES, ORDER_TABLES, REVIEWS, SCORE_REQUESTS
+from funnelcast.schemas import FEATURE_ROWS, FEATURES, IDS, MESSAGES, ORDER_TABLES, REVIEWS, SCHEMAS, SCORE_REQUESTS
+from funnelcast.session import in_parallel
 from funnelcast.sources.exports import Exports
 from funnelcast.sources.tables import table_path
 from funnelcast.sources.warehouse import RAW
@@ -173,6 +175,29 @@ def test_a_run_record_that_cannot_be_written_does_not_fail_training(spark, awkwa
     assert train.read_metrics(spark, str(tmp_path))["n_features"] == 9
 
 
+def test_report_and_stream_commands_run_side_by_side(spark, workspace, awkward_data):
+    path = {name: table_path(awkward_data, name) for name in SCHEMAS}
+    topic, log = f"--topic {path[MESSAGES]}", f"--log {path['request_log']}"
+    replies, reference = path["store_replies"], f"--reference {path['drift_baseline']}"
+    lines = [
+        f"track-runs {topic} --output",
+        f"track-progress {topic} --output",
+        f"track-visits {topic} --output",
+        f"track-outcomes {topic} {log} --output",
+        f"count-events {topic} --output",
+        f"count-requests {log} --max-delay 60 --output",
+        f"watch-drift --replies {replies} {reference} --max-delay 60 --output",
+        f"quarantine --messages {path[MESSAGES]} --output",
+        f"gate-served {log} --sessions {path['shop_sessions']} --output",
+        f"drift --current {replies} {reference} --method ks --report",
+        f"drift --sessions {path[FEATURE_ROWS]} --time-split --report",
+        f"query request_totals --data-dir {awkward_data} --output",
+    ]
+    commands = [["--workspace", workspace.root, *line.split(), workspace.path(str(n))] for n, line in enumerate(lines)]
+    assert in_parallel(spark, *(partial(main, arguments, spark) for arguments in commands)) == [0] * len(lines)
+    assert all(Path(arguments[-1]).exists() for arguments in commands)
+
+
 def test_a_stage_is_tried_twice_and_makes_later_stages_stale(spark, tmp_path):
     def chain(first_input, outcomes):
         def work():

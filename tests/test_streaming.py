@@ -15,7 +15,8 @@ from funnelcast.sources.tables import stream_parquet, table_path
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming import expiry, outcomes, progress, sessions, visits, windows
 from funnelcast.streaming.consumer import ConsumerRun, read_appended
-from tests.support import arrow_table, assert_rows, assert_same, at, crashing, message, stated_result
+from funnelcast.streaming.runner import StreamRun, run_stream
+from tests.support import Crash, arrow_table, assert_rows, assert_same, at, crashing, message, stated_result
 
 
 def stream_of(spark, folder, name, batches):
@@ -129,6 +130,22 @@ def test_drift_is_watched_against_the_bins_of_the_first_run(awkward_data, in_thr
     assert_same(hours, stated_result(awkward_data, "stream_drift_monitor"))
 
 
+def test_a_following_stream_picks_up_files_that_arrive_later(spark, tmp_path):
+    first, second = (arrow_table(SCHEMAS[MESSAGES], [message(offset, "s", "purchase", at())]) for offset in (1, 2))
+    seen = []
+
+    def handle(rows, batch_id):
+        seen.extend(row.log_offset for row in rows.collect())
+        if batch_id:
+            raise Crash
+        pq.write_table(second, tmp_path / "late.parquet")
+        os.link(tmp_path / "late.parquet", tmp_path / MESSAGES / "late.parquet")
+
+    with pytest.raises(Crash):
+        run_stream(stream_of(spark, tmp_path, MESSAGES, [first]), StreamRun(str(tmp_path / "run"), follow=True), handle)
+    assert seen == [1, 2]
+
+
 def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run, output):
     batches = [
         arrow_table(SCHEMAS[MESSAGES], [message(n, "s", "purchase", at(hours=h))]) for n, h in enumerate([0, 9, 9, 0])
