@@ -29,6 +29,7 @@ from funnelcast.queries.catalog import ready_made_queries
 from funnelcast.sources import files
 from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.tables import overwrite
+from funnelcast.sources.versioned import VersionedTable
 
 commands = Commands()
 
@@ -258,6 +259,13 @@ def rebuild(workspace: Workspace, args: Namespace) -> Summaries:
     yield rebuild_job.rebuild(workspace, recipe_of(args, required=True), _training_options(args))
 
 
+@commands(option("--table", action="append", help="a table's folder (default: the warehouse and the online store)"))
+def list_superseded(workspace: Workspace, args: Namespace) -> Summaries:
+    """Name the folders that only old table versions use. Nothing is removed."""
+    tables = (VersionedTable(workspace.spark, path) for path in args.table or workspace.table_paths())
+    yield {"superseded": [folder for table in tables for folder in table.superseded_folders()]}
+
+
 @commands(
     option("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s"),
     option("--data-dir", required=True, help="folder of the standard Parquet tables"),

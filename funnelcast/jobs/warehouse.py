@@ -18,7 +18,7 @@ from funnelcast.plans.staging import STAGING_MODELS
 from funnelcast.schemas import LONG, SCHEMAS, SESSIONS, TEXT, TIME, require_columns
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
-from funnelcast.sources.exports import with_raw_types
+from funnelcast.sources.exports import with_raw_types, without_empty_text
 from funnelcast.sources.scratch import scratch_scope
 from funnelcast.sources.tables import overwrite
 from funnelcast.sources.warehouse import MARTS, RAW, STAGING, Warehouse
@@ -30,7 +30,7 @@ def load_raw(warehouse: Warehouse, recipe: SessionRecipe, session_path: str, *,
     The session file is built first if need be. No table is touched until all inputs have been checked.
     """
     spark = warehouse.spark
-    tables = recipe.exports.read(spark)
+    tables = {name: without_empty_text(rows) for name, rows in recipe.exports.read(spark).items()}
     tables[SESSIONS] = open_session_file(spark, session_path, recipe, rebuild=rebuild)
     for name, rows in tables.items():
         require_columns(rows, STAGING_MODELS[name].columns.names, name)

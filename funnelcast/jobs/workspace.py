@@ -26,3 +26,8 @@ class Workspace:
 
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
+
+    def table_paths(self) -> list[str]:
+        """The folders of all warehouse and online tables."""
+        parents = [*files.subfolders(self.spark, self.warehouse.root), self.store.root]
+        return [table for parent in parents for table in files.subfolders(self.spark, parent)]

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.functions.times import export_time
@@ -51,18 +51,19 @@ class Exports:
 
 def _read_export(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Columns are matched by header name. Declared ones get their type; any others stay text."""
-    options = {**CSV_DIALECT, "multiLine": True}
+    # A bare empty field is null and a quoted one is empty text. Spark tells them apart only if null has a marker.
+    options = {**CSV_DIALECT, "multiLine": True, "nullValue": "\0"}
     declared = {column.name: column.dataType for column in SCHEMAS[table]}
     types = {name: declared.get(name, TEXT) for name in spark.read.csv(path, **options).columns}
     # Many tools write a whole number as 4.0 once its column has gaps, which Spark would read as null.
     written = struct_of(**{name: DOUBLE if kind == INT else kind for name, kind in types.items()})
     rows = spark.read.csv(path, schema=written, enforceSchema=False, **options)
+    return rows.withColumns({name: F.col(name).try_cast(INT) for name, kind in types.items() if kind == INT})
 
-    def typed(name: str) -> Column:
-        value = F.col(f"`{name}`")
-        return empty_to_null(value) if types[name] == TEXT else value.try_cast(types[name])
 
-    return rows.withColumns({name: typed(name) for name in types})
+def without_empty_text(rows: DataFrame) -> DataFrame:
+    """Empty text becomes null."""
+    return rows.withColumns({c.name: empty_to_null(F.col(f"`{c.name}`")) for c in rows.schema if c.dataType == TEXT})
 
 
 def with_raw_types(rows: DataFrame) -> DataFrame:

@@ -43,6 +43,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``; none if it does not exist."""
+    system, location = _open(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [join(path, entry.getPath().getName()) for entry in entries if entry.isDirectory()]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _open(spark, path)
     return system.getContentSummary(location).getLength()

@@ -90,6 +90,13 @@ class VersionedTable:
         if len(version.folders) > MAX_FOLDERS:
             self._compact(version)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only older versions use. They can be removed once their last reader is done."""
+        current = self.current()
+        older = {folder for number in range(1, current.number) for folder in self.version(number).folders}
+        paths = (files.join(self.path, folder) for folder in sorted(older.difference(current.folders)))
+        return [path for path in paths if files.exists(self.spark, path)]
+
     def _merged(self, version: Version, folders: Sequence[str], keeping: RowFilter | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:

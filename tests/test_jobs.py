@@ -81,6 +81,7 @@ def test_loading_again_changes_nothing_and_keeps_text_intact(deployment, recipe,
     before = describe_raw_tables(deployment.warehouse).toArrow()
     assert len(command(deployment, f"load-raw --raw-dir {recipe.exports.folder}")["tables"]) == 5
     assert_same(describe_raw_tables(deployment.warehouse), before)
+    assert len(command(deployment, "list-superseded")["superseded"]) == 5
     comments = pq.read_table(table_path(awkward_data, REVIEWS), columns=["review_comment_message"])
     assert_same(deployment.warehouse.table(RAW, REVIEWS).select("review_comment_message"), comments)
 

@@ -6,7 +6,7 @@ import pytest
 from funnelcast.errors import InvalidInput, MissingInput
 from funnelcast.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS
 from funnelcast.sources import files, versioned
-from funnelcast.sources.exports import Exports, with_raw_types
+from funnelcast.sources.exports import Exports, with_raw_types, without_empty_text
 from funnelcast.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.sources.warehouse import RAW, STAGING, Warehouse
@@ -72,6 +72,7 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path):
     for _ in range(3):
         table.replace(spark.range(2))
     assert [(tmp_path / table.version(n).folders[0]).exists() for n in (1, 2, 3, 4)] == [True, False, True, True]
+    assert table.superseded_folders() == sorted(str(tmp_path / table.version(n).folders[0]) for n in (1, 3))
 
 
 def test_views_outlive_a_reload_and_another_session_finds_the_tables(spark, workspace):
@@ -102,7 +103,7 @@ def test_exports_are_read_by_header_with_their_text_unchanged(spark, tmp_path):
         exports.read(spark)
     (tmp_path / "shop_customers.csv").write_text("customer_id\n007\n")
 
-    tables = {name: with_raw_types(rows) for name, rows in exports.read(spark).items()}
+    tables = {name: with_raw_types(without_empty_text(rows)) for name, rows in exports.read(spark).items()}
     assert_rows(
         tables[REVIEWS],
         [("o1", "r1", "x", ' a "b", c\\\nd 😀 ', datetime(2024, 1, 2, 3, 4, 5)), ("#o2", "r2", None, " \\n ", None)],
@@ -110,6 +111,7 @@ def test_exports_are_read_by_header_with_their_text_unchanged(spark, tmp_path):
     assert_rows(tables[ORDER_ITEMS], [("o1", 1, None), ("o1", 2, 2.5)])
     assert_rows(tables[CUSTOMERS], [("007",)])
     assert tables[ORDERS].isEmpty()
+    assert_rows(exports.read(spark)[REVIEWS].select("title"), [("x",), ("",)])
 
 
 def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
