@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of the standard tables, and returns a DataFrame.
 
 Queries that stand for a whole job run that job from empty state in a scratch workspace, and return what it
-stored. To keep the results, call the job itself with paths of your own.
+stored. To keep the results, call the job itself with paths of your own. A scratch workspace's files go when the
+application ends, but a lasting catalog keeps its ``scratch_*`` schemas until they are dropped.
 """

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.errors import InvalidInput
 from funnelcast.functions.times import export_time
 from funnelcast.functions.values import empty_to_null, nan_to_null
 from funnelcast.schemas import DOUBLE, INT, ORDER_TABLES, SCHEMAS, TEXT, struct_of
@@ -35,6 +36,10 @@ class Exports:
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.file_names).difference(ORDER_TABLES)):
+            raise InvalidInput(f"Unknown exports: {', '.join(unknown)}; choose from {', '.join(ORDER_TABLES)}")
+
     @property
     def paths(self) -> dict[str, str]:
         return {

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelcast.errors import InvalidInput
 from funnelcast.operators.lookup import having_key
 from funnelcast.operators.ranks import split_after
 from funnelcast.plans.events import accepted, fail_on_rejects, parse_messages, rejected
@@ -39,6 +40,10 @@ class ConsumerRun(StreamRun):
     strict: bool = False
     max_events: int = 0
 
+    def __post_init__(self) -> None:
+        if self.max_events < 0:
+            raise InvalidInput(f"The number of events to stop after cannot be negative: {self.max_events}")
+
     @property
     def quarantine_path(self) -> str:
         return self.quarantine or self.path("quarantine")
@@ -60,9 +65,12 @@ class Step:
         """The states of the sessions that have an event in this step."""
         return having_key(states, self.events, "session_id")
 
+    def partition(self, table: str) -> str:
+        return files.join(table, f"step={self.name}")
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a Parquet table, in a partition that a repeat of this step overwrites."""
-        rows.write.mode("overwrite").parquet(files.join(table, f"step={self.name}"))
+        rows.write.mode("overwrite").parquet(self.partition(table))
 
 
 def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -103,7 +111,8 @@ def consume(messages: DataFrame, run: ConsumerRun, state: VersionedTable, apply:
         )
         if n_rejects and run.strict:
             fail_on_rejects(rejected(rows))
-        if n_rejects:
+        # An attempt that died may have reached further than this one, and its rejects will come again.
+        if n_rejects or files.exists(spark, step.partition(run.quarantine_path)):
             step.append(rejected(rows), run.quarantine_path)
         if n_events:
             apply(step)

@@ -90,6 +90,7 @@ def test_commands_name_what_is_missing_and_write_nothing(workspace, recipe, comm
     raw = f"--raw-dir {recipe.exports.folder}"
     assert "gone.csv" in command(workspace, f"load-raw {raw} --export shop_orders=gone.csv", fails=True)
     assert "order_purchase_timestamp" in command(workspace, f"build-sessions {raw} --strict", fails=True)
+    assert "Unknown exports: order" in command(workspace, f"load-raw {raw} --export order=a.csv", fails=True)
     assert "raw.shop_orders" in command(workspace, "refresh-marts", fails=True)
     assert "session file" in command(workspace, "train --from-file", fails=True)
     assert "Trained model" in command(workspace, f"score --output {workspace.path('scores')}", fails=True)

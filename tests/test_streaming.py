@@ -8,15 +8,16 @@ import pytest
 
 from funnelcast.errors import InvalidInput, MissingInput
 from funnelcast.functions.times import HOUR
+from funnelcast.model.boosting import fit
 from funnelcast.plans.feature_views import SESSION_VIEW
 from funnelcast.plans.funnel import STATE_COLUMNS
-from funnelcast.schemas import DRIFT_BASELINE, MESSAGES, REQUEST_LOG, SCHEMAS, STORE_REPLIES
+from funnelcast.schemas import DRIFT_BASELINE, FEATURE_ROWS, LABEL, MESSAGES, REQUEST_LOG, SCHEMAS, STORE_REPLIES
 from funnelcast.sources.tables import stream_parquet, table_path
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming import expiry, outcomes, progress, sessions, visits, windows
 from funnelcast.streaming.consumer import ConsumerRun, read_appended
 from funnelcast.streaming.runner import StreamRun, run_stream
-from tests.support import Crash, arrow_table, assert_rows, assert_same, at, crashing, message, stated_result
+from tests.support import Crash, arrow_table, assert_rows, assert_same, at, crashing, frame, message, stated_result
 
 
 def stream_of(spark, folder, name, batches):
@@ -78,6 +79,24 @@ def test_session_state_updates_and_quarantine(spark, awkward_data, in_three_batc
     assert sessions.track_sessions(*arguments) == report
 
 
+def test_scores_and_rejects_are_written_once_even_if_a_restart_stops_sooner(spark, tmp_path, run, output, workspace):
+    kinds = ["page_view", "page_view", "wave", "purchase"]
+    batch = arrow_table(SCHEMAS[MESSAGES], [message(n, "s", kind, at(), seller_id="v") for n, kind in enumerate(kinds)])
+    messages, targets = stream_of(spark, tmp_path, MESSAGES, [batch]), (workspace.model_folder, workspace.store, output)
+    with pytest.raises(MissingInput, match="Trained model"):
+        sessions.score_live(messages, run, *targets)
+    examples = frame(spark, SCHEMAS[FEATURE_ROWS], [{"session_id": str(label), LABEL: label} for label in (0, 1)])
+    fit(examples).model.save(spark, workspace.model_folder)
+
+    with crashing(VersionedTable, "upsert", lambda table, *_: Path(table.path).name == "sessions"):
+        sessions.score_live(messages, run, *targets)
+    assert sessions.score_live(messages, ConsumerRun(run.checkpoint, max_events=1), *targets).events_pushed == 1
+    assert sessions.score_live(messages, run, *targets).events_pushed == 3
+    scores = read_appended(spark, output, sessions.LIVE_SCORE).where("conversion_probability IS NOT NULL")
+    assert_rows(scores.select("log_offset", "session_page_views"), [(0, 1.0), (1, 2.0), (3, 2.0)])
+    assert_rows(spark.read.parquet(run.quarantine_path).select("log_offset"), [(2,)])
+
+
 def test_a_strict_consumer_applies_nothing_of_a_batch_with_a_reject(spark, tmp_path, workspace):
     batch = arrow_table(SCHEMAS[MESSAGES], [message(1, "s", "page_view", at()), message(2, "s", "wave", at())])
     run = ConsumerRun(str(tmp_path / "checkpoint"), strict=True)
