@@ -76,7 +76,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = True) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, overwrite: bool = True) -> None:
     """Write beside ``path`` and rename, so that no reader sees half a file.
 
     Without ``overwrite``, an existing file is left alone and :class:`FileExistsError` is raised.
@@ -86,7 +86,7 @@ def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = T
     draft = hadoop.Path(system.makeQualified(location).getParent(), f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     mode = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -100,6 +100,10 @@ def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = T
         raise
 
 
+def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = True) -> None:
+    write_bytes(spark, path, text.encode(), overwrite=overwrite)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 

@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, removed when it ends."""
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _application_lock:
         if key not in _application_folders:
@@ -41,7 +42,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, prefix: str) -> str:
     """A new path that lasts until the enclosing :func:`scratch_scope` ends, or else the application."""
-    folder = OwnFolder(spark, _application_folder(spark), prefix)
+    folder = OwnFolder(spark, application_folder(spark), prefix)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path
@@ -50,7 +51,7 @@ def scratch_path(spark: SparkSession, prefix: str) -> str:
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
     """Let Spark ML cut the lineage of its own iterations, which it does only if a folder is set."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_application_folder(spark))
+        spark.sparkContext.setCheckpointDir(application_folder(spark))
 
 
 def checkpoint(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
