@@ -67,14 +67,22 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-# Sorting the 3-word windows puts equal ones side by side, and each knows at which word it starts.
-_SORTED_WINDOWS = """sort_array(transform(
-    slice(words, 3, size(words)), (third, at) -> struct(concat_ws(' ', words[at], words[at + 1], third) AS phrase, at)
-))"""
-_WORDS_IN_REPEATED_WINDOWS = """size(array_distinct(flatten(transform(
-    filter(windows, (one, i) -> one.phrase = get(windows, i - 1).phrase OR one.phrase = get(windows, i + 1).phrase),
-    one -> array(one.at, one.at + 1, one.at + 2)
-))))"""
+def _with_equal_neighbour(items: str, key: str) -> str:
+    """SQL for those of ``items`` that share their ``key``, a template of an item, with another once they are sorted."""
+    own, before, after = (key.format(item) for item in ("item", "get(sorted, i - 1)", "get(sorted, i + 1)"))
+    return _let("sorted", f"sort_array({items})", f"filter(sorted, (item, i) -> {own} = {before} OR {own} = {after})")
+
+
+def _words_in_repeated_windows() -> str:
+    """Windows are first sorted as numbers, a hash above their place. Only those that collide are compared as text."""
+    hashed = "(third, at) -> shiftleft(xxhash64(words[at], words[at + 1], third), 32) + at"
+    suspects = _with_equal_neighbour(f"transform(slice(words, 3, size(words)), {hashed})", "shiftright({}, 32)")
+    places = f"transform({suspects}, number -> int(number & {2**32 - 1}))"
+    phrase = "concat_ws(' ', words[at], words[at + 1], words[at + 2])"
+    phrases = f"transform({places}, at -> struct({phrase} AS phrase, at))"
+    covered = f"transform({_with_equal_neighbour(phrases, '{}.phrase')}, one -> array(one.at, one.at + 1, one.at + 2))"
+    return f"size(array_distinct(flatten({covered})))"
+
 
 # In Java's patterns, \s is exactly the space and the ASCII characters 9 to 13.
 MEASUREMENTS = {
@@ -82,10 +90,10 @@ MEASUREMENTS = {
     "word_chars": "length(array_join(words, ''))",
     "n_symbols": "octet_length(whole) - octet_length(regexp_replace(whole, '[#*$%&|<>]+', ''))",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-    "n_repeat_words": _let("windows", _SORTED_WINDOWS, _WORDS_IN_REPEATED_WINDOWS),
+    "n_repeat_words": _words_in_repeated_windows(),
     "n_lines": "size(lines)",
-    "n_letterless_words": r"size(filter(words, word -> word NOT RLIKE r'\p{L}'))",
-    "n_capital_words": r"size(filter(words, word -> word RLIKE r'^[^\p{Ll}\p{Lu}]*+\p{Lu}\P{Ll}*+\z'))",
+    "n_letterless_words": r"regexp_count(' ' || whole, r'\s[^\s\p{L}]++(?!\S)')",
+    "n_capital_words": r"regexp_count(whole, r'\p{Lu}\p{Lu}\S*+')",
     "n_bullet_lines": r"size(filter(lines, line -> line RLIKE r'^\s*+[-*•‣◦]\s'))",
     "n_ellipsis_lines": "size(filter(lines, line -> endswith(rtrim(line), '...') OR endswith(rtrim(line), '…')))",
 }

@@ -87,9 +87,10 @@ class Dictionaries:
         )
         compressors = []
         for added in (bytes(len(self.toxic)), self.toxic):
-            content = zstandard.ZstdCompressionDict(_TAIL + added + self.ordinary + _TAIL, zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(compression_params=settings)
-            compressors.append(zstandard.ZstdCompressor(dict_data=content, compression_params=settings))
+            content = _TAIL + added + self.ordinary + _TAIL
+            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(compression_params=settings)
+            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
         return compressors
 
     def savings(self, windows: list[bytes]) -> np.ndarray:
@@ -122,7 +123,8 @@ def _examples(texts: DataFrame) -> DataFrame:
         phrases = (mix(mix(own[:-2]) + own[1:-1]) + own[2:] if len(own) > 2 else own for own in words)
         return pa.array(np.array([own.min(initial=2**64 - 1) for own in phrases], np.uint64).view(np.int64))
 
-    distinct = first_per_key(texts.withColumn("family", from_texts(texts, families, "long")), ["label", "family"], ["draw"])
+    texts = texts.withColumn("family", from_texts(texts, families, "long"))
+    distinct = first_per_key(texts, ["label", "family"], ["draw"])
     return checkpoint(distinct.withColumn("fold", F.pmod("family", F.lit(_FOLDS))))
 
 
@@ -152,7 +154,7 @@ def _toxic_dictionaries(examples: DataFrame) -> list[bytes]:
 
     counts = in_each_training_set(0).alias("ordinary"), in_each_training_set(1).alias("toxic")
     n_ordinary, n_toxic = examples.agg(*counts).first()
-    uses = examples.select("label", "fold", F.explode_outer(from_texts(examples, distinct_codes, "array<long>")).alias("code"))
+    uses = examples.withColumn("code", F.explode_outer(from_texts(examples, distinct_codes, "array<long>")))
     tally = checkpoint(uses.groupBy("code").agg(*counts).where(F.col("toxic")[_FOLDS] > 1)).dropna()
 
     def most_telling(number: int) -> DataFrame:
