@@ -33,7 +33,11 @@ KEYWORDS = (
     "liable",
     "domain",
     "commons",
-    "acknowledg",
+    "advertis",
+    "endorse",
+    "reproduc",
+    "copied",
+    "software",
     "under",
 )
 
