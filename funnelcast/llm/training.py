@@ -47,11 +47,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limits: Mapping[Any
     counted = dict(numbered.groupBy("label").agg(F.approx_count_distinct("doc_id", 0.02)).collect())
     sizes, most = np.array([counted.get(number, 0) for number in range(len(limits))]), np.array([*limits.values()])
 
-    # Only ids whose draw is low enough to have a real chance are shuffled and fetched.
+    # Only ids whose draw is low enough to have a real chance are fetched.
     chances = dict(enumerate(((1.2 * most + 100) / np.maximum(sizes, 1)).tolist()))
-    likely = numbered.withColumn("draw", uniform(seed, "training", "doc_id")).where(F.col("draw") < by_label(chances))
+    draw = uniform(seed, "training", "doc_id")
+    likely = numbered.withColumn("draw", draw).where(draw < max(chances.values()))
     agreed = likely.groupBy("draw", "doc_id").agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
-    drawn = agreed.dropna().toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+    drawn = agreed.where(draw < by_label(chances)).toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
     classes = drawn["label"].to_numpy()
     within_limit = np.arange(len(classes)) - np.searchsorted(classes, classes) < most[classes]
     chosen = documents.sparkSession.createDataFrame(drawn.filter(within_limit), agreed.schema)
