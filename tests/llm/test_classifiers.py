@@ -39,7 +39,8 @@ def test_the_attention_gradient_equals_finite_differences():
     r, numbers = random.Random(1), np.random.default_rng(1)
     bags = quality_classifier.passage_features(pa.array([prose(r, 300), "", f"{prose(r, 100)} {junk(r, 100)}"]))
     labels = np.array([1, 1, 0])
-    net = {name: numbers.normal(0, 0.5, value.shape) for name, value in quality_classifier.untrained_network(numbers).items()}
+    untrained = quality_classifier.untrained_network(numbers)
+    net = {name: numbers.normal(0, 0.5, value.shape) for name, value in untrained.items()}
 
     def loss(name, shift):
         scores = quality_classifier.forward(net | {name: net[name] + shift}, bags).scores
@@ -96,7 +97,8 @@ def test_too_few_labels_still_give_scores(spark, train, score):
 
 
 @pytest.mark.parametrize(
-    "query, label, least_accuracy", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)]
+    "query, label, least_accuracy",
+    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)],
 )
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_data, query, label, least_accuracy):
     folder = str(sample_data / "sf0.01")

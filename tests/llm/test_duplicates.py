@@ -102,7 +102,7 @@ def test_dropping_keeps_one_row_of_a_group_and_its_own_columns(spark):
 
 
 def vector_links_by_brute_force(vectors, threshold):
-    usable = {i: v for i, v in enumerate(vectors) if v and all(x is not None and math.isfinite(x) for x in v) and any(v)}
+    usable = {i: v for i, v in enumerate(vectors) if v and None not in v and np.isfinite(v).all() and any(v)}
     unit = {i: np.array(vector) / math.hypot(*vector) for i, vector in usable.items()}
     pairs = combinations(unit.items(), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if len(a) == len(b) and a @ b >= threshold]
@@ -124,7 +124,8 @@ def test_vector_links_equal_brute_force(spark, width, threshold):
         *2 * odd,
     ]
     table = with_clashes(frame(spark, VECTORS, enumerate(vectors)), "n_links", "node", "group", "kept")
-    assert_rows(near_duplicate_vectors(table, threshold, cell_vectors=30), vector_links_by_brute_force(vectors, threshold))
+    found = near_duplicate_vectors(table, threshold, cell_vectors=30)
+    assert_rows(found, vector_links_by_brute_force(vectors, threshold))
 
 
 def test_repeated_and_missing_vector_ids(spark):

@@ -9,8 +9,17 @@ import pytest
 from funnelcast.errors import InvalidInput
 from funnelcast.llm import licence_catalogue
 from funnelcast.llm.licences import scan_licences
-from funnelcast.llm.quality_rules import BASE, RULES, STANDARD, STRICT, Policy, ablations, apply_policy
-from funnelcast.llm.quality_rules import drop_rejected, ledger
+from funnelcast.llm.quality_rules import (
+    BASE,
+    RULES,
+    STANDARD,
+    STRICT,
+    Policy,
+    ablations,
+    apply_policy,
+    drop_rejected,
+    ledger,
+)
 from funnelcast.sources.scratch import checkpoint
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose, split, with_clashes
 from tests.support import assert_rows, frame, plan_of, records
@@ -106,7 +115,8 @@ BSD_SOURCE = " * 1. Redistributions of source code must retain the above\n *
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 BSD_NAMES = " * 3. No name may be used to endorse or promote products derived from this software.\n"
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
-of this software, to deal in it. THE ABOVE COPYRIGHT NOTICE AND THIS PERMISSION NOTICE SHALL BE INCLUDED IN ALL COPIES."""
+of this software, to deal in it. THE ABOVE COPYRIGHT NOTICE AND THIS PERMISSION NOTICE
+SHALL BE INCLUDED IN ALL COPIES."""
 GPL = """# This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 # General Public License as published by the Free Software Foundation, either version 2 of the License, or
 # (at your option) any later version."""
