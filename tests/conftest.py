@@ -15,11 +15,17 @@ from tests.awkward import write_awkward_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """One session for the whole run, also for folders of tests that import this fixture."""
+    if running := SparkSession.getActiveSession():
+        yield running
+        return
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off the hour, with summer time: no result may depend on the session's zone.

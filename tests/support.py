@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -140,6 +143,40 @@ def read_plan_field(rows: DataFrame, name: str) -> list[str]:
     return [line.removeprefix(f"{name}: ") for line in plan_of(rows).splitlines() if line.startswith(f"{name}: ")]
 
 
+@dataclass
+class Work:
+    """What Spark did: the rows that each task read from files, the rows shuffled, and the operators of all plans."""
+
+    read_by_task: list[int] = field(default_factory=list)
+    rows_shuffled: int = 0
+    operators: set[str] = field(default_factory=set)
+
+
+@contextmanager
+def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Keep an event log in ``folder`` during the block. The result is filled in when the block ends."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield (work := Work())
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / name).open() as log:
+        for line in log:
+            work.operators.update(re.findall(r'"nodeName":"(\w+)', line))
+            if '"SparkListenerTaskEnd"' in line[:40] and (metrics := json.loads(line).get("Task Metrics")):
+                work.read_by_task.append(metrics["Input Metrics"]["Records Read"])
+                work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 class Crash(Exception):
     """Stands for a job that is killed."""
 

@@ -1,33 +1,41 @@
 """Every ready-made query that has a SQL statement returns exactly what that statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from types import SimpleNamespace
 
 import pytest
 
 from funnelcast.queries import sql
 from funnelcast.queries.catalog import ready_made_queries
-from tests.support import assert_same, plan_of, stated_result
+from tests.support import assert_same, recorded_work, stated_result
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in sql.names()}
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_data):
-    """The selected queries' rows and plans. On so little data one query leaves most cores idle, so several run."""
+def outcomes(request, spark, awkward_data, tmp_path_factory):
+    """The selected queries' rows, and all their work. One query leaves most cores idle here, so several run."""
 
     def run(name):
-        result = QUERIES[name](spark, awkward_data)
-        return result.toArrow(), plan_of(result)
+        return QUERIES[name](spark, awkward_data).toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {name: pool.submit(run, name) for name in selected}
+    compared = (item for item in request.session.items if item.originalname == "test_query_matches_its_sql")
+    selected = [item.callspec.params["name"] for item in compared] or QUERIES
+    with ExitStack() as running:
+        work = running.enter_context(recorded_work(spark, tmp_path_factory.mktemp("events")))
+        pool = running.enter_context(ThreadPoolExecutor(max_workers=6))
+        yield SimpleNamespace(rows={name: pool.submit(run, name) for name in selected}, work=work, finish=running.close)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(outcomes, awkward_data, name):
     expected = stated_result(awkward_data, name)
-    rows, plan = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same(rows, expected)
-    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert_same(outcomes.rows[name].result(), expected)
+
+
+def test_no_executed_plan_pairs_all_rows_or_calls_python_row_by_row(outcomes):
+    outcomes.finish()
+    assert "Exchange" in outcomes.work.operators
+    assert not outcomes.work.operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
