@@ -1,137 +1,83 @@
 """The running cart value.
 
 Adding raises the cart by the price. A checkout sets the cart to the price, but only if the cart is at most 0.
-Prices can be negative, so whether a checkout takes effect depends on all those before it, which no window
-function expresses. It is the one computation of the library that runs in Python.
+
+Without negative prices, a cart that has risen above 0 stays there. It is then the sum of all adds, plus the price of
+a checkout that came before any of them filled it, and built-in aggregates compute it. With negative prices, whether a
+checkout takes effect can hang on the last bit of a sum. Such sessions are *folded*: their cart steps, and only those,
+stream through a plain loop in their true order.
 """
 
 from __future__ import annotations
 
 import sys
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from funnelcast.operators.running import PIECE, Pieces
-from funnelcast.schemas import DOUBLE, INT, struct_of
+from funnelcast.operators import running as R
+from funnelcast.schemas import DOUBLE, struct_of
 
-# Tasks carry these few functions with them, so executors need not have the library installed.
+# Tasks carry the loop with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The values of a step's ``_action``.
 KEEP, ADD, CHECK_OUT = 0, 1, 2
 
-# Up to this many cart steps, a piece is handed on as it is, so that even its rounding is that of a plain loop.
-VERBATIM_STEPS = 512
-
-_FOLD_INPUTS = ["_opens", "_entry", "_action", "price"]
+_FOLD_INPUTS = ["_opens", "_action", "price"]
 
 
-def _after_step(cart: float, action: int, price: float) -> float:
-    if action == ADD:
-        return cart + price
-    return price if action == CHECK_OUT and cart <= 0 else cart
+def added_price() -> Column:
+    return F.when(F.col("_action") == ADD, F.col("price"))
 
 
-def _fill_carts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    carts = [0.0]
-    for batch in batches:
-        inputs = {name: batch[name].to_numpy(zero_copy_only=False) for name in _FOLD_INPUTS}
-        changes = inputs["_opens"] | (inputs["_action"] != KEEP)
-        carts = carts[-1:]
-        for opens, entry, action, price in zip(*(column[changes].tolist() for column in inputs.values())):
-            carts.append(_after_step(entry if opens else carts[-1], action, price))
-        filled = pa.array(np.array(carts)[np.cumsum(changes)])
-        yield batch.drop_columns(_FOLD_INPUTS).append_column("session_cart_value", filled)
+def opening_price() -> Column:
+    """For a step that would fill an empty cart, what it puts there besides its :func:`added_price`."""
+    fills = (F.col("_action") != KEEP) & (F.col("price") > 0)
+    return F.when(fills, F.when(F.col("_action") == CHECK_OUT, F.col("price")).otherwise(0.0))
 
 
-def with_cart_value(steps: DataFrame) -> DataFrame:
-    """Replace ``_opens``, ``_entry``, ``_action`` and ``price`` by ``session_cart_value``.
+def measures() -> dict[str, R.Measure]:
+    return {"_added": R.total(added_price()), "_opening": R.first(opening_price())}
 
-    Within a partition, each piece's steps must lie together and in order, the first marked by ``_opens`` and
-    holding the cart so far in ``_entry``. Rows stream through in batches; no session is held in memory.
-    """
-    rest = steps.drop(*_FOLD_INPUTS).schema
-    return steps.mapInArrow(_fill_carts, StructType([*rest, *struct_of(session_cart_value=DOUBLE)]))
 
+def closed_form() -> Column:
+    """The cart of a session without negative prices, from its :func:`measures`."""
+    return F.coalesce("_opening", F.lit(0.0)) + F.coalesce("_added", F.lit(0.0))
 
-class Effect(NamedTuple):
-    """What a piece of a session does to any cart that enters it.
 
-    A short piece lists its ``actions`` and ``prices``. In a long one, only a checkout at which the sum of the
-    piece's adds hits a new low can be the first to take effect, and from there on the entering cart no longer
-    matters. So it lists those ``lows``, ascending, with their ``outcomes``, and the sum ``added`` if none is hit.
-    """
-
-    actions: Sequence[int] = ()
-    prices: Sequence[float] = ()
-    added: float = 0.0
-    lows: Sequence[float] = ()
-    outcomes: Sequence[float] = ()
-
-    def on(self, cart: float) -> float:
-        for action, price in zip(self.actions, self.prices):
-            cart = _after_step(cart, action, price)
-        hit = bisect_right(self.lows, -cart)
-        return self.outcomes[hit - 1] if hit else cart + self.added
-
-
-_EFFECT = struct_of(
-    actions=ArrayType(INT), prices=ArrayType(DOUBLE), added=DOUBLE, lows=ArrayType(DOUBLE), outcomes=ArrayType(DOUBLE)
-)
-
-
-def effect_of(actions: np.ndarray, prices: np.ndarray) -> Effect:
-    """The effect of cart steps that are given in order."""
-    if len(actions) <= VERBATIM_STEPS:
-        return Effect(actions.tolist(), prices.tolist())
-    sums, checkouts = np.cumsum(np.where(actions == ADD, prices, 0.0)), actions == CHECK_OUT
-    lows, outcomes = [], []
-    effect = Effect(added=float(sums[-1]), lows=lows, outcomes=outcomes)
-    # Going backwards, the effect so far tells what becomes of the cart that each checkout would set.
-    for low, price in zip(sums[checkouts][::-1].tolist(), prices[checkouts][::-1].tolist()):
-        outcome = effect.on(price - low)
-        while lows and lows[-1] >= low:
-            del lows[-1], outcomes[-1]
-        if outcomes[-1:] != [outcome]:
-            lows.append(low)
-            outcomes.append(outcome)
-    return effect
-
-
-def exit_carts(pieces: Pieces) -> DataFrame:
-    """For sessions cut into pieces, the cart ``_exit`` after each piece that touches it.
-
-    The pieces are reduced to their effects in parallel; only those are then applied in sequence.
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cart = 0.0
+    for batch in batches:
+        carts = []
+        for opens, action, price in zip(*(batch[name].to_numpy(False).tolist() for name in _FOLD_INPUTS)):
+            if opens:
+                cart = 0.0
+            if action == ADD:
+                cart += price
+            elif cart <= 0:
+                cart = price
+            carts.append(cart)
+        yield batch.drop_columns(_FOLD_INPUTS).append_column("_folded", pa.array(carts, pa.float64()))
+
+
+def folded_carts(
+    steps: DataFrame, key: str, order: Sequence[str], also: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The cart, as ``_folded``, after each cart step of the sessions with a negative price or for which ``also`` holds.
+
+    The result has only ``key``, ``order`` and ``keep`` besides. A session's steps pass through one task, but are never
+    held in memory together.
     """
-    group, order = [*pieces.keys, PIECE], pieces.order
-    group_fields = pieces.rows.select(*group).schema
-    effect_schema = StructType([*group_fields, *_EFFECT])
-    arrow_schema = to_arrow_schema(effect_schema)
-
-    def summarise(steps: pa.Table) -> pa.Table:
-        steps = steps.sort_by([(name, "ascending") for name in order])
-        effect = effect_of(steps["_action"].to_numpy(), steps["price"].to_numpy())
-        return pa.Table.from_pylist([{name: steps[name][0].as_py() for name in group} | effect._asdict()], arrow_schema)
-
-    def chain(effects: pa.Table) -> pa.Table:
-        effects, carts = effects.sort_by(PIECE), [0.0]
-        for one in effects.drop_columns(group).to_batches(max_chunksize=1):
-            carts.append(Effect(**one.to_pylist()[0]).on(carts[-1]))
-        return effects.select(group).append_column("_exit", pa.array(carts[1:]))
-
-    return (
-        pieces.rows.where(pieces.is_cut & (F.col("_action") != KEEP))
-        .select(*group, *order, "_action", "price")
-        .groupBy(*group)
-        .applyInArrow(summarise, effect_schema)
-        .groupBy(*pieces.keys)
-        .applyInArrow(chain, StructType([*group_fields, *struct_of(_exit=DOUBLE)]))
+    cart_steps, is_negative = steps.where(F.col("_action") != KEEP), F.col("price") < 0
+    chosen = cart_steps.where(is_negative if also is None else is_negative | also).select(F.col(key).alias("_chosen"))
+    narrow = cart_steps.select(key, *order, *keep, "_action", "price")
+    in_order = narrow.join(chosen, F.col(key) == F.col("_chosen"), "left_semi").withColumn(
+        "_opens", F.row_number().over(Window.partitionBy(key).orderBy(*order)) == 1
     )
+    schema = StructType([*in_order.drop(*_FOLD_INPUTS).schema, *struct_of(_folded=DOUBLE)])
+    return in_order.sortWithinPartitions(key, *order).mapInArrow(_fold, schema)

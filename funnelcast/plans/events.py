@@ -24,6 +24,11 @@ OPTIONAL_MEMBERS = ("seller_id", "price")
 EVENT_COLUMNS = ("log_offset", "received_at", *IDS, "event_type", "event_timestamp", "price")
 
 _JSON_SPACE = " \t\r\n"
+# An id that is written as a number, unless that is a plain integer.
+_NUMERIC_ID = (
+    rf"""(_id"(?<=[^\\]"(?:{"|".join(IDS)})")\s*:\s*)"""
+    r"(?=-0|-?\d+[.eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,11 +40,13 @@ def _with_json_object(messages: DataFrame) -> DataFrame:
     """Add ``_object``: the payload's members as text, or null unless the payload is exactly one JSON object.
 
     Spark's parser stops after the first value and overlooks what follows. So a seal, the payload's own hash, is
-    put before the last brace; the parser finds it only if that brace closes the first object.
+    put before the last brace; the parser finds it only if that brace closes the first object. It also respells
+    numbers, so an id such as ``1.50`` is put in quotes first.
     """
     seal = F.xxhash64("payload").cast("string")
     text = F.btrim("payload", F.lit(_JSON_SPACE))
-    sealed = F.concat(F.left(text, F.length(text) - 1), F.lit(',"_seal":'), seal, F.lit("}"))
+    opened = F.regexp_replace(F.left(text, F.length(text) - 1), _NUMERIC_ID, '$1"$2"')
+    sealed = F.concat(opened, F.lit(',"_seal":'), seal, F.lit("}"))
     members = ", ".join(f"{name} string" for name in (*REQUIRED_MEMBERS, *OPTIONAL_MEMBERS, "_seal", "_corrupt"))
     parsed = messages.withColumn("_parsed", F.from_json(F.when(text.endswith("}"), sealed), members, _STRICT_JSON))
     intact = F.col("_parsed._corrupt").isNull() & (F.col("_parsed._seal") == seal)

@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.times import MINUTE, elapsed
 from funnelcast.operators import running as R
+from funnelcast.operators.lookup import lookup_join
+from funnelcast.operators.projection import stacked
 from funnelcast.plans import cart
 from funnelcast.plans.events import ADD_TO_CART, CHECKOUT_START, PAGE_VIEW, PURCHASE
 from funnelcast.schemas import IDS, IN_SESSION_FEATURES, LABEL, PARENT_IDS
@@ -56,6 +58,28 @@ def _state_steps(states: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _measures() -> dict[str, R.Measure]:
+    return {
+        "n_events": R.total("_events"),
+        "checkout_started": R.largest("_checkout"),
+        "_seen": R.total("_views"),
+        # A cart add counts as a view only if it comes before every real one.
+        "_implied": R.first("_implied_view"),
+        "_ids": R.first(F.when(F.col("_events").isNotNull(), F.struct(*PARENT_IDS))),
+        **cart.measures(),
+    }
+
+
+def _state(cart_value: Column) -> dict[str, Column]:
+    """The state's columns, from the measures and the ``_previous_time``."""
+    return {
+        **{name: F.col("_ids")[name] for name in PARENT_IDS},
+        "session_page_views": F.col("_seen") + F.coalesce("_implied", F.lit(0)),
+        "session_cart_value": cart_value,
+        "minutes_since_last_event": F.greatest(elapsed("_previous_time", "event_timestamp", MINUTE), F.lit(0.0)),
+    }
+
+
 def funnel_history(
     events: DataFrame,
     order: Sequence[str],
@@ -66,64 +90,64 @@ def funnel_history(
 ) -> DataFrame:
     """One row per event: ``UPDATE_COLUMNS``, the running ``n_events``, ``key`` and the columns in ``keep``.
 
-    ``resume_from`` holds at most one earlier output row per key, to continue from. Both inputs are scanned
-    several times, so they should come from tables or checkpoints. A very long session is spread over many
-    tasks. Only if it has hundreds of cart events can its cart be rounded differently than by a plain loop.
+    ``resume_from`` holds at most one earlier output row per key, to continue from. A stream passes it even while it
+    is empty: a negative price may yet arrive, so its carts must be those of a plain loop to the last bit.
+
+    Both inputs are scanned several times, so they should come from tables or checkpoints. A very long session is
+    spread over many tasks.
     """
     columns = list(dict.fromkeys([key, "log_offset", *IDS, "event_timestamp", *keep]))
     steps = _event_steps(events, columns)
     if resume_from is not None:
         steps = steps.unionByName(_state_steps(resume_from, columns))
-
     pieces = R.cut_into_pieces(steps, [key], ["_is_new", *order])
-    if pieces.is_cut is None:
-        with_exits = pieces.rows.withColumn("_exit", F.lit(None).cast("double"))
-    else:
-        with_exits = pieces.with_piece_values(cart.exit_carts(pieces))
-    so_far = replace(pieces, rows=with_exits).running(
-        n_events=R.total("_events"),
-        checkout_started=R.largest("_checkout"),
-        _seen=R.total("_views"),
-        # A cart add counts as a view only if it comes before every real one.
-        _implied=R.first("_implied_view"),
-        _ids=R.first(F.struct(*PARENT_IDS)),
-        _previous_time=R.previous("event_timestamp"),
-        _entry=R.previous("_exit"),
-    )
 
-    idle = F.greatest(elapsed("_previous_time", "event_timestamp", MINUTE), F.lit(0.0))
-    without_cart = (
-        so_far.rows.withColumn("_opens", F.row_number().over(pieces.window) == 1)
-        .sortWithinPartitions(R.PIECE, key, *pieces.order)
-        .select(
-            *(name for name in columns if name not in PARENT_IDS),
-            "_ids.*",
-            "n_events",
-            (F.col("_seen") + F.coalesce("_implied", F.lit(0))).alias("session_page_views"),
-            idle.alias("minutes_since_last_event"),
-            "checkout_started",
-            "_is_new",
-            "_opens",
-            F.coalesce("_entry", F.lit(0.0)).alias("_entry"),
-            "_action",
-            "price",
-        )
+    would_round_otherwise = None if resume_from is None else pieces.is_cut
+    folded = cart.folded_carts(pieces.rows, key, pieces.order, also=would_round_otherwise, keep=[R.PIECE])
+    # A folded cart is sorted in just before its event, which spares the wide rows a join.
+    both = stacked([pieces.rows, folded]).withColumn("_is_step", F.col("_events").isNotNull())
+    so_far = replace(pieces, rows=both, order=(*pieces.order, "_is_step")).running(
+        **_measures(),
+        _previous_time=R.previous(F.when(F.col("_is_step"), F.col("event_timestamp"))),
+        _was_filled=R.previous(cart.opening_price()),
+        _folded_cart=R.previous("_folded"),
     )
-    outputs = dict.fromkeys([*UPDATE_COLUMNS, "n_events", *columns])
-    return cart.with_cart_value(without_cart).where("_is_new").select(*outputs)
+
+    # Within one piece, the closed form can add its terms in the order of a plain loop.
+    term = F.coalesce(cart.added_price(), F.when(F.col("_was_filled").isNull(), cart.opening_price()), F.lit(0.0))
+    unfolded = F.sum(term).over(so_far.window.rowsBetween(Window.unboundedPreceding, 0))
+    if pieces.is_cut is not None:
+        unfolded = F.when(pieces.is_cut, cart.closed_form()).otherwise(unfolded)
+    states = so_far.rows.withColumns(_state(F.coalesce("_folded_cart", unfolded)))
+    return states.where("_is_new AND _is_step").select(*dict.fromkeys([*UPDATE_COLUMNS, "n_events", *columns]))
 
 
 def final_states(events: DataFrame) -> DataFrame:
-    """Each session's state after all its events in event-time order, with its start and its outcome."""
-    history = funnel_history(events, EVENT_TIME_ORDER, keep=["event_type"])
-    state = F.struct(*PARENT_IDS, "event_timestamp", "n_events", *IN_SESSION_FEATURES)
+    """Each session's state after all its events in event-time order, with its start and its outcome.
+
+    No history is made: the events are aggregated where they lie. They are scanned several times.
+    """
+    steps, position = _event_steps(events, [*IDS, *EVENT_TIME_ORDER, "event_type"]), F.struct(*EVENT_TIME_ORDER)
+    totals = steps.groupBy("session_id").agg(
+        *(measure.summary(position).alias(name) for name, measure in _measures().items()),
+        F.min("event_timestamp").alias("started_at"),
+        F.max("event_timestamp").alias("event_timestamp"),
+        F.max((F.col("event_type") == PURCHASE).cast("int")).alias(LABEL),
+    )
+    folded = cart.folded_carts(steps, "session_id", EVENT_TIME_ORDER)
     return (
-        history.groupBy("session_id")
-        .agg(
-            F.max_by(state, "n_events").alias("_state"),
-            F.min("event_timestamp").alias("started_at"),
-            F.max((F.col("event_type") == PURCHASE).cast("int")).alias(LABEL),
-        )
-        .select("session_id", "_state.*", "started_at", LABEL)
+        totals.join(_times_before_last(events), "session_id")
+        .join(folded.groupBy("session_id").agg(F.max_by("_folded", position).alias("_folded")), "session_id", "left")
+        .withColumns(_state(F.coalesce("_folded", cart.closed_form())))
         .select(*IDS, "started_at", "event_timestamp", "n_events", *IN_SESSION_FEATURES, LABEL)
     )
+
+
+def _times_before_last(events: DataFrame) -> DataFrame:
+    """Each session's second latest time, as ``_previous_time``. It equals the latest if two events share that."""
+    time = F.col("event_timestamp")
+    ends = events.groupBy("session_id").agg(F.max(time).alias("_end"))
+    is_last = time == F.col("_end")
+    previous = F.when(F.count_if(is_last) > 1, F.max(time)).otherwise(F.max(F.when(~is_last, time)))
+    timed = lookup_join(events.select("session_id", time), ends, "session_id")
+    return timed.groupBy("session_id").agg(previous.alias("_previous_time"))

@@ -5,7 +5,6 @@ import random
 from collections import defaultdict
 from datetime import UTC, timedelta
 
-import numpy as np
 import pytest
 
 from funnelcast.errors import InvalidInput, MissingInput
@@ -17,7 +16,8 @@ from funnelcast.schemas import IDS, IN_SESSION_FEATURES, LABEL, MESSAGES, PARENT
 from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.tables import table_path
 from funnelcast.sources.topics import FolderTopic
-from tests.support import assert_rows, at, frame, message, records, stated_result, write_table
+from tests.carts import cancelling_session
+from tests.support import assert_rows, at, frame, message, records, settings, stated_result, write_table
 
 
 def payload(**members):
@@ -135,17 +135,28 @@ def test_long_sessions_cut_into_pieces_equal_a_sequential_fold(spark, prices, vi
     assert_rows(history_of(spark, messages, funnel.ARRIVAL_ORDER), expected)
 
 
-@pytest.mark.parametrize("prices", [[-4, -1, 0, 2, 3], [-3, -1, 1], [0, 1]])
-def test_a_long_piece_is_reduced_to_a_short_effect_that_holds_for_any_entering_cart(prices):
-    rng = np.random.default_rng(3)
-    actions, amounts = rng.choice([cart.ADD, cart.CHECK_OUT], 2_000), rng.choice(prices, 2_000).astype(float)
-    effect = cart.effect_of(actions, amounts)
-    assert not effect.actions and len(effect.lows) < 100
-    for entry in range(-60, 1_200, 7):
-        value = entry
-        for action, amount in zip(actions.tolist(), amounts.tolist()):
-            value = value + amount if action == cart.ADD else value if value > 0 else amount
-        assert effect.on(entry) == value
+@pytest.mark.parametrize("partitions", [3, 8])
+def test_a_cart_that_keeps_cancelling_out_equals_a_plain_loop(spark, partitions):
+    messages, carts = cancelling_session()
+    with settings(spark, shuffle__partitions=partitions):
+        history = history_of(spark, messages, funnel.EVENT_TIME_ORDER).orderBy("log_offset")
+        assert [row["session_cart_value"] for row in records(history)] == carts
+        final = funnel.final_states(checkpoint(events.decode_events(frame(spark, SCHEMAS[MESSAGES], messages))))
+        assert records(final)[0]["session_cart_value"] == carts[-1]
+
+
+def test_only_cart_steps_of_sessions_with_a_negative_price_are_folded(spark):
+    steps = [("plain", 1, cart.ADD, 5.0), ("plain", 2, cart.KEEP, -1.0)]
+    steps += [("refund", 1, cart.ADD, -5.0), ("refund", 2, cart.KEEP, 0.0), ("refund", 3, cart.CHECK_OUT, 2.0)]
+    folded = cart.folded_carts(frame(spark, "key string, at int, _action int, price double", steps), "key", ["at"])
+    assert_rows(folded, [("refund", 1, -5.0), ("refund", 3, 2.0)])
+
+
+def test_ids_that_are_numbers_keep_their_spelling(spark):
+    numbers = ["17", "1.50", "1e2", "-0", "-2.5E+3", "12345678901234567890.1", "12345678901234567890.2"]
+    texts = [payload(session_id="?", note='"session_id": 1.0').replace('"?"', n) for n in (*numbers, "1.", "01.5")]
+    found = {row["payload"]: row["reason"] or row["session_id"] for row in parse(spark, texts)}
+    assert [found[text] for text in texts] == [*numbers, "bad_json", "bad_json"]
 
 
 def events_by_session(result):
