@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -18,8 +19,8 @@ from funnelcast.model.classifier import PROBABILITY, ConversionModel
 from funnelcast.model.importance import permutation_importance
 from funnelcast.model.metrics import METRICS, classifier_metrics
 from funnelcast.model.split import TEST, TEST_FRACTION, TRAIN, with_split
-from funnelcast.plans.sessions import conversion_profile
-from funnelcast.schemas import FEATURES, LABEL, require_columns
+from funnelcast.plans.sessions import SESSION_ORDER, conversion_profile
+from funnelcast.schemas import DOUBLE, FEATURES, INT, LABEL, LONG, TEXT, require_columns, struct_of
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
 from funnelcast.sources.scratch import checkpoint
@@ -34,6 +35,19 @@ IMPORTANCE_FILE = "feature_importance.csv"
 REFERENCE_FILE = "drift_reference.parquet"
 RUNS_TABLE = "runs"
 
+TOP_FEATURES = 5
+TRAINING_SUMMARY = struct_of(
+    importance_rank=INT,
+    feature=TEXT,
+    importance_mean=DOUBLE,
+    importance_std=DOUBLE,
+    n_train=LONG,
+    n_test=LONG,
+    test_roc_auc=DOUBLE,
+    test_pr_auc=DOUBLE,
+    test_brier=DOUBLE,
+)
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -77,11 +91,18 @@ def measure(trained: TrainedModel) -> tuple[DataFrame, dict[str, Any]]:
     return table, {**flat, **sizes, "n_features": n_features}
 
 
-def save_importance(trained: TrainedModel, path: str, options: TrainingOptions = TrainingOptions()) -> DataFrame:
-    """Write each feature's importance as one CSV file, highest first. Unmeasured importance is 0."""
+def save_importance(
+    trained: TrainedModel, path: str, options: TrainingOptions = TrainingOptions(), earliest: int | None = None
+) -> DataFrame:
+    """Write each feature's importance as one CSV file, highest first. Unmeasured importance is 0.
+
+    It is measured on all test sessions, or else on the ``earliest`` few.
+    """
     spark = trained.sessions.sparkSession
     if options.measure_importance:
         test = trained.sessions.where(F.col("split") == TEST)
+        if earliest is not None:
+            test = checkpoint(test.orderBy(*SESSION_ORDER).limit(earliest))
         importance = checkpoint(permutation_importance(trained.model, test, options.boosting.seed))
     else:
         features = spark.range(1).select(F.explode(F.lit(list(trained.model.features))).alias("feature"))
@@ -142,6 +163,20 @@ def read_metrics(spark: SparkSession, folder: str) -> dict[str, Any]:
     return files.read_json(spark, files.join(folder, METRICS_FILE))
 
 
+def top_features(spark: SparkSession, folder: str) -> list[dict[str, Any]]:
+    """The most important features of the model in ``folder``, highest first."""
+    _, *lines = csv.reader(files.read_text(spark, files.join(folder, IMPORTANCE_FILE)).splitlines())
+    return [
+        {
+            "importance_rank": rank,
+            "feature": feature,
+            "importance_mean": float(mean) if mean else None,
+            "importance_std": float(deviation) if deviation else None,
+        }
+        for rank, (feature, mean, deviation) in enumerate(lines[:TOP_FEATURES], 1)
+    ]
+
+
 def train_from_file(
     spark: SparkSession,
     session_path: str,

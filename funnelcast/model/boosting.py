@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -16,7 +17,7 @@ from funnelcast.schemas import FEATURES, LABEL, require_columns
 from funnelcast.sources.scratch import checkpoint, ensure_checkpoint_folder
 
 # Every tree level is a pass over all partitions, so they should be neither tiny nor larger than memory.
-SMALL_PARTITION_ROWS = 10_000
+SMALL_PARTITION_ROWS = 2_500
 LARGE_PARTITION_ROWS = 1_000_000
 
 
@@ -41,12 +42,9 @@ class Fit:
     model: ConversionModel
     examples: DataFrame
     n_rows: int
-    has_holdout: bool
 
     def loss_trace(self) -> DataFrame:
         """The class-weighted log loss on the fitted and the held-out rows after each tree."""
-        if not self.has_holdout:
-            raise InvalidInput(f"{self.n_rows} rows are too few to hold some out")
         # Spark reports the deviance, which is twice the log loss.
         fitted, held_out = (
             [deviance / 2 for deviance in self.model.trees.evaluateEachIteration(self.examples.where(side))]
@@ -65,29 +63,30 @@ class Fit:
         )
 
 
-def _partitions(rows: DataFrame, n_rows: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, n_rows // SMALL_PARTITION_ROWS), n_rows // LARGE_PARTITION_ROWS)
+def _partitions(n_rows: int) -> int:
+    """Partitions grow in number and in size alike, until they are as large as they may be."""
+    return math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / LARGE_PARTITION_ROWS))
 
 
 def fit(sessions: DataFrame, settings: BoostingSettings = BoostingSettings()) -> Fit:
     """Learn the label from the nine features of all ``sessions``, with balanced classes and early stopping.
 
-    Missing features drop no row. The result does not depend on how ``sessions`` are ordered or partitioned.
+    Missing features drop no row. The result depends neither on the cluster nor on how ``sessions`` are ordered or
+    partitioned. However few they are, at least one is held out and at least one is fitted.
     """
     columns = ["session_id", *FEATURES, LABEL]
     rows = checkpoint(require_columns(sessions, columns, "the training sessions").select(*columns))
-    held_out = uniform(settings.seed, "holdout", "session_id") < settings.holdout_fraction
-    n_rows, n_positive, n_held_out = rows.agg(
-        F.count("*"), F.count_if(F.col(LABEL) == 1), F.count_if(held_out)
+    draw = uniform(settings.seed, "holdout", "session_id")
+    n_rows, n_positive, lowest, highest = rows.agg(
+        F.count("*"), F.count_if(F.col(LABEL) == 1), F.min(draw), F.max(draw)
     ).first()
-    if n_rows == 0:
-        raise InvalidInput("There are no sessions to train on")
-    has_holdout = 0 < n_held_out < n_rows
+    if lowest == highest:
+        raise InvalidInput("There are no sessions to train on" if n_rows == 0 else "One session is too few to train on")
+    held_out = (draw == lowest) | (draw < min(settings.holdout_fraction, highest))
 
     # Spark picks candidate splits from a sample of each partition, so the rows get a fixed layout.
     examples = (
-        rows.repartition(_partitions(rows, n_rows), "session_id")
+        rows.repartition(_partitions(n_rows), "session_id")
         .sortWithinPartitions("session_id")
         .select(
             feature_vector(FEATURES).alias(VECTOR),
@@ -103,14 +102,13 @@ def fit(sessions: DataFrame, settings: BoostingSettings = BoostingSettings()) ->
         predictionCol="",
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
-        maxIter=settings.max_trees if n_rows >= 2 * settings.min_leaf_rows else 1,
+        maxIter=settings.max_trees,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
+        validationIndicatorCol="_held_out",
         validationTol=settings.tolerance,
         seed=settings.seed,
     )
     learner.setProbabilityCol(CLASS_PROBABILITIES).setRawPredictionCol("")
-    if has_holdout:
-        learner.setValidationIndicatorCol("_held_out")
     ensure_checkpoint_folder(rows.sparkSession)
-    return Fit(ConversionModel(learner.fit(examples)), examples, n_rows, has_holdout)
+    return Fit(ConversionModel(learner.fit(examples)), examples, n_rows)

@@ -8,45 +8,48 @@ from pyspark.sql import functions as F
 from funnelcast.functions.draws import DEFAULT_SEED, random_bits
 from funnelcast.model.classifier import PROBABILITY, ConversionModel
 from funnelcast.model.metrics import classifier_metrics
+from funnelcast.operators import running as R
 from funnelcast.plans.sessions import SESSION_ORDER
 from funnelcast.schemas import LABEL
 from funnelcast.sources.scratch import checkpoint
 
-# The method is defined on a fixed number of rows, which also bounds its windows and its broadcast.
-IMPORTANCE_ROWS = 8_000
 REPEATS = 5
 
 _NO_FEATURE = ""
 
 
 def permutation_importance(model: ConversionModel, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each feature's mean drop in ROC-AUC, its deviation and its rank, on the earliest test sessions.
+    """Each feature's mean drop in ROC-AUC on all ``test`` sessions, its deviation and its rank.
 
-    All shuffles of all features are laid out as rows, and scored and measured together.
+    The sessions are seated in a circle in random order. A shuffle passes one feature's values on by a random number
+    of seats. All shuffles of all features are laid out as rows, and scored and measured together.
     """
-    earliest = test.select(*SESSION_ORDER, *model.features, LABEL).orderBy(*SESSION_ORDER).limit(IMPORTANCE_ROWS)
-    rows = checkpoint(earliest.withColumn("_seat", F.row_number().over(Window.orderBy(*SESSION_ORDER))))
+    lot = random_bits(seed, "seating", *SESSION_ORDER).alias("_lot")
+    drawn = test.select(*SESSION_ORDER, *model.features, LABEL, lot)
+    rows = checkpoint(R.running(drawn, [], ["_lot", *SESSION_ORDER], _seat=R.count(inclusive=False)))
+    n_rows = F.lit(max(rows.count(), 1))
 
     trial = ["feature", "repeat"]
     values = [F.struct(F.lit(_NO_FEATURE).alias("feature"), F.lit(0.0).alias("_value"))] + [
         F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("_value")) for name in model.features
     ]
-    reseated = Window.partitionBy(*trial).orderBy(random_bits(seed, "shuffle", *trial, "_seat"), "_seat")
+    is_unshuffled = F.col("feature") == _NO_FEATURE
     dealt = (
         rows.select("_seat", F.inline(F.array(*values)))
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
-        .withColumn("_seat", F.row_number().over(reseated))
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.when(is_unshuffled, 1).otherwise(REPEATS))))
+        .withColumn("_seat", (F.col("_seat") + F.pmod(random_bits(seed, "shuffle", *trial), n_rows)) % n_rows)
+        .repartition(int(test.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_seat")
     )
-    shuffled = dealt.join(F.broadcast(rows), "_seat").withColumns(
+    shuffled = dealt.join(rows, "_seat").withColumns(
         {name: F.when(F.col("feature") == name, F.col("_value")).otherwise(F.col(name)) for name in model.features}
     )
 
-    unshuffled = F.max(F.when(F.col("feature") == _NO_FEATURE, F.col("roc_auc"))).over(Window.partitionBy("repeat"))
+    all_trials = Window.partitionBy("n_rows")
     return (
         classifier_metrics(model.score(shuffled), PROBABILITY, trial)
-        .withColumn("drop", unshuffled - F.col("roc_auc"))
-        .where(F.col("feature") != _NO_FEATURE)
+        .withColumn("drop", F.max(F.when(is_unshuffled, F.col("roc_auc"))).over(all_trials) - F.col("roc_auc"))
+        .where(~is_unshuffled)
         .groupBy("feature", "n_rows")
         .agg(F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"))
-        .withColumn("importance_rank", F.row_number().over(Window.orderBy(F.desc("importance_mean"), "feature")))
+        .withColumn("importance_rank", F.row_number().over(all_trials.orderBy(F.desc("importance_mean"), "feature")))
     )

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelcast.errors import GateFailed, InvalidInput, MissingInput
-from funnelcast.jobs.train import TrainingOptions, split_and_fit
+from funnelcast.jobs.train import (
+    IMPORTANCE_FILE,
+    TrainedModel,
+    TrainingOptions,
+    save_importance,
+    split_and_fit,
+    top_features,
+)
 from funnelcast.model import gate, metrics
 from funnelcast.model.backtest import backtest
 from funnelcast.model.boosting import BoostingSettings, fit
@@ -123,6 +130,22 @@ def test_importance_finds_the_features_that_matter(fitted, sessions):
     assert (constant["n_rows"], constant["importance_mean"], constant["importance_std"]) == (2_000, 0, 0)
 
 
+def test_a_training_job_measures_importance_on_every_test_row(spark, fitted, sessions, tmp_path):
+    copies = sessions.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    test = copies.withColumns({"session_id": F.concat_ws("-", "session_id", "copy"), "split": F.lit("test")})
+    importance = save_importance(TrainedModel(fitted.model, checkpoint(test)), str(tmp_path / IMPORTANCE_FILE))
+    assert {row["n_rows"] for row in records(importance)} == {10_000}
+    top = top_features(spark, str(tmp_path))
+    assert top == records(importance.where("importance_rank <= 5").drop("n_rows").orderBy("importance_rank"))
+
+
+def test_even_two_sessions_are_split_into_fitted_and_held_out(spark):
+    two = frame(spark, SCHEMAS[FEATURE_ROWS], [{"session_id": str(label), LABEL: label} for label in (0, 1)])
+    assert_rows(fit(two).loss_trace().select("round_no", "n_train", "is_best"), [(1, 2, True)])
+    with pytest.raises(InvalidInput, match="too few"):
+        fit(two.limit(1))
+
+
 def test_a_backtest_judges_only_quarters_with_data_on_both_sides(sessions):
     quarters = [date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1)]
     first, middle, last = records(backtest(sessions, quarters, FEW_TREES).orderBy("quarter_start"))
