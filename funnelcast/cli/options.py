@@ -70,6 +70,7 @@ SESSIONS = option("--sessions", help="Parquet session file (default: in the work
 MODEL = option("--model", help="model folder (default: in the workspace)")
 STORE = option("--store", help="online store folder (default: in the workspace)")
 OUTPUT = option("--output", required=True, help="where to write the result")
+REQUESTS = option("--requests", help="Parquet score requests (default: in the workspace)")
 REQUEST_LOG = option("--log", required=True, help="Parquet request log")
 REFERENCE = option("--reference", help="Parquet drift reference (default: that of the workspace's model)")
 MAX_SESSIONS = option("--max-sessions", type=int, help="use only this many of the latest sessions")
@@ -81,7 +82,8 @@ RECIPE = (
     option("--seed", type=int, default=DEFAULT_SEED),
     option("--max-orders", type=int, help="use only this many of the latest orders"),
     option("--abandon-ratio", type=float, default=ABANDON_RATIO, help="abandoned sessions per order"),
-    option("--strict", action="store_true", help="fail on a time that cannot be read"),
+    option("--strict", action="store_true", help="fail on a malformed record or a time that cannot be read"),
+    option("--single-line", action="append", metavar="TABLE", help="split this export: no value of it spans lines"),
 )
 TOPIC = (
     option("--topic", help="Kafka topic, or folder of messages (default: a folder in the workspace)"),
@@ -95,7 +97,7 @@ def recipe_of(args: Namespace, *, required: bool = False) -> SessionRecipe | Non
         if required:
             raise InvalidInput("--raw-dir is required")
         return None
-    exports = Exports(args.raw_dir, dict(args.export or ()))
+    exports = Exports(args.raw_dir, dict(args.export or ()), tuple(args.single_line or ()))
     return SessionRecipe(exports, args.seed, args.max_orders, args.abandon_ratio, args.strict)
 
 

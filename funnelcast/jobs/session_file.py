@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,9 @@ from funnelcast.plans.reconstruction import ABANDON_RATIO, session_table
 from funnelcast.plans.sessions import SESSION_ORDER, conversion_profile, with_session_time
 from funnelcast.plans.staging import STAGING_MODELS, count_unparsed_times
 from funnelcast.schemas import FEATURES, LABEL, ORDER_TABLES, require_columns
-from funnelcast.session import in_parallel
 from funnelcast.sources import files
 from funnelcast.sources.exports import Exports
-from funnelcast.sources.scratch import checkpoint, scratch_scope
+from funnelcast.sources.scratch import scratch_scope
 from funnelcast.sources.tables import overwrite, read_parquet
 
 log = logging.getLogger(__name__)
@@ -28,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SessionRecipe:
-    """How to build sessions. With ``strict``, an unreadable time fails the build instead of dropping its row."""
+    """How to build sessions. With ``strict``, a malformed record or an unreadable time fails the build."""
 
     exports: Exports
     seed: int = DEFAULT_SEED
@@ -55,22 +53,20 @@ def profile_path(session_path: str) -> str:
 
 def build_session_file(spark: SparkSession, recipe: SessionRecipe, path: str) -> dict[str, Any]:
     """Overwrite ``path`` with the session table in time order. Its profile is written beside it and returned."""
-    exports = recipe.exports.read(spark)
-
-    def needed_columns(table: str) -> DataFrame:
-        names = STAGING_MODELS[table].columns.names
-        return checkpoint(require_columns(exports[table], names, recipe.exports.paths[table]).select(*names))
-
     with scratch_scope():
-        # The build reads some tables more than once, and CSV is the slowest way to hold them.
-        raw = dict(zip(ORDER_TABLES, in_parallel(spark, *(partial(needed_columns, t) for t in ORDER_TABLES))))
+        exports = recipe.exports.read(spark, strict=recipe.strict)
+        raw = {
+            table: require_columns(export.rows, STAGING_MODELS[table].columns.names, recipe.exports.paths[table])
+            for table, export in exports.items()
+        }
         if n_unparsed := count_unparsed_times(raw, strict=recipe.strict):
             log.warning("Ignoring %d orders and reviews whose time cannot be read", n_unparsed)
         grain = order_grain(*(STAGING_MODELS[table].apply(raw[table]) for table in ORDER_TABLES), recipe.max_orders)
         sessions = overwrite(session_table(grain, recipe.abandon_ratio, recipe.seed).orderBy(*SESSION_ORDER), path)
 
+    faults = {"n_unparsed_times": n_unparsed, "n_malformed_records": sum(n for _, n in exports.values())}
     counts = conversion_profile(sessions)
-    profile = describe_sessions(counts, "order_exports", seed=recipe.seed, path=str(path), n_unparsed_times=n_unparsed)
+    profile = describe_sessions(counts, "order_exports", seed=recipe.seed, path=str(path), **faults)
     files.write_json(spark, profile_path(path), profile)
     return profile
 

@@ -30,7 +30,8 @@ def load_raw(warehouse: Warehouse, recipe: SessionRecipe, session_path: str, *,
     The session file is built first if need be. No table is touched until all inputs have been checked.
     """
     spark = warehouse.spark
-    tables = {name: without_empty_text(rows) for name, rows in recipe.exports.read(spark).items()}
+    exports = recipe.exports.read(spark, strict=recipe.strict)
+    tables = {name: without_empty_text(export.rows) for name, export in exports.items()}
     tables[SESSIONS] = open_session_file(spark, session_path, recipe, rebuild=rebuild)
     for name, rows in tables.items():
         require_columns(rows, STAGING_MODELS[name].columns.names, name)
@@ -54,7 +55,7 @@ def refresh_marts(warehouse: Warehouse) -> list[str]:
 
     def rebuild(mart: Mart) -> None:
         with scratch_scope():
-            warehouse.replace(MARTS, mart.name, mart.build(staged))
+            warehouse.replace(MARTS, mart.name, mart.build(staged), order=ROW_TIME)
 
     in_parallel(warehouse.spark, *(partial(rebuild, mart) for mart in FEATURE_MARTS))
     return [warehouse.name(MARTS, mart.name) for mart in FEATURE_MARTS]

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
@@ -15,6 +20,9 @@ from funnelcast.functions.values import empty_to_null, nan_to_null
 from funnelcast.schemas import DOUBLE, INT, ORDER_TABLES, SCHEMAS, TEXT, struct_of
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
+from funnelcast.sources.scratch import checkpoint
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: quotes are doubled, backslashes are plain text and outer spaces belong to the value.
 CSV_DIALECT = {
@@ -24,20 +32,33 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A bare empty field is null and a quoted one is empty text. Spark tells them apart only if null has a marker too.
+_NULL_MARKER = f"null-{uuid4().hex}"
+_ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z'
+_RECORD, _MALFORMED, _RUNS_ON = "_unparsed_record", "_malformed", "_runs_on"
+
+
+class Export(NamedTuple):
+    """An export's rows, and how many had too few or too many fields or a number that could not be read."""
+
+    rows: DataFrame
+    n_malformed: int
+
 
 @dataclass(frozen=True)
 class Exports:
-    """Where the exports lie: ``<table>.csv`` in ``folder``, unless ``file_names`` names another file.
+    """Where the exports lie: ``<table>.csv`` in ``folder``, unless ``file_names`` names another file or a folder.
 
-    An export may be a folder of files. Large ones should be: a value may span lines, so Spark cannot
-    split a file among tasks.
+    A value may span lines, so each file is read by one task. The tables in ``single_line`` are declared to have no
+    such values. Their files are split among tasks, and reading them fails if the declaration is wrong.
     """
 
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    single_line: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if unknown := sorted(set(self.file_names).difference(ORDER_TABLES)):
+        if unknown := sorted({*self.file_names, *self.single_line}.difference(ORDER_TABLES)):
             raise InvalidInput(f"Unknown exports: {', '.join(unknown)}; choose from {', '.join(ORDER_TABLES)}")
 
     @property
@@ -47,23 +68,84 @@ class Exports:
             for table in ORDER_TABLES
         }
 
-    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The four tables, with times still as text. Fails naming every missing file."""
-        files.require(spark, "CSV export", *self.paths.values())
-        readers = [partial(_read_export, spark, table, path) for table, path in self.paths.items()]
-        return dict(zip(self.paths, in_parallel(spark, *readers)))
-
+    def read(self, spark: SparkSession, *, strict: bool = False) -> dict[str, Export]:
+        """The four tables, parsed once, with times still as text. Fails naming every missing file.
 
-def _read_export(spark: SparkSession, table: str, path: str) -> DataFrame:
+        A malformed record is kept with nulls for what cannot be read, or with ``strict`` is a failure. A quote that is
+        not closed is always one, because the records after it could not be told apart.
+        """
+        files.require(spark, "CSV export", *self.paths.values())
+        readers = (partial(_read_export, spark, t, path, t in self.single_line) for t, path in self.paths.items())
+        exports = dict(zip(self.paths, in_parallel(spark, *readers)))
+        if malformed := ", ".join(f"{n} in {self.paths[table]}" for table, (_, n) in exports.items() if n):
+            if strict:
+                raise InvalidInput(f"Malformed CSV records: {malformed}")
+            log.warning("Malformed CSV records, read with nulls: %s", malformed)
+        return exports
+
+
+def _read_as_text(spark: SparkSession, path: str, single_line: bool) -> DataFrame:
+    """Every field as text, and in ``_RECORD`` the whole record if it has too few or too many of them."""
+    options = {
+        **CSV_DIALECT,
+        "nullValue": _NULL_MARKER,
+        "unescapedQuoteHandling": "RAISE_ERROR",
+        # Its default is NUL, which would then vanish from quoted values.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    if not single_line:
+        # Left to detect CRLF, Spark would also turn it into LF inside values. So a record ends at LF, and the CR
+        # before that is taken off its last field. A quoted last field that itself ends in CR loses that one.
+        options |= {"multiLine": True, "lineSep": "\n"}
+    names = spark.read.csv(path, **options).columns
+    schema = struct_of(**dict.fromkeys([*names, _RECORD], TEXT))
+    rows = spark.read.csv(path, schema=schema, enforceSchema=False, columnNameOfCorruptRecord=_RECORD, **options)
+    if single_line or not names or not spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+        return rows
+    last = F.col(f"`{names[-1]}`")
+    return (
+        rows.where(~F.btrim(_RECORD, F.lit("\r\n")).eqNullSafe(""))
+        .withColumn(names[-1], F.when(last != "\r", F.regexp_replace(last, r"\r\z", "")))
+        .withColumnRenamed(names[-1], names[-1].removesuffix("\r"))
+    )
+
+
+def _typed(rows: DataFrame, table: str) -> DataFrame:
+    """Give the declared columns their types, and say of each record whether it is ``_MALFORMED``."""
+    numbers, malformed = {}, F.col(_RECORD).isNotNull()
+    for column in (column for column in SCHEMAS[table] if column.name in rows.columns and column.dataType != TEXT):
+        value = F.col(column.name).try_cast(DOUBLE)
+        # Many tools write a whole number as 4.0 once its column has gaps.
+        numbers[column.name] = value if column.dataType == DOUBLE else F.when(value % 1 == 0, value.try_cast(INT))
+        malformed |= numbers[column.name].isNull() & (F.trim(column.name) != "") & ~F.isnan(value)
+    return rows.withColumns({**numbers, _MALFORMED: malformed})
+
+
+def _has_unpaired_quote(spark: SparkSession, path: str) -> bool:
+    """A lone quote in the middle of a field, such as an inch mark, opens and closes nothing and is not counted."""
+    quotes = F.sum(F.regexp_count("value", F.lit('(?<![^,"])"|"(?![^,"])'))).alias("quotes")
+    return not spark.read.text(path).groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").isEmpty()
+
+
+def _read_export(spark: SparkSession, table: str, path: str, single_line: bool) -> Export:
     """Columns are matched by header name. Declared ones get their type; any others stay text."""
-    # A bare empty field is null and a quoted one is empty text. Spark tells them apart only if null has a marker.
-    options = {**CSV_DIALECT, "multiLine": True, "nullValue": "\0"}
-    declared = {column.name: column.dataType for column in SCHEMAS[table]}
-    types = {name: declared.get(name, TEXT) for name in spark.read.csv(path, **options).columns}
-    # Many tools write a whole number as 4.0 once its column has gaps, which Spark would read as null.
-    written = struct_of(**{name: DOUBLE if kind == INT else kind for name, kind in types.items()})
-    rows = spark.read.csv(path, schema=written, enforceSchema=False, **options)
-    return rows.withColumns({name: F.col(name).try_cast(INT) for name, kind in types.items() if kind == INT})
+    broken = InvalidInput(f"{path} has a quote that is not closed{' on its line' if single_line else ''}")
+    if single_line and not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
+        raise broken
+    try:
+        text, found = _read_as_text(spark, path, single_line), Observation()
+        # A quote that stays open to the end of its file leaves a short record, or a last field, of several lines.
+        tails = F.concat_ws("", *(F.col(f"`{name}`") for name in text.columns[-2:]))
+        rows = _typed(text.withColumn(_RUNS_ON, tails.contains("\n")), table)
+        rows = rows.observe(found, *(F.count_if(name).alias(name) for name in (_MALFORMED, _RUNS_ON)))
+        rows = checkpoint(rows.drop(_RECORD, _MALFORMED, _RUNS_ON))
+    except (Py4JJavaError, PySparkException) as error:
+        if "Unescaped quote character" in str(error):
+            raise broken from error
+        raise
+    if found.get[_RUNS_ON] and _has_unpaired_quote(spark, path):
+        raise broken
+    return Export(rows, found.get[_MALFORMED])
 
 
 def without_empty_text(rows: DataFrame) -> DataFrame:

@@ -53,9 +53,12 @@ class Warehouse:
         """Text that changes whenever the table's rows are replaced; empty if they never were."""
         return ",".join(self._stored(layer, table).current().folders)
 
-    def replace(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Create the table, or replace its rows. It may gain columns, but not lose those that views use."""
-        stored = self._stored(layer, table)
+    def replace(self, layer: str, table: str, rows: DataFrame, order: str | None = None) -> None:
+        """Create the table, or replace its rows. It may gain columns, but not lose those that views use.
+
+        Each file is sorted by the column ``order``, so that a filter on it skips the other rows.
+        """
+        stored = self._stored(layer, table, order)
         if stored.exists():
             columns = StructType.fromJson(stored.current().schema)
             require_columns(rows, columns.names, f"the new rows of {self.name(layer, table)}")
@@ -81,8 +84,8 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
         return self.spark.table(self.name(layer, view))
 
-    def _stored(self, layer: str, table: str) -> VersionedTable:
-        return VersionedTable(self.spark, files.join(self.root, layer, table))
+    def _stored(self, layer: str, table: str, order: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, files.join(self.root, layer, table), order=order)
 
     def _publish(self, layer: str, table: str, stored: VersionedTable) -> None:
         with self._catalog_lock:

@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -10,7 +13,7 @@ from funnelcast.sources.exports import Exports, with_raw_types, without_empty_te
 from funnelcast.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.sources.warehouse import RAW, STAGING, Warehouse
-from tests.support import assert_rows, at, crashing, frame, records
+from tests.support import assert_rows, at, crashing, frame, recorded_work, records, settings
 
 PAIRS = "key string, value int"
 
@@ -103,7 +106,7 @@ def test_exports_are_read_by_header_with_their_text_unchanged(spark, tmp_path):
         exports.read(spark)
     (tmp_path / "shop_customers.csv").write_text("customer_id\n007\n")
 
-    tables = {name: with_raw_types(without_empty_text(rows)) for name, rows in exports.read(spark).items()}
+    tables = {name: with_raw_types(without_empty_text(rows)) for name, (rows, _) in exports.read(spark).items()}
     assert_rows(
         tables[REVIEWS],
         [("o1", "r1", "x", ' a "b", c\\\nd 😀 ', datetime(2024, 1, 2, 3, 4, 5)), ("#o2", "r2", None, " \\n ", None)],
@@ -111,7 +114,59 @@ def test_exports_are_read_by_header_with_their_text_unchanged(spark, tmp_path):
     assert_rows(tables[ORDER_ITEMS], [("o1", 1, None), ("o1", 2, 2.5)])
     assert_rows(tables[CUSTOMERS], [("007",)])
     assert tables[ORDERS].isEmpty()
-    assert_rows(exports.read(spark)[REVIEWS].select("title"), [("x",), ("",)])
+    assert_rows(exports.read(spark, strict=True)[REVIEWS].rows.select("title"), [("x",), ("",)])
+
+
+def order_lines(folder, text, **options):
+    """Exports in which only the order lines have rows. The texts given here are made up, broken ones too."""
+    for table in (ORDERS, CUSTOMERS, REVIEWS):
+        (folder / f"{table}.csv").write_text("order_id\n")
+    (folder / f"{ORDER_ITEMS}.csv").write_bytes(text.encode())
+    return Exports(str(folder), **options)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_ends_and_nul_survive_inside_values(spark, tmp_path, line_end):
+    lines = ["order_id,seller_id", '"a\r\nb",plain', '\0,"c\r\nd\ne"', "", "f,", 'g,""', '5" disk,"\0"', ""]
+    rows, _ = order_lines(tmp_path, line_end.join(lines)).read(spark, strict=True)[ORDER_ITEMS]
+    assert rows.columns == ["order_id", "seller_id"]
+    assert_rows(rows, [("a\r\nb", "plain"), ("\0", "c\r\nd\ne"), ("f", None), ("g", ""), ('5" disk', "\0")])
+
+
+@pytest.mark.parametrize(("line_end", "single_line"), [("\n", []), ("\r\n", []), ("\r\n", [ORDER_ITEMS])])
+def test_random_text_survives_the_trip_through_csv(spark, tmp_path, line_end, single_line):
+    rng, alphabet = random.Random(1), '""",\\ a#\0é' + ("" if single_line else "\r\n")
+    expected = [tuple("".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in "abc") for _ in range(3_000)]
+    if line_end == "\r\n":
+        expected = [row for row in expected if not row[-1].endswith("\r")]
+    csv.writer(text := io.StringIO(), lineterminator=line_end).writerows([("order_id", "title", "note"), *expected])
+    exports = order_lines(tmp_path, text.getvalue(), single_line=single_line)
+    assert_rows(exports.read(spark, strict=True)[ORDER_ITEMS].rows, expected)
+
+
+def test_malformed_records_are_counted_or_refused(spark, tmp_path):
+    exports = order_lines(tmp_path, "order_item_id,price\n1,abc\n1.9,2\n3\n4,5,6\n7,NaN\n,\n")
+    rows, n_malformed = exports.read(spark)[ORDER_ITEMS]
+    assert n_malformed == 4
+    assert_rows(with_raw_types(rows), [(1, None), (None, 2.0), (3, None), (4, 5.0), (7, None), (None, None)])
+    with pytest.raises(InvalidInput, match="4 in .*shop_order_items.csv"):
+        exports.read(spark, strict=True)
+
+
+@pytest.mark.parametrize("lines", ['"o1,a\no2,b\no3,c\n', 'o1,"a\no2,b\no3,c\n', 'o1,"a\no2,"b"\no3,c\n'])
+def test_a_quote_that_is_not_closed_never_swallows_records(spark, tmp_path, lines):
+    with pytest.raises(InvalidInput, match="quote that is not closed"):
+        order_lines(tmp_path, f"order_id,seller_id\n{lines}").read(spark)
+
+
+def test_a_single_line_export_is_split_among_tasks_and_held_to_its_word(spark, tmp_path):
+    text = "order_id,seller_id\r\n" + "".join(f'o{n},"a, ""b"""\r\n' for n in range(20_000))
+    with settings(spark, files__maxPartitionBytes="64k"), recorded_work(spark, tmp_path) as work:
+        rows, _ = order_lines(tmp_path, text, single_line=[ORDER_ITEMS]).read(spark, strict=True)[ORDER_ITEMS]
+    assert_rows(rows.distinct().groupBy("seller_id").count(), [('a, "b"', 20_000)])
+    assert max(work.read_by_task) < 5_000
+    with pytest.raises(InvalidInput, match="not closed on its line"):
+        order_lines(tmp_path, f'{text}o,"two\nlines"\r\n', single_line=[ORDER_ITEMS]).read(spark)
 
 
 def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
