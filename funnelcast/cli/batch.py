@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import Namespace
 from datetime import UTC, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.cli import options as shared
 from funnelcast.cli.options import Commands, Summaries, option, recipe_of, store_of, topic_of
+from funnelcast.errors import InvalidInput
 from funnelcast.jobs import drift as drift_job
 from funnelcast.jobs import materialize as materialize_job
 from funnelcast.jobs import rebuild as rebuild_job
@@ -103,7 +105,7 @@ def train(workspace: Workspace, args: Namespace) -> Summaries:
         train_job.train_from_file(spark, sessions, folder, settings, recipe_of(args), rebuild=args.rebuild_sessions)
     else:
         train_job.train_from_warehouse(workspace.warehouse, folder, settings, args.max_sessions)
-    yield train_job.read_metrics(spark, folder)
+    yield {**train_job.read_metrics(spark, folder), "top_features": train_job.top_features(spark, folder)}
 
 
 @commands(shared.MODEL, GATE)
@@ -173,13 +175,7 @@ def publish(workspace: Workspace, args: Namespace) -> Summaries:
     yield {"events_published": publish_session(workspace.spark, sessions, topic, args.session_id, requests).n_events}
 
 
-@commands(
-    option("--requests", help="Parquet score requests (default: in the workspace)"),
-    shared.OUTPUT,
-    shared.MODEL,
-    shared.STORE,
-    shared.SCORE_THRESHOLD,
-)
+@commands(shared.REQUESTS, shared.OUTPUT, shared.MODEL, shared.STORE, shared.SCORE_THRESHOLD)
 def score(workspace: Workspace, args: Namespace) -> Summaries:
     """Answer a batch of score requests."""
     requests, model = args.requests or workspace.score_requests, args.model or workspace.model_folder
@@ -269,9 +265,12 @@ def list_superseded(workspace: Workspace, args: Namespace) -> Summaries:
 @commands(
     option("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s"),
     option("--data-dir", required=True, help="folder of the standard Parquet tables"),
+    option("--as-of", type=shared.utc_time, help="for queries that fill the online store, the time to fill it up to"),
     shared.OUTPUT,
 )
 def query(workspace: Workspace, args: Namespace) -> Summaries:
     """Run a ready-made query and write its result as Parquet."""
-    result = ready_made_queries()[args.name](workspace.spark, args.data_dir)
-    yield {"n_rows": overwrite(result, args.output).count()}
+    run, settings = ready_made_queries()[args.name], {"as_of": args.as_of} if args.as_of else {}
+    if settings and "as_of" not in inspect.signature(run).parameters:
+        raise InvalidInput(f"{args.name} does not take --as-of")
+    yield {"n_rows": overwrite(run(workspace.spark, args.data_dir, **settings), args.output).count()}

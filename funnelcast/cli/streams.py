@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from funnelcast.cli import options as shared
 from funnelcast.cli.options import Commands, Summaries, option, store_of, topic_of
 from funnelcast.jobs.workspace import Workspace
-from funnelcast.schemas import REQUEST_LOG, SCHEMAS, STORE_REPLIES
+from funnelcast.schemas import REQUEST_LOG, SCHEMAS, SCORE_REQUESTS, STORE_REPLIES
 from funnelcast.sources.tables import stream_parquet
 from funnelcast.streaming import expiry, outcomes, progress, sessions, visits, windows
-from funnelcast.streaming.consumer import ConsumerRun
+from funnelcast.streaming.consumer import STEP_MESSAGES, ConsumerRun
+from funnelcast.streaming.requests import serve_requests
 from funnelcast.streaming.runner import StreamRun
 
 commands = Commands()
@@ -29,6 +30,7 @@ CONSUMER = (
     option("--quarantine", help="table of rejected messages (default: beside the checkpoint)"),
     option("--strict", action="store_true", help="fail on a rejected message"),
     option("--max-events", type=int, default=0, help="stop after this many events; 0 means never"),
+    option("--step-messages", type=int, default=STEP_MESSAGES, help="commit a backlog in steps of this many messages"),
 )
 MAX_DELAY = option("--max-delay", type=shared.seconds, help="seconds after which a window closes (default: never)")
 
@@ -38,7 +40,8 @@ def _run(workspace: Workspace, args: Namespace) -> StreamRun:
 
 
 def _consumer(workspace: Workspace, args: Namespace) -> ConsumerRun:
-    return ConsumerRun(_run(workspace, args).checkpoint, args.follow, args.quarantine, args.strict, args.max_events)
+    checkpoint = _run(workspace, args).checkpoint
+    return ConsumerRun(checkpoint, args.follow, args.quarantine, args.strict, args.max_events, args.step_messages)
 
 
 def _messages(workspace: Workspace, args: Namespace) -> DataFrame:
@@ -64,6 +67,15 @@ def score_live(workspace: Workspace, args: Namespace) -> Summaries:
     yield asdict(sessions.score_live(messages, run, model, store_of(workspace, args), args.output, args.threshold))
 
 
+@commands(*CONSUMER, shared.REQUESTS, shared.OUTPUT, shared.MODEL, shared.STORE, shared.SCORE_THRESHOLD)
+def serve(workspace: Workspace, args: Namespace) -> Summaries:
+    """Keep each session's funnel state, and answer every score request from the state at its own time."""
+    path, model = args.requests or workspace.score_requests, args.model or workspace.model_folder
+    requests = stream_parquet(workspace.spark, path, SCHEMAS[SCORE_REQUESTS], args.files_per_batch)
+    messages, run, store = _messages(workspace, args), _consumer(workspace, args), store_of(workspace, args)
+    yield {"n_requests": serve_requests(requests, messages, run, model, store, args.output, args.threshold).count()}
+
+
 @commands(*CONSUMER, shared.OUTPUT)
 def track_runs(workspace: Workspace, args: Namespace) -> Summaries:
     """Keep session state that is forgotten after six idle hours."""

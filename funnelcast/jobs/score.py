@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.model.classifier import PROBABILITY, ConversionModel
+from funnelcast.model.classifier import MODEL_FILE, PROBABILITY, ConversionModel
 from funnelcast.model.metrics import THRESHOLD
 from funnelcast.plans.serving import INPUT_COLUMNS, model_inputs
 from funnelcast.schemas import IDS, REQUEST_LOG, SCHEMAS, SCORE_REQUESTS
@@ -32,32 +33,33 @@ def score_requests(
 ) -> DataFrame:
     """Write a response for every request, and return the responses.
 
-    Requests whose ids cannot be completed are also set aside, with the names of those ``missing``. Every
-    request is appended to a log in the service's own format, once even if the job is run again.
+    Requests whose ids cannot be completed are also set aside, with the names of those ``missing``. Every request is
+    logged in the service's own format. A run's part of the log is named by its request files, model and threshold,
+    so only a repeat of the same run replaces it.
     """
     started = time.monotonic()
     model = ConversionModel.load(spark, model_folder)
     requests = read_declared(spark, request_path, "Score requests", SCHEMAS[SCORE_REQUESTS])
-    scored = model.score(model_inputs(requests, store.read_all()), threshold, only_if=F.col("status") == "ok")
+    inputs = files.fingerprint(spark, [request_path, files.join(model_folder, MODEL_FILE)])
+    run = hashlib.sha256(f"{inputs}:{threshold!r}".encode()).hexdigest()[:15]
+    scored = model.score(model_inputs(requests, store.look_up), threshold, only_if=F.col("status") == "ok")
     responses = overwrite(scored, files.join(output, RESPONSES_TABLE))
-    latency = time.monotonic() - started
 
     invalid = responses.where(F.col("error") == "invalid").select("request_id", "requested_at", *IDS, "missing")
+    # Request ids repeat from one batch to the next, so each run moves its own to a range of call ids apart.
+    call_id = F.col("request_id").bitwiseXOR(int(run, 16))
+    calls = as_logged_calls(responses, call_id, time.monotonic() - started)
     in_parallel(
         spark,
         lambda: overwrite(invalid, files.join(output, INVALID_TABLE)),
-        lambda: _append_to_log(responses, files.join(output, LOG_TABLE), latency),
+        lambda: overwrite(calls, files.join(output, LOG_TABLE, f"run=r{run}")),
     )
     return responses.select(*INPUT_COLUMNS, PROBABILITY, "will_purchase")
 
 
-def _append_to_log(responses: DataFrame, path: str, latency_seconds: float) -> None:
-    spark, schema = responses.sparkSession, SCHEMAS[REQUEST_LOG]
-    calls = (
-        responses.withColumnsRenamed({"request_id": "call_id", PROBABILITY: "probability"})
-        .withColumns({"ts": F.current_timestamp(), "latency_seconds": F.lit(latency_seconds)})
-        .select(*schema.names)
-    )
-    if files.exists(spark, path):
-        calls = calls.join(spark.read.schema(schema).parquet(path), "call_id", "left_anti")
-    calls.write.mode("append").parquet(path)
+def as_logged_calls(responses: DataFrame, call_id: Column, seconds: float) -> DataFrame:
+    """Responses as rows of the request log. They were made together, so each gets an equal share of the time."""
+    latency = F.lit(seconds / max(responses.count(), 1))
+    logged = {"call_id": call_id, "ts": F.current_timestamp(), "latency_seconds": latency}
+    calls = responses.withColumns(logged).withColumnRenamed(PROBABILITY, "probability")
+    return calls.select(*SCHEMAS[REQUEST_LOG].names)

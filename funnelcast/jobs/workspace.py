@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from funnelcast.jobs.train import REFERENCE_FILE
 from funnelcast.sources import files
 from funnelcast.sources.online_store import OnlineStore
+from funnelcast.sources.scratch import require_shared
 from funnelcast.sources.warehouse import Warehouse
 
 
@@ -15,7 +16,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = "") -> None:
         self.spark = spark
-        self.root = str(root)
+        self.root = require_shared(spark, root, "The workspace")
         self.session_file = self.path("sessions.parquet")
         self.warehouse = Warehouse(spark, self.path("warehouse"), schema_prefix)
         self.store = OnlineStore(spark, self.path("online_store"))

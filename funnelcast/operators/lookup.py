@@ -1,12 +1,28 @@
-"""Looking up rows by key, where one key may be hot or one side far larger than the other."""
+"""Looking up rows by key, where one key may be hot or one side far larger than the other.
+
+A table that is looked up is stored in order of a ``SLOT``, a small number that follows from each row's key or time.
+A lookup hands the slots that it needs to the scan, and Parquet's page statistics skip the rest of the table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import cache
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of a key filter, in 64-bit words. With 20 million keys in it, under 2% of all others pass.
-FILTER_WORDS = 2**22
+SLOT = "_slot"
+# The number of slots also bounds what a lookup collects.
+N_SLOTS = 2**16
+MAX_SKIPPED_RANGES = 128
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+
+_BYTES_PER_BROADCAST_ROW = 64
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -20,21 +36,40 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return rows.join(table, F.col(key).cast("binary") == F.col("_key"), how).drop("_key")
 
 
-def _filter_word(key: str) -> Column:
-    return F.expr(f"xxhash64({key}) & {FILTER_WORDS - 1}")
+def slot_of(number: Column) -> Column:
+    return F.pmod(number, F.lit(N_SLOTS)).cast("int")
+
 
+def key_slot(key: str | Column) -> Column:
+    return slot_of(F.xxhash64(key))
 
-def _filter_bits(key: str) -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
 
+def _outside_widest_gaps(slots: Iterable[int]) -> Column:
+    """A test that all ``slots`` pass, made of the comparisons that a Parquet scan understands."""
+    gaps = (gap for gap in pairwise([-1, *sorted(slots), N_SLOTS]) if gap[1] - gap[0] > N_SLOTS // 1024)
+    widest = nlargest(MAX_SKIPPED_RANGES, gaps, key=lambda gap: gap[1] - gap[0])
+    outside = " AND ".join(f"({SLOT} <= {below} OR {SLOT} >= {above})" for below, above in widest)
+    return F.expr(f"{SLOT} IS NULL OR ({outside or 'true'})")
 
-def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Those of very many ``rows`` whose text ``key`` occurs in ``wanted``.
 
-    A Bloom filter of fixed size is broadcast first, so little more than the matching rows is shuffled however
-    many keys are wanted.
+def having_key(wanted: DataFrame, key: str | Column, slot: Column | None = None) -> RowFilter:
+    """A filter for the stored rows whose text ``key`` occurs in ``wanted``. ``slot`` defaults to that of the key.
+
+    Up to ``MAX_BROADCAST_KEY_BYTES`` of keys are broadcast, so that no stored row is shuffled to be rejected. Beyond
+    that, the keys are joined by a shuffle.
     """
-    words = wanted.groupBy(_filter_word(key).alias("_word")).agg(F.bit_or(_filter_bits(key)).alias("_bits"))
-    passes = F.col("_bits").bitwiseAND(_filter_bits(key)) == _filter_bits(key)
-    likely = rows.join(F.broadcast(words), [_filter_word(key) == F.col("_word"), passes], "left_semi")
-    return lookup_join(likely, wanted.select(key).distinct(), key, "left_semi")
+    slot = key_slot(key) if slot is None else slot
+    key = F.col(key) if isinstance(key, str) else key
+
+    @cache
+    def slots_and_keys() -> tuple[Column, DataFrame]:
+        keys = wanted.select(key.cast("binary").alias("_wanted"), slot.alias(SLOT)).dropna().distinct()
+        slots, n_bytes = keys.agg(F.collect_set(SLOT), F.sum(F.length("_wanted") + _BYTES_PER_BROADCAST_ROW)).first()
+        keys = keys.drop(SLOT)
+        return _outside_widest_gaps(slots), F.broadcast(keys) if (n_bytes or 0) <= MAX_BROADCAST_KEY_BYTES else keys
+
+    def keep(stored: DataFrame) -> DataFrame:
+        in_slots, keys = slots_and_keys()
+        return stored.where(in_slots).join(keys, key.cast("binary") == F.col("_wanted"), "left_semi")
+
+    return keep

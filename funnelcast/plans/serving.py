@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.values import empty_to_null, nan_to_null
 from funnelcast.operators.lookup import lookup_join
-from funnelcast.plans.feature_views import PARENT_VIEWS, SESSION_VIEW
+from funnelcast.plans.feature_views import PARENT_VIEWS, SESSION_VIEW, FeatureView
 from funnelcast.schemas import FEATURES, IDS, IN_SESSION_FEATURES, PARENT_IDS
+from funnelcast.session import in_parallel
+from funnelcast.sources.scratch import checkpoint
 
 INPUT_COLUMNS = ("request_id", *IDS, "source", "status", "error", *FEATURES)
 
+# Gives a view's online rows for the keys that occur in some other rows.
+Lookup = Callable[[FeatureView, DataFrame], DataFrame]
+
 
 def _as_input(name: str) -> Column:
     return nan_to_null(F.col(name).cast("double")).alias(name)
@@ -24,47 +30,55 @@ def missing_ids() -> Column:
     return F.concat_ws(", ", *(F.when(empty_to_null(F.col(name)).isNull(), name) for name in PARENT_IDS))
 
 
-def with_session_row(requests: DataFrame, online_sessions: DataFrame) -> DataFrame:
-    """Add the in-session features, and fill the ids that a request leaves out from its session's row.
+def with_session_row(requests: DataFrame, look_up: Lookup) -> DataFrame:
+    """Add the ids and features of the session's online row as the struct ``session_row``, null if it has none."""
+    stored = F.struct(*PARENT_IDS, *IN_SESSION_FEATURES).alias("session_row")
+    return lookup_join(requests, look_up(SESSION_VIEW, requests).select("session_id", stored), "session_id")
+
+
+def _completed(requests: DataFrame) -> DataFrame:
+    """Take the in-session features, and the ids that a request leaves out, from its ``session_row``.
 
     The request's own ids win. ``missing`` names those still unknown, and ``resolved`` says there are none.
     """
-    stored = online_sessions.select(
-        "session_id", F.struct(*PARENT_IDS).alias("_stored"), *map(_as_input, IN_SESSION_FEATURES)
-    )
-    completed = {
-        name: F.coalesce(empty_to_null(F.col(name)), empty_to_null(F.col("_stored")[name])) for name in PARENT_IDS
-    }
+    stored = F.col("session_row")
+    ids = {name: F.coalesce(empty_to_null(F.col(name)), empty_to_null(stored[name])) for name in PARENT_IDS}
     return (
-        lookup_join(requests, stored, "session_id")
-        .withColumns(completed)
+        requests.withColumns(ids | {name: nan_to_null(stored[name].cast("double")) for name in IN_SESSION_FEATURES})
         .withColumns({"missing": missing_ids(), "resolved": missing_ids() == ""})
-        .drop("_stored")
+        .drop("session_row")
     )
 
 
-def with_parent_features(rows: DataFrame, online: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the stored user, product and seller features, however old they are; null for an unknown key."""
-    for view in PARENT_VIEWS:
-        rows = lookup_join(rows, online[view.name].select(view.key, *map(_as_input, view.fields.names)), view.key)
+def with_parent_features(rows: DataFrame, look_up: Lookup) -> DataFrame:
+    """Add the stored user, product and seller features, however old they are; null for an unknown key.
+
+    ``rows`` are scanned for their keys first, so they should come from a table or a checkpoint.
+    """
+    found = in_parallel(rows.sparkSession, *(partial(look_up, view, rows) for view in PARENT_VIEWS))
+    for view, stored in zip(PARENT_VIEWS, found):
+        rows = lookup_join(rows, stored.select(view.key, *map(_as_input, view.fields.names)), view.key)
     return rows
 
 
-def resolve_entities(requests: DataFrame, online_sessions: DataFrame) -> DataFrame:
-    return with_session_row(requests, online_sessions).select("request_id", *IDS, "missing", "resolved")
+def resolve_entities(requests: DataFrame, look_up: Lookup) -> DataFrame:
+    return _completed(with_session_row(requests, look_up)).select("request_id", *IDS, "missing", "resolved")
 
 
-def online_features(requests: DataFrame, online: Mapping[str, DataFrame]) -> DataFrame:
+def online_features(requests: DataFrame, look_up: Lookup) -> DataFrame:
     """The nine current features of every request whose ids can be completed."""
-    resolved = with_session_row(requests, online[SESSION_VIEW.name]).where("resolved")
-    return with_parent_features(resolved, online).select("request_id", *IDS, *FEATURES)
+    resolved = _completed(with_session_row(requests.select("request_id", *IDS), look_up)).where("resolved")
+    return with_parent_features(checkpoint(resolved), look_up).select("request_id", *IDS, *FEATURES)
 
 
-def model_inputs(requests: DataFrame, online: Mapping[str, DataFrame]) -> DataFrame:
+def model_inputs(
+    requests: DataFrame, look_up: Lookup, add_session_row: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``INPUT_COLUMNS``, ``requested_at`` and ``missing`` for every request.
 
     A request that sends any feature is scored on its own map alone, and never enters the lookups. Any
-    other is looked up online, and is an ``invalid`` error if its ids cannot be completed.
+    other is looked up online, and is an ``invalid`` error if its ids cannot be completed. ``add_session_row``
+    takes the place of :func:`with_session_row`; any further columns that it adds are kept.
     """
     overrides = F.coalesce(F.size("features") > 0, F.lit(False))
     carried = ["request_id", "requested_at", *IDS]
@@ -74,13 +88,12 @@ def model_inputs(requests: DataFrame, online: Mapping[str, DataFrame]) -> DataFr
         F.lit("").alias("missing"),
         *(nan_to_null(F.try_element_at("features", F.lit(name))).alias(name) for name in FEATURES),
     )
-    completed = with_session_row(requests.where(~overrides).select(*carried), online[SESSION_VIEW.name])
-    looked_up = with_parent_features(completed, online).select(
-        *carried,
-        F.lit("online").alias("source"),
-        "missing",
-        *(F.when(F.col("resolved"), F.col(name)).alias(name) for name in FEATURES),
+    add_session_row = add_session_row or partial(with_session_row, look_up=look_up)
+    completed = checkpoint(_completed(add_session_row(requests.where(~overrides).select(*carried))))
+    looked_up = with_parent_features(completed, look_up).withColumns(
+        {"source": F.lit("online")} | {name: F.when(F.col("resolved"), F.col(name)) for name in FEATURES}
     )
     valid = F.col("missing") == ""
     outcome = {"status": F.when(valid, "ok").otherwise("error"), "error": F.when(valid, "none").otherwise("invalid")}
-    return own.unionByName(looked_up).withColumns(outcome).select(*INPUT_COLUMNS, "requested_at", "missing")
+    inputs = own.unionByName(looked_up.drop("resolved"), allowMissingColumns=True).withColumns(outcome)
+    return inputs.select(*dict.fromkeys([*INPUT_COLUMNS, *inputs.columns]))

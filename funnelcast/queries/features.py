@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from funnelcast.jobs.warehouse import export_training_set, read_marts
 from funnelcast.monitoring import consistency
 from funnelcast.operators import running as R
 from funnelcast.plans import retrieval, sessions
-from funnelcast.queries.inputs import SALE_END, SALE_START, all_staged, staged, stored_events, workspace_with_marts
+from funnelcast.queries.inputs import SALE_END, all_staged, staged, stored_events, workspace_with_marts
 from funnelcast.schemas import ORDER_ITEMS, REVIEWS, SCORE_REQUESTS, SESSIONS
 from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.tables import read_table
@@ -58,16 +58,16 @@ def live_batch_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.live_batch_skew(staged(spark, data_dir, SESSIONS), stored_events(spark, data_dir))
 
 
-def materialize_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty online store, filled as of the end of the sale."""
+def materialize_online_store(spark: SparkSession, data_dir: str, as_of: datetime = SALE_END) -> DataFrame:
+    """An empty online store, filled in one run."""
     workspace = workspace_with_marts(spark, data_dir)
-    materialize(workspace.warehouse, workspace.store, SALE_END)
+    materialize(workspace.warehouse, workspace.store, as_of)
     return store_contents(workspace.store).drop("run_end")
 
 
-def materialize_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online store after a run at the end of each day of the sale."""
+def materialize_incremental(spark: SparkSession, data_dir: str, as_of: datetime = SALE_END, days: int = 3) -> DataFrame:
+    """The online store after a run on each of the last ``days`` days."""
     workspace = workspace_with_marts(spark, data_dir)
-    for day in range((SALE_END - SALE_START).days):
-        materialize(workspace.warehouse, workspace.store, SALE_START + timedelta(days=day + 1))
+    for days_before in reversed(range(days)):
+        materialize(workspace.warehouse, workspace.store, as_of - timedelta(days=days_before))
     return store_contents(workspace.store)

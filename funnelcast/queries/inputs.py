@@ -17,7 +17,7 @@ from funnelcast.sources.tables import read_table, table_path
 from funnelcast.sources.topics import FolderTopic
 from funnelcast.sources.warehouse import RAW
 
-# The sale that the standard tables' messages and requests cover.
+# The sale that the standard tables' messages and requests cover. These are only the defaults of ``as_of``.
 SALE_START = datetime(2024, 12, 29, tzinfo=UTC)
 SALE_END = datetime(2025, 1, 1, tzinfo=UTC)
 

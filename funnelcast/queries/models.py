@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from funnelcast.jobs import daily, train
 from funnelcast.jobs.reports import gate_served_model
 from funnelcast.model import backtest, boosting, metrics, split
 from funnelcast.monitoring import served
-from funnelcast.operators.projection import single_row
+from funnelcast.operators.projection import single_row, stacked
 from funnelcast.queries.inputs import SALE_END, empty_workspace, workspace_with_marts, workspace_with_raw_tables
 from funnelcast.schemas import FEATURE_ROWS, LABEL, REQUEST_LOG, SESSIONS
 from funnelcast.sources import files
@@ -34,9 +36,17 @@ def train_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_from_warehouse(workspace.warehouse, workspace.model_folder).scored()
 
 
-def daily_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures and the gate's verdict of a first daily run at the end of the sale."""
-    figures = daily.daily_retrain(workspace_with_raw_tables(spark, data_dir), SALE_END)
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model on warehouse features, and list its five most important ones beside its test metrics."""
+    workspace = workspace_with_marts(spark, data_dir)
+    train.train_from_warehouse(workspace.warehouse, workspace.model_folder)
+    figures, top = (read(spark, workspace.model_folder) for read in (train.read_metrics, train.top_features))
+    return stacked(single_row(spark, figures | feature, train.TRAINING_SUMMARY) for feature in top)
+
+
+def daily_retrain(spark: SparkSession, data_dir: str, as_of: datetime = SALE_END) -> DataFrame:
+    """The figures and the gate's verdict of a first daily run."""
+    figures = daily.daily_retrain(workspace_with_raw_tables(spark, data_dir), as_of)
     return single_row(spark, figures, daily.DAILY_SUMMARY)
 
 
@@ -47,10 +57,10 @@ def train_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine features, ranked by how much test ROC-AUC drops when each is shuffled."""
+def permutation_importance(spark: SparkSession, data_dir: str, earliest: int | None = 8_000) -> DataFrame:
+    """The nine features, ranked by how much ROC-AUC on the ``earliest`` test sessions drops when each is shuffled."""
     trained = train.split_and_fit(read_table(spark, data_dir, FEATURE_ROWS))
-    return train.save_importance(trained, empty_workspace(spark).path(train.IMPORTANCE_FILE))
+    return train.save_importance(trained, empty_workspace(spark).path(train.IMPORTANCE_FILE), earliest=earliest)
 
 
 def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:

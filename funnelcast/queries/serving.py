@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.jobs.materialize import materialize
 from funnelcast.jobs.score import score_requests
 from funnelcast.jobs.train import split_and_fit
 from funnelcast.jobs.warehouse import read_marts, refresh_marts, retrieve_training_set
@@ -25,18 +26,20 @@ from funnelcast.queries.inputs import (
 )
 from funnelcast.schemas import SCORE_REQUESTS, SESSIONS, STORE_REPLIES
 from funnelcast.session import in_parallel
+from funnelcast.sources.online_store import OnlineStore
 from funnelcast.sources.scratch import checkpoint
-from funnelcast.sources.tables import read_parquet, read_table, table_path
+from funnelcast.sources.tables import read_parquet, read_table, stream_table, table_path
 from funnelcast.streaming.consumer import ConsumerRun, read_appended
+from funnelcast.streaming.requests import serve_requests
 from funnelcast.streaming.sessions import LIVE_SCORE, score_live, track_sessions
 
 
-def _fill_session_table(workspace: Workspace, data_dir: str) -> DataFrame:
+def _fill_session_table(workspace: Workspace, data_dir: str) -> OnlineStore:
     """Every batch snapshot, overwritten by the live stream."""
     spark, store = workspace.spark, workspace.store
     store.backfill(SESSION_VIEW, marts.session_features(staged(spark, data_dir, SESSIONS)))
     track_sessions(live_messages(spark, data_dir), ConsumerRun(workspace.path("consumer")), store)
-    return store.read(SESSION_VIEW)
+    return store
 
 
 def _fill_parent_tables(workspace: Workspace, end: datetime) -> None:
@@ -44,15 +47,15 @@ def _fill_parent_tables(workspace: Workspace, end: datetime) -> None:
     in_parallel(workspace.spark, *(partial(workspace.store.materialize, v, tables[v.mart], end) for v in PARENT_VIEWS))
 
 
-def _online_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _filled_store(spark: SparkSession, data_dir: str, as_of: datetime) -> OnlineStore:
     workspace = workspace_with_raw_tables(spark, data_dir)
 
     def from_marts() -> None:
         refresh_marts(workspace.warehouse)
-        _fill_parent_tables(workspace, SALE_END)
+        _fill_parent_tables(workspace, as_of)
 
     in_parallel(spark, from_marts, lambda: _fill_session_table(workspace, data_dir))
-    return workspace.store.read_all()
+    return workspace.store
 
 
 def _save_model(workspace: Workspace) -> None:
@@ -62,48 +65,59 @@ def _save_model(workspace: Workspace) -> None:
 
 def online_session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online session table after both of its writers, with the ``origin`` of each row."""
-    return _fill_session_table(empty_workspace(spark), data_dir).select(*STATE_COLUMNS, "origin")
+    return _fill_session_table(empty_workspace(spark), data_dir).read(SESSION_VIEW).select(*STATE_COLUMNS, "origin")
 
 
 def resolve_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's ids, completed from its session, and the names of those still missing."""
-    sessions = _fill_session_table(empty_workspace(spark), data_dir)
-    return serving.resolve_entities(read_table(spark, data_dir, SCORE_REQUESTS), sessions)
+    store = _fill_session_table(empty_workspace(spark), data_dir)
+    return serving.resolve_entities(read_table(spark, data_dir, SCORE_REQUESTS), store.look_up)
 
 
-def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_lookup(spark: SparkSession, data_dir: str, as_of: datetime = SALE_END) -> DataFrame:
     """The current nine features of every request that can be resolved."""
-    return serving.online_features(read_table(spark, data_dir, SCORE_REQUESTS), _online_tables(spark, data_dir))
+    store = _filled_store(spark, data_dir, as_of)
+    return serving.online_features(read_table(spark, data_dir, SCORE_REQUESTS), store.look_up)
 
 
-def score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_inputs(spark: SparkSession, data_dir: str, as_of: datetime = SALE_END) -> DataFrame:
     """Each request's model input: its own feature map, or else the online lookup."""
-    inputs = serving.model_inputs(read_table(spark, data_dir, SCORE_REQUESTS), _online_tables(spark, data_dir))
+    store = _filled_store(spark, data_dir, as_of)
+    inputs = serving.model_inputs(read_table(spark, data_dir, SCORE_REQUESTS), store.look_up)
     return inputs.select(*serving.INPUT_COLUMNS)
 
 
-def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_batch(spark: SparkSession, data_dir: str, as_of: datetime = SALE_END) -> DataFrame:
     """Train and save a model, fill the online store, and answer every request."""
     workspace = workspace_with_marts(spark, data_dir)
     in_parallel(
         spark,
         lambda: _save_model(workspace),
-        lambda: _fill_parent_tables(workspace, SALE_END),
+        lambda: _fill_parent_tables(workspace, as_of),
         lambda: _fill_session_table(workspace, data_dir),
     )
     requests = table_path(data_dir, SCORE_REQUESTS)
     return score_requests(spark, requests, workspace.model_folder, workspace.store, workspace.path("scores"))
 
 
-def stream_live_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, fill the online store as of the start of the sale, and score every live event."""
+def stream_live_scoring(spark: SparkSession, data_dir: str, as_of: datetime = SALE_START) -> DataFrame:
+    """Train and save a model, fill the online store as of a time before the events, and score every live event."""
     workspace = workspace_with_marts(spark, data_dir)
-    in_parallel(spark, lambda: _save_model(workspace), lambda: _fill_parent_tables(workspace, SALE_START))
+    in_parallel(spark, lambda: _save_model(workspace), lambda: _fill_parent_tables(workspace, as_of))
     run, output = ConsumerRun(workspace.path("consumer")), workspace.path("live_scores")
     score_live(live_messages(spark, data_dir), run, workspace.model_folder, workspace.store, output)
     return read_appended(spark, output, LIVE_SCORE)
 
 
+def stream_request_scoring(spark: SparkSession, data_dir: str, as_of: datetime = SALE_START) -> DataFrame:
+    """Train and save a model, fill the online store, and answer each request from the live state at its own time."""
+    workspace = workspace_with_marts(spark, data_dir)
+    in_parallel(spark, lambda: _save_model(workspace), lambda: materialize(workspace.warehouse, workspace.store, as_of))
+    streams = stream_table(spark, data_dir, SCORE_REQUESTS), live_messages(spark, data_dir)
+    run, output = ConsumerRun(workspace.path("consumer")), workspace.path("served")
+    return serve_requests(*streams, run, workspace.model_folder, workspace.store, output).drop("missing")
+
+
 def reply_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's successful replies as a numeric frame of the nine features."""
     return replies.reply_features(read_parquet(spark, table_path(data_dir, STORE_REPLIES), "Store replies"))

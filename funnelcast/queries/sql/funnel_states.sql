@@ -1,8 +1,10 @@
 -- uses: decode_events
 -- The state after every event, for each of three ways to line a session's events up.
-WITH paused AS (
-    SELECT *, received_at <= lag(received_at) OVER arrival + INTERVAL 6 HOURS AS continues
-    FROM decode_events
+WITH clocked AS (
+    SELECT *, max(received_at) OVER (ORDER BY log_offset) AS clock FROM decode_events
+), paused AS (
+    SELECT *, clock <= lag(clock) OVER arrival + INTERVAL 6 HOURS AS continues
+    FROM clocked
     WINDOW arrival AS (PARTITION BY session_id ORDER BY log_offset)
 ), lined_up AS (
     SELECT *, 'event_time' AS line_up, 0 AS run, epoch_us(event_timestamp) AS place FROM paused

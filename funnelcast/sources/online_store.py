@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelcast.functions.times import as_utc
+from funnelcast.operators.lookup import having_key, key_slot
 from funnelcast.plans.feature_views import (
     FEATURE_SERVICE,
     FEATURE_VIEWS,
@@ -35,7 +36,11 @@ class OnlineStore:
         self.registry_path = files.join(root, "registry.json")
         self._tables = {
             view.name: VersionedTable(
-                spark, files.join(root, view.name), [view.key], StructType([*view.schema, *PROVENANCE])
+                spark,
+                files.join(root, view.name),
+                [view.key],
+                StructType([*view.schema, *PROVENANCE]),
+                order=key_slot(view.key),
             )
             for view in FEATURE_VIEWS
         }
@@ -79,8 +84,9 @@ class OnlineStore:
         """The view's rows, or none if it was never written."""
         return self._tables[view.name].read()
 
-    def read_all(self, views: Sequence[FeatureView] = FEATURE_VIEWS) -> dict[str, DataFrame]:
-        return {view.name: self.read(view) for view in views}
+    def look_up(self, view: FeatureView, wanted: DataFrame) -> DataFrame:
+        """The view's rows for the keys that occur in ``wanted``. The fewer they are, the less of it is read."""
+        return self._tables[view.name].read(keeping=having_key(wanted, view.key))
 
     def _upsert(self, view: FeatureView, rows: DataFrame, origin: str, end: datetime | None = None) -> None:
         stamped = rows.select(*view.schema.names, F.lit(end).cast(TIME).alias("run_end"), F.lit(origin).alias("origin"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,7 +12,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.errors import InvalidInput
-from funnelcast.sources.files import OwnFolder
+from funnelcast.sources.files import OwnFolder, absolute
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,12 +21,29 @@ _application_lock = Lock()
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def require_shared(spark: SparkSession, path: str, what: str) -> str:
+    """Return ``path``, unless it would be another folder on each machine of a cluster.
+
+    A relative path on the local file system always would. An absolute one may be a shared mount, which Spark cannot
+    tell, so it draws only a warning.
+    """
+    if not _is_one_machine(spark) and absolute(spark, path).startswith("file:"):
+        if not str(path).removeprefix("file:").startswith("/"):
+            raise InvalidInput(f"{what} {path} is on each machine's own disk. Name a folder that all of them share")
+        warnings.warn(f"{what} {path} must be mounted on every machine of the cluster", stacklevel=2)
+    return str(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The configured checkpoint folder. Only a single-machine session may do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_one_machine(spark):
         raise InvalidInput(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -35,7 +53,7 @@ def application_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _application_lock:
         if key not in _application_folders:
-            _application_folders[key] = OwnFolder(spark, key[1], "funnelcast")
+            _application_folders[key] = OwnFolder(spark, require_shared(spark, key[1], "Scratch"), "funnelcast")
             _application_folders[key].remove_at_exit()
         return _application_folders[key].path
 

@@ -49,7 +49,7 @@ def stream_parquet(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not files.is_file(spark, path):
-        return reader.parquet(str(path))
+        return reader.option("recursiveFileLookup", True).parquet(str(path))
     # The file source takes a folder or a pattern, so a single file is named by a pattern that only it fits.
     folder, _, name = files.absolute(spark, path).rpartition("/")
     return reader.parquet(files.join(folder, "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"))

@@ -14,7 +14,7 @@ from funnelcast.sources import files
 from funnelcast.sources.tables import stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
-SMALL_LOG_BYTES_PER_CORE = 2 * 2**20
+KAFKA_BATCH_MESSAGES = 50_000_000
 
 
 class Topic(Protocol):
@@ -30,7 +30,8 @@ class FolderTopic:
     """Messages as Parquet files in a folder, for one publisher at a time.
 
     Files arrive in the order in which they were written. Set ``files_per_batch`` only if that is also the
-    order of each session's offsets; otherwise every micro-batch takes all new files and sorts them out.
+    order of each session's offsets, or a consumer will fail. Without it, a micro-batch takes all new files, and
+    the consumer applies them in bounded steps in order of offset.
     """
 
     path: str
@@ -46,19 +47,12 @@ class FolderTopic:
         messages.sortWithinPartitions("log_offset").write.mode("append").parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._on_all_cores(stream_parquet(spark, self.path, SCHEMAS[MESSAGES], self.files_per_batch))
+        return stream_parquet(spark, self.path, SCHEMAS[MESSAGES], self.files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
         files.require(spark, "Message log", self.path)
-        return self._on_all_cores(spark.read.schema(SCHEMAS[MESSAGES]).parquet(self.path))
-
-    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
-        """JSON compresses so well that a log too small for Spark to split still takes one core long to parse."""
-        spark = messages.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        is_small = files.size_in_bytes(spark, self.path) < cores * SMALL_LOG_BYTES_PER_CORE
-        return messages.repartition(cores, "log_offset") if is_small else messages
+        return spark.read.schema(SCHEMAS[MESSAGES]).parquet(self.path)
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
@@ -80,7 +74,12 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         # A crawler fills one Kafka partition; with minPartitions, several tasks share it.
         tasks = str(spark.sparkContext.defaultParallelism)
-        options = self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
+        options = self._options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            minPartitions=tasks,
+            maxOffsetsPerTrigger=str(KAFKA_BATCH_MESSAGES),
+        )
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:

@@ -6,17 +6,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelcast.errors import MissingInput
+from funnelcast.operators.lookup import SLOT, RowFilter
 from funnelcast.operators.projection import stacked
+from funnelcast.schemas import INT, struct_of
 from funnelcast.sources import files
 
 MAX_FOLDERS = 8
-
-RowFilter = Callable[[DataFrame], DataFrame]
+# A scan skips whole pages, so those of a sorted table are kept short.
+SORTED_PAGE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -37,14 +39,22 @@ class VersionedTable:
     folder. ``notes`` travel in the same file, so a job's bookmark moves exactly when its rows do. An
     upsert writes only the changed rows; folders are merged when they pile up.
 
-    ``key`` is needed to upsert, and ``schema`` to read the table as empty before its first write.
+    ``key`` is needed to upsert, and ``schema`` to read the table as empty before its first write. Each file is
+    written in ``order``, so that a filter on it reads little else. That is the name of a column, or an expression,
+    which is stored as ``SLOT`` for the filters of :func:`funnelcast.operators.lookup.having_key`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        order: Column | str | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path)
+        self._order = order
         self._empty = self._known = Version(key=list(key), schema=schema and schema.jsonValue())
         self._written: list[files.OwnFolder] = []
 
@@ -101,10 +111,11 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        base, *layers = (self.spark.read.schema(schema).parquet(files.join(self.path, f)) for f in folders)
+        stored = StructType([*schema, *struct_of(**{SLOT: INT})])
+        base, *layers = (self.spark.read.schema(stored).parquet(files.join(self.path, f)) for f in folders)
         keeping = keeping or (lambda rows: rows)
         if not layers:
-            return keeping(base)
+            return keeping(base).select(*schema.names)
         changes = keeping(stacked(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
         newest = changes.withColumn("_newest", F.max("_layer").over(Window.partitionBy(*version.key)))
         # The base, usually far larger than the changes, is only filtered and never ranked.
@@ -130,7 +141,14 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> str:
         folder = files.OwnFolder(self.spark, self.path, "rows")
         self._written.append(folder)
-        rows.write.parquet(folder.path)
+        order = self._order
+        if isinstance(order, Column):
+            rows, order = rows.withColumn(SLOT, order), SLOT
+        if order is None:
+            rows.write.parquet(folder.path)
+        else:
+            writer = rows.sortWithinPartitions(order).write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+            writer.parquet(folder.path)
         return folder.name
 
     def _commit(

@@ -8,25 +8,30 @@ is just one more input to the same balanced operators that backfills use.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelcast.errors import InvalidInput
-from funnelcast.operators.lookup import having_key
+from funnelcast.operators import running as R
+from funnelcast.operators.lookup import having_key, key_slot
+from funnelcast.operators.projection import stacked
 from funnelcast.operators.ranks import split_after
 from funnelcast.plans.events import accepted, fail_on_rejects, parse_messages, rejected
 from funnelcast.sources import files
-from funnelcast.sources.scratch import checkpoint
+from funnelcast.sources.scratch import checkpoint, scratch_scope
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming.runner import StreamRun, run_stream
 
 log = logging.getLogger(__name__)
 
+STEP_MESSAGES = 50_000_000
+
 
 @dataclass(frozen=True)
 class ConsumerRun(StreamRun):
@@ -34,20 +39,29 @@ class ConsumerRun(StreamRun):
 
     The run stops after exactly ``max_events`` accepted events, unless that is 0. The next run continues there.
     Spark logs such a stop as an error, because it is the only way to leave a micro-batch unfinished.
+
+    A backlog is applied and committed in steps of about ``step_messages``, so a failure loses only one step.
     """
 
     quarantine: str | None = None
     strict: bool = False
     max_events: int = 0
+    step_messages: int = STEP_MESSAGES
 
     def __post_init__(self) -> None:
         if self.max_events < 0:
             raise InvalidInput(f"The number of events to stop after cannot be negative: {self.max_events}")
+        if self.step_messages < 1:
+            raise InvalidInput(f"A step must hold at least one message, not {self.step_messages}")
 
     @property
     def quarantine_path(self) -> str:
         return self.quarantine or self.path("quarantine")
 
+    def state_table(self, spark: SparkSession, name: str, schema: StructType) -> VersionedTable:
+        """A table with a row per session, laid out for :meth:`Step.stored_in`."""
+        return VersionedTable(spark, self.path(name), ["session_id"], schema, order=key_slot("session_id"))
+
 
 @dataclass(frozen=True)
 class Step:
@@ -58,12 +72,33 @@ class Step:
 
     events: DataFrame
     n_earlier_events: int
+    earlier_clock: int | None
     name: str
     bookmark: dict[str, Any]
 
-    def touched(self, states: DataFrame) -> DataFrame:
-        """The states of the sessions that have an event in this step."""
-        return having_key(states, self.events, "session_id")
+    def stored_in(self, state: VersionedTable) -> DataFrame:
+        """The rows of the sessions that have an event in this step."""
+        return state.read(keeping=having_key(self.events, "session_id"))
+
+    def resumed_from(self, state: VersionedTable) -> DataFrame:
+        """Like :meth:`stored_in`, but fail if an event should have come before its session's stored ``log_offset``."""
+        if not state.exists():
+            return state.read()
+        earlier = checkpoint(self.stored_in(state))
+        firsts = self.events.groupBy("session_id").agg(F.min("log_offset").alias("arrived"))
+        misordered = earlier.join(firsts, "session_id").where("arrived <= log_offset")
+        if first := misordered.agg(F.min(F.struct("arrived", "session_id", "log_offset"))).first()[0]:
+            raise InvalidInput(
+                f"Offset {first.arrived} of session {first.session_id!r} arrived after its offset {first.log_offset}"
+                " was applied. Each session's messages must reach the consumer in order"
+            )
+        return earlier
+
+    def with_clock(self) -> DataFrame:
+        """The events with their ``clock``: the latest ``received_at`` of all events so far, which never steps back."""
+        timed = R.running(self.events, [], ["log_offset"], clock=R.largest("received_at"))
+        earlier = F.timestamp_micros(F.lit(self.earlier_clock).cast("long"))
+        return checkpoint(timed.withColumn("clock", F.greatest("clock", earlier)))
 
     def partition(self, table: str) -> str:
         return files.join(table, f"step={self.name}")
@@ -84,30 +119,67 @@ class _LimitReached(Exception):
     """Ends the stream without committing the micro-batch, so that the next run gets the rest of it."""
 
 
-def consume(messages: DataFrame, run: ConsumerRun, state: VersionedTable, apply: Callable[[Step], None]) -> int:
+class Companion(NamedTuple):
+    """A second stream that shares a consumer's micro-batches and checkpoint.
+
+    Once a micro-batch's events are applied, ``handle`` gets that stream's new rows and all those events.
+    """
+
+    stream: DataFrame
+    handle: Callable[[DataFrame, DataFrame], None]
+
+
+def _sizes(parsed: DataFrame, earlier_clock: int | None) -> tuple[int, int, int | None, int | None]:
+    """The numbers of accepted and of rejected messages, the greatest offset, and the clock after them."""
+    is_event = F.col("reason").isNull()
+    clock = F.greatest(F.max(F.when(is_event, F.unix_micros("received_at"))), F.lit(earlier_clock))
+    return tuple(parsed.agg(F.count_if(is_event), F.count("reason"), F.max("log_offset"), clock).first())
+
+
+def _growing_heads(parsed: DataFrame, n_steps: int) -> Iterator[DataFrame]:
+    """The messages up to each of ``n_steps`` evenly spaced offsets, stored so that a range of them is read alone."""
+    ordered = checkpoint(parsed.orderBy("log_offset"))
+    shares = [step / n_steps for step in range(1, n_steps)]
+    for offset in ordered.agg(F.percentile_approx("log_offset", shares, 100 * n_steps)).first()[0]:
+        yield ordered.where(F.col("log_offset") <= offset)
+    yield ordered
+
+
+def consume(
+    messages: DataFrame,
+    run: ConsumerRun,
+    state: VersionedTable,
+    apply: Callable[[Step], None],
+    companion: Companion | None = None,
+) -> int:
     """Decode the stream and ``apply`` every accepted event once. Returns their number over all runs."""
     spark = messages.sparkSession
     stop_at = run.max_events and state.notes.get("n_events", 0) + run.max_events
-    is_event = F.col("reason").isNull()
-    parsed = parse_messages(messages).withColumn("payload", F.when(~is_event, F.col("payload")))
+    parsed = parse_messages(messages).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
+    def apply_rest(rows: DataFrame, batch_id: int, *, may_divide: bool) -> None:
+        """Apply those of a micro-batch's ``rows`` that lie beyond the bookmark."""
         done = state.notes
-        n_earlier = done.get("n_events", 0)
-        applied_through = done["last_offset"] if done.get("batch_id") == batch_id else None
-        if applied_through is not None:
-            rows = rows.where(F.col("log_offset") > applied_through)
-        rows = checkpoint(rows, spark)
-        n_events, n_rejects, last_offset = _sizes(rows)
+        n_earlier, earlier_clock = done.get("n_events", 0), done.get("clock")
+        if done.get("batch_id") == batch_id:
+            rows = rows.where(F.col("log_offset") > done["last_offset"])
+        n_events, n_rejects, last_offset, clock = _sizes(rows, earlier_clock)
+        if may_divide and (n_steps := math.ceil((n_events + n_rejects) / run.step_messages)) > 1:
+            for head in _growing_heads(rows, n_steps):
+                with scratch_scope():
+                    apply_rest(head, batch_id, may_divide=False)
+            return
         if stop_at and n_earlier + n_events > stop_at:
             rows = rows.where(split_after(accepted(rows), ["log_offset"], stop_at - n_earlier).head)
-            n_events, n_rejects, last_offset = _sizes(rows)
+            n_events, n_rejects, last_offset, clock = _sizes(rows, earlier_clock)
 
+        n_applied = n_earlier + n_events
         step = Step(
             events=accepted(rows),
             n_earlier_events=n_earlier,
+            earlier_clock=earlier_clock,
             name=f"{run.batch_name(spark, batch_id)}-after-{n_earlier}",
-            bookmark={"batch_id": batch_id, "last_offset": last_offset, "n_events": n_earlier + n_events},
+            bookmark={"batch_id": batch_id, "last_offset": last_offset, "n_events": n_applied, "clock": clock},
         )
         if n_rejects and run.strict:
             fail_on_rejects(rejected(rows))
@@ -116,17 +188,21 @@ def consume(messages: DataFrame, run: ConsumerRun, state: VersionedTable, apply:
             step.append(rejected(rows), run.quarantine_path)
         if n_events:
             apply(step)
-        log.info("Applied %d events, %d in all; rejected %d messages", n_events, n_earlier + n_events, n_rejects)
-        if stop_at and n_earlier + n_events == stop_at:
+        log.info("Applied %d events, %d in all; rejected %d messages", n_events, n_applied, n_rejects)
+        if stop_at and n_applied == stop_at:
             raise _LimitReached(f"Stopping after {run.max_events} events, as asked")
 
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        rows = checkpoint(rows, spark)
+        own = rows.where(F.col("_companion").isNull()) if companion else rows
+        apply_rest(own, batch_id, may_divide=True)
+        if companion:
+            companion.handle(rows.where(F.col("_companion").isNotNull()).select("_companion.*"), accepted(own))
+
+    if companion:
+        parsed = stacked([parsed, companion.stream.select(F.struct("*").alias("_companion"))])
     try:
         run_stream(parsed, run, on_batch)
     except _LimitReached as stop:
         log.info("%s", stop)
     return state.notes.get("n_events", 0)
-
-
-def _sizes(parsed: DataFrame) -> tuple[int, int, int | None]:
-    """The numbers of accepted and of rejected messages, and the greatest offset."""
-    return tuple(parsed.agg(F.count_if(F.col("reason").isNull()), F.count("reason"), F.max("log_offset")).first())

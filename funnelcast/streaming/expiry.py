@@ -18,24 +18,27 @@ from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming.consumer import ConsumerRun, Step, consume
 
+# Expired runs are swept out of the state this often per idle limit, not with every micro-batch.
+SWEEPS = 12
+
 RUN_COLUMNS = ("first_offset", *IDS, "n_events", "event_timestamp", *IN_SESSION_FEATURES)
 
-# ``log_offset`` and ``received_at`` are those of the run's last event.
+# ``log_offset`` and ``clock`` are those of the run's last event.
 _STORED_RUN = StructType(
-    [*struct_of(first_offset=LONG, log_offset=LONG, received_at=TIME, n_events=LONG), *SESSION_VIEW.schema]
+    [*struct_of(first_offset=LONG, log_offset=LONG, clock=TIME, n_events=LONG), *SESSION_VIEW.schema]
 )
 
 
 def _with_first_offset(events: DataFrame, open_runs: DataFrame, idle_limit: timedelta) -> DataFrame:
     """Give every event the ``first_offset`` of its run: its own if it follows a long pause, or none at all."""
     arrivals = events.withColumn("_is_new", F.lit(True)).unionByName(
-        open_runs.select("session_id", "log_offset", "received_at", "first_offset", F.lit(False).alias("_is_new")),
+        open_runs.select("session_id", "log_offset", "clock", "first_offset", F.lit(False).alias("_is_new")),
         allowMissingColumns=True,
     )
     paused = R.cut_into_pieces(arrivals, ["session_id"], ["_is_new", "log_offset"]).running(
-        _before=R.previous("received_at")
+        _before=R.previous("clock")
     )
-    continues = F.unix_micros("received_at") - F.unix_micros("_before") <= micros(idle_limit)
+    continues = F.unix_micros("clock") - F.unix_micros("_before") <= micros(idle_limit)
     start = F.coalesce("first_offset", F.when(continues, None).otherwise(F.col("log_offset")))
     return (
         paused.running(_earlier_start=R.previous(start))
@@ -49,32 +52,26 @@ def track_runs(
 ) -> DataFrame:
     """Keep a table of session runs, and return its rows. A longer pause than ``idle_limit`` starts a new run.
 
-    Time is the messages' own ``received_at``. Only runs that can still continue are kept as state. Should
-    that clock ever step back, the released runs of the sessions concerned are fetched from the output.
+    Time is the consumer's clock, the latest ``received_at`` so far. It never steps back, so a run that has expired
+    cannot continue, and its state is released.
     """
     spark = messages.sparkSession
     runs = VersionedTable(spark, output, ["first_offset"], _STORED_RUN)
-    state = VersionedTable(spark, run.path("open_runs"), schema=_STORED_RUN)
+    state = run.state_table(spark, "open_runs", _STORED_RUN)
 
     def apply(step: Step) -> None:
-        notes, received = state.notes, F.unix_micros("received_at")
-        earliest, latest = step.events.agg(F.min(received), F.max(received)).first()
-        known = state.read(keeping=step.touched)
-        if earliest < notes.get("clock", earliest):
-            known = known.unionByName(runs.read(runs.version(notes["output_version"]), keeping=step.touched))
-        open_runs = checkpoint(last_per_key(known, ["session_id"], ["first_offset"]))
-
-        events = checkpoint(_with_first_offset(step.events, open_runs, idle_limit))
-        updates = funnel_history(events, ARRIVAL_ORDER, key="first_offset", resume_from=open_runs, keep=["received_at"])
+        open_runs = step.resumed_from(state)
+        events = checkpoint(_with_first_offset(step.with_clock(), open_runs, idle_limit))
+        updates = funnel_history(events, ARRIVAL_ORDER, key="first_offset", resume_from=open_runs, keep=["clock"])
         changed = checkpoint(last_per_key(updates, ["first_offset"], ["n_events"]).select(*_STORED_RUN.names))
         runs.upsert(changed)
 
-        clock = max(latest, notes.get("clock", latest))
-        newest = last_per_key(state.read().unionByName(changed), ["session_id"], ["first_offset"])
-        state.replace(
-            newest.where(received >= clock - micros(idle_limit)),
-            {**step.bookmark, "clock": clock, "output_version": runs.current().number},
-        )
+        clock = step.bookmark["clock"]
+        is_open, swept_at = F.unix_micros("clock") >= clock - micros(idle_limit), state.notes.get("swept_at", clock)
+        newest = last_per_key(changed, ["session_id"], ["first_offset"])
+        state.upsert(newest.where(is_open), {**step.bookmark, "swept_at": swept_at})
+        if clock - swept_at >= micros(idle_limit / SWEEPS):
+            state.replace(state.read().where(is_open), {"swept_at": clock})
 
     consume(messages, run, state, apply)
     return runs.read().select(*RUN_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.times import period_number
 from funnelcast.monitoring.service import answered
 from funnelcast.operators.asof import asof_join
-from funnelcast.operators.lookup import having_key
+from funnelcast.operators.lookup import RowFilter, having_key, slot_of
 from funnelcast.operators.projection import stacked
 from funnelcast.plans.events import PURCHASE, decode_events
 from funnelcast.plans.feature_views import SESSION_VIEW
@@ -33,13 +33,12 @@ def with_outcome(calls: DataFrame, purchases: DataFrame, horizon: timedelta = HO
     return matched.select(*CALL_COLUMNS, "match.purchased_at", F.col("match").isNotNull().alias("converted"))
 
 
-def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, horizon: timedelta) -> DataFrame:
-    """The ``rows`` whose session has one of ``others`` in the same or a neighbouring stretch of time."""
+def _near(time: str, others: DataFrame, other_time: str, horizon: timedelta) -> RowFilter:
+    """A filter for the stored rows whose session has one of ``others`` in the same or a neighbouring stretch."""
     stretch = period_number(other_time, horizon)
-    wanted = others.select("session_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
-    slots = wanted.select(F.concat_ws(":", "stretch", "session_id").alias("_slot"))
-    slotted = rows.withColumn("_slot", F.concat_ws(":", period_number(time, horizon), "session_id"))
-    return having_key(slotted, slots, "_slot").drop("_slot")
+    wanted = others.select("session_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("_stretch"))
+    keep = having_key(wanted, F.concat_ws(":", "_stretch", "session_id"), slot_of(F.col("_stretch")))
+    return lambda stored: keep(stored.withColumn("_stretch", period_number(time, horizon)))
 
 
 def track_outcomes(
@@ -48,23 +47,26 @@ def track_outcomes(
     """Keep a table with every answered call and its outcome so far, and return its rows.
 
     Either side may come first, and arbitrarily late. A stream-stream join would pair every call of a session
-    with every purchase; instead, each micro-batch matches anew only the calls that it can have changed.
+    with every purchase; instead, each micro-batch matches anew only the calls that it can have changed. Both
+    tables are stored in order of time, so it reads only the stretches around its own rows. Keep one ``horizon``
+    for the life of a checkpoint.
     """
     spark = log.sparkSession
-    outcomes = VersionedTable(spark, output, ["call_id"], OUTCOME)
-    purchases = VersionedTable(spark, run.path("purchases"), PURCHASE_COLUMNS)
+    by_call_time, by_purchase_time = (slot_of(period_number(time, horizon)) for time in ("ts", "purchased_at"))
+    outcomes = VersionedTable(spark, output, ["call_id"], OUTCOME, order=by_call_time)
+    purchases = VersionedTable(spark, run.path("purchases"), PURCHASE_COLUMNS, order=by_purchase_time)
 
     def on_batch(rows: DataFrame, _: int) -> None:
         rows = checkpoint(rows.distinct(), spark)
         new_calls = rows.where(F.col("call_id").isNotNull()).select(*CALL_COLUMNS)
         new_purchases = rows.where(F.col("call_id").isNull()).select(*PURCHASE_COLUMNS)
-        reopened = outcomes.read(keeping=lambda stored: _near(stored, "ts", new_purchases, "purchased_at", horizon))
+        reopened = outcomes.read(keeping=_near("ts", new_purchases, "purchased_at", horizon))
         calls, _ = in_parallel(
             spark,
             lambda: checkpoint(new_calls.unionByName(reopened.select(*CALL_COLUMNS)).distinct()),
             lambda: purchases.upsert(new_purchases),
         )
-        candidates = purchases.read(keeping=lambda stored: _near(stored, "purchased_at", calls, "ts", horizon))
+        candidates = purchases.read(keeping=_near("purchased_at", calls, "ts", horizon))
         outcomes.upsert(with_outcome(calls, checkpoint(candidates), horizon))
 
     bought = decode_events(messages).where(F.col("event_type") == PURCHASE)

@@ -22,12 +22,12 @@ def track_progress(messages: DataFrame, run: ConsumerRun, output: str, every: in
     reports = VersionedTable(
         spark, output, ["report_no"], struct_of(report_no=LONG, pushed=LONG, log_offset=LONG, active_sessions=LONG)
     )
-    seen = VersionedTable(spark, run.path("seen_sessions"), ["session_id"], struct_of(session_id=TEXT))
+    seen = run.state_table(spark, "seen_sessions", struct_of(session_id=TEXT))
 
     def apply(step: Step) -> None:
         n_earlier_sessions = seen.notes.get("n_sessions", 0)
         firsts = step.events.groupBy("session_id").agg(F.min("log_offset").alias("log_offset"))
-        opened = checkpoint(firsts.join(seen.read(keeping=step.touched), "session_id", "left_anti"))
+        opened = checkpoint(firsts.join(step.stored_in(seen), "session_id", "left_anti"))
         marks = step.events.select("log_offset", F.lit(True).alias("is_event")).unionByName(
             opened.select("log_offset", F.lit(False).alias("is_event"))
         )

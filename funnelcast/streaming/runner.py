@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.sources import files
-from funnelcast.sources.scratch import scratch_scope
+from funnelcast.sources.scratch import require_shared, scratch_scope
 from funnelcast.sources.versioned import VersionedTable
 
 
@@ -35,6 +35,7 @@ def run_stream(stream: DataFrame, run: StreamRun, handle: Callable[[DataFrame, i
     A batch whose handler fails is delivered again on restart, so handlers must be safe to repeat. The
     handler's own exception is raised, not Spark's wrapper.
     """
+    require_shared(stream.sparkSession, run.checkpoint, "The checkpoint")
     failures: list[Exception] = []
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelcast.model.classifier import ConversionModel
 from funnelcast.model.metrics import THRESHOLD
 from funnelcast.operators.ranks import last_per_key
-from funnelcast.plans.feature_views import PARENT_VIEWS, SESSION_VIEW
+from funnelcast.plans.feature_views import SESSION_VIEW
 from funnelcast.plans.funnel import ARRIVAL_ORDER, UPDATE_COLUMNS, funnel_history
 from funnelcast.plans.serving import missing_ids, with_parent_features
 from funnelcast.schemas import BOOLEAN, DOUBLE, FEATURES, IDS, IN_SESSION_FEATURES, LONG, TEXT, TIME, struct_of
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 _EVENT = {"log_offset": LONG, **dict.fromkeys(IDS, TEXT), "event_timestamp": TIME}
 UPDATE = struct_of(**_EVENT, **{name: SESSION_VIEW.fields[name].dataType for name in IN_SESSION_FEATURES})
+SESSION_STATE = StructType([*UPDATE, *struct_of(n_events=LONG)])
 LIVE_SCORE = struct_of(
     **_EVENT, **dict.fromkeys(FEATURES, DOUBLE), status=TEXT, conversion_probability=DOUBLE, will_purchase=BOOLEAN
 )
@@ -44,6 +46,33 @@ def change_log(updates: DataFrame) -> DataFrame:
     return updates.select(*UPDATE_COLUMNS)
 
 
+def advance_sessions(
+    step: Step,
+    state: VersionedTable,
+    store: OnlineStore | None,
+    sinks: Sequence[Callable[[DataFrame], None]] = (),
+    *,
+    with_clock: bool = False,
+) -> None:
+    """Apply a step's events to the session ``state``. Each of ``sinks`` gets the state after every event."""
+    spark, earlier = step.events.sparkSession, step.resumed_from(state)
+    events, keep = (step.with_clock(), ["clock"]) if with_clock else (step.events, [])
+    resumed = earlier.withColumn("clock", F.lit(None).cast(TIME))
+    updates = funnel_history(events, ARRIVAL_ORDER, resume_from=resumed, keep=keep)
+    if sinks:
+        updates = checkpoint(updates)
+
+    def publish_newest() -> DataFrame:
+        newest = checkpoint(last_per_key(updates.select(*SESSION_STATE.names), ["session_id"], ["n_events"]))
+        if store:
+            store.push_sessions(newest)
+        return newest
+
+    newest, n_resumed, *_ = in_parallel(spark, publish_newest, earlier.count, *(partial(s, updates) for s in sinks))
+    n_sessions = state.notes.get("n_sessions", 0) + newest.count() - n_resumed
+    state.upsert(newest, {**step.bookmark, "n_sessions": n_sessions})
+
+
 def track_sessions(
     messages: DataFrame,
     run: ConsumerRun,
@@ -55,27 +84,16 @@ def track_sessions(
     Each touched session's newest state is upserted into ``store``. For each path in ``outputs``, its function
     gets the state after every event, and what it returns is appended to that table exactly once.
     """
-    spark = messages.sparkSession
-    state = VersionedTable(spark, run.path("sessions"), ["session_id"])
+    state, outputs = run.state_table(messages.sparkSession, "sessions", SESSION_STATE), outputs or {}
 
     def apply(step: Step) -> None:
-        earlier = checkpoint(state.read(keeping=step.touched)) if state.exists() else None
-        updates = funnel_history(step.events, ARRIVAL_ORDER, resume_from=earlier)
-        if outputs:
-            updates = checkpoint(updates)
-
-        def publish_newest() -> DataFrame:
-            newest = checkpoint(last_per_key(updates, ["session_id"], ["n_events"]))
-            if store:
-                store.push_sessions(newest)
-            return newest
+        def append(path: str, updates: DataFrame) -> None:
+            step.append(outputs[path](updates), path)
 
-        appends = [partial(step.append, rows_of(updates), path) for path, rows_of in (outputs or {}).items()]
-        newest, *_ = in_parallel(spark, publish_newest, *appends)
-        state.upsert(newest, step.bookmark)
+        advance_sessions(step, state, store, [partial(append, path) for path in outputs])
 
     events_pushed = consume(messages, run, state, apply)
-    report = ConsumerReport(events_pushed, state.read().count() if state.exists() else 0)
+    report = ConsumerReport(events_pushed, state.notes.get("n_sessions", 0))
     log.info("Pushed %d events; %d sessions are active", report.events_pushed, report.active_sessions)
     return report
 
@@ -84,7 +102,7 @@ def score_updates(
     updates: DataFrame, model: ConversionModel, store: OnlineStore, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Score each session state with the stored user, product and seller features. An empty id is an error."""
-    inputs = with_parent_features(updates, store.read_all(PARENT_VIEWS)).select(
+    inputs = with_parent_features(updates, store.look_up).select(
         "log_offset",
         *IDS,
         "event_timestamp",

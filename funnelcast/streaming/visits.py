@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.times import micros, period_number
-from funnelcast.operators.lookup import having_key
+from funnelcast.operators.lookup import having_key, key_slot
 from funnelcast.plans.events import PAGE_VIEW, PURCHASE, decode_events
 from funnelcast.schemas import BOOLEAN, LONG, TEXT, TIME, struct_of
 from funnelcast.sources.scratch import checkpoint
@@ -67,11 +67,11 @@ def track_visits(messages: DataFrame, run: StreamRun, output: str, gap: timedelt
     The table is its own state: each micro-batch replaces all visits of the shoppers that it touches.
     """
     spark = messages.sparkSession
-    visits = VersionedTable(spark, output, ["customer_id"], VISIT)
+    visits = VersionedTable(spark, output, ["customer_id"], VISIT, order=key_slot("customer_id"))
 
     def add(events: DataFrame) -> DataFrame:
         parts = checkpoint(visit_parts(events, gap), spark)
-        earlier = visits.read(keeping=lambda stored: having_key(stored, parts, "customer_id"))
+        earlier = visits.read(keeping=having_key(parts, "customer_id"))
         return unite_visits(earlier.unionByName(parts), gap)
 
     accumulate(decode_events(messages).select("customer_id", "event_timestamp", "event_type"), run, visits, add)

@@ -28,7 +28,7 @@ from funnelcast.session import in_parallel
 from funnelcast.sources.exports import Exports
 from funnelcast.sources.tables import table_path
 from funnelcast.sources.warehouse import RAW
-from tests.support import Crash, assert_same, at, crashing, records, stated_result
+from tests.support import Crash, assert_same, at, crashing, records, stated_result, write_table
 
 QUICK = train.TrainingOptions(BoostingSettings(max_depth=2, max_trees=2), measure_importance=False)
 
@@ -123,6 +123,17 @@ def test_every_request_is_answered_and_logged_once(spark, deployment, awkward_da
     ) == {"n_refreshes": 60}
 
 
+def test_batches_that_reuse_request_ids_are_all_logged(spark, deployment, command, tmp_path):
+    requests = [{"request_id": n, "requested_at": at(), "session_id": "s"} for n in range(5)]
+    first, second = (write_table(tmp_path / name, SCORE_REQUESTS, requests) for name in ("first", "second"))
+    for path in (first, second, first):
+        command(deployment, f"score --requests {path} --output {tmp_path}")
+    log = spark.read.parquet(str(tmp_path / "request_log"))
+    assert log.count() == log.select("call_id").distinct().count() == 10
+    command(deployment, f"dashboard --log {tmp_path}/request_log --output {tmp_path}/series")
+    assert spark.read.parquet(str(tmp_path / "series")).agg(F.max("request_rate")).first()[0] == pytest.approx(10 / 300)
+
+
 def test_the_daily_run_resumes_gates_and_feeds_live_scoring(spark, awkward_data, command, tmp_path):
     workspace, options = workspace_with_raw_tables(spark, awkward_data), daily.DailyOptions(QUICK, drift_share=0.1)
     with pytest.raises(GateFailed, match="drifted"):

@@ -1,19 +1,23 @@
 """The properties that keep plans balanced and lean on a cluster."""
 
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
+from funnelcast.jobs.workspace import Workspace
 from funnelcast.model.split import older_and_newer
 from funnelcast.operators import expand, lookup
 from funnelcast.operators import running as R
+from funnelcast.plans.feature_views import ROW_TIME, SESSION_VIEW
 from funnelcast.queries import events, service, warehouse
 from funnelcast.schemas import FEATURE_ROWS
 from funnelcast.sources import files, scratch
 from funnelcast.sources.tables import read_table
-from tests.support import plan_of, read_plan_field, settings
+from funnelcast.sources.warehouse import MARTS
+from tests.support import assert_same, plan_of, read_plan_field, recorded_work, settings
 
 N_ROWS = 900_000
 
@@ -63,12 +67,28 @@ def test_a_hot_key_is_split_in_a_lookup_against_an_aggregate(spark, skewed):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_key_filter_loses_no_match_even_when_it_is_overfull(spark, skewed, monkeypatch):
-    wanted = spark.range(0, 9_000, 10).select(F.col("id").cast("string").alias("key"))
-    expected = skewed.join(wanted, "key").count()
-    assert lookup.having_key(skewed, wanted, "key").count() == expected
-    monkeypatch.setattr(lookup, "FILTER_WORDS", 4)
-    assert lookup.having_key(skewed, wanted, "key").count() == expected
+@pytest.mark.parametrize(("n_wanted", "broadcast_bytes"), [(0, 10**6), (3, 10**6), (300, 10**6), (9_000, 0)])
+def test_a_key_filter_loses_no_match_however_many_are_wanted(spark, monkeypatch, n_wanted, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    keys = spark.range(20_000).select("id", F.col("id").cast("string").alias("key"))
+    stored = keys.withColumn(lookup.SLOT, F.when(F.col("id") % 7 > 0, lookup.key_slot("key")))
+    assert lookup.having_key(keys.where(F.col("id") < n_wanted), "key")(stored).count() == n_wanted
+
+
+def test_one_day_of_materialization_reads_little_of_a_two_year_mart(spark, workspace, tmp_path):
+    n_rows, view, end = 730 * 720, SESSION_VIEW, datetime(1971, 1, 1)
+    time = F.timestamp_seconds(F.col("id") * 7919 % n_rows * 120)
+    columns = {column.name: (F.col("id") % 1000).cast(column.dataType) for column in view.schema} | {ROW_TIME: time}
+    rows = spark.range(n_rows, numPartitions=4).withColumns(columns)
+    workspace.warehouse.replace(MARTS, view.mart, rows, order=ROW_TIME)
+    mart = workspace.warehouse.table(MARTS, view.mart)
+    workspace.store.materialize(view, mart.limit(0), end - timedelta(days=1))
+
+    with recorded_work(spark, tmp_path) as work:
+        workspace.store.materialize(view, mart, end)
+    assert 720 <= sum(work.read_by_task) < n_rows / 50
+    that_day = rows.where(F.unix_seconds(ROW_TIME).between(364 * 86_400 + 1, 365 * 86_400))
+    assert_same(workspace.store.read(view).select(*view.schema.names), view.latest_rows(that_day))
 
 
 def test_one_row_with_very_many_copies_is_repeated_by_many_tasks(spark):
@@ -107,3 +127,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert scratch.shared_folder(configured) == "hdfs:///shared"
+
+
+def test_a_cluster_refuses_a_workspace_on_each_machines_own_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(InvalidInput, match="own disk"):
+        Workspace(spark, "workspace")
+    with pytest.warns(UserWarning, match="mounted on every machine"):
+        Workspace(spark, str(tmp_path))

@@ -5,19 +5,45 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput, MissingInput
 from funnelcast.functions.times import HOUR
 from funnelcast.model.boosting import fit
-from funnelcast.plans.feature_views import SESSION_VIEW
+from funnelcast.plans.feature_views import PARENT_VIEWS, SESSION_VIEW
 from funnelcast.plans.funnel import STATE_COLUMNS
-from funnelcast.schemas import DRIFT_BASELINE, FEATURE_ROWS, LABEL, MESSAGES, REQUEST_LOG, SCHEMAS, STORE_REPLIES
+from funnelcast.schemas import (
+    DRIFT_BASELINE,
+    FEATURE_ROWS,
+    IDS,
+    LABEL,
+    MESSAGES,
+    REQUEST_LOG,
+    SCHEMAS,
+    SCORE_REQUESTS,
+    STORE_REPLIES,
+)
 from funnelcast.sources.tables import stream_parquet, table_path
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming import expiry, outcomes, progress, sessions, visits, windows
 from funnelcast.streaming.consumer import ConsumerRun, read_appended
+from funnelcast.streaming.requests import serve_requests
 from funnelcast.streaming.runner import StreamRun, run_stream
-from tests.support import Crash, arrow_table, assert_rows, assert_same, at, crashing, frame, message, stated_result
+from tests.carts import cancelling_session, refunded_session
+from tests.support import (
+    Crash,
+    arrow_table,
+    assert_rows,
+    assert_same,
+    at,
+    crashing,
+    frame,
+    message,
+    recorded_work,
+    records,
+    settings,
+    stated_result,
+)
 
 
 def stream_of(spark, folder, name, batches):
@@ -50,8 +76,8 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def crash_before_second_write(table_name, method="upsert"):
-    return crashing(VersionedTable, method, lambda table, *_: Path(table.path).name == table_name and table.exists())
+def crash_before_second_write(table_name):
+    return crashing(VersionedTable, "upsert", lambda table, *_: Path(table.path).name == table_name and table.exists())
 
 
 def crash_after_second_write(table_name):
@@ -65,6 +91,11 @@ def crash_after_second_write(table_name):
     return crashing(VersionedTable, "upsert", wrote)
 
 
+def save_small_model(spark, workspace):
+    examples = frame(spark, SCHEMAS[FEATURE_ROWS], [{"session_id": str(label), LABEL: label} for label in (0, 1)])
+    fit(examples).model.save(spark, workspace.model_folder)
+
+
 def test_session_state_updates_and_quarantine(spark, awkward_data, in_three_batches, run, output, workspace):
     arguments = in_three_batches(MESSAGES, "log_offset"), run, workspace.store, {output: sessions.change_log}
     with crash_before_second_write("sessions"):
@@ -79,14 +110,118 @@ def test_session_state_updates_and_quarantine(spark, awkward_data, in_three_batc
     assert sessions.track_sessions(*arguments) == report
 
 
+@pytest.mark.parametrize(
+    ("session", "n_batches", "partitions"),
+    [(cancelling_session, 1, 8), (cancelling_session, 3, 3), (refunded_session, 3, 8)],
+)
+def test_carts_equal_a_plain_loop_whatever_the_batches(spark, tmp_path, run, output, session, n_batches, partitions):
+    messages, carts = session()
+    size = len(messages) // n_batches + 1
+    batches = [arrow_table(SCHEMAS[MESSAGES], messages[n * size : (n + 1) * size]) for n in range(n_batches)]
+    with settings(spark, shuffle__partitions=partitions):
+        sessions.track_sessions(stream_of(spark, tmp_path, MESSAGES, batches), run, None, {output: sessions.change_log})
+    updates = records(read_appended(spark, output, sessions.UPDATE).orderBy("log_offset"))
+    assert [row["session_cart_value"] for row in updates] == carts
+
+
+def test_a_backlog_in_any_order_is_committed_in_bounded_steps(spark, tmp_path, output):
+    kinds = ["page_view"] * 10 + ["wave"] * 12 + ["page_view"] * 18
+    backlog = arrow_table(SCHEMAS[MESSAGES], [message(n, "s", kind, at()) for n, kind in enumerate(kinds)][::-1])
+    run = ConsumerRun(str(tmp_path / "checkpoint"), step_messages=10)
+    arguments = stream_of(spark, tmp_path, MESSAGES, [backlog]), run, None, {output: sessions.change_log}
+    with crash_before_second_write("sessions"):
+        sessions.track_sessions(*arguments)
+    assert VersionedTable(spark, run.path("sessions")).notes["n_events"] == 10
+
+    assert sessions.track_sessions(*arguments) == sessions.ConsumerReport(28, 1)
+    views = read_appended(spark, output, sessions.UPDATE).select("session_page_views", "log_offset")
+    assert_rows(views, enumerate([*range(10), *range(22, 40)], 1))
+    assert_rows(spark.read.parquet(run.quarantine_path).select("log_offset"), [(n,) for n in range(10, 22)])
+
+
+def test_an_offset_that_arrives_too_late_for_its_session_is_refused(spark, tmp_path, run):
+    arrivals = [(5, "s"), (4, "other"), (3, "s")]
+    batches = [arrow_table(SCHEMAS[MESSAGES], [message(*arrival, "page_view", at())]) for arrival in arrivals]
+    with pytest.raises(InvalidInput, match="Offset 3 of session 's' arrived after its offset 5"):
+        sessions.track_sessions(stream_of(spark, tmp_path, MESSAGES, batches), run)
+
+
+def test_a_small_batch_reads_and_shuffles_little_of_a_large_state(spark, tmp_path, run, output, workspace):
+    n_stored = 1_000_000
+
+    def stored(schema):
+        number = F.col("id").cast("int")
+        return spark.range(n_stored, numPartitions=4).select(*(number.cast(c.dataType).alias(c.name) for c in schema))
+
+    state = run.state_table(spark, "sessions", sessions.SESSION_STATE)
+    state.upsert(stored(sessions.SESSION_STATE), {"n_sessions": n_stored})
+    workspace.store.backfill(PARENT_VIEWS[0], stored(PARENT_VIEWS[0].schema).withColumn("order_id", F.lit("o")))
+    save_small_model(spark, workspace)
+    batch = [message(n_stored + n, str(n), "page_view", at(), customer_id=str(n), seller_id="v") for n in range(10)]
+    messages = stream_of(spark, tmp_path, MESSAGES, [arrow_table(SCHEMAS[MESSAGES], batch)])
+
+    with recorded_work(spark, tmp_path) as work, settings(spark, autoBroadcastJoinThreshold=-1):
+        report = sessions.score_live(messages, run, workspace.model_folder, workspace.store, output)
+    assert report.active_sessions == n_stored
+    scores = read_appended(spark, output, sessions.LIVE_SCORE).select("user_total_orders", "session_page_views")
+    assert_rows(scores, [(n + 0.0, n + 1.0) for n in range(10)])
+    assert sum(work.read_by_task) < n_stored / 10 and work.rows_shuffled < 1_000
+
+
+@pytest.mark.parametrize("delays", [{MESSAGES: 1}, {SCORE_REQUESTS: 2}], ids=["requests first", "events first"])
+def test_a_request_sees_the_state_pushed_by_its_own_time(spark, tmp_path, run, output, workspace, delays):
+    def view(offset, session, minute):
+        return message(offset, session, "page_view", at(), received=at(minutes=minute), seller_id="live")
+
+    def request(number, session, minute, **more):
+        return {"request_id": number, "session_id": session, "requested_at": at(minutes=minute), **more}
+
+    batches = {
+        MESSAGES: [[view(1, "s", 10), view(2, "other", 30)], [view(3, "s", 20), view(4, "s", 25)]],
+        SCORE_REQUESTS: [
+            [
+                *(request(minute, "s", minute) for minute in (9, 10, 29, 30)),
+                request(1, "other", 29),
+                request(2, "s", 40, features={"session_page_views": 99.0}),
+            ]
+        ],
+    }
+    messages, requests = (
+        stream_of(spark, tmp_path, name, [arrow_table(SCHEMAS[name], b) for b in [[]] * delays.get(name, 0) + own])
+        for name, own in batches.items()
+    )
+    initial = {**dict.fromkeys(IDS, "stored"), "session_id": "s", "event_timestamp": at(), "session_page_views": 7}
+    workspace.store.backfill(SESSION_VIEW, frame(spark, SESSION_VIEW.schema, [initial]))
+    arguments = requests, messages, run, workspace.model_folder, workspace.store, output
+    with pytest.raises(MissingInput, match="Trained model"):
+        serve_requests(*arguments)
+    save_small_model(spark, workspace)
+    with crash_before_second_write("responses"):
+        serve_requests(*arguments)
+
+    assert_rows(
+        serve_requests(*arguments).select("request_id", "state_offset", "session_page_views", "seller_id", "missing"),
+        [
+            (9, None, 7.0, "stored", ""),
+            (10, 1, 1.0, "live", ""),
+            (29, 1, 1.0, "live", ""),
+            (30, 4, 3.0, "live", ""),
+            (1, None, None, None, "customer_id, product_id, seller_id"),
+            (2, None, 99.0, None, ""),
+        ],
+    )
+    log = VersionedTable(spark, f"{output}/request_log").read().selectExpr("call_id", "probability IS NULL")
+    assert_rows(log, [(number, number == 1) for number in (1, 2, 9, 10, 29, 30)])
+    assert_rows(workspace.store.read(SESSION_VIEW).select("session_id", "session_page_views"), [("s", 3), ("other", 1)])
+
+
 def test_scores_and_rejects_are_written_once_even_if_a_restart_stops_sooner(spark, tmp_path, run, output, workspace):
     kinds = ["page_view", "page_view", "wave", "purchase"]
     batch = arrow_table(SCHEMAS[MESSAGES], [message(n, "s", kind, at(), seller_id="v") for n, kind in enumerate(kinds)])
     messages, targets = stream_of(spark, tmp_path, MESSAGES, [batch]), (workspace.model_folder, workspace.store, output)
     with pytest.raises(MissingInput, match="Trained model"):
         sessions.score_live(messages, run, *targets)
-    examples = frame(spark, SCHEMAS[FEATURE_ROWS], [{"session_id": str(label), LABEL: label} for label in (0, 1)])
-    fit(examples).model.save(spark, workspace.model_folder)
+    save_small_model(spark, workspace)
 
     with crashing(VersionedTable, "upsert", lambda table, *_: Path(table.path).name == "sessions"):
         sessions.score_live(messages, run, *targets)
@@ -107,11 +242,23 @@ def test_a_strict_consumer_applies_nothing_of_a_batch_with_a_reject(spark, tmp_p
 
 def test_runs_expire_and_their_state_is_released(spark, awkward_data, in_three_batches, run, output):
     messages = in_three_batches(MESSAGES, "log_offset")
-    with crash_before_second_write("open_runs", "replace"):
+    with crash_before_second_write("open_runs"):
         expiry.track_runs(messages, run, output)
     expected = stated_result(awkward_data, "stream_session_expiry")
     assert_same(expiry.track_runs(messages, run, output), expected)
-    assert 0 < VersionedTable(spark, run.path("open_runs")).read().count() < expected.num_rows / 10
+    clocks = [row["clock"] for row in records(VersionedTable(spark, run.path("open_runs")).read())]
+    assert 0 < len(clocks) < expected.num_rows and max(clocks) - min(clocks) <= 6 * HOUR
+
+
+def test_runs_follow_a_clock_that_never_steps_back(spark, tmp_path, run, output):
+    arrivals = [[(1, "s", 0), (2, "s", 6), (3, "other", 13)], [(4, "s", 7), (5, "s", 19), (6, "s", 20)]]
+    batches = [
+        arrow_table(SCHEMAS[MESSAGES], [message(n, session, "page_view", at(hours=hour)) for n, session, hour in batch])
+        for batch in arrivals
+    ]
+    runs = expiry.track_runs(stream_of(spark, tmp_path, MESSAGES, batches), run, output)
+    assert_rows(runs.select("first_offset", "n_events"), [(1, 2), (3, 1), (4, 3)])
+    assert_rows(VersionedTable(spark, run.path("open_runs")).read().select("first_offset"), [(4,)])
 
 
 def test_progress_continues_after_a_stop_inside_a_batch(awkward_data, in_three_batches, run, output):
