@@ -32,7 +32,7 @@ from funnelcast.llm.components import connected_components, with_component
 from funnelcast.llm.joins import id_filter, split_join
 from funnelcast.llm.tiles import Tile, compare_in_tiles
 from funnelcast.llm.words import mix, split_words, text_bytes
-from funnelcast.llm.workers import as_lists, from_texts
+from funnelcast.llm.workers import as_lists, from_texts, valid_text
 from funnelcast.sources.scratch import checkpoint
 
 # A block of a tile holds about this many shingles, counting each document's signature as some more.
@@ -200,7 +200,7 @@ def near_duplicates(
     null component. Rows that share an id are one document, linked wherever any of its texts is. Texts of any length
     are compared whole, other columns are ignored, and no rows give no rows.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    documents = documents.select(F.col("doc_id").cast("long"), valid_text())
     sketched = documents.withColumn("sketch", from_texts(documents, minhash.sketches, _SKETCH))
     sketches = checkpoint(sketched.select("doc_id", F.xxhash64("text").alias("text_hash"), "sketch.*"))
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

@@ -23,7 +23,7 @@ from funnelcast.errors import InvalidInput
 from funnelcast.llm.joins import split_join
 from funnelcast.llm.tokenizer import ID_TYPE, Tokenizer
 from funnelcast.llm.words import bounds_of, owners
-from funnelcast.llm.workers import ship_library, slices
+from funnelcast.llm.workers import ship_library, slices, valid_text
 from funnelcast.operators.expand import repeat_rows
 from funnelcast.sources.scratch import checkpoint
 
@@ -79,7 +79,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: Tokenizer, max_tokens: int,
                 yield pieces_of(batch["doc_id"][done:], texts)
                 done += len(texts)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

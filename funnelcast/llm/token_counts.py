@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.tokenizer import Tokenizer
 from funnelcast.llm.words import bounds_of
-from funnelcast.llm.workers import from_texts, ship_library, slices
+from funnelcast.llm.workers import from_texts, ship_library, slices, valid_text
 
 # The table has four slots of eight bytes per entry: 4 MiB, whatever the size of the corpus.
 TABLE_ENTRIES = 2**17
@@ -78,7 +78,7 @@ def frequent_lengths(documents: DataFrame, tokenizer: Tokenizer, entries: int =
         summaries = (_summarise(shared.value, texts) for batch in batches for texts in slices(batch["text"]))
         yield pa.record_batch({"summary": [reduce(merge, summaries, _NOTHING).tobytes()]})
 
-    summaries = documents.select(F.col("text").cast("string")).mapInArrow(summarise_task, "summary binary")
+    summaries = documents.select(valid_text()).mapInArrow(summarise_task, "summary binary")
     parsed = summaries.rdd.map(lambda row: np.frombuffer(row.summary, _SUMMARY))
     return LengthTable(parsed.treeAggregate(_NOTHING, merge, merge, depth=3))
 

@@ -41,6 +41,11 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def valid_text() -> Column:
+    """The ``text`` column, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with nulls made empty."""
     texts = texts.fill_null("")
@@ -59,7 +64,7 @@ def from_texts(documents: DataFrame, compute: Callable[[pa.Array], pa.Array], da
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts)])
 
-    return F.arrow_udf(over_texts, data_type)(F.col("text").cast("string"))
+    return F.arrow_udf(over_texts, data_type)(valid_text())
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

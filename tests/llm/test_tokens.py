@@ -87,6 +87,13 @@ def test_counts_are_exact_and_shuffle_nothing(spark):
     assert "Exchange" not in plan_of(counted)
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    # The text is deliberately corrupted for the test.
+    broken = spark.sql("SELECT string(X'61FF2062') AS text")
+    expected = len(library_encoder(COUNTING_TOKENIZER)("a\ufffd b"))
+    assert_rows(count_tokens(broken, loaded(COUNTING_TOKENIZER)).drop("text"), [(4, expected)])
+
+
 def test_best_fit_takes_the_tightest_sequence_within_every_limit():
     def sequences(lengths, **limits):
         return best_fit(np.array(lengths), Capacity(tokens=10, **limits))[0].tolist()
