@@ -3,7 +3,7 @@
 1. A document's signature is the minimum of each of many universal hash functions over its word shingles.
    Documents with equal shingle sets become one node at once.
 2. Nodes that agree on a whole band of the signature share a bucket.
-3. The members of each bucket are compared with its lowest node. That settles a group of copies in linear time.
+3. The members of each bucket are compared with its most central one. That settles a group of copies in linear time.
 4. Where a bucket still spans several components, those outside its largest one are compared with all the others.
    No candidate pair that could join two components is left out, however large the bucket.
 5. A comparison first verifies the signatures and then confirms the link on the full shingle sets.
@@ -23,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
@@ -139,10 +139,16 @@ class MinHash:
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """The members of every bucket that has several, each with the bucket's lowest node as its ``pivot``."""
+    """The members of every bucket that has several, each with the total size of all such buckets that it is in."""
     entries = sets.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return split_join(entries, pivots.where("size > 1").drop("size"), "bucket")
+    shared = split_join(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    return shared.select("node", "band", "bucket", F.sum("count").over(Window.partitionBy("node")).alias("company"))
+
+
+def _with_pivots(entries: DataFrame) -> DataFrame:
+    """A bucket's ``pivot`` is the member with the most company: the original, if the others are its variants."""
+    pivots = entries.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("pivot"))
+    return split_join(entries.drop("company"), pivots, "bucket")
 
 
 def _candidate_texts(documents: DataFrame, sets: DataFrame, entries: DataFrame, minhash: MinHash) -> DataFrame:
@@ -180,7 +186,7 @@ def _unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(documents: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    entries = checkpoint(_shared_buckets(sets))
+    entries = checkpoint(_with_pivots(checkpoint(_shared_buckets(sets))))
     candidates = checkpoint(_candidate_texts(documents, sets, entries, minhash))
 
     def links_within(groups: DataFrame) -> DataFrame:
