@@ -36,6 +36,7 @@ from funnelcast.operators.ranks import first_per_key
 from funnelcast.sources.scratch import checkpoint
 
 WINDOW_WORDS = 8
+STRETCH_WINDOWS = 32
 THRESHOLD = 0.7
 
 # Training sees at most this many whole documents of each kind.
@@ -99,11 +100,18 @@ class Dictionaries:
         return ordinary - toxic
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many of its windows reach each saving, as counts and as shares, and how many it has."""
-        savings = [self.savings(_windows(codes)) for codes in _spell(texts)]
-        reached = np.array([(saved[:, None] >= _SAVINGS).sum(axis=0) for saved in savings])
-        n_windows = np.array([[len(saved)] for saved in savings])
-        return np.hstack([np.log1p(reached), 4 * np.sqrt(reached / (n_windows + 4)), np.log1p(n_windows) / 4])
+        return np.array([_evidence(self.savings(_windows(codes))) for codes in _spell(texts)])
+
+
+def _evidence(savings: np.ndarray) -> np.ndarray:
+    """How many windows reach each saving in a text's worst stretch, their share of all, and the stretch's length.
+
+    So a toxic passage counts as much in a book as on a page.
+    """
+    reached = np.cumsum(np.append(0, savings)[:, None] >= _SAVINGS, axis=0)
+    stretch = min(STRETCH_WINDOWS, len(savings))
+    worst = (reached[stretch:] - reached[: len(reached) - stretch]).max(axis=0)
+    return np.hstack([np.log1p(worst), 2 * np.sqrt(reached[-1] / (len(savings) + 4)), np.log1p(stretch) / 4])
 
 
 @dataclass(frozen=True)

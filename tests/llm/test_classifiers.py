@@ -81,7 +81,7 @@ def test_toxic_words_are_learned_and_copies_teach_nothing(spark):
 
     clean = [*(prose(r, size) for size in (5, 50, 500, 100_000)), "marigold " * 5 + prose(r, 50), *ODD_TEXTS]
     toxic = [insulting(r, prose(r, size)) for size in (40, 400, 100_000)]
-    toxic += [f"“ZOUNDERISH” {prose(r, 30)} zounderly! {prose(r, 20)}", f"{prose(r, 2_000)} {toxic[1]}"]
+    toxic += [f"“ZOUNDERISH” {prose(r, 30)} zounderly! {prose(r, 20)}", f"{prose(r, 50_000)} {toxic[1]}"]
     unseen = with_clashes(documents(spark, clean + toxic), "score")
     assert [score >= 0.7 for score in scores_of(score_toxicity(unseen, model))] == [t in toxic for t in clean + toxic]
     assert_same(drop_toxic(unseen.union(unseen), model), unseen.union(unseen).where(F.col("doc_id") < len(clean)))
