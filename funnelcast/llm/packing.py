@@ -42,7 +42,7 @@ class Capacity:
     """
 
     tokens: int = 2048
-    documents: int = 128
+    documents: int = 512
     attention: float = 1.0
     weights: tuple[float, float, float] = (1.0, 1e-4, 1e-5)
 
