@@ -28,6 +28,50 @@ TRAINING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 0
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
 MIXED_TOKEN_SHARE = 0.5
 
+# What the two searches for duplicates return, stated in DuckDB SQL with no thought for scale. The tests compare them.
+TEXT_DUPLICATES_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), sets AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+        if(len(words) < 2, words, list_distinct([pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:])]))
+            AS shingles,
+        len(shingles) AS n_shingles
+    FROM lowered
+), members AS (
+    SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT one.doc_id AS one, other.doc_id AS other
+    FROM members one JOIN members other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 80 * (one.n_shingles + other.n_shingles - count(*))
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sets JOIN reach USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS (
+    SELECT one.vec_id AS one, other.vec_id AS other
+    FROM usable one JOIN usable other ON one.vec_id <> other.vec_id
+    WHERE list_cosine_similarity(one.vector, other.vector) >= 0.95
+), reach(vec_id, reached) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, other FROM reach JOIN links ON one = reached
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links, min(reached) AS component_id,
+    vec_id = min(reached) AS kept
+FROM reach
+GROUP BY vec_id
+"""
+
 
 class HeldOut(NamedTuple):
     """The fold of documents whose labels a classifier never sees, so that its scores can be judged on them."""

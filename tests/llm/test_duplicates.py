@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,14 +14,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelcast.errors import InvalidInput
-from funnelcast.llm import joins
+from funnelcast.llm import joins, queries
 from funnelcast.llm.components import connected_components
 from funnelcast.llm.embedding_dedup import cells_to_enter, near_duplicate_vectors
 from funnelcast.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from funnelcast.llm.tiles import compare_in_tiles
 from funnelcast.llm.words import split_words
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, split, with_clashes
-from tests.support import assert_rows, frame, records
+from tests.support import assert_rows, assert_same, frame, records
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -140,6 +141,21 @@ def test_a_vector_enters_another_cell_only_near_the_border():
     assert enters.tolist() == [[False, True], [True, True], [True, False]]
 
 
+@pytest.mark.parametrize(
+    "query, table, statement",
+    [
+        (queries.text_duplicates, "documents", queries.TEXT_DUPLICATES_SQL),
+        (queries.embedding_duplicates, "embeddings", queries.EMBEDDING_DUPLICATES_SQL),
+    ],
+    ids=["texts", "embeddings"],
+)
+def test_duplicates_in_the_sample_tables_equal_their_sql(spark, sample_data, query, table, statement):
+    folder = sample_data / "sf0.01"
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        assert_same(query(spark, str(folder)), connection.sql(statement).to_arrow_table())
+
+
 def test_no_rows_give_no_rows(spark):
     assert_rows(near_duplicates(documents(spark, [])), [])
     assert_rows(near_duplicate_vectors(frame(spark, VECTORS, [])), [])
