@@ -59,9 +59,14 @@ def build_session_file(spark: SparkSession, recipe: SessionRecipe, path: str) ->
             table: require_columns(export.rows, STAGING_MODELS[table].columns.names, recipe.exports.paths[table])
             for table, export in exports.items()
         }
-        if n_unparsed := count_unparsed_times(raw, strict=recipe.strict):
+        staged = [STAGING_MODELS[table].apply(raw[table]) for table in ORDER_TABLES]
+        n_unparsed, grain = in_parallel(
+            spark,
+            lambda: count_unparsed_times(raw, strict=recipe.strict),
+            lambda: order_grain(*staged, recipe.max_orders),
+        )
+        if n_unparsed:
             log.warning("Ignoring %d orders and reviews whose time cannot be read", n_unparsed)
-        grain = order_grain(*(STAGING_MODELS[table].apply(raw[table]) for table in ORDER_TABLES), recipe.max_orders)
         sessions = overwrite(session_table(grain, recipe.abandon_ratio, recipe.seed).orderBy(*SESSION_ORDER), path)
 
     faults = {"n_unparsed_times": n_unparsed, "n_malformed_records": sum(n for _, n in exports.values())}

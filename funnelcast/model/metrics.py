@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.values import clamp, ratio_or_zero
 from funnelcast.operators import running as R
 from funnelcast.schemas import LABEL
-from funnelcast.sources.scratch import checkpoint
+from funnelcast.sources.scratch import checkpoint, known_row_count
 
 THRESHOLD = 0.5
 METRICS = ("roc_auc", "pr_auc", "log_loss", "brier", "precision", "recall", "positive_rate", "base_rate")
@@ -36,6 +36,7 @@ def _from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         counts.withColumn("_descending", -F.col("threshold")),
         by,
         ["_descending"],
+        known_row_count(counts),
         true_positives=R.total("positives"),
         false_positives=R.total("negatives"),
     )

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.times import micros
 from funnelcast.operators import running as R
-from funnelcast.sources.scratch import checkpoint
+from funnelcast.sources.scratch import checkpoint, known_row_count
 
 
 def _on_one_timeline(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], strict: bool, **measures: R.Measure
+    left: DataFrame, right: DataFrame, keys: Sequence[str], strict: bool, n_rows: int | None, **measures: R.Measure
 ) -> DataFrame:
     """Left rows with the measures of the right rows up to their ``_at``. Nulls match nothing."""
     left_turn = 0 if strict else 2
@@ -30,7 +30,7 @@ def _on_one_timeline(
     timeline = placed(left, left_turn).unionByName(
         placed(right.dropna(subset=[*keys, "_at"]), 1), allowMissingColumns=True
     )
-    measured = R.running(timeline, keys, ["_at", "_turn", "_spread"], **measures)
+    measured = R.running(timeline, keys, ["_at", "_turn", "_spread"], n_rows, **measures)
     return measured.where(F.col("_turn") == left_turn).select(*left.columns, *measures).drop("_at")
 
 
@@ -62,6 +62,7 @@ def asof_join(
         right.select(*keys, right_at.alias("_at"), candidate.alias("_candidate")),
         keys,
         strict,
+        known_row_count(left, right),
         match=R.smallest("_candidate"),
     )
     match = F.col("match.row")
@@ -78,13 +79,13 @@ def totals_before(
 
     ``left`` is scanned several times. ``right`` is read once, and reduced to a row per key and instant.
     """
-    per_instant = right.groupBy(*keys, F.unix_micros(right_time).alias("_at")).agg(
-        *(F.sum(value).alias(f"_new_{name}") for name, value in values.items())
-    )
+    sums = (F.sum(value).alias(f"_new_{name}") for name, value in values.items())
+    per_instant = checkpoint(right.groupBy(*keys, F.unix_micros(right_time).alias("_at")).agg(*sums))
     return _on_one_timeline(
         left.withColumn("_at", F.unix_micros(left_time)),
-        checkpoint(per_instant),
+        per_instant,
         keys,
         strict=True,
+        n_rows=known_row_count(left, per_instant),
         **{name: R.total(f"_new_{name}") for name in values},
     )

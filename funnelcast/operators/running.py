@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from funnelcast.operators.projection import computed_once
+from funnelcast.sources.scratch import known_row_count
 
 PIECE = "_piece"
 
@@ -146,13 +147,14 @@ def _piece_size(rows: DataFrame, n_rows: int) -> int:
     return max(2, n_rows // max(n_pieces, MIN_PIECES))
 
 
-def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pieces:
+def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Pieces:
     """Cut every key that has more rows than one piece should. No ``keys`` means one order over all rows.
 
     ``order`` is ascending with nulls first, and must tell a key's rows apart. A null key is a key like any
-    other. ``rows`` are scanned several times, so they should come from a table or a checkpoint.
+    other. ``rows`` are scanned several times, so they should come from a table or a checkpoint. An estimate of
+    ``n_rows`` saves one of the scans.
     """
-    n_rows = rows.count()
+    n_rows = n_rows or known_row_count(rows) or rows.count()
     # A key's first piece is numbered by its hash, halved to leave room for counting on. Sorting by that number
     # is much faster than by ids that all begin alike. Keys that share it merely share their cuts.
     first_piece = F.shiftright(F.xxhash64(F.lit(0), *keys), 1)
@@ -194,6 +196,8 @@ def _count_cuts_passed(placed: DataFrame, is_cut: Column, cuts: Sequence[str]) -
     return found.withColumn(PIECE, F.col("_found"))
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None, /, **measures: Measure
+) -> DataFrame:
     """``rows`` with one running column per measure. See :func:`cut_into_pieces` for the arguments."""
-    return cut_into_pieces(rows, keys, order).running(**measures).rows.drop(PIECE)
+    return cut_into_pieces(rows, keys, order, n_rows).running(**measures).rows.drop(PIECE)

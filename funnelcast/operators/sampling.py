@@ -49,7 +49,7 @@ def weighted_draws(rows: DataFrame, key: str, weight: str, ratio: float, seed: i
         share = F.try_divide(length.cast("double"), F.lit(total))
         return F.least(F.floor(share * n_draws + phase), F.lit(n_draws))
 
-    ends = R.running(laid_out, [], ["_place", key], _end=R.total("_length"))
+    ends = R.running(laid_out, [], ["_place", key], n_rows, _end=R.total("_length"))
     first_draw = points_before(F.col("_end") - F.col("_length"))
     return ends.select(
         *rows.columns,

@@ -8,14 +8,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
 from funnelcast.sources.files import OwnFolder, absolute
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_written: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _application_lock = Lock()
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -77,9 +82,16 @@ def checkpoint(rows: DataFrame, session: SparkSession | None = None) -> DataFram
 
     They are written as Parquet because the later passes mostly need a count or a few columns.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    path, written = scratch_path(rows.sparkSession, "rows"), Observation()
+    rows.observe(written, F.expr("count(*) AS n_rows")).write.options(**_WITHOUT_MARKER).parquet(path)
+    stored = (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _written[stored] = written
+    return stored
+
+
+def known_row_count(*tables: DataFrame) -> int | None:
+    """The rows of all ``tables`` together, as counted while they were written, if they are all checkpoints."""
+    return sum(_written[table].get["n_rows"] for table in tables) if all(map(_written.get, tables)) else None
 
 
 @contextmanager

@@ -113,6 +113,12 @@ def test_each_payload_is_parsed_once(spark, awkward_data):
     assert plan_of(events.decode_events(spark, awkward_data)).count("from_json") == 1
 
 
+def test_a_checkpoint_is_counted_while_it_is_written(spark):
+    three, none = scratch.checkpoint(spark.range(3)), scratch.checkpoint(spark.range(3).limit(0))
+    assert (scratch.known_row_count(three, three), scratch.known_row_count(none)) == (6, 0)
+    assert scratch.known_row_count(three, three.where("id > 0")) is None
+
+
 def test_checkpoints_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch.scratch_scope():
         (path, *_) = scratch.checkpoint(spark.range(3)).inputFiles()
