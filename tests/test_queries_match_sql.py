@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from funnelcast.queries import sql
+from funnelcast.model.classifier import PROBABILITY
+from funnelcast.queries import serving, sql
 from funnelcast.queries.catalog import ready_made_queries
 from tests.support import assert_same, recorded_work, stated_result
 
@@ -35,6 +36,12 @@ def test_query_matches_its_sql(outcomes, awkward_data, name):
     assert_same(outcomes.rows[name].result(), expected)
 
 
+def test_served_requests_have_the_inputs_that_sql_gives(spark, awkward_data):
+    responses = serving.stream_request_scoring(spark, awkward_data)
+    assert_same(responses.drop(PROBABILITY, "will_purchase"), stated_result(awkward_data, "inputs_at_request_time"))
+    assert responses.where(f"({PROBABILITY} IS NULL) = (status = 'ok')").isEmpty()
+
+
 def test_no_executed_plan_pairs_all_rows_or_calls_python_row_by_row(outcomes):
     outcomes.finish()
     assert "Exchange" in outcomes.work.operators
