@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.functions.values import clamp
 from funnelcast.llm.joins import split_join
 from funnelcast.llm.workers import ship_library
 
@@ -38,9 +39,11 @@ class Tile(NamedTuple):
 
 
 def _deal_into_tiles(members: DataFrame, payloads: DataFrame, block_weight: int) -> DataFrame:
+    probe_weight = F.sum(F.when(F.col("is_probe"), F.col("weight")))
+    # Every block of members needs a copy of the probes. The fewer those are, the finer the members can be dealt out.
+    member_block = clamp(4 * probe_weight, block_weight / 8, block_weight)
     shapes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("is_probe"), F.col("weight"))) / block_weight).alias("height"),
-        F.ceil(F.sum("weight") / block_weight).alias("width"),
+        F.ceil(probe_weight / block_weight).alias("height"), F.ceil(F.sum("weight") / member_block).alias("width")
     )
     placed = split_join(members, shapes.where("height > 0"), "group").withColumns(
         {
@@ -85,7 +88,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """The rows of whole numbers that ``compare`` returns for all tiles.
 
-    ``members`` has a ``group``, a ``node``, ``is_probe`` and a positive ``weight``; a block holds about
+    ``members`` has a ``group``, a ``node``, ``is_probe`` and a positive ``weight``; a block holds up to about
     ``block_weight``. ``payloads`` has what there is to compare for each ``node``. Further columns of both reach
     the tile.
     """
