@@ -43,7 +43,10 @@ KEYWORDS = (
 
 
 class Rule(NamedTuple):
-    """A licence, by its SPDX name if it has one, and the sentences that state it, in order. ``?`` means optional."""
+    """A licence, by its SPDX name if it has one, and the sentences that state it, in order.
+
+    Any sentence but the last can be marked as optional by a ``?``.
+    """
 
     licence: str
     category: str
@@ -122,13 +125,16 @@ NAMED_LICENCES = {
 # What comes before the name in a notice that grants a licence, as opposed to a mention or a denial.
 GRANT = (
     "(?:(?<!not |never |no longer |not be )"
-    "(?:licensed|released|distributed|published|available|provided|modify it) under"
+    "(?:licensed|released|distributed|published|available|provided|modify it|this file to you) under"
     "|subject to|governed by|spdx license identifier|^ license)"
     "(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?"
 )
 
+# The identifier of any other sentence that speaks of a licence or of copyright.
+UNKNOWN = "unknown"
+
 SENTENCES = {
-    "copyright": r"copyright (?:c |copyright )?\d{4}",
+    "copyright": r"copyright (?:c|copyright|\d{4})",
     "rights-reserved": "all rights reserved",
     "or-later": "or (?:at your option )?(?:any )?later",
     "no-copying": "(?:no part of this .{1,60} may|may not) be (?:reproduced|copied)",
@@ -159,7 +165,7 @@ RULES = (
     Rule("ISC", PERMISSIVE, "isc-grant"),
     Rule("Zlib", PERMISSIVE, "as-is no-liability? zlib-grant"),
     Rule("Unlicense", PUBLIC_DOMAIN, "public-domain unlicense-grant"),
-    Rule("Apache-2.0", PERMISSIVE, "under:Apache-2.0? under:Apache? apache-compliance apache-address"),
+    Rule("Apache-2.0", PERMISSIVE, "under:Apache-2.0? under:Apache? apache-compliance unknown? apache-address"),
     *(
         Rule(f"{licence}-or-later", named.category, f"under:{licence} or-later")
         for licence, named in _gnu_licences().items()

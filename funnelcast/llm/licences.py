@@ -14,11 +14,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.licence_catalogue import CATEGORIES, GRANT, KEYWORDS, NAMED_LICENCES, RULES, SENTENCES, Rule
+from funnelcast.llm.licence_catalogue import (
+    CATEGORIES,
+    GRANT,
+    KEYWORDS,
+    NAMED_LICENCES,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+    Rule,
+)
 
 # A full stop before a digit, as in "v. 2.0", ends no sentence. Nor does a single line break, but a blank line does.
 _SENTENCE_END = r"[.!?]\s++(?!\d)|\n[ \t\r#*/;]*+\n"
-_UNKNOWN = "unknown"
 
 
 def _has_keyword(text: Column) -> Column:
@@ -46,7 +54,7 @@ def _identify(sentence: Column) -> Column:
 
     def or_unknown(ids: Column) -> Column:
         is_unknown = (F.size(ids) == 0) & sentence.rlike(" (licensed?|copyright) ")
-        return F.when(is_unknown, F.lit([_UNKNOWN])).otherwise(ids)
+        return F.when(is_unknown, F.lit([UNKNOWN])).otherwise(ids)
 
     return F.transform(F.array(F.sort_array(found)["id"]), or_unknown)[0]
 
@@ -59,10 +67,10 @@ def _sentence_ids(lowered: Column) -> Column:
 def _sequence_pattern(rule: Rule) -> str:
     """The rule as a pattern over identifiers that each follow a space.
 
-    A licence may open with a copyright line that reserves all rights, which then is no restriction of its own.
+    A licence may open with copyright lines that reserve all rights, which then is no restriction of its own.
     """
     steps = (f"(?: {re.escape(name.rstrip('?'))}){'?' * name.endswith('?')}" for name in rule.sentences.split())
-    return rf"(?: copyright rights-reserved)?{''.join(steps)}(?!\S)"
+    return rf"(?: copyright(?: copyright| rights-reserved| {UNKNOWN}){{1,16}})?{''.join(steps)}(?!\S)"
 
 
 def _matched_rules(sentence_ids: Column) -> Column:
@@ -73,6 +81,7 @@ def _matched_rules(sentence_ids: Column) -> Column:
                 F.lit(rule.licence).alias("licence"),
                 F.lit(CATEGORIES.index(rule.category)).alias("rank"),
                 F.lit(_sequence_pattern(rule)).alias("pattern"),
+                F.lit(rule.sentences.split()[-1]).alias("last_sentence"),
             )
             for rule in RULES
         )
@@ -81,7 +90,9 @@ def _matched_rules(sentence_ids: Column) -> Column:
     def try_rule(state: Column, rule: Column) -> Column:
         used_up = F.regexp_replace(state["rest"], rule["pattern"], F.lit(" -"))
         matched = F.struct(used_up.alias("rest"), F.array_append(state["found"], rule).alias("found"))
-        return F.when(F.rlike(state["rest"], rule["pattern"]), matched).otherwise(state)
+        # A pattern that comes from a column is compiled for every row, so a plain search goes first.
+        applies = state["rest"].contains(rule["last_sentence"]) & F.rlike(state["rest"], rule["pattern"])
+        return F.when(applies, matched).otherwise(state)
 
     sequence = F.concat(F.lit(" "), F.array_join(sentence_ids, " "))
     start = F.struct(sequence.alias("rest"), F.slice(rules, 1, 0).alias("found"))
@@ -99,7 +110,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     sentence_ids = F.transform(F.array(F.lower(F.col("text").cast("string"))), _sentence_ids)
     identified = documents.withColumn("sentence_ids", F.explode(sentence_ids))
     matched = identified.withColumn("licences", F.explode(F.array(_matched_rules(F.col("sentence_ids")))))
-    unmatched = F.when(F.size("sentence_ids") > 0, _UNKNOWN).otherwise("none")
+    unmatched = F.when(F.size("sentence_ids") > 0, UNKNOWN).otherwise("none")
     return matched.withColumns(
         {
             "licences": F.sort_array(F.array_distinct("licences.licence")),

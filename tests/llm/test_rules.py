@@ -136,6 +136,8 @@ LICENCE_CASES = [
     ("Released under the MIT License\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "non-commercial"),
     ("All rights reserved. Released under the MIT License.", ["MIT", "all-rights-reserved"], "proprietary"),
     ("© 2020 Nobody. All rights reserved. Released under the MIT License.", ["MIT"], "permissive"),
+    (f"Copyright (c) Nobody. All rights reserved. Copyright 2020 No One. {MIT}", ["MIT"], "permissive"),
+    ("Nobody licenses this file to You under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
     ("Released under the MIT License. " * 500, ["MIT"], "permissive"),
     (prose(random.Random(3), 100_000) + " ALL RIGHTS RESERVED", ["all-rights-reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
@@ -156,6 +158,7 @@ def test_licences_are_recognised_by_their_sentences_in_order(spark):
 
 def test_rules_name_only_known_sentences():
     known = {*licence_catalogue.SENTENCES, *(f"under:{name}" for name in licence_catalogue.NAMED_LICENCES)}
+    known.add(licence_catalogue.UNKNOWN)
     assert {name.rstrip("?") for rule in licence_catalogue.RULES for name in rule.sentences.split()} <= known
 
 
