@@ -98,9 +98,11 @@ def _read_as_text(spark: SparkSession, path: str, single_line: bool) -> DataFram
         # before that is taken off its last field. A quoted last field that itself ends in CR loses that one.
         options |= {"multiLine": True, "lineSep": "\n"}
     names = spark.read.csv(path, **options).columns
+    if not names or "\r" in ",".join(names)[:-1]:
+        raise InvalidInput(f"{path} must begin with a header line that ends in LF or CRLF")
     schema = struct_of(**dict.fromkeys([*names, _RECORD], TEXT))
     rows = spark.read.csv(path, schema=schema, enforceSchema=False, columnNameOfCorruptRecord=_RECORD, **options)
-    if single_line or not names or not spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+    if single_line or not spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
         return rows
     last = F.col(f"`{names[-1]}`")
     return (

@@ -159,6 +159,12 @@ def test_a_quote_that_is_not_closed_never_swallows_records(spark, tmp_path, line
         order_lines(tmp_path, f"order_id,seller_id\n{lines}").read(spark)
 
 
+@pytest.mark.parametrize("text", ["", "order_id,seller_id\ro1,a\ro2,b\r"])
+def test_an_export_without_a_header_line_is_refused(spark, tmp_path, text):
+    with pytest.raises(InvalidInput, match="header line"):
+        order_lines(tmp_path, text).read(spark)
+
+
 def test_a_single_line_export_is_split_among_tasks_and_held_to_its_word(spark, tmp_path):
     text = "order_id,seller_id\r\n" + "".join(f'o{n},"a, ""b"""\r\n' for n in range(20_000))
     with settings(spark, files__maxPartitionBytes="64k"), recorded_work(spark, tmp_path) as work:
