@@ -11,7 +11,7 @@ from funnelcast.model.metrics import classifier_metrics
 from funnelcast.operators import running as R
 from funnelcast.plans.sessions import SESSION_ORDER
 from funnelcast.schemas import LABEL
-from funnelcast.sources.scratch import checkpoint, known_row_count
+from funnelcast.sources.scratch import checkpoint, row_count
 
 REPEATS = 5
 
@@ -27,7 +27,7 @@ def permutation_importance(model: ConversionModel, test: DataFrame, seed: int =
     lot = random_bits(seed, "seating", *SESSION_ORDER).alias("_lot")
     drawn = test.select(*SESSION_ORDER, *model.features, LABEL, lot)
     rows = checkpoint(R.running(drawn, [], ["_lot", *SESSION_ORDER], _seat=R.count(inclusive=False)))
-    n_rows = F.lit(known_row_count(rows) or 1)
+    n_rows = F.lit(row_count(rows) or 1)
 
     trial = ["feature", "repeat"]
     values = [F.struct(F.lit(_NO_FEATURE).alias("feature"), F.lit(0.0).alias("_value"))] + [

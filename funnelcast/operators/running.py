@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from funnelcast.operators.projection import computed_once
-from funnelcast.sources.scratch import known_row_count
+from funnelcast.sources.scratch import row_count
 
 PIECE = "_piece"
 
@@ -154,7 +154,7 @@ def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     other. ``rows`` are scanned several times, so they should come from a table or a checkpoint. An estimate of
     ``n_rows`` saves one of the scans.
     """
-    n_rows = n_rows or known_row_count(rows) or rows.count()
+    n_rows = n_rows or row_count(rows)
     # A key's first piece is numbered by its hash, halved to leave room for counting on. Sorting by that number
     # is much faster than by ids that all begin alike. Keys that share it merely share their cuts.
     first_piece = F.shiftright(F.xxhash64(F.lit(0), *keys), 1)

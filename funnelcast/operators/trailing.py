@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.times import micros
 from funnelcast.operators import running as R
-from funnelcast.sources.scratch import known_row_count
+from funnelcast.sources.scratch import row_count
 
 
 def trailing_totals(
@@ -41,7 +41,7 @@ def trailing_totals(
         entries.unionByName(exits, allowMissingColumns=True),
         keys,
         ["_at", "_leaves", tie_break],
-        2 * (known_row_count(rows) or rows.count()),
+        2 * row_count(rows),
         **{name: R.total(f"_change_{name}", inclusive=False) for name in values},
     )
     return totals.where(~F.col("_leaves")).select(*rows.columns, *values)

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
@@ -135,19 +135,18 @@ def _read_export(spark: SparkSession, table: str, path: str, single_line: bool)
     if single_line and not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
         raise broken
     try:
-        text, found = _read_as_text(spark, path, single_line), Observation()
+        text = _read_as_text(spark, path, single_line)
         # A quote that stays open to the end of its file leaves a short record, or a last field, of several lines.
         tails = F.concat_ws("", *(F.col(f"`{name}`") for name in text.columns[-2:]))
-        rows = _typed(text.withColumn(_RUNS_ON, tails.contains("\n")), table)
-        rows = rows.observe(found, *(F.count_if(name).alias(name) for name in (_MALFORMED, _RUNS_ON)))
-        rows = checkpoint(rows.drop(_RECORD, _MALFORMED, _RUNS_ON))
+        rows = checkpoint(_typed(text.withColumn(_RUNS_ON, tails.contains("\n")), table).drop(_RECORD))
     except (Py4JJavaError, PySparkException) as error:
         if "Unescaped quote character" in str(error):
             raise broken from error
         raise
-    if found.get[_RUNS_ON] and _has_unpaired_quote(spark, path):
+    n_malformed, runs_on = rows.agg(F.count_if(_MALFORMED), F.bool_or(_RUNS_ON)).first()
+    if runs_on and _has_unpaired_quote(spark, path):
         raise broken
-    return Export(rows, found.get[_MALFORMED])
+    return Export(rows.drop(_MALFORMED, _RUNS_ON), n_malformed)
 
 
 def without_empty_text(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from funnelcast.sources.files import OwnFolder, absolute
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_COUNT_WAIT_SECONDS = 0.5
 
 _written: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -90,8 +92,23 @@ def checkpoint(rows: DataFrame, session: SparkSession | None = None) -> DataFram
 
 
 def known_row_count(*tables: DataFrame) -> int | None:
-    """The rows of all ``tables`` together, as counted while they were written, if they are all checkpoints."""
-    return sum(_written[table].get["n_rows"] for table in tables) if all(map(_written.get, tables)) else None
+    """The rows of all ``tables`` together, as counted while they were written, if they are all checkpoints.
+
+    A count arrives as a listener event, which a busy application may drop, so it is waited for only briefly.
+    """
+    counts, deadline = [_written.get(table) for table in tables], time.monotonic() + _COUNT_WAIT_SECONDS
+    if not all(counts):
+        return None
+    while not all(count._jo.future().isCompleted() for count in counts):
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.005)
+    return sum(count.get["n_rows"] for count in counts)
+
+
+def row_count(rows: DataFrame) -> int:
+    known = known_row_count(rows)
+    return rows.count() if known is None else known
 
 
 @contextmanager

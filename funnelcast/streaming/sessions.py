@@ -20,7 +20,7 @@ from funnelcast.plans.serving import missing_ids, with_parent_features
 from funnelcast.schemas import BOOLEAN, DOUBLE, FEATURES, IDS, IN_SESSION_FEATURES, LONG, TEXT, TIME, struct_of
 from funnelcast.session import in_parallel
 from funnelcast.sources.online_store import OnlineStore
-from funnelcast.sources.scratch import checkpoint, known_row_count
+from funnelcast.sources.scratch import checkpoint, row_count
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming.consumer import ConsumerRun, Step, consume
 
@@ -69,7 +69,7 @@ def advance_sessions(
         return newest
 
     newest, *_ = in_parallel(spark, publish_newest, *(partial(sink, updates) for sink in sinks))
-    n_sessions = state.notes.get("n_sessions", 0) + known_row_count(newest) - (known_row_count(earlier) or 0)
+    n_sessions = state.notes.get("n_sessions", 0) + row_count(newest) - row_count(earlier)
     state.upsert(newest, {**step.bookmark, "n_sessions": n_sessions})
 
 

@@ -176,6 +176,7 @@ def test_training_passes_the_gate_on_held_out_sessions_and_fills_the_model_folde
     importance = list(csv.DictReader((folder / train.IMPORTANCE_FILE).read_text().splitlines()))
     means = [float(row["importance_mean"]) for row in importance]
     assert means == sorted(means, reverse=True) and len(means) == 9 and importance[0]["feature"] in FEATURES[-4:]
+    assert [row["feature"] for row in metrics["top_features"]] == [row["feature"] for row in importance[:5]]
     assert spark.read.parquet(workspace.drift_reference).count() == metrics["n_sessions"]
     (run,) = spark.read.parquet(str(folder / train.RUNS_TABLE)).collect()
     assert (run.parameters["seed"], run.metrics["test_brier"]) == ("42", metrics["test_brier"])

@@ -115,6 +115,7 @@ def test_each_payload_is_parsed_once(spark, awkward_data):
 
 def test_a_checkpoint_is_counted_while_it_is_written(spark):
     three, none = scratch.checkpoint(spark.range(3)), scratch.checkpoint(spark.range(3).limit(0))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     assert (scratch.known_row_count(three, three), scratch.known_row_count(none)) == (6, 0)
     assert scratch.known_row_count(three, three.where("id > 0")) is None
 
