@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.sources.scratch import checkpoint, known_row_count
+from funnelcast.sources.scratch import checkpoint, row_count
 
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -27,4 +27,4 @@ def id_filter(ids: DataFrame) -> DataFrame:
     Up to ``MAX_BROADCAST_IDS`` are broadcast, so that the texts stay where they are. More are joined by shuffle.
     """
     ids = checkpoint(ids)
-    return F.broadcast(ids) if known_row_count(ids) <= MAX_BROADCAST_IDS else ids
+    return F.broadcast(ids) if row_count(ids) <= MAX_BROADCAST_IDS else ids

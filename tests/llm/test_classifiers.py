@@ -120,12 +120,12 @@ def test_rates_meet_domain_and_source_targets_under_soft_membership(spark):
     r = np.random.default_rng(4)
     sources = r.choice(["hot", "small", "unnamed", None], 3_000, p=[0.7, 0.1, 0.1, 0.1])
     rows = [(source, int(r.integers(500)), r.dirichlet([1, 0.4, 0.3]).tolist(), r.random()) for source in sources]
-    targets = mixing.Targets({"a": 2, "b": 2, "c": 1}, {"hot": 2, "small": 1, None: 1}, token_share=1.2, max_rate=3)
+    targets = mixing.Targets({"a": 19, "b": 21, "c": 10}, {"hot": 2, "small": 1, None: 1}, token_share=1.2, max_rate=3)
     found = fitted(spark, rows, targets)
 
     budget = 1.2 * sum(row["n_tokens"] for row in found)
     by_domain = sum(row["rate"] * row["n_tokens"] * np.array(row["posteriors"]) for row in found)
-    assert by_domain / budget == pytest.approx([0.4, 0.4, 0.2], abs=0.005)
+    assert by_domain / budget == pytest.approx([0.38, 0.42, 0.2], abs=0.005)
     for names, share in [(["hot"], 0.5), (["small"], 0.25), (["unnamed", None], 0.25)]:
         tokens = sum(row["rate"] * row["n_tokens"] for row in found if row["source"] in names)
         assert tokens / budget == pytest.approx(share, abs=0.005)
