@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.values import clamp
 from funnelcast.llm.joins import split_join
 from funnelcast.llm.workers import ship_library
+from funnelcast.operators.expand import repeat_rows
 
 _ROWS_PER_RESULT_BATCH = 4096
 
@@ -51,13 +52,14 @@ def _deal_into_tiles(members: DataFrame, payloads: DataFrame, block_weight: int)
             "column": F.expr("pmod(xxhash64(node), width)"),
         }
     )
-    in_column = "sequence(column, column + (height - 1) * width, width)"
-    in_row = "coalesce(sequence(row * width, (row + 1) * width - 1), array())"
+    # A member goes to every tile of its column, and a probe also to the other tiles of its row.
+    loaded = split_join(placed, payloads, "node").withColumn("n_tiles", F.expr("height + if(is_probe, width - 1, 0)"))
+    tile = "if(nth < height, nth * width + column, row * width + (column + nth - height + 1) % width)"
     return (
-        split_join(placed, payloads, "node")
-        .withColumn("tile", F.expr(f"explode(array_union({in_column}, {in_row}))"))
-        .withColumns({"probes_here": F.expr("tile div width <=> row"), "is_here": F.expr("tile % width = column")})
-        .drop("weight", "height", "width", "row", "column")
+        repeat_rows(loaded, "n_tiles", "nth")
+        .withColumn("tile", F.expr(tile))
+        .withColumns({"probes_here": F.expr("tile div width <=> row"), "is_here": F.expr("nth < height")})
+        .drop("weight", "height", "width", "row", "column", "n_tiles", "nth")
     )
 
 

@@ -20,6 +20,7 @@ from funnelcast.llm.embedding_dedup import cells_to_enter, near_duplicate_vector
 from funnelcast.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from funnelcast.llm.tiles import compare_in_tiles
 from funnelcast.llm.words import split_words
+from funnelcast.operators import expand
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, split, with_clashes
 from tests.support import assert_rows, assert_same, frame, records
 
@@ -43,7 +44,8 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
     assert_rows(found, [(node, lowest) for node, lowest in expected.items() if node != lowest])
 
 
-def test_tiles_stay_small_and_hold_every_pair_with_a_probe_once(spark):
+def test_tiles_stay_small_and_hold_every_pair_with_a_probe_once(spark, monkeypatch):
+    monkeypatch.setattr(expand, "CHUNK_ROWS", 5)
     members = [(1, node, node % 3 == 0, 1) for node in range(120)] + [(2, 0, True, 1), (2, 200, False, 1)]
     members += [(3, 7, False, 1), (3, 8, False, 1)]
 
