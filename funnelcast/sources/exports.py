@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from funnelcast.errors import InvalidInput
 from funnelcast.functions.times import export_time
 from funnelcast.functions.values import empty_to_null, nan_to_null
+from funnelcast.operators.projection import stacked
 from funnelcast.schemas import DOUBLE, INT, ORDER_TABLES, SCHEMAS, TEXT, struct_of
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
@@ -75,13 +77,14 @@ class Exports:
         not closed is always one, because the records after it could not be told apart.
         """
         files.require(spark, "CSV export", *self.paths.values())
-        readers = (partial(_read_export, spark, t, path, t in self.single_line) for t, path in self.paths.items())
-        exports = dict(zip(self.paths, in_parallel(spark, *readers)))
-        if malformed := ", ".join(f"{n} in {self.paths[table]}" for table, (_, n) in exports.items() if n):
+        readers = (partial(_parse, spark, table, path, table in self.single_line) for table, path in self.paths.items())
+        parsed = dict(zip(self.paths, in_parallel(spark, *readers)))
+        counts = _count_malformed(parsed, self.paths)
+        if malformed := ", ".join(f"{count} in {self.paths[table]}" for table, count in counts.items() if count):
             if strict:
                 raise InvalidInput(f"Malformed CSV records: {malformed}")
             log.warning("Malformed CSV records, read with nulls: %s", malformed)
-        return exports
+        return {table: Export(rows.drop(_MALFORMED, _RUNS_ON), counts[table]) for table, rows in parsed.items()}
 
 
 def _read_as_text(spark: SparkSession, path: str, single_line: bool) -> DataFrame:
@@ -97,12 +100,15 @@ def _read_as_text(spark: SparkSession, path: str, single_line: bool) -> DataFram
         # Left to detect CRLF, Spark would also turn it into LF inside values. So a record ends at LF, and the CR
         # before that is taken off its last field. A quoted last field that itself ends in CR loses that one.
         options |= {"multiLine": True, "lineSep": "\n"}
-    names = spark.read.csv(path, **options).columns
-    if not names or "\r" in ",".join(names)[:-1]:
+    (header,) = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first() or [""]
+    if not header or "\r" in header[:-1]:
         raise InvalidInput(f"{path} must begin with a header line that ends in LF or CRLF")
+    (names,), keeps_cr = csv.reader([header]), header.endswith("\r") and not single_line
+    if keeps_cr and not header.endswith('"\r'):
+        names[-1] += "\r"
     schema = struct_of(**dict.fromkeys([*names, _RECORD], TEXT))
     rows = spark.read.csv(path, schema=schema, enforceSchema=False, columnNameOfCorruptRecord=_RECORD, **options)
-    if single_line or not spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+    if not keeps_cr:
         return rows
     last = F.col(f"`{names[-1]}`")
     return (
@@ -129,24 +135,34 @@ def _has_unpaired_quote(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").isEmpty()
 
 
-def _read_export(spark: SparkSession, table: str, path: str, single_line: bool) -> Export:
+def _unclosed_quote(path: str, where: str = "") -> InvalidInput:
+    return InvalidInput(f"{path} has a quote that is not closed{where}")
+
+
+def _parse(spark: SparkSession, table: str, path: str, single_line: bool) -> DataFrame:
     """Columns are matched by header name. Declared ones get their type; any others stay text."""
-    broken = InvalidInput(f"{path} has a quote that is not closed{' on its line' if single_line else ''}")
     if single_line and not spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
-        raise broken
+        raise _unclosed_quote(path, " on its line")
+    text = _read_as_text(spark, path, single_line)
+    # A quote that stays open to the end of its file leaves a short record, or a last field, of several lines.
+    tails = F.concat_ws("", *(F.col(f"`{name}`") for name in text.columns[-2:]))
     try:
-        text = _read_as_text(spark, path, single_line)
-        # A quote that stays open to the end of its file leaves a short record, or a last field, of several lines.
-        tails = F.concat_ws("", *(F.col(f"`{name}`") for name in text.columns[-2:]))
-        rows = checkpoint(_typed(text.withColumn(_RUNS_ON, tails.contains("\n")), table).drop(_RECORD))
+        return checkpoint(_typed(text.withColumn(_RUNS_ON, tails.contains("\n")), table).drop(_RECORD))
     except (Py4JJavaError, PySparkException) as error:
         if "Unescaped quote character" in str(error):
-            raise broken from error
+            raise _unclosed_quote(path) from error
         raise
-    n_malformed, runs_on = rows.agg(F.count_if(_MALFORMED), F.bool_or(_RUNS_ON)).first()
-    if runs_on and _has_unpaired_quote(spark, path):
-        raise broken
-    return Export(rows.drop(_MALFORMED, _RUNS_ON), n_malformed)
+
+
+def _count_malformed(parsed: Mapping[str, DataFrame], paths: Mapping[str, str]) -> dict[str, int]:
+    """The malformed records of each table. Fails if a quote has swallowed the rest of a file."""
+    flags = stacked(rows.select(F.lit(table).alias("table"), _MALFORMED, _RUNS_ON) for table, rows in parsed.items())
+    counts = dict.fromkeys(parsed, 0)
+    for table, count, runs_on in flags.groupBy("table").agg(F.count_if(_MALFORMED), F.bool_or(_RUNS_ON)).collect():
+        if runs_on and _has_unpaired_quote(flags.sparkSession, paths[table]):
+            raise _unclosed_quote(paths[table])
+        counts[table] = count
+    return counts
 
 
 def without_empty_text(rows: DataFrame) -> DataFrame:

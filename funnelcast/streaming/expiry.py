@@ -53,7 +53,7 @@ def track_runs(
     """Keep a table of session runs, and return its rows. A longer pause than ``idle_limit`` starts a new run.
 
     Time is the consumer's clock, the latest ``received_at`` so far. It never steps back, so a run that has expired
-    cannot continue, and its state is released.
+    cannot continue, and the next sweep releases its state.
     """
     spark = messages.sparkSession
     runs = VersionedTable(spark, output, ["first_offset"], _STORED_RUN)

@@ -144,6 +144,11 @@ def test_random_text_survives_the_trip_through_csv(spark, tmp_path, line_end, si
     assert_rows(exports.read(spark, strict=True)[ORDER_ITEMS].rows, expected)
 
 
+def test_a_byte_order_mark_and_a_quoted_header_are_understood(spark, tmp_path):
+    rows, _ = order_lines(tmp_path, '\ufeff"order_id","price"\r\no1,2.5\r\n').read(spark, strict=True)[ORDER_ITEMS]
+    assert records(rows) == [{"order_id": "o1", "price": 2.5}]
+
+
 def test_malformed_records_are_counted_or_refused(spark, tmp_path):
     exports = order_lines(tmp_path, "order_item_id,price\n1,abc\n1.9,2\n3\n4,5,6\n7,NaN\n,\n")
     rows, n_malformed = exports.read(spark)[ORDER_ITEMS]
