@@ -27,7 +27,7 @@ from funnelcast.errors import InvalidInput
 from funnelcast.functions.draws import DEFAULT_SEED, uniform
 from funnelcast.llm.token_counts import LengthTable, count_tokens
 from funnelcast.llm.tokenizer import Tokenizer
-from funnelcast.llm.training import Softmax, labelled_sample
+from funnelcast.llm.training import Softmax, fetch_features, labelled_sample
 from funnelcast.llm.words import hash_spans, owners, split_words, unit_histograms
 from funnelcast.llm.workers import as_lists, as_matrix, from_texts, ship_library
 from funnelcast.sources.scratch import checkpoint
@@ -69,10 +69,9 @@ def train_domains(
     """
     labels = labelled.select("doc_id", F.col(column).alias("label"))
     sample = labelled_sample(labelled, labels, dict.fromkeys(domains, max_documents // len(domains)), seed)
-    described = from_texts(sample.texts, lambda texts: as_lists(_domain_features(texts)), "array<float>")
-    rows = sample.texts.select("draw", "label", described.alias("features")).toArrow().sort_by("draw")
-    features, classes = as_matrix(rows["features"], _FEATURE_BINS), rows["label"].to_numpy()
-    return DomainClassifier(tuple(domains), Softmax.fit(features, classes, sample.weights(classes), len(domains), 0.1))
+    features, _, classes = fetch_features(sample.texts, _domain_features, _FEATURE_BINS)
+    model = Softmax.fit(features.astype(np.float32), classes, sample.weights(classes), len(domains), ridge=0.1)
+    return DomainClassifier(tuple(domains), model)
 
 
 def describe(

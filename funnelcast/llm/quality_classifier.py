@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.draws import DEFAULT_SEED
-from funnelcast.llm.training import Parameters, descend, labelled_sample, sigmoid
-from funnelcast.llm.words import Words, bounds_of, mix, owners, split_words, text_bytes, unit_histograms
+from funnelcast.llm.training import Parameters, descend, fetch_features, labelled_sample, sigmoid
+from funnelcast.llm.words import Words, bounds_of, mix, owners, split_words, unit_histograms
 from funnelcast.llm.workers import from_texts
 
 PASSAGE_WORDS = 64
@@ -172,14 +172,12 @@ def _training_bags(texts: DataFrame, max_passages: int) -> tuple[Bags, np.ndarra
     last_draws = listed[listed.groupby("label")["size"].cumsum() <= max_passages].groupby("label")["draw"].max()
     chosen = sized.where(F.col("draw") <= F.lit([float(last_draws.get(label, -1)) for label in (0, 1)])[F.col("label")])
 
-    def packed(part: pa.Array) -> pa.Array:
+    def each_bag(part: pa.Array) -> list[np.ndarray]:
         features, bounds = passage_features(part)
-        return pa.array([bag.tobytes() for bag in np.split(features.astype(np.float16), bounds[1:-1])])
+        return np.split(features, bounds[1:-1])
 
-    rows = chosen.select("label", "draw", from_texts(texts, packed, "binary").alias("bag")).toArrow().sort_by("draw")
-    data, byte_bounds = text_bytes(rows["bag"].combine_chunks())
-    features = data.view(np.float16).reshape(-1, N_FEATURES)
-    return Bags(features, byte_bounds // (features.itemsize * N_FEATURES)), rows["label"].to_numpy()
+    features, bounds, classes = fetch_features(chosen, each_bag, N_FEATURES)
+    return Bags(features, bounds), classes
 
 
 def train_quality(

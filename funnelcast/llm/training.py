@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import chain
 from typing import Any, NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.draws import uniform
+from funnelcast.llm.words import bounds_of
+from funnelcast.llm.workers import from_texts
 from funnelcast.sources.scratch import checkpoint
 
 Parameters = dict[str, np.ndarray]
@@ -61,6 +64,23 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limits: Mapping[Any
     return Sample(checkpoint(texts.groupBy("doc_id", "label", "draw").agg(F.min("text").alias("text"))), sizes)
 
 
+def fetch_features(
+    texts: DataFrame, describe: Callable[[pa.Array], Iterable[np.ndarray]], width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of ``width`` features that ``describe`` gives for each text of a sample, their bounds, and the labels.
+
+    They travel in half precision, and arrive in order of the draws.
+    """
+
+    def packed(part: pa.Array) -> pa.Array:
+        return pa.array([rows.astype(np.float16).tobytes() for rows in describe(part)])
+
+    fetched = sorted(texts.select("draw", "label", from_texts(texts, packed, "binary").alias("rows")).collect())
+    features = np.frombuffer(b"".join(text.rows for text in fetched), np.float16).reshape(-1, width)
+    bounds = bounds_of([len(text.rows) for text in fetched]) // (features.itemsize * width)
+    return features, bounds, np.array([text.label for text in fetched], np.int64)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
