@@ -7,8 +7,9 @@ and a ``text``. In order of ``seq``:
 - ``delta`` appends a streamed chunk;
 - ``delete`` withdraws the message, until an event replaces it.
 
-A run of events folds into one event with the same effect. So the log is folded in bounded runs first, and neither a
-long conversation nor an endlessly edited message is ever held whole. Only built-in expressions are used.
+The log is shuffled once, by conversation and stretch of turns, and then folded and rendered where it lies. A run of
+events folds into one event with the same effect, so a stretch with very many is first folded in runs by many tasks.
+Neither a long conversation nor an endlessly edited message is ever held whole. Only built-in expressions are used.
 """
 
 from __future__ import annotations
@@ -20,11 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
+from funnelcast.llm.joins import id_filter
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 RUN_EVENTS = 1024
 SEGMENT_TURNS = 256
+SEGMENT_EVENTS = 16_384
+
+_MESSAGE_KEY = ("conv_id", "segment", "turn")
 
 
 @dataclass(frozen=True)
@@ -103,15 +108,26 @@ def _folded() -> Column:
     )
 
 
-def final_messages(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+def _thinned(events: DataFrame, segment_events: int) -> DataFrame:
+    """Events with the same effect, in which each segment of more than ``segment_events`` is folded run by run."""
+    keyed = events.withColumn("key", F.xxhash64("conv_id", "segment"))
+    crowded = id_filter(keyed.groupBy("key").count().where(F.col("count") > segment_events).select("key"))
+    runs = keyed.join(crowded, "key", "left_semi").groupBy(*_MESSAGE_KEY, F.expr(f"seq div {RUN_EVENTS}"))
+    others = keyed.join(crowded, "key", "left_anti").drop("key")
+    return others.unionByName(runs.agg(_folded()).select(*_MESSAGE_KEY, "event.*"))
+
+
+def final_messages(
+    events: DataFrame, segment_turns: int = SEGMENT_TURNS, segment_events: int = SEGMENT_EVENTS
+) -> DataFrame:
     """``conv_id``, ``segment``, ``turn``, ``role`` and ``text`` of every message, as its last event left it.
 
     A ``segment`` is a stretch of ``segment_turns`` turns of a conversation. A message has the last role that was given
     for it, or else an empty one, and a null text is empty. Among events with one ``seq``, deltas come last and the
     order is otherwise that of kind, role and text. A null ``conv_id`` is a conversation like any other. Other columns
-    and :func:`unusable_events` are ignored, and no events give no rows.
+    and :func:`unusable_events` are ignored, and no events give no rows. ``segment_events`` decides only how the work
+    is shared out, never the result.
     """
-    message = ("conv_id", "segment", "turn")
     usable = events.where(_is_usable()).select(
         "conv_id",
         F.floor(F.col("turn") / segment_turns).alias("segment"),
@@ -121,10 +137,10 @@ def final_messages(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Dat
         F.col("role").cast("string"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    runs = usable.groupBy(*message, F.expr(f"seq div {RUN_EVENTS}")).agg(_folded()).select(*message, "event.*")
-    same_message = Window.partitionBy(*message)
+    same_message = Window.partitionBy(*_MESSAGE_KEY)
     in_force = (
-        runs.repartition("conv_id", "segment")
+        _thinned(usable, segment_events)
+        .repartition("conv_id", "segment")
         .withColumns(
             {
                 "replaced_at": F.max(F.when(F.col("kind") != DELTA, F.col("seq"))).over(same_message),
@@ -133,8 +149,8 @@ def final_messages(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Dat
         )
         .where("replaced_at IS NULL OR seq >= replaced_at")
     )
-    standing = in_force.groupBy(*message).agg(_folded()).where(F.col("event.kind") != DELETE)
-    return standing.select(*message, F.coalesce("event.role", F.lit("")).alias("role"), "event.text")
+    standing = in_force.groupBy(*_MESSAGE_KEY).agg(_folded()).where(F.col("event.kind") != DELETE)
+    return standing.select(*_MESSAGE_KEY, F.coalesce("event.role", F.lit("")).alias("role"), "event.text")
 
 
 def render(messages: DataFrame, template: Template = ROLE_TAGS) -> DataFrame:

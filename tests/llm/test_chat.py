@@ -26,7 +26,8 @@ def replayed(events):
     return [(*key, role, text) for key, (deleted, role, text) in messages.items() if not deleted]
 
 
-def test_the_fold_equals_a_plain_replay(spark):
+@pytest.mark.parametrize("segment_events", [0, 100, chat.SEGMENT_EVENTS], ids=["all crowded", "some", "none"])
+def test_the_fold_equals_a_plain_replay(spark, segment_events):
     r = random.Random(1)
     events = [
         (
@@ -43,7 +44,8 @@ def test_the_fold_equals_a_plain_replay(spark):
     delivered = events + r.sample(events, 500) + unusable
     r.shuffle(delivered)
     log = with_clashes(frame(spark, EVENTS, delivered), "segment", "event")
-    assert_rows(chat.final_messages(log, segment_turns=16).drop("segment"), replayed(events))
+    messages = chat.final_messages(log, segment_turns=16, segment_events=segment_events)
+    assert_rows(messages.drop("segment"), replayed(events))
     assert chat.unusable_events(log).count() == len(unusable)
 
 
