@@ -144,10 +144,10 @@ def final_messages(
         .withColumns(
             {
                 "replaced_at": F.max(F.when(F.col("kind") != DELTA, F.col("seq"))).over(same_message),
-                "role": F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(same_message),
+                "named_at": F.max(F.when(F.col("role").isNotNull(), F.col("seq"))).over(same_message),
             }
         )
-        .where("replaced_at IS NULL OR seq >= replaced_at")
+        .where("replaced_at IS NULL OR seq >= replaced_at OR seq = named_at")
     )
     standing = in_force.groupBy(*_MESSAGE_KEY).agg(_folded()).where(F.col("event.kind") != DELETE)
     return standing.select(*_MESSAGE_KEY, F.coalesce("event.role", F.lit("")).alias("role"), "event.text")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def test_the_fold_equals_a_plain_replay(spark, segment_events):
     assert chat.unusable_events(log).count() == len(unusable)
 
 
+@pytest.mark.parametrize("segment_events", [0, chat.SEGMENT_EVENTS], ids=["crowded", "not crowded"])
+def test_tied_events_give_one_result_in_any_order_of_arrival(spark, segment_events):
+    events = [(1, "message", "user", "a"), (1, "delta", "tool", "b"), (1, "edit", "admin", "c"), (2, "edit", None, "d")]
+    orders = list(permutations(events))
+    log = frame(spark, EVENTS, [(conv_id, 0, *event) for conv_id, order in enumerate(orders) for event in order])
+    messages = chat.final_messages(log, segment_events=segment_events)
+    assert_rows(messages.select("role", "text"), [("tool", "d")] * len(orders))
+
+
 def test_a_small_conversation_by_hand(spark):
     events = [
         (7, 0, 1, "message", "user", "Hi"),
