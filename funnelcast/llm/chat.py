@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
 from funnelcast.llm.joins import id_filter
+from funnelcast.sources.scratch import checkpoint
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
@@ -108,25 +109,32 @@ def _folded() -> Column:
     )
 
 
-def _thinned(events: DataFrame, segment_events: int) -> DataFrame:
-    """Events with the same effect, in which each segment of more than ``segment_events`` is folded run by run."""
-    keyed = events.withColumn("key", F.xxhash64("conv_id", "segment"))
-    crowded = id_filter(keyed.groupBy("key").count().where(F.col("count") > segment_events).select("key"))
+def _thinned(events: DataFrame, crowded_segments: DataFrame) -> DataFrame:
+    """Events with the same effect, in which those of ``crowded_segments`` are folded run by run."""
+    key = F.xxhash64("conv_id", "segment").alias("key")
+    keyed, crowded = events.select("*", key), id_filter(crowded_segments.select(key))
     runs = keyed.join(crowded, "key", "left_semi").groupBy(*_MESSAGE_KEY, F.expr(f"seq div {RUN_EVENTS}"))
     others = keyed.join(crowded, "key", "left_anti").drop("key")
     return others.unionByName(runs.agg(_folded()).select(*_MESSAGE_KEY, "event.*"))
 
 
+def _with_is_whole(messages: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add whether each message's conversation has just one of the ``segments``."""
+    key = F.xxhash64("conv_id")
+    split = id_filter(segments.groupBy(key.alias("split")).count().where("count > 1").select("split"))
+    return messages.join(split, key == F.col("split"), "left").withColumn("is_whole", F.isnull("split")).drop("split")
+
+
 def final_messages(
     events: DataFrame, segment_turns: int = SEGMENT_TURNS, segment_events: int = SEGMENT_EVENTS
 ) -> DataFrame:
-    """``conv_id``, ``segment``, ``turn``, ``role`` and ``text`` of every message, as its last event left it.
+    """``conv_id``, ``segment``, ``turn``, ``role``, ``text`` and ``is_whole`` of every message in its final form.
 
-    A ``segment`` is a stretch of ``segment_turns`` turns of a conversation. A message has the last role that was given
-    for it, or else an empty one, and a null text is empty. Among events with one ``seq``, deltas come last and the
-    order is otherwise that of kind, role and text. A null ``conv_id`` is a conversation like any other. Other columns
-    and :func:`unusable_events` are ignored, and no events give no rows. ``segment_events`` decides only how the work
-    is shared out, never the result.
+    A ``segment`` is a stretch of ``segment_turns`` turns of a conversation, and ``is_whole`` promises that it has no
+    other. A message has the last role that was given for it, or else an empty one, and a null text is empty. Among
+    events with one ``seq``, deltas come last and the order is otherwise that of kind, role and text. A null
+    ``conv_id`` is a conversation like any other. Other columns and :func:`unusable_events` are ignored, and no events
+    give no rows. ``segment_events`` decides only how the work is shared out, never the result.
     """
     usable = events.where(_is_usable()).select(
         "conv_id",
@@ -137,9 +145,10 @@ def final_messages(
         F.col("role").cast("string"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    segments = checkpoint(usable.groupBy("conv_id", "segment").count())
     same_message = Window.partitionBy(*_MESSAGE_KEY)
     in_force = (
-        _thinned(usable, segment_events)
+        _thinned(usable, segments.where(F.col("count") > segment_events))
         .repartition("conv_id", "segment")
         .withColumns(
             {
@@ -150,11 +159,12 @@ def final_messages(
         .where("replaced_at IS NULL OR seq >= replaced_at OR seq = named_at")
     )
     standing = in_force.groupBy(*_MESSAGE_KEY).agg(_folded()).where(F.col("event.kind") != DELETE)
-    return standing.select(*_MESSAGE_KEY, F.coalesce("event.role", F.lit("")).alias("role"), "event.text")
+    messages = standing.select(*_MESSAGE_KEY, F.coalesce("event.role", F.lit("")).alias("role"), "event.text")
+    return _with_is_whole(messages, segments)
 
 
 def render(messages: DataFrame, template: Template = ROLE_TAGS) -> DataFrame:
-    """``conv_id``, ``segment``, ``n_turns``, ``text`` and ``loss_spans`` for each segment of :func:`final_messages`.
+    """Each segment of :func:`final_messages` as one row, with its ``n_turns``, ``text`` and ``loss_spans``.
 
     A conversation is the texts of its segments in order; most have just one. A span is the ``start``, from 0, and
     the ``length``, in code points, of one text of the trained role.
@@ -166,7 +176,7 @@ def render(messages: DataFrame, template: Template = ROLE_TAGS) -> DataFrame:
     placed = parts.withColumn("start", turn_ends_at - len(template.turn_end) - F.length("body"))
     span = F.when(F.col("role") == template.trained_role, F.struct("start", F.length("body").alias("length")))
     turns = F.sort_array(F.collect_list(F.struct("turn", marked.alias("text"))))
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy("conv_id", "segment", "is_whole").agg(
         F.count("*").alias("n_turns"),
         F.array_join(turns["text"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
@@ -177,28 +187,36 @@ def read_back(segments: DataFrame, template: Template = ROLE_TAGS) -> DataFrame:
     """Counts and digests of what a trainer would find in each rendered conversation, to compare with the source.
 
     ``turns_sha256`` covers the role and the text of each turn, each followed by a line break, and ``loss_sha256`` the
-    text under the loss mask. Segments are parsed where they lie, but a SHA-256 cannot be taken in parts, so this
-    audit, unlike :func:`render`, needs each conversation to fit into one value.
+    text under the loss mask. A conversation of one segment is digested where it lies. A SHA-256 cannot be taken in
+    parts, so this audit, unlike :func:`render`, brings a longer one together and needs it to fit into one value.
     """
-    turns = template.parse(F.col("text"))
-    parsed = segments.select(
-        "conv_id",
+
+    def digested_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+    is_whole, turns = F.col("is_whole"), template.parse(F.col("text"))
+    parsed = segments.withColumns(
+        {
+            "turns": F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))),
+            "trained": template.under_mask(F.col("text"), F.col("loss_spans")),
+        }
+    )
+    part = F.struct(
         "segment",
-        F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))).alias("turns"),
-        template.under_mask(F.col("text"), F.col("loss_spans")).alias("trained"),
-        F.length("text").alias("chars"),
+        digested_if(is_whole, F.array_join("turns", "")).alias("turns"),
+        digested_if(is_whole, F.col("trained")).alias("trained"),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "turns", "trained"))).alias("parts"),
+    conversations = parsed.groupBy("conv_id", "is_whole").agg(
+        F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("trained")).alias("loss_chars"),
-        F.sum("chars").alias("formatted_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
-    return whole.select(
+    return conversations.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join(F.flatten("parts.turns"), ""), 256).alias("turns_sha256"),
+        digested_if(~is_whole, F.array_join("parts.turns", "")).alias("turns_sha256"),
         "loss_chars",
-        F.sha2(F.array_join("parts.trained", ""), 256).alias("loss_sha256"),
+        digested_if(~is_whole, F.array_join("parts.trained", "")).alias("loss_sha256"),
         "formatted_chars",
     )

@@ -46,7 +46,7 @@ def test_the_fold_equals_a_plain_replay(spark, segment_events):
     r.shuffle(delivered)
     log = with_clashes(frame(spark, EVENTS, delivered), "segment", "event")
     messages = chat.final_messages(log, segment_turns=16, segment_events=segment_events)
-    assert_rows(messages.drop("segment"), replayed(events))
+    assert_rows(messages.drop("segment", "is_whole"), replayed(events))
     assert chat.unusable_events(log).count() == len(unusable)
 
 
@@ -90,7 +90,8 @@ def test_any_text_survives_the_round_trip(spark, template):
     turns.append((3, "user", "nothing to learn from"))
     log = frame(spark, EVENTS, [(conv, at, at, "message", role, text) for at, (conv, role, text) in enumerate(turns)])
     segments = chat.render(chat.final_messages(log, segment_turns=50), template)
-    assert segments.agg(F.max("n_turns")).first()[0] <= 50
+    longest, whole = segments.agg(F.max("n_turns"), F.collect_list(F.when(F.col("is_whole"), F.col("conv_id")))).first()
+    assert longest <= 50 and whole == [3]
 
     found = by_id(chat.read_back(segments, template), "conv_id")
     assert set(found) == {0, 1, 2, 3}
