@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from funnelcast.errors import MissingInput
 from funnelcast.operators.lookup import SLOT, RowFilter
 from funnelcast.operators.projection import stacked
-from funnelcast.schemas import INT, struct_of
+from funnelcast.schemas import BOOLEAN, INT, struct_of
 from funnelcast.sources import files
 
+REMOVED = "_removed"
+
 MAX_FOLDERS = 8
 # A scan skips whole pages, so those of a sorted table are kept short.
 SORTED_PAGE_ROWS = 512
@@ -32,6 +34,10 @@ class Version:
     schema: dict[str, Any] | None = None
 
 
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
+
+
 class VersionedTable:
     """A table that readers always see whole, even while it is written or after a writer has died.
 
@@ -86,7 +92,7 @@ class VersionedTable:
         version = version or self.current()
         if version.schema is None:
             raise MissingInput(f"Table not found: {self.path}")
-        return self._merged(version, version.folders, keeping)
+        return _standing(self._merged(version, version.folders, keeping))
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         self._remove_superseded()
@@ -94,9 +100,12 @@ class VersionedTable:
         self._commit(lambda _: [folder], rows.schema, notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """For each key in ``rows``, its rows take the place of all those stored under that key."""
+        """For each key in ``rows``, its rows take the place of all those stored under that key.
+
+        A row whose optional column ``REMOVED`` is true displaces the others too, but is itself never read.
+        """
         folder = self._write(rows)
-        version = self._commit(lambda folders: [*folders, folder], rows.schema, notes)
+        version = self._commit(lambda folders: [*folders, folder], rows.drop(REMOVED).schema, notes)
         if len(version.folders) > MAX_FOLDERS:
             self._compact(version)
 
@@ -111,16 +120,16 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        stored = StructType([*schema, *struct_of(**{SLOT: INT})])
+        stored, names = StructType([*schema, *struct_of(**{REMOVED: BOOLEAN, SLOT: INT})]), [*schema.names, REMOVED]
         base, *layers = (self.spark.read.schema(stored).parquet(files.join(self.path, f)) for f in folders)
         keeping = keeping or (lambda rows: rows)
         if not layers:
-            return keeping(base).select(*schema.names)
+            return keeping(base).select(*names)
         changes = keeping(stacked(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
         newest = changes.withColumn("_newest", F.max("_layer").over(Window.partitionBy(*version.key)))
         # The base, usually far larger than the changes, is only filtered and never ranked.
-        unchanged = keeping(base).join(changes, version.key, "left_anti").select(*schema.names)
-        return unchanged.unionByName(newest.where("_layer = _newest").select(*schema.names))
+        unchanged = keeping(base).join(changes, version.key, "left_anti").select(*names)
+        return unchanged.unionByName(newest.where("_layer = _newest").select(*names))
 
     def _compact(self, version: Version) -> None:
         """Merge the changes with each other, and into the base only once they are a fair part of it."""
@@ -128,7 +137,7 @@ class VersionedTable:
         base, *changes = (files.size_in_bytes(self.spark, files.join(self.path, f)) for f in version.folders)
         old = version.folders if 4 * sum(changes) > base else version.folders[1:]
         rows = self._merged(version, old)
-        merged = self._write(rows)
+        merged = self._write(_standing(rows) if old == version.folders else rows)
 
         def swap(folders: list[str]) -> list[str]:
             if not set(old) <= set(folders):

@@ -7,12 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.errors import InvalidInput
 from funnelcast.functions.times import micros, period_number
 from funnelcast.operators.lookup import having_key, key_slot
+from funnelcast.operators.projection import stacked
 from funnelcast.plans.events import PAGE_VIEW, PURCHASE, decode_events
 from funnelcast.schemas import BOOLEAN, LONG, TEXT, TIME, struct_of
 from funnelcast.sources.scratch import checkpoint
-from funnelcast.sources.versioned import VersionedTable
+from funnelcast.sources.versioned import REMOVED, VersionedTable
 from funnelcast.streaming.runner import StreamRun, accumulate
 
 VISIT_GAP = timedelta(minutes=30)
@@ -20,6 +22,7 @@ VISIT_GAP = timedelta(minutes=30)
 VISIT = struct_of(
     customer_id=TEXT, visit_start=TIME, visit_end=TIME, n_events=LONG, page_views=LONG, purchased=BOOLEAN
 )
+VISIT_KEY = ["customer_id", "visit_start"]
 
 
 def _merged(visits: DataFrame, group: Column) -> DataFrame:
@@ -53,26 +56,42 @@ def visit_parts(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     return _merged(single, period_number("visit_start", gap))
 
 
-def unite_visits(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Join a shopper's parts and visits that overlap or lie at most ``gap`` apart."""
+def _with_opening(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """Add when each part's visit ``_opened``. A shopper's parts share one if they lie at most ``gap`` apart."""
     in_order = Window.partitionBy("customer_id").orderBy("visit_start")
     reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("visit_start") - F.unix_micros(reached) > micros(gap)
-    return _merged(parts.withColumn("_opens", opens), F.count_if("_opens").over(in_order))
+    continues = F.unix_micros("visit_start") - F.unix_micros(reached) <= micros(gap)
+    openings = parts.withColumn("_opened", F.when(continues, None).otherwise(F.col("visit_start")))
+    return openings.withColumn("_opened", F.max("_opened").over(in_order))
+
+
+def _within_reach(visits: DataFrame, parts: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``visits`` that lie at most ``gap`` from the time that their shopper's ``parts`` span."""
+    spans = parts.groupBy(F.col("customer_id").alias("_shopper")).agg(
+        (F.unix_micros(F.min("visit_start")) - micros(gap)).alias("_from"),
+        (F.unix_micros(F.max("visit_end")) + micros(gap)).alias("_to"),
+    )
+    overlaps = (F.unix_micros("visit_end") >= F.col("_from")) & (F.unix_micros("visit_start") <= F.col("_to"))
+    return visits.join(spans, (F.col("customer_id") == F.col("_shopper")) & overlaps, "left_semi")
 
 
 def track_visits(messages: DataFrame, run: StreamRun, output: str, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Keep a table of visits, and return its rows. A late event takes its true place and may unite two visits.
 
-    The table is its own state: each micro-batch replaces all visits of the shoppers that it touches.
+    The table is its own state. A micro-batch rewrites only the visits within reach of its events, however long their
+    shoppers' histories are.
     """
     spark = messages.sparkSession
-    visits = VersionedTable(spark, output, ["customer_id"], VISIT, order=key_slot("customer_id"))
+    visits = VersionedTable(spark, output, VISIT_KEY, VISIT, order=key_slot("customer_id"))
+    if (key := visits.current().key) != VISIT_KEY:
+        raise InvalidInput(f"{output} holds a table with the key {key}, but visits need {VISIT_KEY}")
 
     def add(events: DataFrame) -> DataFrame:
         parts = checkpoint(visit_parts(events, gap), spark)
-        earlier = visits.read(keeping=having_key(parts, "customer_id"))
-        return unite_visits(earlier.unionByName(parts), gap)
+        earlier = _within_reach(visits.read(keeping=having_key(parts, "customer_id")), parts, gap)
+        placed = _with_opening(stacked([earlier.withColumn("_is_stored", F.lit(True)), parts]), gap)
+        absorbed = placed.where("_is_stored AND visit_start > _opened").withColumn(REMOVED, F.lit(True))
+        return stacked([_merged(placed, F.col("_opened")), absorbed.select(*VISIT_KEY, REMOVED)])
 
     accumulate(decode_events(messages).select("customer_id", "event_timestamp", "event_type"), run, visits, add)
     return visits.read()

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput, MissingInput
 from funnelcast.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS
@@ -45,6 +46,16 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_merging(spark, tmp_path,
     assert_rows(rows, [(key, value) for key in expected for value in expected[key]])
 
 
+@pytest.mark.parametrize("n_rows", [3, 50_000], ids=["merged into the base", "merged with other changes"])
+def test_a_removed_key_stays_away_until_it_is_written_again(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    table = VersionedTable(spark, tmp_path, ["key"])
+    table.replace(spark.range(n_rows, numPartitions=1).selectExpr("string(id) AS key", "int(id) AS value"))
+    table.upsert(frame(spark, PAIRS, [("0", None), ("1", None)]).withColumn(versioned.REMOVED, F.lit(True)))
+    table.upsert(frame(spark, PAIRS, [("1", -1)]))
+    assert_rows(VersionedTable(spark, tmp_path).read().where("key IN ('0', '1', '2')"), [("1", -1), ("2", 2)])
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, ["key"])
     table.upsert(frame(spark, PAIRS, [("a", 1)]), {"step": 1})

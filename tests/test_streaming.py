@@ -1,6 +1,7 @@
 """Streams fed in several micro-batches, killed half-way and restarted, must equal their batch statements."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -318,3 +319,21 @@ def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run, output):
     ]
     counts = windows.count_product_events(stream_of(spark, tmp_path, MESSAGES, batches), run, output, max_delay=HOUR)
     assert_rows(counts.select("hour_start", "purchases"), [(at(), 1), (at(hours=9), 2)])
+
+
+def test_late_events_unite_visits_and_leave_the_rest_of_a_history_alone(spark, tmp_path, run, output):
+    minutes = [[60 * hour for hour in range(200)], [90], [-30, 0]]
+    offsets = count()
+    batches = [[message(next(offsets), "s", "page_view", at(minutes=minute)) for minute in batch] for batch in minutes]
+    stream = stream_of(spark, tmp_path, MESSAGES, [arrow_table(SCHEMAS[MESSAGES], batch) for batch in batches])
+    found = visits.track_visits(stream, run, output)
+
+    assert [visit["n_events"] for visit in records(found.orderBy("visit_start"))] == [3, 3, *[1] * 197]
+    written = [spark.read.parquet(f"{output}/{name}") for name in VersionedTable(spark, output).current().folders]
+    assert [rows.count() for rows in written] == [200, 2, 2]
+
+
+def test_visits_refuse_a_table_with_another_key(spark, tmp_path, run, output):
+    VersionedTable(spark, output, ["customer_id"]).replace(frame(spark, visits.VISIT, []))
+    with pytest.raises(InvalidInput):
+        visits.track_visits(stream_of(spark, tmp_path, MESSAGES, []), run, output)
