@@ -24,9 +24,10 @@ OPTIONAL_MEMBERS = ("seller_id", "price")
 EVENT_COLUMNS = ("log_offset", "received_at", *IDS, "event_type", "event_timestamp", "price")
 
 _JSON_SPACE = " \t\r\n"
-# An id that is written as a number, unless that is a plain integer.
+# An id that is written as a number, unless that is a plain integer. The pattern opens with plain text, which Java
+# finds by skipping, and turns down ids in quotes before it looks back.
 _NUMERIC_ID = (
-    rf"""(_id"(?<=[^\\]"(?:{"|".join(IDS)})")\s*:\s*)"""
+    rf"""_id"(?=\s*+:\s*+[-\d])(?<=[^\\]"(?:{"|".join(IDS)})")\s*:\s*"""
     r"(?=-0|-?\d+[.eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 )
 _STRICT_JSON = {
@@ -44,8 +45,9 @@ def _with_json_object(messages: DataFrame) -> DataFrame:
     numbers, so an id such as ``1.50`` is put in quotes first.
     """
     seal = F.xxhash64("payload").cast("string")
-    text = F.btrim("payload", F.lit(_JSON_SPACE))
-    opened = F.regexp_replace(F.left(text, F.length(text) - 1), _NUMERIC_ID, '$1"$2"')
+    text = F.rtrim("payload", F.lit(_JSON_SPACE))
+    without_brace = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    opened = F.regexp_replace(without_brace, _NUMERIC_ID, '_id":"$1"')
     sealed = F.concat(opened, F.lit(',"_seal":'), seal, F.lit("}"))
     members = ", ".join(f"{name} string" for name in (*REQUIRED_MEMBERS, *OPTIONAL_MEMBERS, "_seal", "_corrupt"))
     parsed = messages.withColumn("_parsed", F.from_json(F.when(text.endswith("}"), sealed), members, _STRICT_JSON))
