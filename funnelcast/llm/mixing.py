@@ -5,8 +5,9 @@ document then gets a sampling rate of its own, by least squares: the expected to
 source, should meet their targets while no rate leaves its bounds. That is solved by accelerated projected gradient
 descent, with one pass over the documents' narrow descriptions per step.
 
-A step moves all rates by a few numbers, one per target. So no rate is stored between steps: a task replays the steps
-for its own documents, and a lost task is simply run again.
+A step moves a rate by a few numbers: one per domain, and one for the document's source. So no rate is stored between
+steps: a task replays the steps for its own documents, and a lost task is simply run again. There may be as many sources
+as documents, so their numbers stay in a table that is joined to the documents.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import chain
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.errors import InvalidInput
 from funnelcast.functions.draws import DEFAULT_SEED, uniform
+from funnelcast.llm.joins import split_join
 from funnelcast.llm.token_counts import LengthTable, count_tokens
 from funnelcast.llm.tokenizer import Tokenizer
 from funnelcast.llm.training import Softmax, fetch_features, labelled_sample
 from funnelcast.llm.words import hash_spans, owners, split_words, unit_histograms
 from funnelcast.llm.workers import as_lists, as_matrix, from_texts, ship_library
+from funnelcast.operators.lookup import lookup_join
 from funnelcast.sources.scratch import checkpoint
 
 # The classifier sees at most this many whole documents, shared equally among the domains.
@@ -37,6 +40,8 @@ SAMPLE_DOCUMENTS = 4_000
 
 _FEATURE_BINS = 1024
 _AFFIX_BYTES = 3
+# The place, in the table of sources, of those that are null or not named.
+_UNNAMED = -1
 
 
 def _domain_features(texts: pa.Array) -> np.ndarray:
@@ -86,129 +91,202 @@ def describe(
     return counted.withColumns({"posteriors": posteriors, "draw": uniform(seed, "mixing", "doc_id", "text")})
 
 
-def tempered_weights(
-    documents: DataFrame, column: str, exponent: float = 0.5, max_named: int = 1000
-) -> dict[str | None, float]:
+def tempered_weights(documents: DataFrame, column: str, exponent: float = 0.5) -> DataFrame:
     """Weights that lift the small values of ``column``: each one's number of documents, raised to ``exponent``.
 
-    The ``max_named`` most common values are named. All others, and null, share the weight of ``None``.
+    Every value, null included, gets a row of ``source`` and ``weight``.
     """
-    sizes = documents.groupBy(F.col(column).cast("string").alias("name")).count().dropna()
-    named = dict(sizes.orderBy(F.desc("count"), "name").limit(max_named).collect())
-    others = documents.count() - sum(named.values()) if named else 1
-    return {name: size**exponent for name, size in (named | {None: others}).items() if size}
+    sizes = documents.groupBy(F.col(column).cast("string").alias("source")).count()
+    return sizes.select("source", F.pow("count", float(exponent)).alias("weight"))
+
+
+def _require_weights(total: float, least: float) -> None:
+    if not 0 < total < math.inf or least < 0:
+        raise InvalidInput(f"Weights must be finite, not negative and not all 0: the least is {least}, the sum {total}")
 
 
 @dataclass(frozen=True)
 class Targets:
     """The wanted mix. Weights are relative, and ``domains`` are in the order of the classifier's posteriors.
 
-    Sources that are null or not named share the weight of ``None``, which is 0 if it is not given. The mix holds
-    ``token_share`` times the tokens of the corpus, and a document at most ``max_rate`` times on average.
+    ``sources`` is a mapping, or a table of ``source`` and ``weight`` of any size. Sources that are null or not named
+    share the weight of ``None``, which is 0 if it is not given. The mix holds ``token_share`` times the tokens of the
+    corpus, and a document at most ``max_rate`` times on average.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str | None, float] = field(default_factory=lambda: {None: 1.0})
+    sources: Mapping[str | None, float] | DataFrame = field(default_factory=lambda: {None: 1.0})
     token_share: float = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self) -> None:
-        for weights in (self.domains.values(), self.sources.values()):
-            if not 0 < sum(weights) < math.inf or min(weights) < 0:
-                raise InvalidInput(f"Weights must be finite, not negative and not all 0: {[*weights]}")
+        for weights in (self.domains, self.sources):
+            if isinstance(weights, Mapping):
+                _require_weights(sum(weights.values()), min(weights.values(), default=0))
         if not 0 < self.token_share <= self.max_rate:
             raise InvalidInput(f"Rates of up to {self.max_rate} cannot give {self.token_share} times the tokens")
 
-    @property
-    def source_names(self) -> list[str | None]:
-        return [None, *(name for name in self.sources if name is not None)]
-
-    def shares(self) -> np.ndarray:
-        """The wanted share of each domain, followed by that of each source."""
-        families = [*self.domains.values()], [self.sources.get(name, 0) for name in self.source_names]
-        return np.concatenate([np.array(weights) / sum(weights) for weights in families])
-
-    def place_of_source(self) -> Column:
-        """Where a document's source stands among the shares."""
-        places = [(name, place) for place, name in enumerate(self.source_names, len(self.domains))]
-        by_name = F.create_map(*map(F.lit, chain.from_iterable(places[1:]))).cast("map<string, int>")
-        return F.coalesce(by_name[F.col("source").cast("string")], F.lit(len(self.domains)))
+    def domain_shares(self) -> np.ndarray:
+        return np.array([*self.domains.values()]) / sum(self.domains.values())
+
+    def source_shares(self, spark: SparkSession) -> DataFrame:
+        """The wanted ``share`` of each named ``source`` and of null, and a ``place`` that tells them apart."""
+        weights = self.sources
+        if isinstance(weights, Mapping):
+            rows = [(name, float(weight)) for name, weight in weights.items()]
+            weights = spark.createDataFrame(rows, "source string, weight double")
+        given = weights.selectExpr("string(source) AS source", "coalesce(double(weight), double('NaN')) AS weight")
+        with_null = given.union(spark.sql("SELECT string(NULL), double(NULL)"))
+        summed = with_null.groupBy("source").agg(F.sum("weight").alias("weight"), F.min("weight").alias("least"))
+        place = F.when(F.isnull("source"), _UNNAMED).otherwise(F.monotonically_increasing_id())
+        placed = checkpoint(summed.withColumn("place", place))
+        total, least = placed.agg(F.sum("weight"), F.min("least")).first()
+        if total is None:
+            return placed.select("source", "place", F.lit(1.0).alias("share"))
+        _require_weights(total, least)
+        return placed.select("source", "place", F.coalesce(F.col("weight") / total, F.lit(0.0)).alias("share"))
 
 
 class _Step(NamedTuple):
     momentum: float
-    gradient: np.ndarray
+    domain_gradient: np.ndarray
 
 
 @dataclass(frozen=True)
-class Rates:
-    """Document rates, as the steps that lead to them from the same rate for all."""
+class _Descent:
+    """The part of the steps that all documents share, which is small enough to travel with every task."""
 
-    targets: Targets
+    n_domains: int
     start: float
+    max_rate: float
     steps: tuple[_Step, ...] = ()
 
-    def of(self, posteriors: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    def rates(self, posteriors: np.ndarray, gradients: pa.Array, sources: np.ndarray) -> np.ndarray:
+        """``gradients`` has lists of one term per step, and ``sources`` tells which list is each document's."""
+        terms = pc.list_flatten(gradients).to_numpy().reshape(len(gradients), len(self.steps))
         rates = earlier = np.full(len(sources), float(self.start))
-        for momentum, gradient in self.steps:
-            descent = posteriors @ gradient[: posteriors.shape[1]] + gradient[sources]
-            rates, earlier = np.clip(rates + momentum * (rates - earlier) - descent, 0, self.targets.max_rate), rates
+        for (momentum, domain_gradient), source_gradient in zip(self.steps, terms.T):
+            descent = posteriors @ domain_gradient + source_gradient[sources]
+            rates, earlier = np.clip(rates + momentum * (rates - earlier) - descent, 0, self.max_rate), rates
         return rates
 
-    def expected_tokens(self, described: DataFrame) -> np.ndarray:
-        """The tokens that these rates give each domain and each source. Every task sends one sum of each."""
-        n_domains, n_targets = len(self.targets.domains), len(self.targets.shares())
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(n_targets)
-            for batch in batches:
-                posteriors, sources = as_matrix(batch["posteriors"], n_domains), batch["source"].to_numpy()
-                tokens = batch["n_tokens"].to_numpy() * self.of(posteriors, sources)
-                totals += np.bincount(sources, tokens, n_targets)
-                totals[:n_domains] += tokens @ posteriors
-            yield pa.record_batch({"place": np.arange(n_targets), "tokens": totals})
+class Rates(NamedTuple):
+    """Document rates, as the steps that lead to them from the same rate for all.
+
+    ``sources`` has each ``source`` with its ``gradients``, the tokens ``wanted`` of it and the ``tokens`` that these
+    rates give it. ``domain_tokens`` is what they give each domain.
+    """
+
+    descent: _Descent
+    sources: DataFrame
+    domain_tokens: np.ndarray
+
+
+def _blocks(described: DataFrame, sources: DataFrame, n_domains: int) -> DataFrame:
+    """The documents' tokens and posteriors, packed into one ``block`` per Arrow batch and ``place`` of a source.
 
-        ship_library(described.sparkSession)
-        narrow = described.select("n_tokens", "posteriors", self.targets.place_of_source().alias("source"))
-        sums = dict(narrow.mapInArrow(add_up, "place long, tokens double").groupBy("place").sum("tokens").collect())
-        return np.array([sums.get(place, 0.0) for place in range(n_targets)])
+    So a step joins a source's terms to a block and not to each document, and a large source stays spread over tasks.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("place")
+            numbers = np.column_stack([batch["n_tokens"].to_numpy(), as_matrix(batch["posteriors"], n_domains)])
+            places, starts = np.unique(batch["place"].to_numpy(), return_index=True)
+            blocks = [numbers[start:stop].tobytes() for start, stop in pairwise([*starts, len(batch)])]
+            yield pa.record_batch({"place": places, "block": pa.array(blocks, pa.binary())})
+
+    narrow = described.selectExpr("string(source) AS source", "double(n_tokens) AS n_tokens", "posteriors")
+    placed = lookup_join(narrow, sources.select("source", "place"), "source").fillna(_UNNAMED, ["place"])
+    return checkpoint(placed.drop("source").mapInArrow(pack, "place long, block binary"))
+
+
+def _with_expected_tokens(sources: DataFrame, blocks: DataFrame, descent: _Descent) -> DataFrame:
+    """``sources`` with the ``tokens`` that the descent's rates give each, and those tokens ``by_domain``."""
+    sums = ["tokens", *(f"domain_{number}" for number in range(descent.n_domains))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = np.frombuffer(b"".join(batch["block"].to_pylist())).reshape(-1, len(sums))
+            sizes = pc.binary_length(batch["block"]).to_numpy() // (numbers.itemsize * len(sums))
+            block, posteriors = np.repeat(np.arange(len(batch)), sizes), np.asfortranarray(numbers[:, 1:])
+            tokens = numbers[:, 0] * descent.rates(posteriors, batch["gradients"], block)
+            totals = (np.bincount(block, part) for part in (tokens, *(tokens * posteriors.T)))
+            yield pa.record_batch([batch["place"], *totals], ["place", *sums])
+
+    joined = split_join(blocks, sources.select("place", "gradients"), "place", how="left")
+    parts = joined.mapInArrow(add_up, ", ".join(["place long", *(f"{name} double" for name in sums)]))
+    kept = [name for name in sources.columns if name not in ("place", "tokens", "by_domain")]
+    columns = [
+        *(f"first({name}, true) AS {name}" for name in kept),
+        "coalesce(sum(tokens), 0D) AS tokens",
+        f"array({', '.join(f'coalesce(sum({name}), 0D)' for name in sums[1:])}) AS by_domain",
+    ]
+    both = sources.select("place", *kept).unionByName(parts, allowMissingColumns=True)
+    return checkpoint(both.groupBy("place").agg(*map(F.expr, columns)))
+
+
+def _progress(sources: DataFrame, n_domains: int) -> tuple[np.ndarray, float, float, float]:
+    """The tokens of each domain. Then the sources' largest miss, largest move and squared misses, all by supply."""
+    measures = [
+        *(f"sum(by_domain[{number}])" for number in range(n_domains)),
+        "max(abs(scale * (tokens - wanted)))",
+        "max(abs(scale * (tokens - earlier)))",
+        "sum(scale * pow(tokens - wanted, 2))",
+    ]
+    *totals, miss, move, loss = sources.selectExpr(*measures).first()
+    return np.array(totals), miss, move, loss
 
 
 def fit_rates(described: DataFrame, targets: Targets, tolerance: float = 2e-3, max_steps: int = 60) -> Rates:
     """Least-squares rates for the documents of :func:`describe`, which should be read from a table or a checkpoint.
 
     The fit ends when no target is missed by more than ``tolerance`` times the tokens that it could draw on. Targets
-    that are out of reach are approached until the totals stop moving; ``Rates.expected_tokens`` tells how nearly.
+    that are out of reach are approached until the totals stop moving; the totals in :class:`Rates` tell how nearly.
     """
-    supply = Rates(targets, 1.0).expected_tokens(described)
-    wanted = targets.token_share * supply[: len(targets.domains)].sum() * targets.shares()
+    ship_library(described.sparkSession)
+    n_domains, start = len(targets.domains), float(targets.token_share)
+    sources = targets.source_shares(described.sparkSession).withColumn("gradients", F.array().cast("array<double>"))
+    blocks, descent = _blocks(described, sources, n_domains), _Descent(n_domains, start, targets.max_rate)
+    sources = _with_expected_tokens(sources, blocks, descent)
+    tokens, budget = F.col("tokens"), sources.agg(F.sum("tokens")).first()[0]
     # Weighing each miss by its supply, and each rate by its tokens, bounds the curvature by 1 for each family of
     # targets, so the step needs no search.
-    scale, step_size = np.divide(1, supply, out=np.zeros_like(supply), where=supply > 0), 1 / 2
-    rates, streak = Rates(targets, targets.token_share), 0
-    totals = earlier = targets.token_share * supply
+    sources = sources.withColumns(
+        {"wanted": budget * F.col("share"), "scale": F.when(tokens > 0, start / tokens).otherwise(0), "earlier": tokens}
+    ).drop("share")
+    totals, source_miss, source_move, source_loss = _progress(sources, n_domains)
+    scale, step_size = np.divide(start, totals, out=np.zeros_like(totals), where=totals > 0), 1 / 2
+    wanted, earlier, streak = budget * targets.domain_shares(), totals, 0
     for _ in range(max_steps):
-        stalled = streak > 2 and np.abs(scale * (totals - earlier)).max() <= tolerance / 10
-        if stalled or np.abs(scale * (totals - wanted)).max() <= tolerance:
+        stalled = streak > 2 and np.abs(scale * (totals - earlier)).max(initial=source_move) <= tolerance / 10
+        if stalled or np.abs(scale * (totals - wanted)).max(initial=source_miss) <= tolerance:
             break
-        momentum = streak / (streak + 3)
+        momentum, earlier_loss = streak / (streak + 3), scale @ (totals - wanted) ** 2 + source_loss
         gradient = step_size * scale * (totals + momentum * (totals - earlier) - wanted)
-        rates = replace(rates, steps=(*rates.steps, _Step(momentum, gradient)))
-        totals, earlier = rates.expected_tokens(described), totals
-        overshot = scale @ (totals - wanted) ** 2 > (1 + 1e-9) * scale @ (earlier - wanted) ** 2
+        term = step_size * F.col("scale") * (tokens + momentum * (tokens - F.col("earlier")) - F.col("wanted"))
+        descent, earlier = replace(descent, steps=(*descent.steps, _Step(momentum, gradient))), totals
+        sources = sources.withColumns({"gradients": F.concat("gradients", F.array(term)), "earlier": tokens})
+        sources = _with_expected_tokens(sources, blocks, descent)
+        totals, source_miss, source_move, source_loss = _progress(sources, n_domains)
+        overshot = scale @ (totals - wanted) ** 2 + source_loss > (1 + 1e-9) * earlier_loss
         streak = 0 if overshot else streak + 1
-    return rates
+    return Rates(descent, sources.select("source", "gradients", "wanted", "tokens"), totals)
 
 
 def with_copies(described: DataFrame, rates: Rates) -> DataFrame:
     """Add each document's ``rate``, and its number of ``copies``: the rate, rounded up or down by its draw."""
     ship_library(described.sparkSession)
+    descent, terms = rates.descent, rates.sources.selectExpr("source AS _source", "gradients AS _gradients")
 
-    def rate(posteriors: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array(rates.of(as_matrix(posteriors, len(rates.targets.domains)), sources.to_numpy()))
+    def rate(posteriors: pa.Array, gradients: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(as_matrix(posteriors, descent.n_domains), gradients, np.arange(len(gradients))))
 
-    rated = described.withColumn("rate", F.arrow_udf(rate, "double")("posteriors", rates.targets.place_of_source()))
-    return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw")).cast("int"))
+    of_unnamed = F.lit(terms.where("_source IS NULL").first()["_gradients"]).cast("array<double>")
+    joined = lookup_join(described.withColumn("_source", F.col("source").cast("string")), terms, "_source")
+    rated = joined.withColumn("rate", F.arrow_udf(rate, "double")("posteriors", F.coalesce("_gradients", of_unnamed)))
+    return rated.drop(*terms.columns).withColumn("copies", F.floor(F.col("rate") + F.col("draw")).cast("int"))
 
 
 def mix(

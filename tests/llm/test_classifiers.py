@@ -14,7 +14,7 @@ from funnelcast.llm.tokenizer import Tokenizer
 from funnelcast.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from funnelcast.llm.training import labelled_sample
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, insulting, junk, prose, with_clashes
-from tests.support import assert_rows, assert_same, frame, records
+from tests.support import assert_rows, assert_same, frame, records, settings
 
 LABELS = "doc_id long, label int"
 DESCRIBED = "source string, n_tokens long, posteriors array<double>, draw double"
@@ -143,6 +143,27 @@ def test_a_target_out_of_reach_is_approached_as_far_as_the_rates_allow(spark):
         mixing.Targets({"a": 0})
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**7, -1])
+def test_each_of_thousands_of_sources_meets_its_own_tempered_target(spark, broadcast_bytes):
+    sizes = {None: 9, "": 4, "hot": 900, **{f"site-{n}": 1 + n % 4 for n in range(3_000)}}
+    rows = [(source, 100, [1.0], 0.5) for source, size in sizes.items() for _ in range(size)]
+    weights = mixing.tempered_weights(frame(spark, DESCRIBED, rows), "source")
+    with settings(spark, autoBroadcastJoinThreshold=broadcast_bytes):
+        found = fitted(spark, rows, mixing.Targets({"a": 1}, weights, token_share=0.5, max_rate=1))
+
+    rate_of_a_single = 0.5 * len(rows) / sum(size**0.5 for size in sizes.values())
+    largest_miss = max(abs(row["rate"] - rate_of_a_single / sizes[row["source"]] ** 0.5) for row in found)
+    assert len(found) == len(rows)
+    assert largest_miss <= 0.002
+
+
+@pytest.mark.parametrize("weight", [-1.0, float("inf"), None])
+def test_a_table_of_source_weights_is_checked_like_a_mapping(spark, weight):
+    weights = frame(spark, "source string, weight double", [("x", 2.0), ("y", weight)])
+    with pytest.raises(InvalidInput):
+        fitted(spark, [("x", 1, [1.0], 0.5)], mixing.Targets({"a": 1}, weights))
+
+
 def test_a_mix_lifts_the_rare_language_and_keeps_the_columns(spark):
     r = random.Random(5)
     languages = r.choices(["en", "fr"], [4, 1], k=600)
