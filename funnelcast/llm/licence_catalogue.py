@@ -20,7 +20,7 @@ CATEGORIES = (
 )
 PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, NO_DERIVATIVES, NON_COMMERCIAL, PROPRIETARY = CATEGORIES
 
-# A sentence without any of these is not about licensing.
+# A sentence without any of these is not about licensing. Every wording of GRANT and SENTENCES must contain one.
 KEYWORDS = (
     "licens",
     "licenc",
@@ -39,6 +39,9 @@ KEYWORDS = (
     "copied",
     "software",
     "under",
+    "subject",
+    "governed",
+    "later",
 )
 
 

@@ -54,7 +54,10 @@ def _identify(sentence: Column) -> Column:
 
     def or_unknown(ids: Column) -> Column:
         is_unknown = (F.size(ids) == 0) & sentence.rlike(" (licensed?|copyright) ")
-        return F.when(is_unknown, F.lit([UNKNOWN])).otherwise(ids)
+        # By itself, as in "sooner or later", that wording says nothing of a licence.
+        is_alone = F.array_distinct(ids) == F.lit(["or-later"])
+        is_idiom = is_alone & ~sentence.rlike(" (licensed?|copyright|at your option|later version) ")
+        return F.when(is_unknown, F.lit([UNKNOWN])).when(is_idiom, F.array()).otherwise(ids)
 
     return F.transform(F.array(F.sort_array(found)["id"]), or_unknown)[0]
 

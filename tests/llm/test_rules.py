@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from funnelcast.errors import InvalidInput
-from funnelcast.llm import licence_catalogue
+from funnelcast.llm import licence_catalogue, licences
 from funnelcast.llm.licences import scan_licences
 from funnelcast.llm.quality_rules import (
     BASE,
@@ -140,6 +140,11 @@ LICENCE_CASES = [
     ("Nobody licenses this file to You under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
     ("Released under the MIT License. " * 500, ["MIT"], "permissive"),
     (prose(random.Random(3), 100_000) + " ALL RIGHTS RESERVED", ["all-rights-reserved"], "proprietary"),
+    ("This work is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non-commercial"),
+    ("Use of this file is governed by the GPL v3.", ["GPL-3.0"], "copyleft"),
+    ("Released under the GPL v2. Or, at your option, any later version.", ["GPL-2.0-or-later"], "copyleft"),
+    ("Released under the GPL v2. Sooner or later it will rain.", ["GPL-2.0"], "copyleft"),
+    ("Sooner or later, prices are subject to change. They are governed by demand.", [], "none"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("They studied at MIT, under a tree. Nothing was available under mitigation.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
@@ -156,6 +161,29 @@ def test_licences_are_recognised_by_their_sentences_in_order(spark):
     assert not re.search("Python|Arrow|Exchange", plan_of(scanned))
 
 
+def wordings(pattern):
+    """A text for each way through a catalogue pattern's alternatives and optional parts."""
+    pattern = re.sub(r"\(\?<![^()]*\)|\^", "", pattern).replace(r"\d{4}", "2020")
+    pattern = re.sub(r"\.\{1,\d+\}", "thing", re.sub(r"(\w)\?", r"(?:\1)?", pattern))
+    if not (group := re.search(r"\(\?:([^()]*)\)(\??)", pattern)):
+        return {pattern}
+    choices = group[1].split("|") + [""] * len(group[2])
+    return set().union(*(wordings(pattern[: group.start()] + choice + pattern[group.end() :]) for choice in choices))
+
+
+def test_the_keywords_hide_no_wording_of_the_catalogue(spark, monkeypatch):
+    cases = [(f"{grant} gpl v3", "under:GPL-3.0") for grant in sorted(wordings(licence_catalogue.GRANT))]
+    cases += [(text, name) for name, known in licence_catalogue.SENTENCES.items() for text in sorted(wordings(known))]
+    docs = documents(spark, [text for text, _ in cases])
+    filtered = by_id(scan_licences(docs))
+    monkeypatch.setattr(licences, "_has_keyword", lambda text: text.isNotNull())
+    unfiltered = by_id(scan_licences(docs))
+    hidden = [row["text"] for i, row in filtered.items() if row != unfiltered[i]]
+    assert not hidden, f"{len(hidden)} of {len(cases)} wordings are hidden"
+    unrecognised = {text for i, (text, name) in enumerate(cases) if name not in filtered[i]["sentence_ids"]}
+    assert unrecognised == {"or later", "or any later"}
+
+
 def test_rules_name_only_known_sentences():
     known = {*licence_catalogue.SENTENCES, *(f"under:{name}" for name in licence_catalogue.NAMED_LICENCES)}
     known.add(licence_catalogue.UNKNOWN)
