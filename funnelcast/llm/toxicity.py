@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.draws import DEFAULT_SEED
+from funnelcast.functions.draws import DEFAULT_SEED, uniform
 from funnelcast.llm.training import Softmax, labelled_sample
 from funnelcast.llm.words import bounds_of, hash_spans, mix, split_words
 from funnelcast.llm.workers import as_lists, as_matrix, from_texts
@@ -42,6 +42,9 @@ THRESHOLD = 0.7
 # Training sees at most this many whole documents of each kind.
 SAMPLE_ORDINARY = 8_000
 SAMPLE_TOXIC = 2_000
+# Zstandard's trainer holds its input in one process, and wants about 100 times the dictionary's size. It gets at most
+# this many windows, about twice that, drawn evenly from all windows of the sampled ordinary documents.
+SAMPLE_WINDOWS = 32_768
 
 DICTIONARY_BYTES = 2**15
 
@@ -136,14 +139,17 @@ def _examples(texts: DataFrame) -> DataFrame:
     return checkpoint(distinct.withColumn("fold", F.pmod("family", F.lit(_FOLDS))))
 
 
-def _ordinary_dictionary(examples: DataFrame) -> bytes:
-    """Zstandard's own trainer, run on one window from the middle of each ordinary example."""
+def _ordinary_dictionary(examples: DataFrame, max_windows: int, seed: int) -> bytes:
+    """Zstandard's own trainer, run on all windows of the ordinary examples, or on ``max_windows`` random ones."""
 
-    def middles(part: pa.Array) -> pa.Array:
-        return pa.array([codes[len(codes) // 2 :][:WINDOW_WORDS].tobytes() for codes in _spell(part)], pa.binary())
+    def all_windows(part: pa.Array) -> pa.Array:
+        by_text = [[window.removesuffix(_TAIL) for window in _windows(codes)] for codes in _spell(part)]
+        return pa.array(by_text, pa.list_(pa.binary()))
 
-    column = examples.where("label = 0").select(from_texts(examples, middles, "binary")).toArrow()[0]
-    windows = sorted(filter(None, column.to_pylist()))
+    numbered = F.posexplode_outer(from_texts(examples, all_windows, "array<binary>")).alias("place", "window")
+    offered = examples.where("label = 0").select("doc_id", numbered).dropna()
+    drawn = offered.select(uniform(seed, "windows", "doc_id", "place").alias("draw"), "window")
+    windows = sorted(drawn.orderBy("draw", "window").limit(max_windows).toArrow()["window"].to_pylist())
     if sum(map(len, windows)) <= DICTIONARY_BYTES:
         return b"".join(windows)
     return zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=_WORD_BYTES, d=_CODE_BYTES).as_bytes()
@@ -188,16 +194,18 @@ def train_toxicity(
     max_ordinary: int = SAMPLE_ORDINARY,
     max_toxic: int = SAMPLE_TOXIC,
     seed: int = DEFAULT_SEED,
+    max_windows: int = SAMPLE_WINDOWS,
 ) -> ToxicityModel:
     """Train the dictionaries and calibrate the score on ``labels`` (``doc_id``, and ``label`` 1 for toxic, else 0).
 
-    Both use a random sample of at most ``max_ordinary`` and ``max_toxic`` whole documents. For calibration, each of
-    them is compressed with a toxic dictionary that was trained without it. Null and contradictory labels are ignored.
+    Both use a random sample of at most ``max_ordinary`` and ``max_toxic`` whole documents. The ordinary dictionary
+    learns from up to ``max_windows`` windows, drawn from all over the ordinary ones. For calibration, each document is
+    compressed with a toxic dictionary that was trained without it. Null and contradictory labels are ignored.
     Without any labelled document, every score is 0.5.
     """
     sample = labelled_sample(documents, labels, {0: max_ordinary, 1: max_toxic}, seed)
     examples = _examples(sample.texts)
-    ordinary = _ordinary_dictionary(examples)
+    ordinary = _ordinary_dictionary(examples, max_windows, seed)
     *without_fold, final = (Dictionaries(ordinary, toxic) for toxic in _toxic_dictionaries(examples))
 
     def unseen_evidence(fold: int) -> DataFrame:
