@@ -26,7 +26,7 @@ from funnelcast.functions.draws import DEFAULT_SEED
 from funnelcast.llm.components import connected_components, with_component
 from funnelcast.llm.joins import split_join
 from funnelcast.llm.tiles import Tile, compare_in_tiles
-from funnelcast.llm.workers import as_matrix, ship_library
+from funnelcast.llm.workers import as_matrix, prepare_workers
 from funnelcast.operators.sampling import sample_exactly
 from funnelcast.sources.scratch import checkpoint
 
@@ -77,7 +77,7 @@ def cells_to_enter(directions: np.ndarray, pivots: np.ndarray, radius: float) ->
 
 def _cell_members(points: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     """A group per cell and vector size, whose probes are the vectors at home there."""
-    ship_library(points.sparkSession)
+    prepare_workers(points.sparkSession)
     shared = points.sparkSession.sparkContext.broadcast(pivots)
     step = max(1, _PRODUCTS_AT_ONCE // max(pivots.shape))
 

@@ -31,7 +31,7 @@ from funnelcast.llm.token_counts import LengthTable, count_tokens
 from funnelcast.llm.tokenizer import Tokenizer
 from funnelcast.llm.training import Softmax, fetch_features, labelled_sample
 from funnelcast.llm.words import hash_spans, owners, split_words, unit_histograms
-from funnelcast.llm.workers import as_lists, as_matrix, from_texts, ship_library
+from funnelcast.llm.workers import as_lists, as_matrix, from_texts, prepare_workers
 from funnelcast.operators.lookup import lookup_join
 from funnelcast.sources.scratch import checkpoint
 
@@ -245,7 +245,7 @@ def fit_rates(described: DataFrame, targets: Targets, tolerance: float = 2e-3, m
     The fit ends when no target is missed by more than ``tolerance`` times the tokens that it could draw on. Targets
     that are out of reach are approached until the totals stop moving; the totals in :class:`Rates` tell how nearly.
     """
-    ship_library(described.sparkSession)
+    prepare_workers(described.sparkSession)
     n_domains, start = len(targets.domains), float(targets.token_share)
     sources = targets.source_shares(described.sparkSession).withColumn("gradients", F.array().cast("array<double>"))
     blocks, descent = _blocks(described, sources, n_domains), _Descent(n_domains, start, targets.max_rate)
@@ -277,7 +277,7 @@ def fit_rates(described: DataFrame, targets: Targets, tolerance: float = 2e-3, m
 
 def with_copies(described: DataFrame, rates: Rates) -> DataFrame:
     """Add each document's ``rate``, and its number of ``copies``: the rate, rounded up or down by its draw."""
-    ship_library(described.sparkSession)
+    prepare_workers(described.sparkSession)
     descent, terms = rates.descent, rates.sources.selectExpr("source AS _source", "gradients AS _gradients")
 
     def rate(posteriors: pa.Array, gradients: pa.Array) -> pa.Array:

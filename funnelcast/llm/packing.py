@@ -23,7 +23,7 @@ from funnelcast.errors import InvalidInput
 from funnelcast.llm.joins import split_join
 from funnelcast.llm.tokenizer import ID_TYPE, Tokenizer
 from funnelcast.llm.words import bounds_of, owners
-from funnelcast.llm.workers import ship_library, slices, valid_text
+from funnelcast.llm.workers import prepare_workers, slices, valid_text
 from funnelcast.operators.expand import repeat_rows
 from funnelcast.sources.scratch import checkpoint
 
@@ -57,7 +57,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: Tokenizer, max_tokens: int,
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned 32-bit numbers. A null
     or empty text is one piece that holds only ``end_id``. Repeated rows and rows without an id are cut like any other.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces_of(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.values import clamp
 from funnelcast.llm.joins import split_join
-from funnelcast.llm.workers import ship_library
+from funnelcast.llm.workers import prepare_workers
 from funnelcast.operators.expand import repeat_rows
 
 _ROWS_PER_RESULT_BATCH = 4096
@@ -94,7 +94,7 @@ def compare_in_tiles(
     ``block_weight``. ``payloads`` has what there is to compare for each ``node``. Further columns of both reach
     the tile.
     """
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
 
     def as_batch(found: list[tuple[int, ...]]) -> pa.RecordBatch:
         return pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(result_columns)).T), result_columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.tokenizer import Tokenizer
 from funnelcast.llm.words import bounds_of
-from funnelcast.llm.workers import from_texts, ship_library, slices, valid_text
+from funnelcast.llm.workers import from_texts, prepare_workers, slices, valid_text
 
 # The table has four slots of eight bytes per entry: 4 MiB, whatever the size of the corpus.
 TABLE_ENTRIES = 2**17
@@ -71,7 +71,7 @@ def frequent_lengths(documents: DataFrame, tokenizer: Tokenizer, entries: int =
 
     Every task reduces its texts to one summary of at most ``entries`` hashes, and those are merged in a tree.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared, merge = documents.sparkSession.sparkContext.broadcast(tokenizer), partial(_merge, entries)
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
