@@ -14,6 +14,15 @@ from funnelcast.plans.sessions import SESSION_ORDER, last_snapshots
 from funnelcast.schemas import IDS, LABEL, PARENT_IDS
 from funnelcast.sources.scratch import checkpoint
 
+# Events are many times as large as their sessions, and publishing sorts those of each task.
+EVENTS_PER_TASK = 250_000
+
+
+def _dealt_by_events(placed: DataFrame) -> DataFrame:
+    """Give each task the sessions that begin within one stretch of ``EVENTS_PER_TASK`` positions."""
+    task = F.expr(f"int(_first div {EVENTS_PER_TASK})")
+    return placed.repartitionById((placed.agg(F.max(task)).first()[0] or 0) + 1, task)
+
 
 def session_events(sessions: DataFrame, max_sessions: int | None = None) -> DataFrame:
     """The events of each session's last snapshot, a second apart, each with its JSON ``payload``.
@@ -44,7 +53,7 @@ def session_events(sessions: DataFrame, max_sessions: int | None = None) -> Data
 
     number = F.col("_number")
     event_type = F.coalesce(F.get("_after_views", (number - F.col("_views")).cast("int")), F.lit(PAGE_VIEW))
-    events = repeat_rows(checkpoint(placed), "_events", "_number").select(
+    events = repeat_rows(_dealt_by_events(checkpoint(placed)), "_events", "_number").select(
         (F.col("_first") + number).alias("position"),
         "session_id",
         number.cast("int").alias("event_no"),

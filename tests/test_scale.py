@@ -11,13 +11,14 @@ from funnelcast.jobs.workspace import Workspace
 from funnelcast.model.split import older_and_newer
 from funnelcast.operators import expand, lookup
 from funnelcast.operators import running as R
+from funnelcast.plans import replay
 from funnelcast.plans.feature_views import ROW_TIME, SESSION_VIEW
 from funnelcast.queries import events, service, warehouse
-from funnelcast.schemas import FEATURE_ROWS
+from funnelcast.schemas import FEATURE_ROWS, SCHEMAS, SESSIONS
 from funnelcast.sources import files, scratch
 from funnelcast.sources.tables import read_table
 from funnelcast.sources.warehouse import MARTS
-from tests.support import assert_same, plan_of, read_plan_field, recorded_work, settings
+from tests.support import assert_same, at, frame, plan_of, read_plan_field, recorded_work, settings
 
 N_ROWS = 900_000
 
@@ -96,6 +97,13 @@ def test_one_row_with_very_many_copies_is_repeated_by_many_tasks(spark):
     assert largest_group(repeated, F.spark_partition_id()) < N_ROWS / 3
 
 
+def test_a_replay_gives_each_task_a_bounded_number_of_events(spark):
+    rows = [{"session_id": f"s{n}", "session_ts": at(seconds=n), "session_page_views": 1_000} for n in range(900)]
+    replayed = replay.session_events(frame(spark, SCHEMAS[SESSIONS], rows))
+    assert largest_group(replayed, F.spark_partition_id()) <= 250_000
+    assert replayed.agg(F.count("*"), F.count_distinct("position")).first() == (900_000, 900_000)
+
+
 def test_scans_read_only_what_they_need(spark, awkward_data):
     histogram = service.probability_histogram(spark, awkward_data)
     assert read_plan_field(histogram, "ReadSchema") == ["struct<call_id:bigint,status:string,probability:double>"]
