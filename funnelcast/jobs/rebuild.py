@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import Any
 
 from funnelcast.jobs.session_file import SessionRecipe, build_session_file
@@ -15,6 +16,7 @@ from funnelcast.plans.marts import FEATURE_MARTS
 from funnelcast.plans.staging import STAGING_MODELS
 from funnelcast.schemas import DOUBLE, LONG, struct_of
 from funnelcast.sources import files
+from funnelcast.sources.exports import Export
 from funnelcast.sources.scratch import scratch_scope
 from funnelcast.sources.warehouse import MARTS, RAW
 
@@ -53,18 +55,23 @@ def rebuild(
             train_from_warehouse(warehouse, workspace.model_folder, options)
         return read_metrics(spark, workspace.model_folder)
 
+    @cache
+    def exports() -> dict[str, Export]:
+        return recipe.exports.read(spark, strict=recipe.strict)
+
     stages = Stages(spark, workspace.path("rebuild"))
-    profile = stages.run(
-        "sessions",
-        lambda: build_session_file(spark, recipe, workspace.session_file),
-        inputs=(recipe, files.fingerprint(spark, recipe.exports.paths.values())),
-        outputs=session_files,
-    )
-    stages.run(
-        "raw_tables",
-        lambda: load_raw(warehouse, recipe, workspace.session_file),
-        outputs=lambda: [warehouse.revision(RAW, table) for table in STAGING_MODELS],
-    )
+    with scratch_scope():
+        profile = stages.run(
+            "sessions",
+            lambda: build_session_file(spark, recipe, workspace.session_file, exports()),
+            inputs=(recipe, files.fingerprint(spark, recipe.exports.paths.values())),
+            outputs=session_files,
+        )
+        stages.run(
+            "raw_tables",
+            lambda: load_raw(warehouse, recipe, workspace.session_file, exports=exports()),
+            outputs=lambda: [warehouse.revision(RAW, table) for table in STAGING_MODELS],
+        )
     stages.run(
         "marts",
         lambda: refresh_marts(warehouse),

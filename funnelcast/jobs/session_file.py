@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -18,7 +19,7 @@ from funnelcast.plans.staging import STAGING_MODELS, count_unparsed_times
 from funnelcast.schemas import FEATURES, LABEL, ORDER_TABLES, require_columns
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
-from funnelcast.sources.exports import Exports
+from funnelcast.sources.exports import Export, Exports
 from funnelcast.sources.scratch import scratch_scope
 from funnelcast.sources.tables import overwrite, read_parquet
 
@@ -52,10 +53,15 @@ def profile_path(session_path: str) -> str:
     return str(session_path).rstrip("/").removesuffix(".parquet") + "_profile.json"
 
 
-def build_session_file(spark: SparkSession, recipe: SessionRecipe, path: str) -> dict[str, Any]:
-    """Overwrite ``path`` with the session table in time order. Its profile is written beside it and returned."""
+def build_session_file(
+    spark: SparkSession, recipe: SessionRecipe, path: str, exports: Mapping[str, Export] | None = None
+) -> dict[str, Any]:
+    """Overwrite ``path`` with the session table in time order. Its profile is written beside it and returned.
+
+    ``exports`` are those of ``recipe``, if they have been read already.
+    """
     with scratch_scope():
-        exports = recipe.exports.read(spark, strict=recipe.strict)
+        exports = exports or recipe.exports.read(spark, strict=recipe.strict)
         raw = {
             table: require_columns(export.rows, STAGING_MODELS[table].columns.names, recipe.exports.paths[table])
             for table, export in exports.items()

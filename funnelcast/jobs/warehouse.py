@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +19,27 @@ from funnelcast.plans.staging import STAGING_MODELS
 from funnelcast.schemas import LONG, SCHEMAS, SESSIONS, TEXT, TIME, require_columns
 from funnelcast.session import in_parallel
 from funnelcast.sources import files
-from funnelcast.sources.exports import with_raw_types, without_empty_text
+from funnelcast.sources.exports import Export, with_raw_types, without_empty_text
 from funnelcast.sources.scratch import scratch_scope
 from funnelcast.sources.tables import overwrite
 from funnelcast.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
 
-def load_raw(warehouse: Warehouse, recipe: SessionRecipe, session_path: str, *, rebuild: bool = False) -> list[str]:
+def load_raw(
+    warehouse: Warehouse,
+    recipe: SessionRecipe,
+    session_path: str,
+    *,
+    rebuild: bool = False,
+    exports: Mapping[str, Export] | None = None,
+) -> list[str]:
     """Replace the rows of the five raw tables with the exports of ``recipe`` and the session file. Returns their names.
 
     The session file is built first if need be. No table is touched until all inputs have been checked.
+    ``exports`` are those of ``recipe``, if they have been read already.
     """
     spark = warehouse.spark
-    exports = recipe.exports.read(spark, strict=recipe.strict)
+    exports = exports or recipe.exports.read(spark, strict=recipe.strict)
     tables = {name: without_empty_text(export.rows) for name, export in exports.items()}
     tables[SESSIONS] = open_session_file(spark, session_path, recipe, rebuild=rebuild)
     for name, rows in tables.items():

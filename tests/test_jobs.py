@@ -236,3 +236,16 @@ def test_a_stage_is_tried_twice_and_makes_later_stages_stale(spark, tmp_path):
 )
 def test_fail_on_drift_takes_the_usual_spellings(flag, expected):
     assert build_parser().parse_args(["daily", *flag.split()]).fail_on_drift is expected
+
+
+def test_a_rebuild_parses_the_exports_once(workspace, recipe, monkeypatch):
+    def read(exports, *arguments, original=Exports.read, **options):
+        parsed.append(exports)
+        return original(exports, *arguments, **options)
+
+    parsed = []
+    monkeypatch.setattr(Exports, "read", read)
+    with crashing(rebuild, "refresh_marts"):
+        rebuild.rebuild(workspace, recipe, QUICK)
+    assert parsed == [recipe.exports]
+    assert not any(workspace.warehouse.table(RAW, table).isEmpty() for table in ORDER_TABLES)
