@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from funnelcast.operators.lookup import lookup_join
 from funnelcast.operators.ranks import last_per_key
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -22,3 +23,11 @@ def test_picking_a_row_per_key(visits):
     last = last_per_key(visits, ["key"], ["n"])
     assert sorts_by_hash(last)
     assert_rows(last, [("session-1", 2), ("session-2", 3), (None, 4)])
+
+
+def test_a_lookup_in_a_large_table(spark, visits):
+    table = frame(spark, "key string, found int", [("session-1", 7), (None, 8)])
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        joined = lookup_join(visits, table, "key")
+        assert sorts_by_hash(joined)
+        assert_rows(joined.select("n", "found"), [(1, 7), (2, 7), (3, None), (4, None)])
