@@ -112,7 +112,10 @@ def point_in_time(
 
     times = [of_view(view, ROW_TIME, f"{view.entity}_row_time") for view in views]
     features = [of_view(view, name, name) for view in views for name in _features_of(view)]
-    return spine.join(stacked(fresh).groupBy(row_id).agg(*times, *features), row_id, "left")
+    # The join sorts both sides, which is much faster by a hash than by ids that begin alike.
+    keys, hashed = ["_hash", row_id], {"_hash": F.xxhash64(F.col(row_id).cast("string"))}
+    found = stacked(fresh).withColumns(hashed).groupBy(*keys).agg(*times, *features)
+    return spine.withColumns(hashed).join(found, keys, "left").drop("_hash")
 
 
 def training_set(sessions: DataFrame, marts: Mapping[str, DataFrame], max_sessions: int | None = None) -> DataFrame:

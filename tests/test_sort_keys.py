@@ -6,7 +6,9 @@ import pytest
 
 from funnelcast.operators.lookup import lookup_join
 from funnelcast.operators.ranks import last_per_key
-from tests.support import assert_rows, frame, plan_of, settings
+from funnelcast.plans.feature_views import SESSION_VIEW
+from funnelcast.plans.retrieval import point_in_time
+from tests.support import assert_rows, at, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -31,3 +33,13 @@ def test_a_lookup_in_a_large_table(spark, visits):
         joined = lookup_join(visits, table, "key")
         assert sorts_by_hash(joined)
         assert_rows(joined.select("n", "found"), [(1, 7), (2, 7), (3, None), (4, None)])
+
+
+def test_joining_features_to_their_spine(spark):
+    spine = frame(spark, "session_id string, time timestamp", [("session-1", at()), ("session-2", at())])
+    snapshot = {"session_id": "session-1", "event_timestamp": at(), "session_page_views": 3}
+    marts = {SESSION_VIEW.mart: frame(spark, SESSION_VIEW.schema, [snapshot])}
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        found = point_in_time(spine, "session_id", "time", marts, [SESSION_VIEW])
+        assert sorts_by_hash(found)
+        assert_rows(found.select("session_id", "session_page_views"), [("session-1", 3), ("session-2", None)])
