@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from funnelcast.errors import InvalidInput
 from funnelcast.functions.draws import uniform
 from funnelcast.model import boosting
-from funnelcast.model.classifier import CLASS_PROBABILITIES, VECTOR, ConversionModel, feature_vector
+from funnelcast.model.classifier import CLASS_PROBABILITIES, VECTOR, ConversionModel, feature_values, feature_vector
 from funnelcast.model.split import balanced_weight
 from funnelcast.schemas import FEATURE_ROWS, FEATURES, LABEL, SCHEMAS
 from funnelcast.sources.scratch import checkpoint
-from tests.support import assert_same, frame
+from funnelcast.sources.shipping import ship_library
+from tests.support import assert_same, frame, settings
 
 SETTINGS = boosting.BoostingSettings(max_depth=3, max_trees=6)
 
@@ -83,3 +84,13 @@ def test_labels_must_be_0_or_1(spark, label):
     rows = [{"session_id": str(number), LABEL: value} for number, value in enumerate([0, 1, label])]
     with pytest.raises(InvalidInput, match="must be 0 or 1"):
         boosting.fit(frame(spark, SCHEMAS[FEATURE_ROWS], rows))
+
+
+def test_forty_batches_make_one_block_of_each_kind(spark, sessions):
+    ship_library(spark)
+    held_out = (F.col("session_page_views") < 2).alias("held_out")
+    examples = sessions.select(feature_values(FEATURES).alias("values"), LABEL, held_out).repartition(1)
+    with settings(spark, execution__arrow__maxRecordsPerBatch=sessions.count() // 40):
+        blocks = boosting._blocks(examples, [[0.5]] * len(FEATURES)).collect()
+    assert sorted((block.label, block.held_out) for block in blocks) == [(0, False), (0, True), (1, False), (1, True)]
+    assert sum(len(block.margins) for block in blocks) == sessions.count()
