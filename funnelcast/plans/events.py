@@ -45,7 +45,8 @@ def _with_json_object(messages: DataFrame) -> DataFrame:
     numbers, so an id such as ``1.50`` is put in quotes first.
     """
     seal = F.xxhash64("payload").cast("string")
-    text = F.rtrim("payload", F.lit(_JSON_SPACE))
+    # Trimming indexes every character of a text, even if there is nothing to take off.
+    text = F.when(F.col("payload").endswith("}"), F.col("payload")).otherwise(F.rtrim("payload", F.lit(_JSON_SPACE)))
     without_brace = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     opened = F.regexp_replace(without_brace, _NUMERIC_ID, '_id":"$1"')
     sealed = F.concat(opened, F.lit(',"_seal":'), seal, F.lit("}"))

@@ -17,7 +17,7 @@ from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.tables import table_path
 from funnelcast.sources.topics import FolderTopic
 from tests.carts import cancelling_session
-from tests.support import assert_rows, at, frame, message, records, settings, stated_result, write_table
+from tests.support import assert_rows, at, frame, message, plan_of, records, settings, stated_result, write_table
 
 
 def payload(**members):
@@ -204,3 +204,12 @@ def test_one_session_is_published_by_its_exact_id(spark, awkward_data, tmp_path)
     assert published.n_events == len(sent)
     request = spark.read.parquet(str(tmp_path / "requests")).select(*PARENT_IDS, "features")
     assert_rows(request, [(*(snapshot[name] for name in PARENT_IDS), None)])
+
+
+def test_only_payloads_that_do_not_end_in_a_brace_are_trimmed(spark):
+    rows = [message(offset, "s", events.PAGE_VIEW, at()) for offset in range(4)]
+    for row, tail in zip(rows, ["", " \t\r\n", " }", "x "]):
+        row["payload"] += tail
+    parsed = events.parse_messages(checkpoint(frame(spark, SCHEMAS[MESSAGES], rows)))
+    assert "WHEN EndsWith(payload" in plan_of(parsed)
+    assert_rows(parsed.select("log_offset", "reason"), [(0, None), (1, None), (2, "bad_json"), (3, "bad_json")])
