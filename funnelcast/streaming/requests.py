@@ -8,6 +8,7 @@ turn up that it should have seen. The final answers do not depend on how the two
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from funnelcast.model.classifier import ConversionModel
 from funnelcast.model.metrics import THRESHOLD
 from funnelcast.operators.asof import asof_join
 from funnelcast.operators.lookup import having_key, key_slot
-from funnelcast.operators.ranks import last_per_key
 from funnelcast.plans.feature_views import SESSION_VIEW
 from funnelcast.plans.serving import model_inputs, with_session_row
 from funnelcast.schemas import (
@@ -42,7 +42,7 @@ from funnelcast.sources.online_store import OnlineStore
 from funnelcast.sources.scratch import checkpoint
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming.consumer import Companion, ConsumerRun, Step, consume
-from funnelcast.streaming.sessions import SESSION_STATE, UPDATE, advance_sessions
+from funnelcast.streaming.sessions import SESSION_STATE, advance_sessions
 
 RESPONSE = struct_of(
     request_id=LONG,
@@ -54,14 +54,16 @@ RESPONSE = struct_of(
     missing=TEXT,
 )
 
-_PUSH = StructType([*UPDATE, *struct_of(clock=TIME)])
+_PUSH = StructType([*SESSION_STATE, *struct_of(clock=TIME)])
 
 
 def _with_pushed_row(requests: DataFrame, pushes: VersionedTable, initial: VersionedTable) -> DataFrame:
     """Add the ``session_row`` last pushed by each request's time and its ``state_offset``, or else the initial row."""
     of_these_sessions = having_key(requests, "session_id")
-    pushed = checkpoint(pushes.read(keeping=of_these_sessions))
-    matched = asof_join(requests, pushed, ["session_id"], "requested_at", "clock")
+    # Older checkpoints lack ``n_events``. They hold one push per session and instant, so null will do.
+    stored = pushes.read(replace(pushes.current(), schema=_PUSH.jsonValue()), keeping=of_these_sessions)
+    pushed = checkpoint(stored.withColumn("_newest_first", -F.col("n_events")).drop("n_events"))
+    matched = asof_join(requests, pushed, ["session_id"], "requested_at", "clock", prefer=["_newest_first"])
     match = F.col("match")
     row = F.struct(*(match[name].alias(name) for name in (*PARENT_IDS, *IN_SESSION_FEATURES)))
     return (
@@ -91,7 +93,7 @@ def serve_requests(
     model, by_session = ConversionModel.load(spark, model_folder), key_slot("session_id")
     state = run.state_table(spark, "sessions", SESSION_STATE)
     initial = run.state_table(spark, "initial_sessions", SESSION_VIEW.schema)
-    pushes = VersionedTable(spark, run.path("pushes"), ["session_id", "clock"], _PUSH, by_session)
+    pushes = VersionedTable(spark, run.path("pushes"), ["session_id", "n_events"], _PUSH, by_session)
     asked = VersionedTable(spark, run.path("requests"), ["request_id"], SCHEMAS[SCORE_REQUESTS], "requested_at")
     responses = VersionedTable(spark, files.join(output, RESPONSES_TABLE), ["request_id"], RESPONSE)
     log = VersionedTable(spark, files.join(output, LOG_TABLE), ["call_id"], SCHEMAS[REQUEST_LOG])
@@ -99,7 +101,7 @@ def serve_requests(
         initial.replace(store.read(SESSION_VIEW).select(*SESSION_VIEW.schema.names))
 
     def keep_pushes(updates: DataFrame) -> None:
-        pushes.upsert(last_per_key(updates.select(*_PUSH.names), ["session_id", "clock"], ["log_offset"]))
+        pushes.upsert(updates.select(*_PUSH.names))
 
     def apply(step: Step) -> None:
         advance_sessions(step, state, store, [keep_pushes], with_clock=True)

@@ -40,6 +40,7 @@ from tests.support import (
     crashing,
     frame,
     message,
+    plan_of,
     recorded_work,
     records,
     settings,
@@ -216,6 +217,26 @@ def test_a_request_sees_the_state_pushed_by_its_own_time(spark, tmp_path, run, o
     assert_rows(workspace.store.read(SESSION_VIEW).select("session_id", "session_page_views"), [("s", 3), ("other", 1)])
 
 
+def test_pushes_are_kept_unshuffled_and_the_last_of_an_instant_wins(
+    spark, tmp_path, run, output, workspace, monkeypatch
+):
+    def upsert(table, rows, *notes, original=VersionedTable.upsert):
+        plans[Path(table.path).name] = plan_of(rows)
+        original(table, rows, *notes)
+
+    tables = {
+        SCORE_REQUESTS: [{"request_id": 1, "session_id": "s", "requested_at": at()}],
+        MESSAGES: [message(offset, "s", "page_view", at(), seller_id="v") for offset in (1, 2, 3, 3)],
+    }
+    streams = [stream_of(spark, tmp_path, name, [arrow_table(SCHEMAS[name], rows)]) for name, rows in tables.items()]
+    save_small_model(spark, workspace)
+    plans = {}
+    monkeypatch.setattr(VersionedTable, "upsert", upsert)
+    answers = serve_requests(*streams, run, workspace.model_folder, workspace.store, output)
+    assert_rows(answers.select("state_offset", "session_page_views"), [(3, 4.0)])
+    assert "Exchange" not in plans["pushes"]
+
+
 def test_scores_and_rejects_are_written_once_even_if_a_restart_stops_sooner(spark, tmp_path, run, output, workspace):
     kinds = ["page_view", "page_view", "wave", "purchase"]
     batch = arrow_table(SCHEMAS[MESSAGES], [message(n, "s", kind, at(), seller_id="v") for n, kind in enumerate(kinds)])
