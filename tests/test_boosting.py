@@ -79,6 +79,19 @@ def test_training_caches_under_twenty_bytes_per_session_and_frees_them(spark, se
     assert not sizes.keys() & set(spark.sparkContext._jsc.getPersistentRDDs())
 
 
+def test_the_sessions_of_the_root_are_counted_once_for_all_trees(sessions, monkeypatch):
+    def totals(examples, *below, original=boosting._Examples.totals):
+        found = original(examples, *below)
+        if not below:
+            counted.append(bool(found.histograms[:2].any()))
+        return found
+
+    counted = []
+    monkeypatch.setattr(boosting._Examples, "totals", totals)
+    boosting.fit(sessions, SETTINGS)
+    assert counted == [True] + [False] * SETTINGS.max_trees
+
+
 @pytest.mark.parametrize("label", [None, 2])
 def test_labels_must_be_0_or_1(spark, label):
     rows = [{"session_id": str(number), LABEL: value} for number, value in enumerate([0, 1, label])]
