@@ -12,7 +12,6 @@ from funnelcast.functions.values import empty_to_null
 from funnelcast.operators.asof import asof_join
 from funnelcast.operators.lookup import lookup_join
 from funnelcast.operators.projection import stacked
-from funnelcast.operators.ranks import first_per_key
 from funnelcast.plans.feature_views import FEATURE_VIEWS, ROW_TIME, FeatureView, check_views
 from funnelcast.plans.sessions import entity_spine
 from funnelcast.schemas import FEATURES, IDS, LABEL
@@ -30,7 +29,7 @@ def _history(view: FeatureView, mart: DataFrame, features: Sequence[str]) -> Dat
     if view.tie_break is None:
         # Nothing could tell copies apart to spread them over tasks, so they are merged first.
         rows = checkpoint(rows.distinct())
-    return rows.withColumn("feature_view", F.lit(view.name))
+    return rows
 
 
 def match_views(
@@ -43,36 +42,33 @@ def match_views(
 ) -> DataFrame:
     """One row per spine row and view, with the key's latest mart row as ``match`` and whether it ``is_fresh``.
 
-    All views share one as-of join, so further views add rows to the shuffle but no further shuffles.
+    All views share one as-of join, so further views add rows to the shuffle but no further shuffles. Only a view's
+    number is shuffled and sorted with its rows.
     """
-    probes = [
-        F.struct(
-            F.lit(view.name).alias("feature_view"),
-            F.col(view.key).alias("entity_key"),
-            F.lit(micros(view.time_to_live)).cast("long").alias("_time_to_live"),
-        )
-        for view in views
-    ]
+    probes = [F.struct(F.lit(n).alias("_view"), F.col(view.key).alias("entity_key")) for n, view in enumerate(views)]
+    histories = (_history(view, marts[view.mart], features) for view in views)
     matched = asof_join(
         spine.select(row_id, time, F.inline(F.array(*probes))),
-        stacked(_history(view, marts[view.mart], features) for view in views),
-        ["feature_view", "entity_key"],
+        stacked(history.withColumn("_view", F.lit(n)) for n, history in enumerate(histories)),
+        ["_view", "entity_key"],
         time,
         ROW_TIME,
         prefer=[view.tie_column for view in views],
     )
+    name = F.lit([view.name for view in views])[F.col("_view")]
+    time_to_live = F.lit([micros(view.time_to_live) for view in views])[F.col("_view")]
     age = F.unix_micros(time) - F.unix_micros(f"match.{ROW_TIME}")
-    return matched.withColumn("is_fresh", age <= F.col("_time_to_live")).drop("_time_to_live")
+    is_fresh = age <= time_to_live
+    return matched.select(row_id, time, name.alias("feature_view"), "entity_key", "match", is_fresh.alias("is_fresh"))
 
 
-def _latest_own_row(spine: DataFrame, time: str, view: FeatureView, mart: DataFrame) -> DataFrame:
+def _fresh_own_rows(spine: DataFrame, time: str, view: FeatureView, mart: DataFrame) -> DataFrame:
     """Where the spine holds each of the view's keys once, a plain join repeats no mart row and needs no timeline."""
     age = F.unix_micros("_as_of") - F.unix_micros(ROW_TIME)
     candidates = lookup_join(view.rows(mart), spine.select(view.key, F.col(time).alias("_as_of")), view.key, "inner")
-    fresh = candidates.where(age.between(0, micros(view.time_to_live))).select(
-        view.key, ROW_TIME, view.tie_column, *_features_of(view)
+    return candidates.where(age.between(0, micros(view.time_to_live))).select(
+        view.key, ROW_TIME, view.tie_column, *_features_of(view), F.lit(view.name).alias("feature_view")
     )
-    return first_per_key(fresh, [view.key], view.newest_first()).withColumn("feature_view", F.lit(view.name))
 
 
 def _within_reach(
@@ -102,13 +98,18 @@ def point_in_time(
     without a fresh match the view's columns are null.
     """
     marts = _within_reach(spine, time, marts, views)
-    fresh = [_latest_own_row(spine, time, view, marts[view.mart]) for view in views if view.key == row_id]
+    fresh = [_fresh_own_rows(spine, time, view, marts[view.mart]) for view in views if view.key == row_id]
     if shared := [view for view in views if view.key != row_id]:
         matches = match_views(spine, row_id, time, marts, shared)
         fresh.append(matches.where("is_fresh").select(row_id, "feature_view", "match.*"))
 
     def of_view(view: FeatureView, name: str, alias: str) -> Column:
-        return F.expr(f"max({name}) FILTER (WHERE feature_view = '{view.name}') AS {alias}")
+        if view.key != row_id:
+            return F.expr(f"max({name}) FILTER (WHERE feature_view = '{view.name}') AS {alias}")
+        # Picking the newest row here spares it a shuffle of its own. Only an order by a struct makes Spark sort.
+        newest, tie = view.newest_first()
+        order = F.struct(newest, tie) if view.tie_break else newest
+        return F.min_by(name, F.when(F.col("feature_view") == view.name, order)).alias(alias)
 
     times = [of_view(view, ROW_TIME, f"{view.entity}_row_time") for view in views]
     features = [of_view(view, name, name) for view in views for name in _features_of(view)]
