@@ -24,7 +24,7 @@ from funnelcast.operators.projection import stacked
 from funnelcast.operators.ranks import split_after
 from funnelcast.plans.events import accepted, fail_on_rejects, parse_messages, rejected
 from funnelcast.sources import files
-from funnelcast.sources.scratch import checkpoint, scratch_scope
+from funnelcast.sources.scratch import checkpoint, row_count, scratch_scope
 from funnelcast.sources.versioned import VersionedTable
 from funnelcast.streaming.runner import StreamRun, run_stream
 
@@ -95,10 +95,21 @@ class Step:
         return earlier
 
     def with_clock(self) -> DataFrame:
-        """The events with their ``clock``: the latest ``received_at`` of all events so far, which never steps back."""
-        timed = R.running(self.events, [], ["log_offset"], clock=R.largest("received_at"))
-        earlier = F.timestamp_micros(F.lit(self.earlier_clock).cast("long"))
-        return checkpoint(timed.withColumn("clock", F.greatest("clock", earlier)))
+        """The events with their ``clock``: the latest ``received_at`` of all events so far, which never steps back.
+
+        Only offsets and times are sorted. An event is its own clock unless it is behind an earlier one.
+        """
+        arrival = ["log_offset", "received_at"]
+        timed = R.running(self.events.select(*arrival), [], ["log_offset"], clock=R.largest("received_at"))
+        is_behind = ~F.col("clock").eqNullSafe(F.col("received_at"))
+        behind = checkpoint(
+            timed.where(is_behind).groupBy(F.struct(*arrival).alias("_arrival")).agg(F.max("clock").alias("clock"))
+        )
+        clock = F.greatest("received_at", F.timestamp_micros(F.lit(self.earlier_clock).cast("long")))
+        if not row_count(behind):
+            return self.events.withColumn("clock", clock)
+        joined = self.events.join(behind, F.struct(*arrival) == F.col("_arrival"), "left").drop("_arrival")
+        return checkpoint(joined.withColumn("clock", F.greatest("clock", clock)))
 
     def partition(self, table: str) -> str:
         return files.join(table, f"step={self.name}")
