@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from funnelcast.model.trees import leaves
+from funnelcast.model.trees import Ensemble, Tree, leaves, probabilities
 
 
 def leaf_of(splits, example):
@@ -21,3 +21,17 @@ def test_each_row_of_a_feature_gives_a_row_of_leaves(depth):
     expected = [[leaf_of(splits, example) for example in zip(first, own, last)] for own in variants]
     assert leaves(splits, np.array([first, variants[0], last])).tolist() == expected[0]
     assert leaves(splits, [first, np.array(variants), last]).tolist() == expected
+
+
+def test_a_split_that_many_trees_share_is_tested_once():
+    class Counted(np.ndarray):
+        def __gt__(self, last_left):
+            tested.append(last_left)
+            return np.asarray(self) > last_left
+
+    rng, tested = np.random.default_rng(0), []
+    trees = [Tree(rng.integers(3, size=(7, 2)).tolist(), rng.normal(size=8).tolist()) for _ in range(20)]
+    bins = rng.integers(4, size=(3, 101), dtype=np.uint8)
+    margins = sum(np.array([tree.leaf_values[leaf_of(tree.splits, example)] for example in bins.T]) for tree in trees)
+    assert Ensemble([], trees).predict_binned(bins.view(Counted)).tolist() == probabilities(margins).tolist()
+    assert len(tested) == len({tuple(split) for tree in trees for split in tree.splits})
